@@ -15,7 +15,7 @@ from tallystar.sources.readers import read_invoicing, read_table, read_tables
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import store
 from tallystar.warehouse.dimensions import product_dimension
-from tallystar.warehouse.star import derive_star, star_of
+from tallystar.warehouse.star import DerivedStar, star_of
 
 
 def customer_segments(
@@ -72,7 +72,7 @@ def subcategory_imputation(spark: SparkSession, data_dir: str, root: str | None
 def age_band_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every buyer's age band from their purchases, for those without a birth date."""
     sources = read_invoicing(spark, data_dir)
-    return predict_age_bands(derive_star(sources), sources.customers)
+    return predict_age_bands(DerivedStar(sources), sources.customers)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Equi-joins in a form that lets adaptive execution split a hot key, and an as-of join."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import starmap
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 Keys = str | Sequence[str]
 
@@ -12,25 +16,38 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def match(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join on like-named keys, with null equal to null. Each key appears once in the result."""
+def _join(
+    left: DataFrame, right: DataFrame, keys: Keys, how: str, same: Callable[[str, str], Column]
+) -> DataFrame:
     twins = {key: f"_right_{key}" for key in _names(keys)}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same, how)
+    joined = left.join(right.withColumnsRenamed(twins), list(starmap(same, twins.items())), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
+def _equal_complements(key: str, twin: str) -> Column:
+    return F.bitwise_not(key) == F.bitwise_not(twin)
+
+
+def match(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join on like-named keys, with null equal to null. Each key appears once in the result."""
+    return _join(left, right, keys, how, F.equal_null)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table of keys. A null key matches nothing.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts the table if
     its size allows. Beyond that size it splits a hot key over many tasks, but only in a join that
-    shares its shuffle with no aggregation before or after it. Null-safe keys are hashed in a way
-    of their own, so this join never does.
+    shares its shuffle with no aggregation before or after it. So the keys are compared in a form
+    that hashes differently from the bare columns: an id by its bitwise complement, which keeps
+    Spark's fast hash table for longs, and other keys null-safely.
     """
-    return match(rows, table.dropna(subset=_names(keys)), keys, how)
+    keys = _names(keys)
+    if [table.schema[key].dataType for key in keys] == [LongType()]:
+        return _join(rows, table, keys, how, _equal_complements)
+    return match(rows, table.where(reduce(and_, map(F.isnotnull, keys))), keys, how)
 
 
 def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:

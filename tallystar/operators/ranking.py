@@ -67,6 +67,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], measure: str, k: int = 1
 
 def top_with_ties(rows: DataFrame, measure: str, k: int) -> DataFrame:
     """The rows ranked 1 to ``k`` among all rows: those equal to one of the ``k`` highest."""
+    rows = materialize(rows)
     highest = rows.select(measure).orderBy(F.desc_nulls_first(measure)).limit(k)
     return match(rows, highest, measure, "left_semi")
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import or_zero
 
 
+def date_span(rows: DataFrame, day: str) -> Column:
+    """The ``first`` and ``last`` value of ``day``, as a scalar subquery."""
+    return rows.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+
+
 def date_spine(rows: DataFrame, day: str) -> DataFrame:
     """Every day from the earliest to the latest value of ``day``; no rows if it has no value."""
     bounds = rows.agg(F.min(day).alias("first"), F.max(day).alias("last"))

@@ -40,7 +40,7 @@ def _source_state(spark: SparkSession, data_dir: str) -> str:
 
 def _build(spark: SparkSession, data_dir: str, root: str | None) -> Star:
     store = StarStore(spark, workspace(spark, root, "star"))
-    return store.refresh(read_invoicing(spark, data_dir), _source_state(spark, data_dir)).read()
+    return store.refresh(read_invoicing(spark, data_dir), _source_state(spark, data_dir))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = No
         lambda: store if store.exists() else store.refresh(sources, state),
         lambda: ledger.open(sources.invoices, sources.invoice_lines).load(staged),
     )
-    star = store.refresh(ledger.beside(sources), f"{state}-{ledger.state()}").read()
+    star = store.refresh(ledger.beside(sources), f"{state}-{ledger.state()}")
     _, reports = together(
         spark,
         lambda: _publish_checks(spark, f"{folder}/checks", star, sources),

@@ -115,7 +115,7 @@ def reconcile_lines(sources: Invoicing, dropped: DataFrame) -> DataFrame:
 
 def loss_to_stale_dimensions(sales: DataFrame, stale: Dimensions) -> DataFrame:
     """By month, the sales whose buyer or day the ``stale`` dimensions lack, and their revenue."""
-    in_calendar = F.col("sale_date").between(stale.first_day(), stale.last_day())
+    in_calendar = F.col("sale_date").between(stale.span["first"], stale.span["last"])
     by_buyer = sales.groupBy(
         "customer_id",
         F.year("sale_date").alias("year"),

@@ -21,9 +21,8 @@ from tallystar.sources.readers import (
 )
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import Table
-from tallystar.warehouse import facts
 from tallystar.warehouse.dimensions import location_dimension, product_dimension
-from tallystar.warehouse.star import derive_dimensions, derive_star, dimensions_of
+from tallystar.warehouse.star import DerivedDimensions, DerivedStar, dimensions_of
 
 
 def _both_stars(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -59,7 +58,7 @@ def exception_rows(spark: SparkSession, data_dir: str, root: str | None = None)
     customers, products, invoices = read_tables(
         spark, data_dir, "customers", "products", "invoices"
     )
-    dimensions = derive_dimensions(customers, products, invoices)
+    dimensions = DerivedDimensions(customers, products, invoices)
     table = ExceptionTable(spark, workspace(spark, root, "exceptions")).validate(dimensions)
     return table.flagged_sources(customers, products, dimensions)
 
@@ -111,7 +110,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_invoicing(spark, data_dir)
     return integrity.grain_violations(
         {
-            **derive_star(sources).tables(),
+            **DerivedStar(sources).tables(),
             "invoice_lines": sources.invoice_lines,
             "mart_sales": read_table(spark, data_dir, "mart_sales"),
         }
@@ -139,8 +138,8 @@ def stale_dimension_loss(
     """Measure what the fact would lose if refreshed against dimensions as of ``cutoff``."""
     sources = read_invoicing(spark, data_dir)
     earlier = sources.loaded(before=cutoff)
-    stale = derive_dimensions(earlier.customers, earlier.products, earlier.invoices)
-    return integrity.loss_to_stale_dimensions(facts.sales(sources), stale)
+    stale = DerivedDimensions(earlier.customers, earlier.products, earlier.invoices)
+    return integrity.loss_to_stale_dimensions(DerivedStar(sources).sales, stale)
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

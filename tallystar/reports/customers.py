@@ -14,7 +14,7 @@ from tallystar.operators.grouping import sums
 from tallystar.operators.ranking import distribution
 from tallystar.operators.series import fill_gaps
 from tallystar.sources.scratch import materialize
-from tallystar.warehouse.star import Star
+from tallystar.warehouse.star import Star, totals
 
 
 def recency_frequency_monetary(star: Star) -> DataFrame:
@@ -28,7 +28,7 @@ def recency_frequency_monetary(star: Star) -> DataFrame:
             or_zero(F.sum("revenue")).alias("monetary"),
         )
     )
-    recency = F.datediff(star.last_day(), "last_sale").alias("recency")
+    recency = F.datediff(star.span["last"], "last_sale").alias("recency")
     return buyers.select("customer_id", recency, "frequency", "monetary")
 
 
@@ -67,7 +67,7 @@ def cohort_retention(star: Star) -> DataFrame:
         .groupBy("cohort", "period")
         .agg(F.count("*").alias("n_active"), *sums("revenue"))
     )
-    months = fill_gaps(cells, ["cohort"], "period", F.col("cohort"), month_number(star.last_day()))
+    months = fill_gaps(cells, ["cohort"], "period", F.col("cohort"), month_number(star.span["last"]))
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort"))
     return months.withColumn("cohort_size", cohort_size).select(
         month_start("cohort").alias("cohort_month"),
@@ -107,7 +107,7 @@ def rolling_buyers(star: Star, spans: tuple[int, ...] = (1, 30, 365)) -> DataFra
         )
     )
     calendar_so_far = Window.orderBy("sale_date")
-    days = star.calendar().join(events, "sale_date", "left")
+    days = star.calendar.join(events, "sale_date", "left")
     return days.select(
         "sale_date",
         or_zero("new_buyers").alias("new_buyers"),
@@ -120,7 +120,8 @@ def rolling_buyers(star: Star, spans: tuple[int, ...] = (1, 30, 365)) -> DataFra
 
 def band_drift(star: Star) -> DataFrame:
     """Sales by the band their buyer is in now and the band they were in at the sale."""
-    buyers = star.totals(
+    buyers = totals(
+        star.aged_sales,
         "customer_id",
         F.year("sale_date").alias("year"),
         age_band("age", unknown="unknown").alias("band_at_sale"),

@@ -55,8 +55,8 @@ def sales_gaps(star: Star) -> DataFrame:
     in_time = Window.partitionBy("id").orderBy(F.asc_nulls_last("sale_date"))
     gaps = (
         marks.withColumn("previous_sale", F.lag("sale_date").over(in_time))
-        .withColumn("start", F.coalesce(F.col("previous_sale") + 1, star.first_day()))
-        .withColumn("length", F.datediff(F.coalesce("sale_date", star.last_day() + 1), "start"))
+        .withColumn("start", F.coalesce(F.col("previous_sale") + 1, star.span["first"]))
+        .withColumn("length", F.datediff(F.coalesce("sale_date", star.span["last"] + 1), "start"))
     )
     earliest_of_longest = F.min_by("start", F.struct(-F.col("length"), "start"))
     return gaps.groupBy("id").agg(

@@ -14,7 +14,7 @@ from tallystar.reports.mart import CUBE_KEYS, PRODUCT_KEYS, REPORT_YEARS
 from tallystar.sources.readers import read_invoicing, read_mart, read_table
 from tallystar.sources.tables import by_columns, store
 from tallystar.warehouse.facts import as_sales, billed_lines
-from tallystar.warehouse.star import derive_star, star_of
+from tallystar.warehouse.star import DerivedStar, star_of
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def revenue_share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians and upper percentiles of invoice value by year and country."""
     sources = read_invoicing(spark, data_dir)
-    return rollups.invoice_value_percentiles(as_sales(billed_lines(sources)), derive_star(sources))
+    return rollups.invoice_value_percentiles(as_sales(billed_lines(sources)), DerivedStar(sources))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Totals along the hierarchies and across the dimensions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tallystar.operators.grouping import grouping_id, rollup, stack_named, subse
 from tallystar.operators.ranking import exact_percentiles, with_standing
 from tallystar.quality.hierarchies import HIERARCHIES, Hierarchy
 from tallystar.sources.scratch import materialize
-from tallystar.warehouse.star import MEASURES, Dimensions, Star
+from tallystar.warehouse.star import MEASURES, Dimensions, Star, totals
 
 # The column of the fact that refers to each dimension.
 FACT_KEYS = {
@@ -27,9 +25,13 @@ def hierarchy_rollup(star: Star, hierarchy: Hierarchy) -> DataFrame:
     Rows are grouped by their whole path from the top, so the totals add up even where a value has
     two parents, such as a week that straddles two months.
     """
-    members = star.totals(F.col(FACT_KEYS[hierarchy.dimension]).alias("id"))
-    paths = members.join(star.by_name()[hierarchy.dimension], "id")
-    return rollup(paths, hierarchy.levels[::-1], MEASURES)
+    return _roll_up(star.sales, star, hierarchy)
+
+
+def _roll_up(sales: DataFrame, dimensions: Dimensions, hierarchy: Hierarchy) -> DataFrame:
+    members = totals(sales, F.col(FACT_KEYS[hierarchy.dimension]).alias("id"))
+    paths = members.join(dimensions.dimension(hierarchy.dimension), "id")
+    return paths.rollup(*reversed(hierarchy.levels)).agg(grouping_id(), *sums(*MEASURES))
 
 
 def all_hierarchies(star: Star) -> DataFrame:
@@ -37,14 +39,13 @@ def all_hierarchies(star: Star) -> DataFrame:
 
     The path is a JSON list of the values from the top down; that of the level ``all`` is empty.
     """
-    keys = FACT_KEYS.values()
-    star = replace(star, sales=materialize(star.sales.select(*keys, "quantity", "net_amount")))
+    sales = materialize(star.sales.select(*FACT_KEYS.values(), "quantity", "net_amount"))
 
     def members(hierarchy: Hierarchy) -> DataFrame:
         levels = hierarchy.levels[::-1]
         depth = len(levels) - F.bit_count("grouping_id")
         values = F.array(*(F.col(level).cast("string") for level in levels))
-        return hierarchy_rollup(star, hierarchy).select(
+        return _roll_up(sales, star, hierarchy).select(
             F.get(F.lit(["all", *levels]), depth).alias("level"),
             F.to_json(F.slice(values, 1, depth)).alias("path"),
             *MEASURES,

@@ -21,8 +21,8 @@ def monthly_growth(star: Star) -> DataFrame:
         sold.select("category", "period", "revenue"),
         ["category"],
         "period",
-        month_number(star.first_day()),
-        month_number(star.last_day()),
+        month_number(star.span["first"]),
+        month_number(star.span["last"]),
     ).withColumns({"year": F.year(month_start("period")), "month": F.month(month_start("period"))})
     in_time = Window.partitionBy("category").orderBy("period")
     in_year = Window.partitionBy("category", "year").orderBy("period")
@@ -44,7 +44,7 @@ def moving_averages(star: Star, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
         .groupBy("country", "sale_date")
         .agg(F.sum("net_amount").alias("revenue"))
     )
-    days = fill_gaps(sold, ["country"], "sale_date", star.first_day(), star.last_day())
+    days = fill_gaps(sold, ["country"], "sale_date", star.span["first"], star.span["last"])
 
     def mean_over(span: int) -> Column:
         trailing = Window.partitionBy("country").orderBy("sale_date").rowsBetween(1 - span, 0)
@@ -55,7 +55,7 @@ def moving_averages(star: Star, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
 
 def weekday_profile(star: Star, language: str = "fr") -> DataFrame:
     """Revenue per calendar day by quarter and weekday. Days without any sale count too."""
-    days = star.calendar().join(star.totals("sale_date"), "sale_date", "left")
+    days = star.calendar.join(star.totals("sale_date"), "sale_date", "left")
     return (
         days.groupBy("year", "quarter", day_name("sale_date", language).alias("day_name"))
         .agg(

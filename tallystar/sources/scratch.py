@@ -9,7 +9,8 @@ from tallystar.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), "tallystar")
+    return files.create_temporary_folder(spark, shared_folder(spark), "tallystar")
 
 
 def workspace(spark: SparkSession, root: str | None, name: str) -> str:

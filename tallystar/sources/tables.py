@@ -33,18 +33,18 @@ class Commits:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = f"{folder}/_commits"
+        self.folder = f"{folder}/_commits"
 
     def latest(self) -> dict:
         """The current state with its ``version``; empty before the first commit."""
-        path = files.last_matching(self._spark, f"{self._folder}/*.json")
+        path = files.last_matching(self._spark, f"{self.folder}/*.json")
         return json.loads(files.read_text(self._spark, path)) if path else {}
 
     def follow(self, previous: dict, **changes) -> None:
         """Commit a changed state. Fails if another writer has already followed ``previous``."""
         version = previous.get("version", 0) + 1
         state = json.dumps({**previous, **changes, "version": version})
-        files.create_text(self._spark, f"{self._folder}/{version:010d}.json", state)
+        files.create_text(self._spark, f"{self.folder}/{version:010d}.json", state)
 
 
 class Table:

@@ -4,7 +4,7 @@ Both are streaming aggregates with one small state per member. The aggregates do
 order of their input, and each micro-batch passes on only the members that it touched.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import latest_per_key
@@ -14,12 +14,22 @@ from tallystar.warehouse import dimensions
 from tallystar.warehouse.merges import CHANGE_ORDER, is_deletion
 
 
+def _upsert(
+    dimension: KeyedTable, rows: DataFrame, batch: int, deleted: Column | None = None
+) -> None:
+    if dimension.holds(batch):
+        # A replayed batch adds nothing, but its rows must still flow for the state to advance.
+        rows.write.format("noop").mode("append").save()
+    else:
+        dimension.upsert(rows, deleted, batch)
+
+
 def customer_feed(invoices: DataFrame, customers: DataFrame, folder: str) -> Feed:
     """Keep the customer dimension from a stream of invoices, with each buyer's activity."""
     dimension = KeyedTable(invoices.sparkSession, f"{folder}/dim_customer")
 
     def apply_batch(activity: DataFrame, batch: int) -> None:
-        dimension.upsert(dimensions.banded_buyers(customers, activity), batch=batch)
+        _upsert(dimension, dimensions.banded_buyers(customers, activity), batch)
 
     return Feed(dimensions.invoice_activity(invoices), folder, apply_batch, dimension.read)
 
@@ -40,7 +50,7 @@ def product_feed(changes: DataFrame, products: DataFrame, folder: str) -> Feed:
             F.col("change_id").alias("last_change_id"),
             "operation",
         )
-        dimension.upsert(rows, deleted=is_deletion(), batch=batch)
+        _upsert(dimension, rows, batch, deleted=is_deletion())
 
     latest = latest_per_key(changes, "product_id", CHANGE_ORDER)
     return Feed(latest, folder, apply_batch, dimension.read)

@@ -19,7 +19,7 @@ from tallystar.sources.upserts import add_to_totals
 from tallystar.streaming.feed import Feed
 from tallystar.warehouse.facts import FACT_COLUMNS, billed_lines, fact_table
 from tallystar.warehouse.incremental import add_new_sales
-from tallystar.warehouse.star import derive_star
+from tallystar.warehouse.star import DerivedStar
 
 
 def fact_feed(lines: DataFrame, at_rest: Invoicing, folder: str) -> Feed:
@@ -43,7 +43,7 @@ def daily_revenue_feed(
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         billed = billed_lines(replace(at_rest, invoice_lines=arrived))
         deltas = (
-            derive_star(at_rest)
+            DerivedStar(at_rest)
             .with_product(billed, "category")
             .groupBy(F.col("sale_date").alias("invoice_date"), "category")
             .agg(

@@ -7,6 +7,7 @@ from tallystar.functions import ColumnOrName, dates, text
 from tallystar.functions.ages import age_band, age_years
 from tallystar.operators.series import date_spine
 
+CUSTOMER_ATTRIBUTES = ("sex", "age_band")
 PRODUCT_ATTRIBUTES = ("name", "category", "subcategory")
 COUNTRY_CODE_LENGTH = 3
 
@@ -32,7 +33,7 @@ def banded_buyers(customers: DataFrame, activity: DataFrame) -> DataFrame:
 
 def customer_dimension(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every customer with an invoice, banded by their age at the latest one."""
-    return banded_buyers(customers, invoice_activity(invoices)).select("id", "sex", "age_band")
+    return banded_buyers(customers, invoice_activity(invoices)).select("id", *CUSTOMER_ATTRIBUTES)
 
 
 def product_attributes(designation: ColumnOrName = "designation") -> list[Column]:

@@ -28,38 +28,31 @@ FACT_COLUMNS = (
 )
 FACT_KEY = ("customer_id", "product_id", "date_id", "quantity", "unit_price", "discount_pct")
 
-# The narrow columns from which the others follow. Only these go through the shuffles.
-PURCHASE = (
-    "customer_id",
-    "product_id",
-    "sale_date",
-    "quantity",
-    "unit_price",
-    "discount_pct",
-    "age",
-)
+# What tells purchases apart, in the narrow form in which it goes through the shuffles.
+PURCHASE = ("customer_id", "product_id", "sale_date", "quantity", "unit_price", "discount_pct")
 
 
-def billed_lines(sources: Invoicing) -> DataFrame:
+def billed_lines(sources: Invoicing, with_age: bool = False) -> DataFrame:
     """The lines with a known product and price, on a dated invoice of a known customer.
 
-    Each keeps its own columns and gains the ``PURCHASE`` ones. Customers are joined to the
-    invoices rather than to the lines, which are several times as many.
+    Each keeps its own columns and gains the ``PURCHASE`` ones, and on request the buyer's ``age``.
+    Customers are joined to the invoices rather than to the lines, which are several times as many.
     """
-    dated = sources.invoices.where(F.isnotnull("invoice_date"))
-    headers = lookup(dated, sources.customers, "customer_id").select(
-        "invoice_id",
-        "customer_id",
-        F.col("invoice_date").alias("sale_date"),
-        age_years("invoice_date", "birth_date").alias("age"),
+    headers = sources.invoices.where(F.isnotnull("invoice_date")).select(
+        "invoice_id", "customer_id", F.col("invoice_date").alias("sale_date")
     )
+    if with_age:
+        age = age_years("sale_date", "birth_date").alias("age")
+        headers = lookup(headers, sources.customers, "customer_id").select(*headers.columns, age)
+    else:
+        headers = lookup(headers, sources.customers, "customer_id", "left_semi")
     tariffs = sources.prices.select("price_id", "unit_price", "discount_pct")
     listed = lookup(sources.invoice_lines, sources.products, "product_id", "left_semi")
     return lookup(lookup(listed, tariffs, "price_id"), headers, "invoice_id")
 
 
 def as_sales(purchases: DataFrame) -> DataFrame:
-    """Add the fact's derived columns to rows that have the ``PURCHASE`` ones."""
+    """Add the fact's keys and amount to rows that have the ``PURCHASE`` columns."""
     return purchases.withColumns(
         {
             "location_id": F.col("customer_id"),
@@ -69,21 +62,25 @@ def as_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def sales(sources: Invoicing, dedupe: bool = True) -> DataFrame:
-    """The sales in the sources.
+def sales(billed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The sales in some billed lines.
 
     By default identical purchases by one customer on one day are one sale, even across invoices.
     That absorbs lines that were delivered twice, but also real repeat purchases; ``dedupe=False``
     keeps a sale for every line.
     """
-    purchases = billed_lines(sources).select(*PURCHASE)
-    purchases = purchases.distinct() if dedupe else purchases
-    return as_sales(purchases).select(*FACT_COLUMNS, "sale_date")
+    purchases = billed.select(*(name for name in billed.columns if name in (*PURCHASE, "age")))
+    return as_sales(purchases.distinct() if dedupe else purchases)
+
+
+def sales_fact(sources: Invoicing, dedupe: bool = True) -> DataFrame:
+    """The fact table: the ``FACT_COLUMNS`` of every sale in the sources."""
+    return sales(billed_lines(sources, with_age=True), dedupe).select(*FACT_COLUMNS)
 
 
 def line_grain_fact(sources: Invoicing) -> DataFrame:
     """A fact row for every line, with its invoice and the number ``n_alike`` of identical ones."""
-    lines = billed_lines(sources).select("invoice_id", *PURCHASE)
+    lines = billed_lines(sources, with_age=True)
     repeats = count_by(lines, *PURCHASE, name="n_alike").where(F.col("n_alike") > 1)
     return as_sales(match(lines, repeats, PURCHASE, "left")).select(
         "invoice_id", *FACT_COLUMNS, F.coalesce("n_alike", F.lit(1)).alias("n_alike")

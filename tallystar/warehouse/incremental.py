@@ -20,7 +20,7 @@ def add_new_sales(fact: Table, sources: Invoicing, batch: int) -> None:
     """
     if fact.holds(batch):
         return
-    sales = facts.sales(sources).select(*facts.FACT_COLUMNS, F.lit(batch).alias("batch"))
+    sales = facts.sales_fact(sources).withColumn("batch", F.lit(batch))
     if not fact.exists():
         fact.append(sales, batch)
         return

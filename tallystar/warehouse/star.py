@@ -1,14 +1,14 @@
 """The star as reports see it, whether derived on the fly or read from storage."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import ColumnOrName
 from tallystar.functions.dates import day_of_key
-from tallystar.operators.grouping import sums
 from tallystar.operators.joins import lookup
+from tallystar.operators.series import date_span
 from tallystar.sources.readers import Invoicing, read_invoicing, read_tables
 from tallystar.warehouse import dimensions, facts
 
@@ -16,30 +16,31 @@ DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_location", "dim_date")
 MEASURES = ("n_sales", "total_quantity", "revenue")
 
 
-@dataclass(frozen=True)
 class Dimensions:
-    """The four dimension tables."""
+    """The four dimension tables. Subclasses supply each one when it is first used."""
 
     dim_customer: DataFrame
     dim_product: DataFrame
     dim_location: DataFrame
     dim_date: DataFrame
 
+    def dimension(self, name: str) -> DataFrame:
+        """One of the ``DIMENSION_TABLES``."""
+        return getattr(self, name)
+
     def by_name(self) -> dict[str, DataFrame]:
         """The four dimensions under their table names."""
-        return {name: getattr(self, name) for name in DIMENSION_TABLES}
+        return {name: self.dimension(name) for name in DIMENSION_TABLES}
 
+    @cached_property
     def calendar(self) -> DataFrame:
         """The date dimension with each day as a ``sale_date``."""
         return self.dim_date.withColumn("sale_date", day_of_key("id"))
 
-    def first_day(self) -> Column:
-        """The calendar's first day, as a scalar subquery."""
-        return self.calendar().agg(F.min("sale_date")).scalar()
-
-    def last_day(self) -> Column:
-        """The calendar's last day, as a scalar subquery."""
-        return self.calendar().agg(F.max("sale_date")).scalar()
+    @cached_property
+    def span(self) -> Column:
+        """The calendar's ``first`` and ``last`` day, as a scalar subquery."""
+        return date_span(self.calendar, "sale_date")
 
     def with_product(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes of the product dimension to rows with a ``product_id``."""
@@ -51,9 +52,10 @@ class Dimensions:
 
         Both are keyed by customer, so they are joined to each other and ``rows`` moves only once.
         """
-        if set(attributes) <= set(self.dim_location.columns):
+        personal = set(attributes) & set(dimensions.CUSTOMER_ATTRIBUTES)
+        if not personal:
             buyers = self.dim_location
-        elif set(attributes) <= set(self.dim_customer.columns):
+        elif personal == set(attributes):
             buyers = self.dim_customer
         else:
             buyers = self.dim_customer.join(self.dim_location, "id")
@@ -61,61 +63,92 @@ class Dimensions:
         return lookup(rows, buyers, "customer_id")
 
 
-@dataclass(frozen=True)
 class Star(Dimensions):
-    """The dimensions and the sales keyed to them."""
+    """The dimensions and the sales keyed to them.
 
-    sales: DataFrame
+    ``aged_sales`` are the fact's rows with their ``sale_date``. ``sales`` are the same rows, but
+    need not have the buyer's ``age``, which few reports use.
+    """
 
-    @property
-    def fact_sales(self) -> DataFrame:
-        """The fact table: the sales without ``sale_date``."""
-        return self.sales.select(*facts.FACT_COLUMNS)
+    sales: DataFrame
+    aged_sales: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables under their names."""
-        return {**self.by_name(), "fact_sales": self.fact_sales}
+        return {**self.by_name(), "fact_sales": self.aged_sales.select(*facts.FACT_COLUMNS)}
 
     def totals(self, *keys: ColumnOrName) -> DataFrame:
-        """The ``MEASURES`` by columns of the sales.
-
-        Reports start here and join dimensions afterwards, to far fewer rows and no hot key.
-        """
-        return self.sales.groupBy(*keys).agg(
-            F.count("*").alias("n_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("net_amount").alias("revenue"),
-        )
+        """The ``MEASURES`` by columns of the sales. A hot product or buyer becomes one row."""
+        return totals(self.sales, *keys)
 
     def category_totals(self, *keys: ColumnOrName) -> DataFrame:
         """The ``MEASURES`` by product category and columns of the sales."""
-        by_product = self.totals("product_id", *keys)
-        key_names = by_product.columns[1 : len(keys) + 1]
-        categorised = self.with_product(by_product, "category")
-        return categorised.groupBy("category", *key_names).agg(*sums(*MEASURES))
-
-
-def derive_dimensions(customers: DataFrame, products: DataFrame, invoices: DataFrame) -> Dimensions:
-    """The dimensions as lazy views of the sources."""
-    return Dimensions(
-        dimensions.customer_dimension(customers, invoices),
-        dimensions.product_dimension(products),
-        dimensions.location_dimension(customers),
-        dimensions.date_dimension(invoices),
-    )
+        return totals(self.with_product(self.sales, "category"), "category", *keys)
+
+
+class DerivedDimensions(Dimensions):
+    """The dimensions as views of the sources."""
+
+    def __init__(self, customers: DataFrame, products: DataFrame, invoices: DataFrame):
+        self._customers = customers
+        self._products = products
+        self._invoices = invoices
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return dimensions.customer_dimension(self._customers, self._invoices)
 
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return dimensions.product_dimension(self._products)
 
-def derive_star(sources: Invoicing, dedupe: bool = True) -> Star:
-    """The star as lazy views of the sources, for a report that is run once."""
-    derived = derive_dimensions(sources.customers, sources.products, sources.invoices)
-    return Star(**derived.by_name(), sales=facts.sales(sources, dedupe))
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return dimensions.location_dimension(self._customers)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dimensions.date_dimension(self._invoices)
+
+    @cached_property
+    def span(self) -> Column:
+        return date_span(self._invoices, "invoice_date")
+
+
+class DerivedStar(DerivedDimensions, Star):
+    """The star as views of the sources, for a report that is run once.
+
+    ``dedupe=False`` counts every invoice line as a sale, repeat purchases included.
+    """
+
+    def __init__(self, sources: Invoicing, dedupe: bool = True):
+        super().__init__(sources.customers, sources.products, sources.invoices)
+        self._sources = sources
+        self._dedupe = dedupe
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return facts.sales(facts.billed_lines(self._sources), self._dedupe)
+
+    @cached_property
+    def aged_sales(self) -> DataFrame:
+        return facts.sales(facts.billed_lines(self._sources, with_age=True), self._dedupe)
+
+
+def totals(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The ``MEASURES`` of some sales by ``keys``."""
+    return sales.groupBy(*keys).agg(
+        F.count("*").alias("n_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("net_amount").alias("revenue"),
+    )
 
 
 def dimensions_of(spark: SparkSession, data_dir: str) -> Dimensions:
-    """``derive_dimensions`` over the tables of a data folder."""
-    return derive_dimensions(*read_tables(spark, data_dir, "customers", "products", "invoices"))
+    """The dimensions derived from the tables of a data folder."""
+    return DerivedDimensions(*read_tables(spark, data_dir, "customers", "products", "invoices"))
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
-    """``derive_star`` over the tables of a data folder."""
-    return derive_star(read_invoicing(spark, data_dir))
+    """The star derived from the tables of a data folder."""
+    return DerivedStar(read_invoicing(spark, data_dir))

@@ -9,7 +9,7 @@ from tallystar.operators.joins import lookup, match
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import Table, by_columns
-from tallystar.warehouse.star import derive_star
+from tallystar.warehouse.star import DerivedStar
 
 _KEY = ("year", "month", "category")
 
@@ -20,7 +20,7 @@ def _year_and_month(day: str) -> list[Column]:
 
 def summarise_months(sources: Invoicing) -> DataFrame:
     """The number of sales and the revenue of each month and category."""
-    totals = derive_star(sources).category_totals(*_year_and_month("sale_date"))
+    totals = DerivedStar(sources).category_totals(*_year_and_month("sale_date"))
     return totals.select(*_KEY, "n_sales", "revenue")
 
 

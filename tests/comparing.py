@@ -62,3 +62,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     declared = [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in kinds]
     assert frame.dtypes == declared, f"{frame.dtypes} != {declared}"
     assert_rows(frame, expected.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text: the one that was really run, if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
