@@ -61,15 +61,15 @@ def month_start(number: ColumnOrName) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, 12) + 1, F.lit(1))
 
 
-def year_month(day: ColumnOrName) -> Column:
-    """The month as a readable number, such as 200901."""
-    return F.year(day) * 100 + F.month(day)
+def year_and_month(day: ColumnOrName) -> dict[str, Column]:
+    """The columns ``year`` and ``month``, for ``withColumns`` or as the layout of a table."""
+    return {"year": F.year(day), "month": F.month(day)}
 
 
 def elapsed_days(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Days between two dates or zoneless times, with the time of day as a fraction."""
     start, end = (as_column(moment).cast("timestamp_ntz") for moment in (earlier, later))
-    return F.timestamp_diff("SECOND", start, end) / SECONDS_PER_DAY
+    return (end - start).cast("long") / SECONDS_PER_DAY
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -3,33 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.mining.baskets import Baskets, links, wide_mask
+from tallystar.mining.baskets import Baskets, cut_into_tiles, links, members, wide_mask
+from tallystar.operators.grouping import sums
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
-    """Every pair of products that shares at least ``min_baskets`` baskets, counted exactly.
-
-    Products in fewer baskets than that are set aside first. A wide basket is expanded only for
-    products that lie in ``min_baskets - 1`` still wider ones: just those can form a frequent pair
-    without meeting in any ordinary basket. Such a link names a pair but counts nothing.
-    """
-    members = baskets.members
-    n_baskets = members.agg(F.count_distinct("invoice_id")).scalar()
+    """Every pair of products that shares at least ``min_baskets`` baskets, counted exactly."""
+    n_baskets = baskets.tiles.agg(F.count_distinct("invoice_id")).scalar()
     products = materialize(
-        members.groupBy("product_id")
-        .agg(F.count("*").alias("n"), wide_mask())
-        .where(F.col("n") >= min_baskets)
+        members(baskets.tiles).groupBy("product_id").agg(F.count("*").alias("n"), wide_mask())
     )
-    ordinary = F.col("bit") == 0
-    n_wider = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    expanded = (
-        lookup(members, products, "product_id")
-        .where(ordinary | (n_wider >= min_baskets - 1))
-        .withColumn("counts", ordinary.cast("int"))
-    )
-    pairs = links(expanded, "product_id", "counts").groupBy("a", "b").agg(F.sum("counts").alias("n"))
+    meetings = links(baskets.tiles.where(F.col("bit") == 0)).withColumn("n", F.lit(1))
+    if baskets.any_wide:
+        candidates = _pairs_of_wide_baskets(baskets, products, min_baskets)
+        meetings = meetings.unionByName(candidates.withColumn("n", F.lit(0)))
+    pairs = meetings.groupBy("a", "b").agg(*sums("n"))
     if not baskets.any_wide:
         pairs = pairs.where(F.col("n") >= min_baskets)
     for end in ("a", "b"):
@@ -45,3 +35,14 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
         (n_both / F.col("n_b")).alias("confidence_b_to_a"),
         (n_both / F.col("n_a") * n_baskets / F.col("n_b")).alias("lift"),
     )
+
+
+def _pairs_of_wide_baskets(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that could be frequent without meeting in any ordinary basket.
+
+    Such a pair is found in the narrowest basket that it shares. So a wide basket is expanded only
+    for those of its products that lie in ``min_baskets - 1`` still wider ones.
+    """
+    wide = lookup(members(baskets.tiles.where(F.col("bit") != 0)), products, "product_id")
+    n_wider = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    return links(cut_into_tiles(wide.where(n_wider >= min_baskets - 1), "product_id"))

@@ -1,8 +1,11 @@
 """Baskets, and the links between the products in them.
 
-A basket of n products implies n squared links, so one invoice that holds much of the catalogue
-would swamp everything else. The largest baskets are therefore not expanded. Each is one bit of a
-mask that its products carry, and what two products share of them is read from their masks.
+A basket is the set of products on one invoice. It is held as *tiles*: arrays of a few hundred
+``items`` at most, so that no row or task ever holds a large basket whole.
+
+A basket of n products implies n squared links, so one invoice with much of the catalogue would
+swamp everything else. The widest baskets are therefore not expanded. Each is one bit of a mask
+that its products carry, and what two products share of them is read from their masks.
 """
 
 from dataclasses import dataclass
@@ -15,38 +18,50 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.series import spread
 from tallystar.sources.scratch import materialize
 
-WIDE_BASKET = 500
+TILE_SIZE = 256
 _MASK_BITS = 63
-_TILE = 256
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has each distinct ``invoice_id`` and ``product_id``, with the basket's ``size``.
-
-    Its ``bit`` is the basket's bit in the masks, or 0 for an ordinary basket.
-    """
+    """The ``tiles`` of all baskets, each with its basket's ``bit``: 0 unless it is a wide one."""
 
-    members: DataFrame
+    tiles: DataFrame
     any_wide: bool
 
     @classmethod
-    def of(cls, invoice_lines: DataFrame, wide_from: int = WIDE_BASKET) -> "Baskets":
-        """The baskets of the lines. ``wide_from`` affects how work is done, never its result."""
-        members = materialize(memberships(invoice_lines))
-        sizes = count_by(members, "invoice_id", name="size")
-        widest = sizes.where(F.col("size") >= wide_from).orderBy(F.desc("size"), "invoice_id")
+    def of(cls, invoice_lines: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
+        """The baskets of the lines. ``tile_size`` affects how work is done, never its result."""
+        tiles = cut_into_tiles(invoice_lines, "product_id", tile_size)
+        widest = basket_sizes(tiles.where("is_split")).orderBy(F.desc("size"), "invoice_id")
         bits = [
             F.when(F.col("invoice_id") == basket.invoice_id, 1 << place)
             for place, basket in enumerate(widest.take(_MASK_BITS))
         ]
-        sizes = sizes.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
-        return cls(lookup(members, sizes, "invoice_id"), any_wide=bool(bits))
+        return cls(tiles.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long")), bool(bits))
+
+
+def cut_into_tiles(lines: DataFrame, item: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each invoice's distinct items as sorted arrays: one, or several if it ``is_split``."""
+    lines = lines.select("invoice_id", item).dropna()
+    long_invoices = materialize(count_by(lines, "invoice_id").where(F.col("n_rows") > tile_size))
+    tile = F.pmod(F.xxhash64(item), F.ceil(F.col("n_rows") / tile_size))
+    return materialize(
+        lookup(lines, long_invoices, "invoice_id", "left")
+        .groupBy("invoice_id", tile.alias("tile"))
+        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .withColumn("is_split", F.isnotnull("tile"))
+    )
+
+
+def basket_sizes(tiles: DataFrame) -> DataFrame:
+    """The ``size`` of each invoice's basket."""
+    return tiles.groupBy("invoice_id").agg(F.sum(F.array_size("items")).alias("size"))
 
 
-def memberships(invoice_lines: DataFrame) -> DataFrame:
-    """Each distinct pair of a non-null ``invoice_id`` and ``product_id``."""
-    return invoice_lines.select("invoice_id", "product_id").dropna().distinct()
+def members(tiles: DataFrame) -> DataFrame:
+    """One row for each ``product_id`` in each tile."""
+    return tiles.withColumn("product_id", F.explode("items")).drop("items")
 
 
 def wide_mask() -> Column:
@@ -54,28 +69,24 @@ def wide_mask() -> Column:
     return F.bit_or("bit").alias("mask")
 
 
-def links(members: DataFrame, item: str, *carried: str) -> DataFrame:
+def links(tiles: DataFrame) -> DataFrame:
     """The items ``a`` less than ``b`` that meet in a basket, once for each such basket.
 
-    A basket is cut into tiles of bounded size by its ``size``, and the combinations of two tiles
-    are spread over all tasks, so no task holds or expands a large basket alone.
+    A unit of work is one tile or two, and those of a split basket are spread over all tasks.
     """
-    n_tiles = F.ceil(F.col("size") / _TILE)
-    tiles = members.groupBy(
-        "invoice_id", *carried, F.pmod(F.xxhash64(item), n_tiles).alias("tile")
-    ).agg(F.sort_array(F.collect_list(item)).alias("items"))
     later_items = F.slice("items", F.col("place") + 2, F.array_size("items"))
-    inside = tiles.select(*carried, "items", F.posexplode("items").alias("place", "a")).select(
-        *carried, "a", F.explode(later_items).alias("b")
+    inside = tiles.select("items", F.posexplode("items").alias("place", "a")).select(
+        "a", F.explode(later_items).alias("b")
     )
+    parts = tiles.where("is_split")
     earlier_tiles = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tile") - 1))
-    seeking = tiles.where(F.col("tile") > 0).select(
+    seeking = parts.where(F.col("tile") > 0).select(
         "invoice_id", F.col("items").alias("others"), earlier_tiles.alias("tile")
     )
     between = (
-        spread(lookup(seeking, tiles, ["invoice_id", "tile"]))
-        .withColumn("one", F.explode("items"))
-        .withColumn("other", F.explode("others"))
-        .select(*carried, F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        spread(lookup(seeking, parts, ["invoice_id", "tile"]))
+        .select("others", F.explode("items").alias("one"))
+        .select("one", F.explode("others").alias("other"))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
     return inside.unionByName(between)

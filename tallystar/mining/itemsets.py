@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.mining.baskets import memberships
 from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
@@ -17,7 +16,7 @@ def frequent_sets(invoice_lines: DataFrame, one_in: int = 1000, min_baskets: int
     shorter prefix, so they shrink quickly. Even the first ones are bounded, whatever the size of
     the basket: at most ``one_in`` times the mean basket size of products can be frequent.
     """
-    members = materialize(memberships(invoice_lines))
+    members = materialize(invoice_lines.select("invoice_id", "product_id").dropna().distinct())
     n_baskets = members.select("invoice_id").distinct().count()
     is_frequent = F.col("n") >= max(min_baskets, -(-n_baskets // one_in))
     no_prefix = F.array().cast("array<long>").alias("prefix")

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import or_zero
-from tallystar.mining.baskets import Baskets, links, wide_mask
-from tallystar.operators.grouping import count_by
+from tallystar.mining.baskets import (
+    Baskets,
+    basket_sizes,
+    cut_into_tiles,
+    links,
+    members,
+    wide_mask,
+)
+from tallystar.operators.grouping import count_by, sums
 from tallystar.operators.joins import lookup
 from tallystar.session import together
 from tallystar.sources.scratch import materialize
@@ -13,68 +20,65 @@ from tallystar.sources.scratch import materialize
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each linked product's number of neighbours and its PageRank, weighted by shared baskets."""
-    members = materialize(baskets.members.where(F.col("size") > 1))
+    tiles = baskets.tiles
     products = materialize(
-        members.groupBy("product_id").agg(
-            F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"), wide_mask()
-        )
+        members(lookup(tiles, basket_sizes(tiles), "invoice_id"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"), wide_mask())
+        .where(F.col("weight") > 0)
     )
     degrees, scores = together(
-        members.sparkSession,
-        lambda: materialize(_neighbour_counts(Baskets(members, baskets.any_wide), products)),
-        lambda: _page_rank(members, products, iterations, damping),
+        tiles.sparkSession,
+        lambda: materialize(_neighbour_counts(baskets, products.select("product_id", "mask"))),
+        lambda: _page_rank(tiles, products, iterations, damping),
     )
     return degrees.join(scores, "product_id").select("product_id", "n_neighbours", "score")
 
 
-def _page_rank(members: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _page_rank(tiles: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank without the links, in work that is linear in the lines.
 
     Every product pays an equal share per link into each of its baskets. It draws from each basket
     all that was paid in, less its own share.
     """
-    members = members.select("invoice_id", "product_id")
     even = 1 / max(products.count(), 1)
     scores = products.select("product_id", "n_baskets", "weight", F.lit(even).alias("score"))
     share = F.col("score") / F.col("weight")
+    next_score = (1 - damping) * even + damping * (F.col("pot") - F.col("n_baskets") * share)
     for _ in range(iterations):
-        paid = lookup(members, scores.select("product_id", share.alias("share")), "product_id")
-        pots = paid.groupBy("invoice_id").agg(F.sum("share").alias("pot"))
-        drawn = lookup(members, pots, "invoice_id").groupBy("product_id").agg(F.sum("pot").alias("pots"))
-        received = F.col("pots") - F.col("n_baskets") * share
-        scores = materialize(
-            scores.join(drawn, "product_id")
-            .withColumn("score", (1 - damping) * even + damping * received)
-            .drop("pots")
-        )
+        paid = lookup(members(tiles), scores.select("product_id", share.alias("pot")), "product_id")
+        pots = paid.groupBy("invoice_id").agg(*sums("pot"))
+        drawn = members(lookup(tiles, pots, "invoice_id")).groupBy("product_id").agg(*sums("pot"))
+        updated = scores.join(drawn, "product_id").withColumn("score", next_score)
+        scores = materialize(updated.drop("pot"))
     return scores
 
 
-def _neighbour_counts(baskets: Baskets, products: DataFrame) -> DataFrame:
+def _neighbour_counts(baskets: Baskets, masks: DataFrame) -> DataFrame:
     """Neighbours met in a wide basket are counted by mask, and only the others one by one."""
-    masks = products.select("product_id", "mask")
-    pairs = links(baskets.members.where(F.col("bit") == 0), "product_id").distinct()
-    if baskets.any_wide:
-        for end in ("a", "b"):
-            pairs = lookup(pairs, masks.toDF(end, f"mask_{end}"), end)
-        pairs = pairs.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("product_id"))
-    ordinary = count_by(ends, "product_id", name="n_neighbours")
+    pairs = links(baskets.tiles.where(F.col("bit") == 0)).distinct()
     if not baskets.any_wide:
-        return ordinary
-    both = lookup(masks, _wide_neighbours(baskets, masks), "mask", "left")
-    return both.join(ordinary, "product_id", "left").select(
-        "product_id", (or_zero("n_neighbours") + or_zero("n_wide")).alias("n_neighbours")
+        return _degrees(pairs)
+    for end in ("a", "b"):
+        pairs = lookup(pairs, masks.toDF(end, f"mask_{end}"), end)
+    ordinary = _degrees(pairs.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0))
+    return (
+        lookup(masks, _wide_neighbours(baskets, masks), "mask", "left")
+        .join(ordinary, "product_id", "left")
+        .select("product_id", (or_zero("n_neighbours") + or_zero("n_wide")).alias("n_neighbours"))
     )
 
 
+def _degrees(pairs: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("product_id"))
+    return count_by(ends, "product_id", name="n_neighbours")
+
+
 def _wide_neighbours(baskets: Baskets, masks: DataFrame) -> DataFrame:
     """For each mask, how many other products share a wide basket with a product that has it."""
-    wide = lookup(baskets.members.where(F.col("bit") != 0), masks, "product_id")
-    classes = wide.select("invoice_id", "mask").distinct()
-    classes = lookup(classes, count_by(classes, "invoice_id", name="size"), "invoice_id")
-    overlaps = links(classes, "mask").distinct()
-    either_way = overlaps.union(overlaps.select("b", "a")).toDF("mask", "other")
+    wide = lookup(members(baskets.tiles.where(F.col("bit") != 0)), masks, "product_id")
+    overlaps = links(cut_into_tiles(wide.select("invoice_id", "mask").distinct(), "mask"))
+    either_way = overlaps.union(overlaps.select("b", "a")).distinct().toDF("mask", "other")
     class_sizes = count_by(masks.where(F.col("mask") != 0), "mask", name="n")
     met = lookup(either_way, class_sizes.withColumnRenamed("mask", "other"), "other")
     own_class = class_sizes.withColumn("n", F.col("n") - 1)

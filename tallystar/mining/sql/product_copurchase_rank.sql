@@ -17,4 +17,7 @@ scores AS (
     WHERE iteration < 10
     GROUP BY iteration, product_b
 )
-SELECT product_id, n_neighbours, score FROM scores JOIN nodes USING (product_id) WHERE iteration = 10
+SELECT product_id, n_neighbours, score
+FROM scores
+JOIN nodes USING (product_id)
+WHERE iteration = 10

@@ -33,13 +33,13 @@ def forecast_demand(star: Star, first_day: date, last_day: date) -> DataFrame:
         .select("category", "sale_date", "n_sales", F.col("total_quantity").alias("units"))
     )
     start = F.least(sold.agg(F.min(day)).scalar(), F.lit(first_day))
-    trade = sold.groupBy("sale_date").agg(*sums("n_sales", "units"))
-    rhythm = _rhythm(fill_gaps(trade, [], "sale_date", start, F.lit(last_day)), past)
+    series = fill_gaps(sold, ["category"], "sale_date", start, F.lit(last_day))
+    rhythm = _rhythm(series.groupBy("sale_date").agg(*sums("n_sales", "units")), past)
 
     category = Window.partitionBy("category")
     share = F.try_divide(_total("units", past, category), _total("expected", past, category))
     days = (
-        lookup(fill_gaps(sold, ["category"], "sale_date", start, F.lit(last_day)), rhythm, "sale_date")
+        lookup(series, rhythm, "sale_date")
         .withColumn("expected", F.col("expected") * F.greatest(share, F.lit(0.0)))
         .withColumn("expected", _adjusted(past, "category", F.month(day)))
         .withColumn("forecast_units", _adjusted(last_year, "category"))
@@ -62,8 +62,9 @@ def _total(column: str, days: Column, group: WindowSpec) -> Column:
 def _adjusted(days: Column, *group: Column | str) -> Column:
     """``expected`` times the factor by which its group's units exceeded it on the given days."""
     window = Window.partitionBy(*group)
-    seen = F.greatest(_total("units", days, window), F.lit(0))
-    return F.col("expected") * (seen + _PRIOR_UNITS) / (_total("expected", days, window) + _PRIOR_UNITS)
+    seen = F.greatest(_total("units", days, window), F.lit(0)) + _PRIOR_UNITS
+    foreseen = _total("expected", days, window) + _PRIOR_UNITS
+    return F.col("expected") * seen / foreseen
 
 
 def _rhythm(trade: DataFrame, past: Column) -> DataFrame:

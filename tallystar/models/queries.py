@@ -60,7 +60,9 @@ def repurchase_prediction(
     return scored.select("customer_id", "probability", "bought_again")
 
 
-def subcategory_imputation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def subcategory_imputation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the products with missing subcategories filled in, and list every prediction."""
     products = product_dimension(read_table(spark, data_dir, "products"))
     predicted = subcategories.predict_subcategories(products)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallystar.functions import ColumnOrName
@@ -20,11 +20,6 @@ def grouping_id() -> Column:
     return F.grouping_id().cast("int").alias("grouping_id")
 
 
-def subsets(keys: Sequence[str]) -> list[list[str]]:
-    """Every subset of ``keys``, from all of them down to none."""
-    return [list(kept) for size in range(len(keys), -1, -1) for kept in combinations(keys, size)]
-
-
 def rollup(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum ``measures`` by every prefix of ``keys``; ``grouping_id`` tells subtotals from nulls.
 
@@ -40,6 +35,12 @@ def cube(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     return finest.cube(*keys).agg(grouping_id(), *sums(*measures))
 
 
+def partial_cube(rows: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
+    """Group by the ``always`` keys together with every subset of the ``optional`` ones."""
+    subsets = (kept for size in range(len(optional) + 1) for kept in combinations(optional, size))
+    return rows.groupingSets([[*always, *kept] for kept in subsets], *always, *optional)
+
+
 def count_by(rows: DataFrame, *keys: ColumnOrName, name: str = "n_rows") -> DataFrame:
     """The number of rows with each value of ``keys``."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

@@ -67,7 +67,8 @@ def invoices_on_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated invoices with their calendar row, found by the key computed from the date."""
     invoices = read_table(spark, data_dir, "invoices")
     keyed = invoices.select("invoice_id", day_key("invoice_date").alias("date_id"))
-    return joins.lookup(keyed, date_dimension(invoices).withColumnRenamed("id", "date_id"), "date_id")
+    days = date_dimension(invoices).withColumnRenamed("id", "date_id")
+    return joins.lookup(keyed, days, "date_id")
 
 
 def last_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ def spread(rows: DataFrame) -> DataFrame:
 def repeat_numbered(rows: DataFrame, times: str, name: str, block: int = 10_000) -> DataFrame:
     """Repeat each row as often as its positive ``times`` says, numbering the copies from 1.
 
-    A row with a huge count is first split into blocks, which are spread over all tasks.
+    The copies beyond a row's first ``block`` are made in blocks that are spread over all tasks.
+    ``rows`` is read twice, so it should be stored.
     """
-    starts = F.sequence(F.lit(1).cast("long"), F.col(times), F.lit(block))
+    later_starts = F.sequence(F.lit(block + 1).cast("long"), F.col(times), F.lit(block))
+    later_blocks = rows.where(F.col(times) > block).withColumn("_start", F.explode(later_starts))
+    blocks = rows.withColumn("_start", F.lit(1).cast("long")).unionByName(spread(later_blocks))
     numbers = F.sequence("_start", F.least(F.col("_start") + (block - 1), F.col(times)))
-    blocks = spread(rows.withColumn("_start", F.explode(starts)))
     return blocks.withColumn(name, F.explode(numbers)).drop("_start")

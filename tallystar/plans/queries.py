@@ -38,16 +38,12 @@ def _source_state(spark: SparkSession, data_dir: str) -> str:
     return fingerprint(spark, (table_path(data_dir, name) for name in INVOICING_TABLES))
 
 
-def _build(spark: SparkSession, data_dir: str, root: str | None) -> Star:
-    store = StarStore(spark, workspace(spark, root, "star"))
-    return store.refresh(read_invoicing(spark, data_dir), _source_state(spark, data_dir))
-
-
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build and publish the star, and return control totals for each of its stored columns."""
+    """Build and publish the star afresh, and return control totals for each stored column."""
+    star = StarStore(spark, workspace(spark, root, "star")).refresh(read_invoicing(spark, data_dir))
     profiles = {
         name: column_profile(rows, totalled=("net_amount", "quantity"))
-        for name, rows in _build(spark, data_dir, root).tables().items()
+        for name, rows in star.tables().items()
     }
     return stack_named(profiles, "table_name").select(
         "table_name", "column_name", "n_rows", "n_nulls", "n_distinct", "total"
@@ -63,7 +59,9 @@ def _table_sizes(star: Star) -> DataFrame:
 
 def refresh_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the published star up to date if the sources have changed, and return its sizes."""
-    return _table_sizes(_build(spark, data_dir, root))
+    state = _source_state(spark, data_dir)
+    store = StarStore(spark, workspace(spark, root, "star"))
+    return _table_sizes(store.refresh(read_invoicing(spark, data_dir), state))
 
 
 def warehouse_refresh(
@@ -112,7 +110,7 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = No
     then on new ones come only as staged records. The rows of the four reports are returned.
     """
     folder = workspace(spark, root, "warehouse")
-    sources, state = read_invoicing(spark, data_dir), _source_state(spark, data_dir)
+    state, sources = _source_state(spark, data_dir), read_invoicing(spark, data_dir)
     staged = read_table(spark, data_dir, "staged_lines")
     store, ledger = StarStore(spark, f"{folder}/star"), Ledger(spark, f"{folder}/ledger")
 

@@ -1,7 +1,5 @@
 """Recovering the place behind a damaged address, with the other addresses as the only gazetteer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ PARTS = ("postal_code", "city", "country")
 _POSTAL_SHAPE = r"\A(?=.*[0-9])[0-9A-Z][0-9A-Z -]{2,9}\z"
 # Postal codes that begin alike lie in one district.
 _DISTRICT_LENGTH = 3
+# A name is a misspelling at the latest when a similar one is this many times as common.
+_DECISIVE_LEAD = 20
 
 # Each part that can be inferred and the parts to infer it from, the surest rule first.
 _INFERENCES = (
@@ -48,8 +48,8 @@ def repair_addresses(customers: DataFrame) -> DataFrame:
         .withColumn("district", text.abbreviation("postal_code", _DISTRICT_LENGTH))
     )
     places = _move_lone_countries(places).withColumn("respelled", F.lit(False))
-    places = materialize(_respell(places, "country", within=[]))
-    places = materialize(_respell(places, "city", within=["district"]))
+    places = materialize(_respell(places, "country", within="city"))
+    places = materialize(_respell(places, "city", within="district"))
     repaired = _restore_spelling(_complete(places), places)
 
     complete = F.isnotnull("postal_code") & F.isnotnull("city") & F.isnotnull("country")
@@ -99,28 +99,31 @@ def _move_lone_countries(places: DataFrame) -> DataFrame:
     )
 
 
-def _respell(places: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
-    """Replace a name by a similar one that is at least twice as common.
+def _respell(places: DataFrame, part: str, within: str) -> DataFrame:
+    """Replace a name by a similar and much commoner one of the same district or city.
 
     Two names are similar if dropping at most one letter from each makes them equal, which covers
     a missing, extra, wrong or swapped letter. Each name is filed under all its shortened forms and
-    only the commonest name of a file is kept, so names are never compared in pairs.
+    only the commonest name of a file is kept, so names are never compared in pairs. The more often
+    a name is used, the likelier it is real, and the further its rival must outnumber it.
     """
-    name = F.col(part)
-    uses = places.where(name.isNotNull()).groupBy(*within, part).agg(F.sum("n").alias("uses"))
+    name, scoped_name = F.col(part), [within, part]
+    uses = places.dropna(subset=scoped_name).groupBy(*scoped_name).agg(F.sum("n").alias("uses"))
     shortened = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1)
+        F.sequence(F.lit(1), F.length(name) + 1),
+        lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)),
     )
     filed = uses.withColumn("form", F.explode(shortened))
-    commonest = filed.groupBy(*within, "form").agg(F.max(F.struct("uses", part)).alias("rival"))
+    commonest = filed.groupBy(within, "form").agg(F.max(F.struct("uses", part)).alias("rival"))
+    lead_needed = F.least(2 * F.col("uses"), F.lit(_DECISIVE_LEAD))
     fixes = (
-        match(filed, commonest, [*within, "form"])
-        .where(F.col("rival.uses") >= 2 * F.col("uses"))
-        .groupBy(*within, part)
+        lookup(filed, commonest, [within, "form"])
+        .where(F.col("rival.uses") >= lead_needed * F.col("uses"))
+        .groupBy(*scoped_name)
         .agg(F.max("rival")[part].alias("fix"))
     )
     changes = {part: F.coalesce("fix", name), "respelled": F.col("respelled") | F.isnotnull("fix")}
-    return match(places, fixes, [*within, part], "left").withColumns(changes).drop("fix")
+    return lookup(places, fixes, scoped_name, "left").withColumns(changes).drop("fix")
 
 
 def _complete(places: DataFrame) -> DataFrame:

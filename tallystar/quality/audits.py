@@ -1,6 +1,6 @@
 """Audits of what was billed: invoices entered twice, and lines at the wrong price."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import net_amount
@@ -48,37 +48,41 @@ def repeated_invoices(invoices: DataFrame, invoice_lines: DataFrame) -> DataFram
     )
 
 
+def _price_periods(prices: DataFrame) -> DataFrame:
+    """The prices that are ever in force, each until its ``valid_to``: exclusive, or null."""
+    starts = ["product_id", "valid_from"]
+    in_time = Window.partitionBy("product_id").orderBy("valid_from")
+    daily = latest_per_key(prices.dropna(subset=starts), starts, "price_id")
+    return daily.withColumn("valid_to", F.lead("valid_from").over(in_time))
+
+
 def mispriced_lines(prices: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """The lines not billed at their product's price of the day, with the ``overcharge``.
 
-    The price in force is the one that became valid last, the highest id on a tie. It is looked up
-    once per product and day, not once per line.
+    The price in force is the one that became valid last, the highest id on a tie. Most lines are
+    cleared by the period of the price that they name, and only the rest need an as-of join.
     """
-    product_day = ["product_id", "invoice_date"]
+    product_day, day = ["product_id", "invoice_date"], F.col("invoice_date")
+    periods = materialize(_price_periods(prices))
+    named = periods.withColumnRenamed("product_id", "priced")
     days = invoices.select("invoice_id", "invoice_date")
     lines = lookup(invoice_lines, days, "invoice_id").dropna(subset=product_day)
-    price_list = prices.select(
+    in_period = (day >= F.col("valid_from")) & (F.isnull("valid_to") | (day < F.col("valid_to")))
+    wrong = materialize(
+        lookup(lines, named, "price_id", "left")
+        .where(~(F.equal_null("product_id", "priced") & in_period))
+        .select("invoice_id", "invoice_date", *_ITEM)
+    )
+    price_list = periods.select(
         "product_id",
         F.col("valid_from").alias("invoice_date"),
-        F.col("price_id").alias("expected_price_id"),
-        F.col("unit_price").alias("expected_price"),
-        F.col("discount_pct").alias("expected_discount"),
-    ).dropna(subset=product_day)
-    in_force = as_of_day(
-        lines.select(*product_day).distinct(),
-        latest_per_key(price_list, product_day, "expected_price_id"),
-        *product_day,
+        F.struct("price_id", "unit_price", "discount_pct").alias("due"),
     )
-    billed_rightly = (F.col("price_id") == F.col("expected_price_id")).eqNullSafe(True)
-    wrong = lookup(lines, in_force, product_day).where(~billed_rightly)
+    in_force = as_of_day(wrong.select(*product_day).distinct(), price_list, *product_day)
     billed = prices.select("price_id", "unit_price", "discount_pct")
-    due = net_amount("quantity", "expected_price", "expected_discount")
-    return lookup(wrong, billed, "price_id", "left").select(
-        "invoice_id",
-        "invoice_date",
-        "product_id",
-        "quantity",
-        "price_id",
-        "expected_price_id",
-        (net_amount() - due).alias("overcharge"),
+    overcharge = net_amount() - net_amount("quantity", "due.unit_price", "due.discount_pct")
+    return lookup(lookup(wrong, in_force, product_day), billed, "price_id", "left").select(
+        *wrong.columns,
+        F.col("due.price_id").alias("expected_price_id"),
+        overcharge.alias("overcharge"),
     )

@@ -94,11 +94,14 @@ def null_levels(dimension: DataFrame, levels: Sequence[str]) -> DataFrame:
 def exceptions(dimension: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Every row and level at fault, with the ``reason``: ``null_level`` or ``many_parents``."""
     ambiguous = ambiguous_members(dimension, levels).select(
-        F.col("child_level").alias("level"), F.col("child_value").alias("value")
+        F.col("child_level").alias("level"), F.col("child_value").alias("value"), "n_parents"
+    )
+    reason = F.when(F.isnull("value"), "null_level").when(F.isnotnull("n_parents"), "many_parents")
+    return (
+        lookup(_level_values(dimension, levels), ambiguous, ["level", "value"], "left")
+        .select("id", "level", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
     )
-    torn = lookup(_level_values(dimension, levels), ambiguous, ["level", "value"], "left_semi")
-    gaps = null_levels(dimension, levels).withColumn("reason", F.lit("null_level"))
-    return gaps.unionByName(torn.select("id", "level", F.lit("many_parents").alias("reason")))
 
 
 def describe(dimension: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import net_amount, or_zero
 from tallystar.functions.text import key_text
-from tallystar.operators.grouping import count_by, stack, stack_named
+from tallystar.operators.grouping import count_by, stack, stack_named, sums
 from tallystar.operators.joins import lookup
 from tallystar.operators.keys import repeated_keys
+from tallystar.operators.series import repeat_numbered
 from tallystar.sources.readers import Invoicing
+from tallystar.sources.scratch import materialize
 from tallystar.warehouse import facts
 from tallystar.warehouse.star import Dimensions
 
@@ -59,8 +61,8 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dropped_lines(sources: Invoicing) -> DataFrame:
-    """The lines that the fact leaves out, each with the first reason as its ``outcome``."""
+def _with_drop_reasons(sources: Invoicing) -> DataFrame:
+    """Every line with what is known of its purchase, and the first ``reason`` to drop it."""
 
     def found(table: DataFrame, flag: str, *columns: str) -> DataFrame:
         return table.select(*columns, F.lit(True).alias(flag))
@@ -68,73 +70,63 @@ def dropped_lines(sources: Invoicing) -> DataFrame:
     customers = found(sources.customers, "has_customer", "customer_id")
     products = found(sources.products, "has_product", "product_id")
     prices = found(sources.prices, "has_price", "price_id", "unit_price", "discount_pct")
-    invoices = lookup(sources.invoices, customers, "customer_id", "left")
-    invoices = found(invoices, "has_invoice", "invoice_id", "invoice_date", "has_customer")
+    invoices = found(sources.invoices, "has_invoice", "invoice_id", "customer_id", "invoice_date")
+    invoices = lookup(invoices, customers, "customer_id", "left")
     lines = sources.invoice_lines
     for table, key in ((products, "product_id"), (prices, "price_id"), (invoices, "invoice_id")):
         lines = lookup(lines, table, key, "left")
-    outcome = (
+    reason = (
         F.when(F.isnull("has_invoice"), "no_invoice")
         .when(F.isnull("invoice_date"), "no_date")
         .when(F.isnull("has_customer"), "no_customer")
         .when(F.isnull("has_product"), "no_product")
         .when(F.isnull("has_price"), "no_price")
     )
-    return lines.select(
-        *sources.invoice_lines.columns,
-        "invoice_date",
-        net_amount().alias("net_amount"),
-        outcome.alias("outcome"),
-    ).where(F.isnotnull("outcome"))
+    return lines.withColumn("reason", reason).withColumnRenamed("invoice_date", "sale_date")
 
 
-def reconcile_lines(sources: Invoicing, dropped: DataFrame) -> DataFrame:
-    """Lines, units and amounts by year and outcome: ``kept``, ``collapsed`` or a reason to drop.
+def reconcile_lines(sources: Invoicing) -> tuple[DataFrame, DataFrame]:
+    """The lines, units and amounts of each year and outcome, and the dropped lines themselves.
 
-    The lines that count are taken from the fact's own joins rather than as the rest of
-    ``dropped``, so the outcomes add up to the source only if the two really agree.
+    The ``outcome`` is ``kept``, ``collapsed`` or the reason to drop a line. One pass yields both
+    results, because a dropped line stays a group of its own while the others are summed.
     """
-    kept = F.struct(F.lit("kept").alias("outcome"), F.lit(1).alias("n"))
-    collapsed = F.struct(F.lit("collapsed").alias("outcome"), (F.col("n_rows") - 1).alias("n"))
-    counted = count_by(facts.billed_lines(sources), *facts.PURCHASE).select(
-        F.col("sale_date").alias("invoice_date"),
-        "quantity",
-        net_amount().alias("net_amount"),
-        F.inline(F.array(kept, collapsed)),
-    )
-    return (
-        stack([counted.where(F.col("n") > 0), dropped.withColumn("n", F.lit(1))])
-        .groupBy(F.year("invoice_date").alias("year"), "outcome")
+    reason, n, n_rest = F.col("reason"), F.col("n"), F.col("n_rows") - 1
+    dropped_line = F.when(reason.isNotNull(), F.struct(*sources.invoice_lines.columns))
+    first = F.struct(F.coalesce(reason, F.lit("kept")).alias("outcome"), F.lit(1).alias("n"))
+    rest = F.struct(F.coalesce(reason, F.lit("collapsed")).alias("outcome"), n_rest.alias("n"))
+    tallies = materialize(
+        count_by(_with_drop_reasons(sources), *facts.PURCHASE, reason, dropped_line.alias("line"))
+        .select("*", F.inline(F.array(first, rest)))
+        .where(n > 0)
+        .groupBy(F.year("sale_date").alias("year"), "outcome", "line")
         .agg(
-            F.sum("n").alias("n_lines"),
-            F.sum(F.col("quantity") * F.col("n")).alias("total_quantity"),
-            F.sum(F.col("net_amount") * F.col("n")).alias("amount"),
+            F.sum(n).alias("n_lines"),
+            F.sum(F.col("quantity") * n).alias("total_quantity"),
+            F.sum(net_amount() * n).alias("amount"),
         )
     )
+    dropped = repeat_numbered(tallies.where(F.isnotnull("line")), "n_lines", "copy")
+    return (
+        tallies.groupBy("year", "outcome").agg(*sums("n_lines", "total_quantity", "amount")),
+        dropped.select("line.*", "outcome"),
+    )
 
 
 def loss_to_stale_dimensions(sales: DataFrame, stale: Dimensions) -> DataFrame:
     """By month, the sales whose buyer or day the ``stale`` dimensions lack, and their revenue."""
     in_calendar = F.col("sale_date").between(stale.span["first"], stale.span["last"])
-    by_buyer = sales.groupBy(
-        "customer_id",
-        F.year("sale_date").alias("year"),
-        F.month("sale_date").alias("month"),
-        in_calendar.eqNullSafe(True).alias("has_date"),
-    ).agg(F.count("*").alias("n_sales"), F.sum("net_amount").alias("revenue"))
     buyers = stale.dim_customer.select(F.col("id").alias("customer_id"), F.lit(True).alias("known"))
-    no_customer, no_date = F.isnull("known"), ~F.col("has_date")
-    losses = {
-        "n_missing_customer": F.when(no_customer, F.col("n_sales")),
-        "n_missing_date": F.when(no_date, F.col("n_sales")),
-        "n_lost": F.when(no_customer | no_date, F.col("n_sales")),
-        "lost_revenue": F.when(no_customer | no_date, F.col("revenue")),
-    }
+    no_customer, no_date = F.isnull("known"), ~in_calendar.eqNullSafe(True)
+    lost = no_customer | no_date
     return (
-        lookup(by_buyer, buyers, "customer_id", "left")
+        lookup(sales, buyers, "customer_id", "left")
         .groupBy("year", "month")
         .agg(
-            F.sum("n_sales").alias("n_sales"),
-            *(or_zero(F.sum(loss)).alias(name) for name, loss in losses.items()),
+            F.count("*").alias("n_sales"),
+            F.count_if(no_customer).alias("n_missing_customer"),
+            F.count_if(no_date).alias("n_missing_date"),
+            F.count_if(lost).alias("n_lost"),
+            or_zero(F.sum(F.when(lost, F.col("net_amount")))).alias("lost_revenue"),
         )
     )

@@ -20,7 +20,7 @@ from tallystar.sources.readers import (
     read_tables,
 )
 from tallystar.sources.scratch import workspace
-from tallystar.sources.tables import Table
+from tallystar.sources.tables import store
 from tallystar.warehouse.dimensions import location_dimension, product_dimension
 from tallystar.warehouse.star import DerivedDimensions, DerivedStar, dimensions_of
 
@@ -79,8 +79,8 @@ def hierarchy_repair(spark: SparkSession, data_dir: str, root: str | None = None
     }
 
     def repair(chain: hierarchies.Hierarchy) -> tuple[str, DataFrame]:
-        table = Table(spark, workspace(spark, root, f"{chain.dimension}_repaired"))
-        stored = table.replace(make_strict(originals[chain], chain.levels[1:])).read()
+        strict = make_strict(originals[chain], chain.levels[1:])
+        stored = store(strict, root, f"{chain.dimension}_repaired")
         names = ("id", "low_value", "middle_value", "top_value", "changed")
         return chain.dimension, stored.toDF(*names)
 
@@ -126,10 +126,9 @@ def fact_line_reconciliation(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Account for every invoice line by year, and quarantine those that the fact leaves out."""
-    sources = read_invoicing(spark, data_dir)
-    quarantine = Table(spark, workspace(spark, root, "dropped_lines"))
-    quarantine.replace(integrity.dropped_lines(sources))
-    return integrity.reconcile_lines(sources, quarantine.read())
+    outcomes, dropped = integrity.reconcile_lines(read_invoicing(spark, data_dir))
+    store(dropped, root, "dropped_lines")
+    return outcomes
 
 
 def stale_dimension_loss(

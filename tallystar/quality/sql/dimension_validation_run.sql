@@ -3,4 +3,5 @@ SELECT run_tag, id, level, if(value IS NULL, 'null_level', 'many_parents') AS re
 FROM dimension_cells
 JOIN hierarchy_levels USING (dimension, level)
 WHERE value IS NULL
-    OR (dimension, level, value) IN (SELECT dimension, child_level, child_value FROM validate_hierarchy)
+    OR (dimension, level, value)
+        IN (SELECT dimension, child_level, child_value FROM validate_hierarchy)

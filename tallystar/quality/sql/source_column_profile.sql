@@ -2,39 +2,48 @@
 WITH records (table_name, is_real, record) AS (
     SELECT 'customers', true, to_json(t) FROM customers t
     UNION ALL
-    SELECT 'customers', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM customers WHERE false) t
+    SELECT 'customers', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM customers WHERE false) t
     UNION ALL
     SELECT 'products', true, to_json(t) FROM products t
     UNION ALL
-    SELECT 'products', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM products WHERE false) t
+    SELECT 'products', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM products WHERE false) t
     UNION ALL
     SELECT 'prices', true, to_json(t) FROM prices t
     UNION ALL
-    SELECT 'prices', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM prices WHERE false) t
+    SELECT 'prices', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM prices WHERE false) t
     UNION ALL
     SELECT 'invoices', true, to_json(t) FROM invoices t
     UNION ALL
-    SELECT 'invoices', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM invoices WHERE false) t
+    SELECT 'invoices', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM invoices WHERE false) t
     UNION ALL
     SELECT 'invoice_lines', true, to_json(t) FROM invoice_lines t
     UNION ALL
-    SELECT 'invoice_lines', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM invoice_lines WHERE false) t
+    SELECT 'invoice_lines', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM invoice_lines WHERE false) t
     UNION ALL
     SELECT 'mart_sales', true, to_json(t) FROM mart_sales t
     UNION ALL
-    SELECT 'mart_sales', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM mart_sales WHERE false) t
+    SELECT 'mart_sales', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM mart_sales WHERE false) t
     UNION ALL
     SELECT 'mart_customers', true, to_json(t) FROM mart_customers t
     UNION ALL
-    SELECT 'mart_customers', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM mart_customers WHERE false) t
+    SELECT 'mart_customers', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM mart_customers WHERE false) t
     UNION ALL
     SELECT 'mart_products', true, to_json(t) FROM mart_products t
     UNION ALL
-    SELECT 'mart_products', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM mart_products WHERE false) t
+    SELECT 'mart_products', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM mart_products WHERE false) t
     UNION ALL
     SELECT 'mart_time', true, to_json(t) FROM mart_time t
     UNION ALL
-    SELECT 'mart_time', false, to_json(t) FROM (SELECT min(COLUMNS(*)) FROM mart_time WHERE false) t
+    SELECT 'mart_time', false, to_json(t)
+    FROM (SELECT min(COLUMNS(*)) FROM mart_time WHERE false) t
 ),
 cells AS (
     SELECT table_name, is_real, column_name, record ->> column_name AS value
@@ -43,7 +52,8 @@ cells AS (
 typed AS (
     SELECT
         *,
-        if(column_name SIMILAR TO '.*_id|quantity|year|unit_price|discount_pct', value, NULL) AS number,
+        if(column_name SIMILAR TO '.*_id|quantity|year|unit_price|discount_pct', value, NULL)
+            AS number,
         if(column_name SIMILAR TO '.*_date|valid_from|loaded_at', value, NULL) AS day
     FROM cells
 )

@@ -67,7 +67,8 @@ def cohort_retention(star: Star) -> DataFrame:
         .groupBy("cohort", "period")
         .agg(F.count("*").alias("n_active"), *sums("revenue"))
     )
-    months = fill_gaps(cells, ["cohort"], "period", F.col("cohort"), month_number(star.span["last"]))
+    last_month = month_number(star.span["last"])
+    months = fill_gaps(cells, ["cohort"], "period", F.col("cohort"), last_month)
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort"))
     return months.withColumn("cohort_size", cohort_size).select(
         month_start("cohort").alias("cohort_month"),
@@ -120,12 +121,8 @@ def rolling_buyers(star: Star, spans: tuple[int, ...] = (1, 30, 365)) -> DataFra
 
 def band_drift(star: Star) -> DataFrame:
     """Sales by the band their buyer is in now and the band they were in at the sale."""
-    buyers = totals(
-        star.aged_sales,
-        "customer_id",
-        F.year("sale_date").alias("year"),
-        age_band("age", unknown="unknown").alias("band_at_sale"),
-    )
+    band_at_sale = age_band("age", unknown="unknown").alias("band_at_sale")
+    buyers = totals(star.aged_sales, "customer_id", "year", band_at_sale)
     return (
         star.with_buyer(buyers, "age_band")
         .groupBy("year", "age_band", "band_at_sale")

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import gross_amount, ratio
+from tallystar.functions.money import GROSS_TYPE, HUNDREDTH, gross_amount, ratio
 from tallystar.operators.grouping import grouping_id, sums
 from tallystar.operators.sampling import stratified_sample
 from tallystar.reports.mart import CUBE_KEYS, sales
@@ -14,8 +14,8 @@ from tallystar.warehouse.star import Star
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_PRECISION = 14
-# A quantile is off by at most n / 2,000 places.
-_QUANTILE_ACCURACY = 2_000
+# A quantile's place is nearly always off by less than a thousandth of the rows.
+_KLL_SIZE = 4_000
 # A product's count is off by at most 3.5 / 10,000 of all lines.
 _PRODUCTS_TRACKED = 10_000
 
@@ -24,7 +24,7 @@ def buyer_sketches(star: Star) -> DataFrame:
     """One mergeable HyperLogLog sketch of the buyers per category, year and month."""
     return (
         star.with_product(star.sales, "category")
-        .groupBy("category", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .groupBy("category", "year", "month")
         .agg(
             F.count("*").alias("n_sales"),
             F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("buyers"),
@@ -46,18 +46,26 @@ def buyers_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def sale_quantiles(mart: Mart, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the mart's sale amounts by year, region and category, rolled up."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("amount", shares, _QUANTILE_ACCURACY)
+    """Estimated percentiles of the mart's sale amounts by year, region and category, rolled up.
+
+    Each sale enters one KLL sketch, as whole cents, and the subtotals merge those sketches.
+    """
+    cents = (F.col("amount") * 100).cast("long")
+
+    def percentile(percent: int) -> Column:
+        in_cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (in_cents * F.lit(HUNDREDTH)).cast(GROSS_TYPE)
+
     return (
         sales(mart)
         .where(F.isnotnull("amount"))
+        .groupBy(*CUBE_KEYS)
+        .agg(F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .rollup(*CUBE_KEYS)
-        .agg(
-            grouping_id(),
-            F.count("*").alias("n_sales"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+        .agg(grouping_id(), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumn("n_sales", F.kll_sketch_get_n_bigint("sketch"))
+        .withColumns({f"p{percent}": percentile(percent) for percent in percents})
+        .drop("sketch")
     )
 
 

@@ -80,7 +80,7 @@ def standard_reports(cells: DataFrame) -> dict[str, DataFrame]:
 def drill_across(star: Star, mart: Mart) -> DataFrame:
     """Both stars' sales and revenue before discount, side by side by year and category."""
     shared = ("year", "category")
-    by_product = star.sales.groupBy("product_id", F.year("sale_date").alias("year")).agg(
+    by_product = star.sales.groupBy("product_id", "year").agg(
         F.count("*").alias("warehouse_n_sales"), F.sum(gross_amount()).alias("warehouse_gross")
     )
     warehouse = (

@@ -15,7 +15,7 @@ from tallystar.warehouse.star import Star
 def top_per_segment(star: Star, k: int = 3) -> DataFrame:
     """The products ranked 1 to ``k`` by revenue in each year, country and age band."""
     segment = ["year", "country", "age_band"]
-    priced = star.sales.where(F.isnotnull("net_amount")).withColumn("year", F.year("sale_date"))
+    priced = star.sales.where(F.isnotnull("net_amount"))
     products = (
         star.with_buyer(priced, "country", "age_band")
         .groupBy(*segment, "product_id")
@@ -77,10 +77,12 @@ def revenue_as_sold(star: Star, changes: DataFrame) -> DataFrame:
     listings = listings_by_day(changes, "sale_date").select(
         "product_id", "sale_date", "listed", F.col("category").alias("new_category")
     )
-    days = as_of_day(star.totals("product_id", "sale_date"), listings, "product_id", "sale_date")
-    by_product = days.groupBy(
-        "product_id", F.year("sale_date").alias("year"), "listed", "new_category"
-    ).agg(*sums("n_sales", "revenue"))
+    days = star.totals("product_id", "sale_date", "year")
+    by_product = (
+        as_of_day(days, listings, "product_id", "sale_date")
+        .groupBy("product_id", "year", "listed", "new_category")
+        .agg(*sums("n_sales", "revenue"))
+    )
     as_sold = F.when(F.isnull("listed"), F.col("category")).otherwise(F.col("new_category"))
     return (
         star.with_product(by_product, "category")

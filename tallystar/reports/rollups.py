@@ -1,10 +1,10 @@
 """Totals along the hierarchies and across the dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import ratio
-from tallystar.operators.grouping import grouping_id, rollup, stack_named, subsets, sums
+from tallystar.operators.grouping import grouping_id, partial_cube, rollup, stack_named, sums
 from tallystar.operators.ranking import exact_percentiles, with_standing
 from tallystar.quality.hierarchies import HIERARCHIES, Hierarchy
 from tallystar.sources.scratch import materialize
@@ -17,6 +17,7 @@ FACT_KEYS = {
     "dim_location": "location_id",
     "dim_date": "date_id",
 }
+CUBE_AXES = ("year", "country", "category", "age_band")
 
 
 def hierarchy_rollup(star: Star, hierarchy: Hierarchy) -> DataFrame:
@@ -62,45 +63,37 @@ def sales_cube(star: Star) -> DataFrame:
     """
     varying, fixed = ["year", "category"], ["country", "age_band"]
     measures = ["n_sales", "n_priced", "revenue"]
-    per_buyer = (
+
+    def left_out(keys: list[str]) -> Column:
+        return sum(F.grouping(key) * 2 ** CUBE_AXES[::-1].index(key) for key in keys)
+
+    finest = (
         star.with_product(star.sales, "category")
-        .groupBy("customer_id", F.year("sale_date").alias("year"), "category")
+        .groupBy("customer_id", *varying)
         .agg(
             F.count("*").alias("n_sales"),
             F.count("net_amount").alias("n_priced"),
             F.sum("net_amount").alias("revenue"),
         )
-        .groupingSets([["customer_id", *kept] for kept in subsets(varying)], "customer_id", *varying)
-        .agg((F.grouping("year") * 8 + F.grouping("category") * 2).alias("bits"), *sums(*measures))
     )
-    cells = (
+    per_buyer = partial_cube(finest, ["customer_id"], varying).agg(
+        left_out(varying).alias("bits"), *sums(*measures)
+    )
+    buyers_counted = (
         star.with_buyer(per_buyer, *fixed)
-        .groupBy("bits", *varying, *fixed)
+        .groupBy("bits", *CUBE_AXES)
         .agg(F.count("*").alias("n_buyers"), *sums(*measures))
     )
-    bits = F.col("bits") + F.grouping("country") * 4 + F.grouping("age_band")
-    return (
-        cells.groupingSets([["bits", *varying, *kept] for kept in subsets(fixed)], "bits", *varying, *fixed)
-        .agg(bits.cast("int").alias("grouping_id"), *sums("n_buyers", *measures))
-        .select(
-            "year",
-            "country",
-            "category",
-            "age_band",
-            "grouping_id",
-            "n_sales",
-            "n_buyers",
-            "revenue",
-            ratio("revenue", "n_priced").alias("avg_sale"),
-        )
+    cells = partial_cube(buyers_counted, ["bits", *varying], fixed).agg(
+        (F.col("bits") + left_out(fixed)).alias("grouping_id"), *sums("n_buyers", *measures)
     )
+    avg_sale = ratio("revenue", "n_priced").alias("avg_sale")
+    return cells.select(*CUBE_AXES, "grouping_id", "n_sales", "n_buyers", "revenue", avg_sale)
 
 
 def category_month_crosstab(star: Star) -> DataFrame:
     """Revenue with a row per year and category, a column per month, and the year's total."""
-    cells = star.category_totals(
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-    )
+    cells = star.category_totals("year", "month")
     months = [
         F.sum(F.when(F.col("month") == month, F.col("revenue"))).alias(f"m{month:02d}")
         for month in range(1, 13)
@@ -139,14 +132,14 @@ def invoice_value_percentiles(lines: DataFrame, dimensions: Dimensions) -> DataF
 
     ``lines`` are billed lines with their ``net_amount``. Years and the whole get a row as well.
     """
-    invoices = lines.groupBy("invoice_id", "customer_id", F.year("sale_date").alias("year")).agg(
-        F.sum("net_amount").alias("value")
+    invoices = lines.groupBy("invoice_id", "customer_id", "year").agg(*sums("net_amount"))
+    values = dimensions.with_buyer(invoices, "country").select(
+        "*", F.explode(F.lit([0b00, 0b01, 0b11])).alias("grouping_id")
     )
-    year, country, none = F.col("year"), F.col("country"), F.lit(None)
-    groupings = [
-        F.struct(year.alias("year"), country.alias("country"), F.lit(bits).alias("grouping_id"))
-        for year, country, bits in ((year, country, 0), (year, none, 1), (none, none, 3))
-    ]
-    values = dimensions.with_buyer(invoices, "country").select(F.inline(F.array(*groupings)), "value")
-    keys = ["year", "country", "grouping_id"]
-    return exact_percentiles(values, keys, "value", (50, 90, 99)).withColumnRenamed("n", "n_invoices")
+    shown = {
+        key: F.when(F.col("grouping_id").bitwiseAND(bit) == 0, F.col(key))
+        for key, bit in (("year", 0b10), ("country", 0b01))
+    }
+    keys = [*shown, "grouping_id"]
+    percentiles = exact_percentiles(values.withColumns(shown), keys, "net_amount", (50, 90, 99))
+    return percentiles.withColumnRenamed("n", "n_invoices")

@@ -7,11 +7,16 @@ WITH members AS (
 grid AS (
     SELECT
         cohort_month,
-        unnest(
-            generate_series(0, date_diff('month', cohort_month, (SELECT max(invoice_date) FROM invoices)))
-        )::INT AS months_since,
+        unnest(generate_series(0, date_diff('month', cohort_month, last_day)))::INT AS months_since,
         cohort_size
-    FROM (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY ALL)
+    FROM (
+        SELECT
+            cohort_month,
+            count(*) AS cohort_size,
+            (SELECT max(invoice_date) FROM invoices) AS last_day
+        FROM members
+        GROUP BY cohort_month
+    )
 ),
 activity AS (
     SELECT *, date_diff('month', cohort_month, sale_date) AS months_since

@@ -3,7 +3,8 @@ SELECT
     year,
     quarter,
     rpad(
-        ['LUNDI', 'MARDI', 'MERCREDI', 'JEUDI', 'VENDREDI', 'SAMEDI', 'DIMANCHE'][isodow(sale_date)],
+        ['LUNDI', 'MARDI', 'MERCREDI', 'JEUDI', 'VENDREDI', 'SAMEDI', 'DIMANCHE']
+            [isodow(sale_date)],
         8,
         ' '
     ) AS day_name,

@@ -29,7 +29,7 @@ _SLICE_SHAPES = [
 
 
 def _sum_in(year: int, value: Column) -> Column:
-    return F.sum(F.when(F.year("sale_date") == year, value))
+    return F.sum(F.when(F.col("year") == year, value))
 
 
 def price_volume_bridge(star: Star, base_year: int, year: int) -> DataFrame:
@@ -40,7 +40,7 @@ def price_volume_bridge(star: Star, base_year: int, year: int) -> DataFrame:
     year make up the range effect. Returns are left out.
     """
     sales = star.sales.where(
-        F.year("sale_date").isin(base_year, year)
+        F.col("year").isin(base_year, year)
         & (F.col("quantity") > 0)
         & F.isnotnull("net_amount")
     )
@@ -76,7 +76,7 @@ def explain_change(
     revenue; the allowance lets a narrow cause beat a wide slice that merely contains it. A sale
     counts only under the first slice that holds it, so no cause is listed twice.
     """
-    sales = star.sales.where(F.year("sale_date").isin(base_year, year))
+    sales = star.sales.where(F.col("year").isin(base_year, year))
     buyer_levels = ("sex", "age_band", "country", "city")
     cells = (
         star.with_buyer(sales, *buyer_levels)
@@ -122,8 +122,8 @@ def _holds(one_slice: dict) -> Column:
 
 
 def _describe(one_slice: dict) -> str:
-    parts = (f"{level}={'(unknown)' if value is None else value}" for level, value in one_slice.items())
-    return ", ".join(parts) or "everything else"
+    shown = {level: "(unknown)" if value is None else value for level, value in one_slice.items()}
+    return ", ".join(f"{level}={value}" for level, value in shown.items()) or "everything else"
 
 
 def _slice_totals(cells: DataFrame) -> DataFrame:
@@ -131,8 +131,8 @@ def _slice_totals(cells: DataFrame) -> DataFrame:
 
 
 def _levels_of(winner: Row) -> dict:
-    left_out = format(winner.grouping_id, f"0{len(_LEVELS)}b")
-    return {level: winner[level] for level, bit in zip(_LEVELS, left_out, strict=True) if bit == "0"}
+    bits = format(winner.grouping_id, f"0{len(_LEVELS)}b")
+    return {level: winner[level] for level, bit in zip(_LEVELS, bits, strict=True) if bit == "0"}
 
 
 def _pick_slices(cells: DataFrame, max_slices: int, tolerance: float) -> list[dict]:
@@ -153,7 +153,6 @@ def _pick_slices(cells: DataFrame, max_slices: int, tolerance: float) -> list[di
         old_left, new_left = old_left - winner.old, new_left - winner.new
         explained = cents.where(reduce(or_, map(_holds, picked)))
         taken_off = _slice_totals(explained.withColumns({"old": -old, "new": -new}))
-        remaining = (
-            all_slices.unionByName(taken_off).groupBy(*_LEVELS, "grouping_id").agg(*sums("old", "new"))
-        )
+        both = all_slices.unionByName(taken_off)
+        remaining = both.groupBy(*_LEVELS, "grouping_id").agg(*sums("old", "new"))
     return picked

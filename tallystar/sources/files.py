@@ -1,11 +1,11 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-import hashlib
 from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,11 +56,7 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short digest of the size, number of files and time of last change of each path."""
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        content = file_system.getContentSummary(location)
-        changed = file_system.getFileStatus(location).getModificationTime()
-        digest.update(f"{path} {content.getLength()} {content.getFileCount()} {changed}\n".encode())
-    return digest.hexdigest()[:16]
+    """A short digest of the name, size and time of last change of every file under the paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.hex(digest)).first()[0]

@@ -12,6 +12,7 @@ one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
@@ -92,11 +93,11 @@ class Table:
         return {row[0] for row in rows.select(F.concat_ws("/", *names)).distinct().collect()}
 
     def read(
-        self, partitions: Collection[str] | None = None, where: Column | None = None
+        self, partitions: Collection[str] | None = None, with_layout: bool = False
     ) -> DataFrame:
-        """The table as it is now; later writes do not affect the result.
+        """The table, or some of its partitions, as it is now. Later writes do not affect it.
 
-        Both ``partitions`` and a condition on the layout's columns skip all other files.
+        ``with_layout`` adds the layout's columns; a filter on them skips all other files.
         """
         state = self._commits.latest()
         if not state:
@@ -107,11 +108,13 @@ class Table:
             for folder in state["folders"]
             if partitions is None or _partition(folder) in partitions
         ]
-        if not paths:
+        if paths:
+            rows = self.spark.read.schema(schema).option("basePath", self._data("")).parquet(*paths)
+        else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        rows = self.spark.read.schema(schema).option("basePath", self._data("")).parquet(*paths)
-        return (rows if where is None else rows.where(where)).select(*schema.names)
+            rows = self.spark.range(0).select(*nulls).withColumns(self._layout).limit(0)
+        extras = [name for name in self._layout if with_layout and name not in schema.names]
+        return rows.select(*schema.names, *extras)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Make ``rows`` the whole content of the table."""
@@ -133,6 +136,14 @@ class Table:
             rows = conform(rows, StructType.fromJson(schema), self.path)
         return self._write(rows, batch, keeps=lambda partition: partition not in partitions)
 
+    def compact(self, max_folders: int = 1) -> "Table":
+        """Rewrite each partition that appends have scattered over more than ``max_folders``."""
+        counts = Counter(map(_partition, self._commits.latest().get("folders", [])))
+        scattered = {partition for partition, n in counts.items() if n > max_folders}
+        if not scattered:
+            return self
+        return self.replace_partitions(self.read(scattered).hint("rebalance"), scattered)
+
     def _write(self, rows: DataFrame, batch: int | None, keeps: Callable[[str], bool]) -> "Table":
         if batch is not None and self.holds(batch):
             return self

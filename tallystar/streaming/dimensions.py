@@ -29,7 +29,9 @@ def customer_feed(invoices: DataFrame, customers: DataFrame, folder: str) -> Fee
     dimension = KeyedTable(invoices.sparkSession, f"{folder}/dim_customer")
 
     def apply_batch(activity: DataFrame, batch: int) -> None:
-        _upsert(dimension, dimensions.banded_buyers(customers, activity), batch)
+        # The shuffle reads all of the batch, as its state requires; the join might stop early.
+        buyers = dimensions.banded_buyers(customers, activity.repartition("customer_id"))
+        _upsert(dimension, buyers, batch)
 
     return Feed(dimensions.invoice_activity(invoices), folder, apply_batch, dimension.read)
 

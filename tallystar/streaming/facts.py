@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import year_month
+from tallystar.functions.dates import year_and_month
 from tallystar.functions.money import net_amount
 from tallystar.operators.grouping import cube
 from tallystar.reports import mart as mart_reports
@@ -18,7 +18,7 @@ from tallystar.sources.tables import Table, by_columns
 from tallystar.sources.upserts import add_to_totals
 from tallystar.streaming.feed import Feed
 from tallystar.warehouse.facts import FACT_COLUMNS, billed_lines, fact_table
-from tallystar.warehouse.incremental import add_new_sales
+from tallystar.warehouse.incremental import add_new_sales, narrowed_to_lines
 from tallystar.warehouse.star import DerivedStar
 
 
@@ -27,7 +27,7 @@ def fact_feed(lines: DataFrame, at_rest: Invoicing, folder: str) -> Feed:
     fact = fact_table(lines.sparkSession, f"{folder}/fact_sales")
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        add_new_sales(fact, replace(at_rest, invoice_lines=arrived), batch)
+        add_new_sales(fact, narrowed_to_lines(replace(at_rest, invoice_lines=arrived)), batch)
 
     return Feed(lines, folder, apply_batch, lambda: fact.read().select(*FACT_COLUMNS))
 
@@ -36,15 +36,14 @@ def daily_revenue_feed(
     lines: DataFrame, at_rest: Invoicing, folder: str, late_after_days: int = 7
 ) -> Feed:
     """Keep revenue by invoice day and category, and count the lines that came late."""
-    layout = {"invoice_month": year_month("invoice_date")}
-    table = Table(lines.sparkSession, f"{folder}/daily_revenue", layout)
+    table = Table(lines.sparkSession, f"{folder}/daily_revenue", year_and_month("invoice_date"))
     is_late = F.datediff(F.to_date("loaded_at"), "sale_date") > late_after_days
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        billed = billed_lines(replace(at_rest, invoice_lines=arrived))
+        sources = narrowed_to_lines(replace(at_rest, invoice_lines=arrived))
         deltas = (
-            DerivedStar(at_rest)
-            .with_product(billed, "category")
+            DerivedStar(sources)
+            .with_product(billed_lines(sources), "category")
             .groupBy(F.col("sale_date").alias("invoice_date"), "category")
             .agg(
                 F.count("*").alias("n_lines"),

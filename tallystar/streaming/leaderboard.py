@@ -26,14 +26,14 @@ def leaderboard_feed(lines: DataFrame, products: DataFrame, folder: str, k: int
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         units.append(_weekly_units(arrived, names).withColumn("batch", F.lit(batch)), batch)
-        touched = units.read(where=F.col("batch") == batch).select(*_WEEK).distinct().collect()
+        touched = units.read().where(F.col("batch") == batch).select(*_WEEK).distinct().collect()
         years, weeks = ({row[part] for row in touched} for part in _WEEK)
         affected = F.col("year").isin(years) & F.col("week").isin(weeks)
-        totals = units.read(where=affected).groupBy(*_WEEK, "id").agg(*sums("total_quantity"))
+        totals = units.read().where(affected).groupBy(*_WEEK, "id").agg(*sums("total_quantity"))
         leaders = lookup(top_per_group(totals, _WEEK, "total_quantity", k), names, "id")
         leaders = leaders.select(*_WEEK, "id", "name", "total_quantity", "rank")
         if board.exists():
-            leaders = leaders.unionByName(board.read(where=~affected))
+            leaders = leaders.unionByName(board.read().where(~affected))
         board.replace(leaders, batch)
 
     return Feed(lines, folder, apply_batch, board.read)

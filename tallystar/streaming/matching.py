@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import year_month
+from tallystar.functions.dates import year_and_month
 from tallystar.operators.grouping import stack_named
 from tallystar.operators.joins import lookup
 from tallystar.sources.schemas import SCHEMAS
@@ -22,7 +22,9 @@ _LINE = SCHEMAS["invoice_lines"].names
 _INVOICE = SCHEMAS["invoices"].names
 
 
-def match_lines(lines: DataFrame, invoices: DataFrame, early: timedelta, late: timedelta) -> DataFrame:
+def match_lines(
+    lines: DataFrame, invoices: DataFrame, early: timedelta, late: timedelta
+) -> DataFrame:
     """Mark a line ``matched`` if it came at most ``early`` before or ``late`` after its invoice.
 
     A matched line gets the invoice's customer and date.
@@ -44,7 +46,7 @@ def matching_feed(
     late: timedelta = timedelta(hours=168),
 ) -> Feed:
     """Store every line as matched or unmatched. An unmatched one moves when its invoice comes."""
-    by_month = {"load_month": year_month("loaded_at")}
+    by_month = year_and_month("loaded_at")
     headers = Table(lines.sparkSession, f"{folder}/invoices", by_month)
     result = Table(lines.sparkSession, f"{folder}/lines", {**by_columns("matched"), **by_month})
 

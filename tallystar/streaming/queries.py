@@ -44,7 +44,9 @@ def stream_customer_bands(spark: SparkSession, data_dir: str, root: str | None =
     return customer_feed(invoices, read_table(spark, data_dir, "customers"), folder).catch_up()
 
 
-def stream_product_upserts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_product_upserts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep the product dimension from changes that arrive out of order."""
     changes = stream_table(spark, data_dir, "product_changes")
     folder = workspace(spark, root, "live_products")

@@ -1,14 +1,14 @@
 """The sales fact.
 
-A *sale* is a fact row with one more column, ``sale_date``, which spares reports a join to the
-calendar. Only ``FACT_COLUMNS`` are stored.
+A *sale* is a fact row with its ``sale_date``, ``year`` and ``month``, which spare reports a join to
+the calendar. Only the ``FACT_COLUMNS`` are stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.ages import age_years
-from tallystar.functions.dates import day_key, day_of_key, year_month
+from tallystar.functions.dates import day_key, day_of_key, year_and_month
 from tallystar.functions.money import net_amount
 from tallystar.operators.grouping import count_by
 from tallystar.operators.joins import lookup, match
@@ -52,12 +52,13 @@ def billed_lines(sources: Invoicing, with_age: bool = False) -> DataFrame:
 
 
 def as_sales(purchases: DataFrame) -> DataFrame:
-    """Add the fact's keys and amount to rows that have the ``PURCHASE`` columns."""
+    """Add the other columns of a sale to rows that have the ``PURCHASE`` columns."""
     return purchases.withColumns(
         {
             "location_id": F.col("customer_id"),
             "date_id": day_key("sale_date"),
             "net_amount": net_amount(),
+            **year_and_month("sale_date"),
         }
     )
 
@@ -89,4 +90,4 @@ def line_grain_fact(sources: Invoicing) -> DataFrame:
 
 def fact_table(spark: SparkSession, path: str) -> Table:
     """A stored fact with a folder per month, so that a late line touches only its own."""
-    return Table(spark, path, {"sale_month": year_month(day_of_key("date_id"))})
+    return Table(spark, path, year_and_month(day_of_key("date_id")))

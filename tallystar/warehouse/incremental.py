@@ -11,12 +11,39 @@ from tallystar.sources.tables import Table
 from tallystar.sources.upserts import cached
 from tallystar.warehouse import facts
 
+# The ids of this many lines take some tens of megabytes when they are broadcast.
+MAX_BROADCAST_LINES = 2_000_000
+
+
+def narrowed_to_lines(sources: Invoicing) -> Invoicing:
+    """The sources without the rows that a small batch of lines does not refer to.
+
+    The large tables are then only scanned, not shuffled, for each batch. A batch that is too large
+    to broadcast, or has more than a tenth as many lines as there are invoices, is left as it is.
+    """
+    lines = sources.invoice_lines
+    if lines.count() > min(MAX_BROADCAST_LINES, sources.invoices.count() // 10):
+        return sources
+
+    def referred_to(table: DataFrame, referring: DataFrame, key: str) -> DataFrame:
+        return table.join(F.broadcast(referring.select(key)), key, "left_semi")
+
+    invoices = referred_to(sources.invoices, lines, "invoice_id")
+    return Invoicing(
+        customers=referred_to(sources.customers, invoices, "customer_id"),
+        products=referred_to(sources.products, lines, "product_id"),
+        prices=referred_to(sources.prices, lines, "price_id"),
+        invoices=invoices,
+        invoice_lines=lines,
+    )
+
 
 def add_new_sales(fact: Table, sources: Invoicing, batch: int) -> None:
     """Append the sales in ``sources`` that the fact lacks, marked with their ``batch``.
 
     The fact itself is the record of what has been seen, so a repeat is caught however late it
-    comes. Only the months in which the batch has sales are read.
+    comes. Only the months in which the batch has sales are read, and they are first reduced to the
+    repeats, which needs no shuffle of stored rows while the batch is small.
     """
     if fact.holds(batch):
         return
@@ -25,8 +52,8 @@ def add_new_sales(fact: Table, sources: Invoicing, batch: int) -> None:
         fact.append(sales, batch)
         return
     with cached(sales):
-        stored = fact.read(fact.partitions_of(sales))
-        fact.append(match(sales, stored, facts.FACT_KEY, "left_anti"), batch)
+        repeats = match(fact.read(fact.partitions_of(sales)), sales, facts.FACT_KEY, "left_semi")
+        fact.append(match(sales, repeats, facts.FACT_KEY, "left_anti"), batch)
 
 
 class IncrementalFact:
@@ -43,10 +70,13 @@ class IncrementalFact:
         Batches come in ascending order; one that stopped halfway is finished by applying it
         again. The waiting lines are replaced last, as the steps before still need the old ones.
         """
+        if self.waiting_lines.holds(batch):
+            return self
         invoices = self.invoices.append(arrivals.invoices, batch).read()
         lines = arrivals.invoice_lines.where(F.isnotnull("invoice_id"))
         if self.waiting_lines.exists():
             lines = lines.unionByName(self.waiting_lines.read())
-        add_new_sales(self.fact, replace(arrivals, invoices=invoices, invoice_lines=lines), batch)
-        self.waiting_lines.replace(lookup(lines, invoices, "invoice_id", "left_anti"), batch)
+        known = narrowed_to_lines(replace(arrivals, invoices=invoices, invoice_lines=lines))
+        add_new_sales(self.fact, known, batch)
+        self.waiting_lines.replace(lookup(lines, known.invoices, "invoice_id", "left_anti"), batch)
         return self

@@ -5,6 +5,8 @@ SELECT
     tokens[2] AS city,
     tokens[1] AS postal_code
 FROM (
-    SELECT customer_id, regexp_extract_all(regexp_replace(address, '^[^,]*,', ''), '[^,]+') AS tokens
+    SELECT
+        customer_id,
+        regexp_extract_all(regexp_replace(address, '^[^,]*,', ''), '[^,]+') AS tokens
     FROM customers
 )

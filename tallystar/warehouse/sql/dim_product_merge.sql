@@ -7,8 +7,8 @@ SELECT
     CASE
         WHEN b.id IS NULL THEN if(a.id IS NULL, 'ignored', 'inserted')
         WHEN a.id IS NULL THEN 'deleted'
-        WHEN (a.name, a.category, a.subcategory) IS DISTINCT FROM (b.name, b.category, b.subcategory)
-            THEN 'updated'
+        WHEN (a.name, a.category, a.subcategory)
+            IS DISTINCT FROM (b.name, b.category, b.subcategory) THEN 'updated'
         ELSE 'unchanged'
     END AS action
 FROM (SELECT product_id AS id FROM products UNION SELECT product_id FROM product_changes)

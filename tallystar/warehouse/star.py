@@ -66,8 +66,8 @@ class Dimensions:
 class Star(Dimensions):
     """The dimensions and the sales keyed to them.
 
-    ``aged_sales`` are the fact's rows with their ``sale_date``. ``sales`` are the same rows, but
-    need not have the buyer's ``age``, which few reports use.
+    ``aged_sales`` are the fact's rows with their ``sale_date``, ``year`` and ``month``. ``sales``
+    are the same rows, but need not have the buyer's ``age``, which few reports use.
     """
 
     sales: DataFrame
@@ -77,6 +77,11 @@ class Star(Dimensions):
         """All five tables under their names."""
         return {**self.by_name(), "fact_sales": self.aged_sales.select(*facts.FACT_COLUMNS)}
 
+    def create_views(self) -> None:
+        """Make the five tables available to ``spark.sql`` under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def totals(self, *keys: ColumnOrName) -> DataFrame:
         """The ``MEASURES`` by columns of the sales. A hot product or buyer becomes one row."""
         return totals(self.sales, *keys)

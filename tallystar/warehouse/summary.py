@@ -2,9 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import year_and_month
 from tallystar.operators.joins import lookup, match
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.scratch import materialize
@@ -14,13 +15,9 @@ from tallystar.warehouse.star import DerivedStar
 _KEY = ("year", "month", "category")
 
 
-def _year_and_month(day: str) -> list[Column]:
-    return [F.year(day).alias("year"), F.month(day).alias("month")]
-
-
 def summarise_months(sources: Invoicing) -> DataFrame:
     """The number of sales and the revenue of each month and category."""
-    totals = DerivedStar(sources).category_totals(*_year_and_month("sale_date"))
+    totals = DerivedStar(sources).category_totals("year", "month")
     return totals.select(*_KEY, "n_sales", "revenue")
 
 
@@ -36,9 +33,9 @@ def restate(summary: Table, sources: Invoicing, arrivals: Invoicing) -> Table:
     """
     amended_ids = arrivals.invoice_lines.select("invoice_id").distinct()
     touched = sources.invoices.join(amended_ids, "invoice_id").unionByName(arrivals.invoices)
-    months = materialize(touched.select(*_year_and_month("invoice_date")).dropna().distinct())
-    dated = sources.invoices.select("*", *_year_and_month("invoice_date"))
-    in_months = lookup(dated, months, ["year", "month"], "left_semi")
+    month = year_and_month("invoice_date")
+    months = materialize(touched.withColumns(month).select(*month).dropna().distinct())
+    in_months = lookup(sources.invoices.withColumns(month), months, list(month), "left_semi")
     figures = summarise_months(replace(sources, invoices=in_months))
     return summary.replace_partitions(figures, summary.partitions_of(months))
 

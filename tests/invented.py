@@ -20,7 +20,8 @@ Rows = Sequence[tuple]
 DESIGNATIONS = [
     *("pan.Kitchen.Pans", "pan.Kitchen.Pots", "pot.Kitchen.Pots", "pot.Garden.Pots", "kite.Toys"),
     *("a.b.c.d", "a.b.", "a", "a.", "a..c", ".b.c", "...", "", None, " pan . KITCHEN . Pans "),
-    *("чай.Drinks.𠮷", "tea.Drinks.～", "tea.Drinks.𠮷", "two\nlines.Toys.Kites", "x" * 3000 + ".Toys"),
+    *("чай.Drinks.𠮷", "tea.Drinks.～", "tea.Drinks.𠮷", "two\nlines.Toys.Kites"),
+    "x" * 3000 + ".Toys",
 ]
 ADDRESSES = [
     *("1 rue A,01000,Mèra,Valdor", "2 rue B,01000,Me\u0300ra,Valdor", "3 RUE C,01000,MÈRA,VALDOR"),
@@ -154,5 +155,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (i, pick(["pan", "pot", "kite", None]), pick(["Kitchen", "Toys", "", None]))
             for i in ids(12)
         ],
-        "mart_time": list(zip(ids(8), [2009, 2010, 2008, 2009, 2010, 2011, None, 2010], strict=True)),
+        "mart_time": list(enumerate([2009, 2010, 2008, 2009, 2010, 2011, None, 2010], base)),
     }

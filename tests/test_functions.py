@@ -54,8 +54,8 @@ def test_strict_int_takes_only_plain_digits(check):
 
 
 def test_strict_date_takes_only_real_dates_in_one_form(check):
-    refused = ["2011-02-29", "2012-1-05", "2012-01-05T00:00", "2012-01-05\n", "0000-01-01", "", None]
-    expected = {" 2012-02-29 ": date(2012, 2, 29), **dict.fromkeys(refused)}
+    refused = ["2011-02-29", "2012-1-05", "2012-01-05T00:00", "2012-01-05\n", "0000-01-01", ""]
+    expected = {" 2012-02-29 ": date(2012, 2, 29), None: None, **dict.fromkeys(refused)}
     check("string", text.strict_date("x"), expected)
 
 
@@ -80,6 +80,8 @@ def test_elapsed_days_ignore_the_change_to_summer_time(check, configure):
     configure({"spark.sql.session.timeZone": "Europe/Paris"})
     since_saturday = dates.elapsed_days("x", dates.wall_clock(datetime(2011, 3, 26)))
     check("timestamp_ntz", since_saturday, {datetime(2011, 3, 27, 12): 1.5, None: None})
+    since_skipped_hour = dates.elapsed_days("x", dates.wall_clock(datetime(2011, 3, 27, 2, 30)))
+    check("timestamp_ntz", since_skipped_hour, {datetime(2011, 3, 28, 2, 30): 1.0})
 
 
 def test_age_is_cut_toward_zero_and_banded(check):
@@ -100,8 +102,8 @@ def test_age_is_cut_toward_zero_and_banded(check):
 
 def test_net_amount_is_exact_for_the_largest_inputs(check):
     amount = money.net_amount(F.lit(2**31 - 1), F.lit(Decimal("9999999999.99")), "x")
-    expected = {Decimal("0.01"): Decimal("21472688986331527311.013647"), Decimal(100): 0, None: None}
-    check("decimal(5,2)", amount, expected)
+    expected = {Decimal("0.01"): Decimal("21472688986331527311.013647"), Decimal(100): 0}
+    check("decimal(5,2)", amount, {**expected, None: None})
 
 
 def test_cents_are_rounded_once_and_away_from_zero(check):

@@ -22,13 +22,13 @@ def lines_of(baskets: list) -> list[tuple]:
     return [(i, product, 1, 1, loaded) for i, basket in enumerate(baskets) for product in basket]
 
 
-@pytest.mark.parametrize("wide_from", [2, 100, 10_000])
-def test_results_do_not_depend_on_which_baskets_count_as_wide(spark, tmp_path, wide_from):
+@pytest.mark.parametrize("tile_size", [2, 100, 10_000])
+def test_results_do_not_depend_on_which_baskets_count_as_wide(spark, tmp_path, tile_size):
     chance = random.Random(2)
     large = [chance.sample(range(700), size) for size in (600, 300, 120, 120)]
     small = [chance.sample(range(40), chance.randint(1, 6)) for _ in range(150)]
     folder = data_folder(tmp_path, invoice_lines=lines_of([*large, *small, [900], [None, 1, 1]]))
-    baskets = Baskets.of(read_table(spark, folder, "invoice_lines"), wide_from)
+    baskets = Baskets.of(read_table(spark, folder, "invoice_lines"), tile_size)
     assert_matches_sql(pair_affinity(baskets), folder, "product_pair_affinity")
     assert_matches_sql(centrality(baskets), folder, "product_copurchase_rank")
 
@@ -50,7 +50,7 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     baskets = [sorted(chance.sample(range(5, 16), chance.randint(1, 7))) for _ in range(80)]
     baskets += [[1, 2, 9, 10, 11, 100]] * 5
     counts = Counter(
-        subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size)
+        subset for basket in baskets for n in range(1, 8) for subset in combinations(basket, n)
     )
     expected = [
         (",".join(map(str, subset)), len(subset), n, n / len(baskets))

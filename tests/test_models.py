@@ -96,9 +96,11 @@ def test_the_forecast_beats_a_flat_baseline(spark, medium_dir):
 
 def test_the_forecast_ignores_its_own_period_and_copes_with_a_short_history(spark, tmp_path):
     history = [(1, 1, date(2011, 9, 29), 8, "1"), (1, 1, date(2011, 9, 30), -3, "1")]
+    quiet = shop(tmp_path / "quiet", history)
+    busy = shop(tmp_path / "busy", [*history, (1, 1, date(2011, 10, 6), 90, "1")])
     forecasts = [
-        rows_of(queries.category_demand_forecast(spark, shop(tmp_path / name, sales)).drop("actual_units"))
-        for name, sales in (("quiet", history), ("busy", [*history, (1, 1, date(2011, 10, 6), 90, "1")]))
+        rows_of(queries.category_demand_forecast(spark, folder).drop("actual_units"))
+        for folder in (quiet, busy)
     ]
     assert_rows(*forecasts)
     assert len(forecasts[0]) == 92
@@ -130,14 +132,14 @@ def test_subcategories_are_mostly_right_and_only_gaps_are_filled(spark, medium_d
     labelled = [row for row in rows if row.subcategory is not None]
     assert np.mean([row.predicted_subcategory == row.subcategory for row in labelled]) >= 0.55
     assert {row.predicted_subcategory for row in rows} <= {row.subcategory for row in labelled}
-    stored = Table(spark, f"{root}/dim_product_imputed").read().select("id", "subcategory", "imputed")
+    stored = Table(spark, f"{root}/dim_product_imputed").read()
     filled = [(r.id, r.subcategory or r.predicted_subcategory, r.subcategory is None) for r in rows]
-    assert_rows(stored, filled)
+    assert_rows(stored.select("id", "subcategory", "imputed"), filled)
 
 
 def test_a_product_never_learns_from_its_own_label(spark):
     schema = "id long, name string, category string, subcategory string"
-    products = [(1, "red pan", "Kitchen", "Pans"), (2, None, None, None), (3, "kite", "Toys", "Kites")]
+    products = [(1, "pan", "Kitchen", "Pans"), (2, None, None, None), (3, "kite", "Toys", "Kites")]
     cases = [(products[:2], {1: None, 2: "Pans"}), (products, {1: "Kites", 2: "Kites", 3: "Pans"})]
     for rows, expected in cases:
         predicted = predict_subcategories(frame(spark, schema, rows))

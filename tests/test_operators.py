@@ -120,10 +120,8 @@ def test_a_repeated_null_key_is_refused(spark):
 
 def test_a_sample_draws_copies_independently_whatever_the_row_order(spark):
     values = [("big", 0)] * 15_000 + [("big", v) for v in range(1, 15_001)] + [(None, None)] * 3
-    samples = [
-        rows_of(stratified_sample(frame(spark, "g string, v int", rows), ["g"], lambda _: F.lit(400)))
-        for rows in (values, values[::-1])
-    ]
+    tables = [frame(spark, "g string, v int", rows) for rows in (values, values[::-1])]
+    samples = [rows_of(stratified_sample(table, ["g"], lambda _: F.lit(400))) for table in tables]
     assert_rows(*samples)
     sizes = Counter((g, population, weight) for g, _, population, _, weight in samples[0])
     assert sizes == {("big", 30_000, 75.0): 400, (None, 3, 1.0): 3}

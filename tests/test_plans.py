@@ -1,15 +1,16 @@
 """The end-to-end jobs: what they store, and how they behave when stopped or repeated."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from tallystar.operators.keys import RepeatedKey
 from tallystar.plans import queries
-from tallystar.reports import customers, products, rollups
+from tallystar.reports import customers, products, rollups, variance
 from tallystar.sources.tables import Table
 from tallystar.warehouse.store import StarStore
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 from tests.invented import deliver, shop
 
 DAY = date(2010, 3, 1)
@@ -53,6 +54,17 @@ def test_reports_give_the_same_rows_from_a_stored_star(spark, odd_dir, root):
     assert_matches_sql(rollups.sales_cube(star), odd_dir, "sales_cube")
     assert_matches_sql(products.sales_gaps(star), odd_dir, "product_sales_gaps")
     assert_matches_sql(customers.band_drift(star), odd_dir, "age_at_sale_versus_band")
+    bridge = variance.price_volume_bridge(star, 2009, 2010)
+    assert_matches_sql(bridge, odd_dir, "price_volume_discount_bridge")
+    assert re.search(r"PartitionFilters: \[year#\d+ IN \(2009,2010\)", physical_plan(bridge))
+
+    star.create_views()
+    by_hand = """
+        SELECT id, name, sum(net_amount) AS revenue
+        FROM fact_sales JOIN dim_product ON id = product_id
+        GROUP BY ALL
+    """
+    assert_matches_sql(spark.sql(by_hand), odd_dir, "revenue_by_product")
 
 
 def test_the_mart_reports_are_stored_once_however_often_they_run(spark, odd_dir, root):

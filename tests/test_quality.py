@@ -7,9 +7,11 @@ from datetime import date
 from tallystar.quality import hierarchies, queries
 from tallystar.quality.addresses import repair_addresses
 from tallystar.quality.validation import ExceptionTable
-from tallystar.sources.readers import read_table
+from tallystar.sources.readers import read_invoicing, read_table
+from tallystar.sources.tables import Table
+from tallystar.warehouse.facts import billed_lines
 from tallystar.warehouse.star import dimensions_of
-from tests.comparing import assert_rows, sql_rows
+from tests.comparing import assert_rows, rows_of, sql_rows
 from tests.invented import frame, shop
 
 CUSTOMERS = "customer_id long, address string"
@@ -25,6 +27,14 @@ def test_a_rerun_replaces_its_own_exceptions_even_with_none(spark, odd_dir, tmp_
     assert_rows(table.read(), others)
 
 
+def test_the_quarantine_holds_exactly_the_lines_that_the_fact_drops(spark, odd_dir, root):
+    queries.fact_line_reconciliation(spark, odd_dir, root)
+    sources = read_invoicing(spark, odd_dir)
+    counted = billed_lines(sources).select(*sources.invoice_lines.columns)
+    quarantined = Table(spark, f"{root}/dropped_lines").read().drop("outcome")
+    assert_rows(quarantined.union(counted), rows_of(sources.invoice_lines))
+
+
 def test_no_value_has_two_parents_after_the_repair(spark, odd_dir):
     repaired = queries.hierarchy_repair(spark, odd_dir)
     assert not repaired.where("changed").isEmpty()
@@ -59,6 +69,14 @@ def test_each_kind_of_damage_to_an_address_is_repaired(spark):
     assert_rows(repaired.drop("confidence"), expected)
 
 
+def test_well_attested_neighbours_keep_their_similar_names(spark):
+    places = [("01000", "Valo", "Ostria")] * 30 + [("01001", "Vafo", "Ostria")] * 6
+    places += [("02000", "Lun", "Istria")]
+    customers = [(i, ",".join(["1 rue A", *place])) for i, place in enumerate(places)]
+    repaired = repair_addresses(frame(spark, CUSTOMERS, customers))
+    assert_rows(repaired.select("postal_code", "city", "country"), places)
+
+
 def test_most_damaged_copies_of_known_addresses_are_recovered(spark, medium_dir):
     damages = [
         lambda street, code, city, country: f"{street},{code},{city}",

@@ -27,8 +27,8 @@ def test_ties_at_the_cut_all_stay(spark, tmp_path):
 def test_a_null_category_and_the_grand_total_are_two_rows(spark, tmp_path):
     sales = [(1, 1, IN_2009, 1, "2"), (1, 1, IN_2010, 1, "3"), (1, 2, IN_2009, 1, "10")]
     folder = shop(tmp_path, sales, products=[(1, None), (2, "kite.Toys")])
-    expected = [(None, 3, 5), (None, None, 5), ("Toys", 3, 10), ("Toys", None, 10), (None, None, 15)]
-    assert_rows(queries.revenue_category_month(spark, folder), expected)
+    expected = [(None, 3, 5), (None, None, 5), ("Toys", 3, 10), ("Toys", None, 10)]
+    assert_rows(queries.revenue_category_month(spark, folder), [*expected, (None, None, 15)])
 
 
 def test_subtotals_average_sales_and_not_averages(spark, tmp_path):
@@ -73,7 +73,7 @@ def test_planted_causes_explain_the_change_in_revenue(spark, tmp_path):
 
 def test_the_slices_of_a_change_add_up_to_it(spark, odd_dir):
     slices = queries.revenue_change_slices(spark, odd_dir).collect()
+    by_year = sql_rows(odd_dir, "sales", "SELECT year, sum(net_amount) FROM result GROUP BY year")
     for year in (2009, 2010):
-        total = sql_rows(odd_dir, "sales", f"SELECT sum(net_amount) FROM result WHERE year = {year}")
-        assert [(sum(row[f"revenue_{year}"] for row in slices),)] == total
+        assert sum(row[f"revenue_{year}"] for row in slices) == dict(by_year)[year]
     assert sum(row.share_of_change for row in slices) == pytest.approx(1)

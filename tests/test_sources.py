@@ -12,7 +12,7 @@ from tallystar.sources.schemas import SchemaMismatch
 from tallystar.sources.slices import SlicedTable
 from tallystar.sources.tables import Commits, Table, by_columns
 from tallystar.sources.upserts import KeyedTable, add_to_totals
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.invented import frame
 
 
@@ -62,6 +62,16 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, root, pairs):
     assert set(untouched) < set(table.read().inputFiles())
 
 
+def test_compacting_merges_folders_and_remembers_the_batches(spark, root, pairs):
+    table = Table(spark, root, by_columns("id"))
+    for batch in range(3):
+        table.append(pairs((0, batch), (batch + 1, batch)), batch)
+    rows = rows_of(table.read())
+    assert len(table.compact().folders()) == 4
+    assert table.holds(2)
+    assert_rows(table.read(), rows)
+
+
 def test_the_slower_of_two_writers_fails(spark, root):
     commits = Commits(spark, root)
     seen_by_both = commits.latest()
@@ -72,7 +82,8 @@ def test_the_slower_of_two_writers_fails(spark, root):
 
 
 def test_slices_keep_awkward_text_and_open_only_their_own_files(spark, root):
-    values = ["F", "f", "", " ", None, "007", "a/b=<c>", "𠮷", "x" * 900, "__HIVE_DEFAULT_PARTITION__"]
+    values = ["F", "f", "", " ", None, "007", "a/b=<c>", "𠮷", "x" * 900]
+    values.append("__HIVE_DEFAULT_PARTITION__")
     table = SlicedTable(spark, root, "v")
     table.replace(frame(spark, "id int, v string", list(enumerate(values))))
     assert_rows(table.read(), enumerate(values))

@@ -1,5 +1,6 @@
 """Dimensions, the fact and their upkeep, on hand-written rows. All of them are made up."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -12,10 +13,10 @@ from tallystar.sources.tables import Table
 from tallystar.sources.upserts import KeyedTable
 from tallystar.warehouse import dimensions, facts, merges, queries, summary
 from tallystar.warehouse.history import product_history
-from tallystar.warehouse.incremental import IncrementalFact
+from tallystar.warehouse.incremental import IncrementalFact, narrowed_to_lines
 from tallystar.warehouse.loading import Ledger
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.invented import frame, shop
+from tests.invented import frame, odd_tables, shop
 
 DAY = date(2010, 3, 1)
 EARLY, LATE = datetime(2011, 1, 1), datetime(2011, 8, 1)
@@ -54,7 +55,8 @@ def test_addresses_are_unpacked_as_written(spark):
 
 
 def test_the_calendar_has_no_gaps(spark):
-    invoices = frame(spark, "invoice_date date", [(date(2000, 2, 28),), (None,), (date(2000, 3, 1),)])
+    days = [date(2000, 2, 28), None, date(2000, 3, 1)]
+    invoices = frame(spark, "invoice_date date", [(day,) for day in days])
     expected = [
         ("59-2000", 59, 2, 2000, 1, 9, "MONDAY   "),
         ("60-2000", 60, 2, 2000, 1, 9, "TUESDAY  "),
@@ -71,7 +73,9 @@ def test_identical_purchases_collapse_unless_asked_not_to(spark, tmp_path):
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_a_stopped_or_repeated_load_adds_each_record_once(spark, odd_dir, root, despite_stops, after):
+def test_a_stopped_or_repeated_load_adds_each_record_once(
+    spark, odd_dir, root, despite_stops, after
+):
     despite_stops(lambda: queries.batch_load(spark, odd_dir, root), after)
     verdicts = queries.batch_load(spark, odd_dir, root)
     assert_matches_sql(verdicts, odd_dir, "batch_load")
@@ -87,12 +91,14 @@ def test_a_stopped_or_repeated_load_adds_each_record_once(spark, odd_dir, root,
 
 
 def test_a_later_load_knows_the_records_and_invoices_of_earlier_ones(spark, root):
-    ledger = Ledger(spark, root).open(frame(spark, "invoices", []), frame(spark, "invoice_lines", []))
+    ledger = Ledger(spark, root)
+    ledger.open(frame(spark, "invoices", []), frame(spark, "invoice_lines", []))
     first = [(1, 5, 1, "2010-03-01", 1, "2", 1, LATE), (2, 5, 1, "2010-03-01", 2, "2", 1, EARLY)]
-    second = [first[0], (3, 5, 1, "2010-03-01", 1, "2", 1, LATE), (4, 6, 1, "soon", 1, "2", 1, LATE)]
+    second = [(3, 5, 1, "2010-03-01", 1, "2", 1, LATE), (4, 6, 1, "soon", 1, "2", 1, LATE)]
     ledger.load(frame(spark, "staged_lines", first))
-    verdicts = ledger.load(frame(spark, "staged_lines", second)).select("record_id", "status")
-    assert_rows(verdicts, [(1, "loaded"), (3, "known_invoice"), (4, "bad_date")])
+    verdicts = ledger.load(frame(spark, "staged_lines", [first[0], *second]))
+    statuses = verdicts.select("record_id", "status")
+    assert_rows(statuses, [(1, "loaded"), (3, "known_invoice"), (4, "bad_date")])
     assert_rows(ledger.invoices.read(), [(5, 1, DAY, EARLY)])
     assert_rows(ledger.invoice_lines.read(), [(5, 1, 2, 1, LATE), (5, 2, 2, 1, EARLY)])
     assert_rows(ledger.quarantine.read().select("raw_invoice_date"), [("2010-03-01",), ("soon",)])
@@ -109,6 +115,14 @@ def test_a_line_waits_for_its_invoice(spark, tmp_path, root):
     assert (growing.fact.read().count(), growing.waiting_lines.read().count()) == (1, 0)
 
 
+def test_a_small_batch_narrows_the_other_tables_but_not_its_sales(spark, odd_dir):
+    lines = frame(spark, "invoice_lines", odd_tables()["invoice_lines"][:12])
+    sources = replace(read_invoicing(spark, odd_dir), invoice_lines=lines)
+    narrowed = narrowed_to_lines(sources)
+    assert 0 < narrowed.invoices.count() <= 12
+    assert_rows(facts.sales_fact(narrowed), rows_of(facts.sales_fact(sources)))
+
+
 def test_the_incremental_fact_survives_stops_in_a_later_batch(spark, odd_dir, root, despite_stops):
     first_batch = read_invoicing(spark, odd_dir).loaded(before=DEFAULT_CUTOFF)
     IncrementalFact(spark, f"{root}/incremental_fact").apply(first_batch, 0)
@@ -118,7 +132,10 @@ def test_the_incremental_fact_survives_stops_in_a_later_batch(spark, odd_dir, ro
 
 @pytest.mark.parametrize(
     ("merge", "table"),
-    [(queries.dim_customer_merge, "merged_customers"), (queries.dim_product_merge, "merged_products")],
+    [
+        (queries.dim_customer_merge, "merged_customers"),
+        (queries.dim_product_merge, "merged_products"),
+    ],
 )
 def test_merging_again_changes_nothing(spark, odd_dir, root, merge, table):
     outcome = merge(spark, odd_dir, root).where("action NOT IN ('deleted', 'ignored')")
