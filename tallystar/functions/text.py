@@ -78,8 +78,8 @@ def key_text(*parts: ColumnOrName) -> Column:
 def folder_label(text: ColumnOrName) -> Column:
     """A short ASCII folder name for any text, told apart from look-alikes by a checksum.
 
-    Raw text makes a poor folder name: an empty one is read back as null, a long one is refused,
-    and some file systems ignore case.
+    Raw text makes a poor folder name: an empty one is read back as null and digits as a number, a
+    long one is refused, and some file systems ignore case.
     """
     readable = abbreviation(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), 24)
-    return F.concat(readable, F.lit("-"), F.hex(F.crc32(as_column(text).cast("binary"))))
+    return F.concat(readable, F.lit("_x"), F.hex(F.crc32(as_column(text).cast("binary"))))

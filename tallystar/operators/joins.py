@@ -11,6 +11,9 @@ from pyspark.sql.types import LongType
 
 Keys = str | Sequence[str]
 
+# One id for each of this many rows takes some tens of megabytes when it is broadcast.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -57,6 +60,17 @@ def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
     return fact
 
 
+def is_small_beside(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether a batch's ids may be broadcast, and it has at most a tenth of the table's rows."""
+    n_rows = batch.count()
+    return n_rows <= MAX_BROADCAST_IDS and n_rows * 10 <= table.count()
+
+
+def referred_to(table: DataFrame, small_batch: DataFrame, key: str) -> DataFrame:
+    """The rows that a batch of checked size refers to, found without shuffling the table."""
+    return table.join(F.broadcast(small_batch.select(key)), key, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     """The row of each key that is last in ``order``.
 

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.grouping import stack_named
-from tallystar.plans.publishing import publish
-from tallystar.quality import hierarchies
+from tallystar.plans.publishing import publish, publish_checks
 from tallystar.quality.profiles import column_profile
-from tallystar.quality.validation import ExceptionTable, for_each_hierarchy
 from tallystar.reports import mart, sales
 from tallystar.session import together
 from tallystar.sources.files import fingerprint
@@ -114,31 +112,25 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = No
     staged = read_table(spark, data_dir, "staged_lines")
     store, ledger = StarStore(spark, f"{folder}/star"), Ledger(spark, f"{folder}/ledger")
 
-    together(
-        spark,
-        lambda: store if store.exists() else store.refresh(sources, state),
-        lambda: ledger.open(sources.invoices, sources.invoice_lines).load(staged),
-    )
+    def build_once() -> None:
+        if not store.exists():
+            store.refresh(sources, state)
+
+    def load() -> None:
+        ledger.open(sources.invoices, sources.invoice_lines).load(staged)
+
+    together(spark, build_once, load)
     star = store.refresh(ledger.beside(sources), f"{state}-{ledger.state()}")
-    _, reports = together(
+    reports, _ = together(
         spark,
-        lambda: _publish_checks(spark, f"{folder}/checks", star, sources),
         lambda: publish(spark, f"{folder}/reports", sales.standard_reports(star)),
+        lambda: publish_checks(spark, f"{folder}/checks", star, sources),
     )
     return stack_named(reports, "report").select(
         "report", "id", "name", "category", "month", "age_band", "revenue", "total_quantity", "rank"
     )
 
 
-def _publish_checks(spark: SparkSession, folder: str, star: Star, sources: Invoicing) -> None:
-    exceptions = ExceptionTable(spark, f"{folder}/exceptions").validate(star)
-    findings = {
-        "flagged_rows": exceptions.flagged_sources(sources.customers, sources.products, star),
-        "dimension_levels": for_each_hierarchy(hierarchies.describe, star),
-    }
-    publish(spark, folder, findings)
-
-
 def mart_report_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the mart's four reports from one pass over its sales, and return their rows."""
     cells = materialize(mart.totals(read_mart(spark, data_dir), *mart.CUBE_KEYS, "name"))

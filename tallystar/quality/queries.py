@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.grouping import stack_named
-from tallystar.quality import addresses, areas, audits, hierarchies, integrity
+from tallystar.quality import addresses, anomalies, areas, audits, hierarchies, integrity
 from tallystar.quality.profiles import column_profile
 from tallystar.quality.repair import make_strict
 from tallystar.quality.validation import ExceptionTable, for_each_hierarchy
@@ -22,6 +22,7 @@ from tallystar.sources.readers import (
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import store
 from tallystar.warehouse.dimensions import location_dimension, product_dimension
+from tallystar.warehouse.facts import billed_lines
 from tallystar.warehouse.star import DerivedDimensions, DerivedStar, dimensions_of
 
 
@@ -150,3 +151,19 @@ def price_in_force_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines billed at another price than their product had on the invoice date."""
     tables = read_tables(spark, data_dir, "prices", "invoices", "invoice_lines")
     return audits.mispriced_lines(*tables)
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
+    """Find prices far above their product's usual one, with the revenue that they inflated."""
+    prices, invoice_lines = read_tables(spark, data_dir, "prices", "invoice_lines")
+    return anomalies.inflated_prices(prices, invoice_lines, factor)
+
+
+def unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find customers who returned more units of a product than they had bought until then."""
+    return anomalies.excess_returns(billed_lines(read_invoicing(spark, data_dir)))
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late invoices and lines are loaded, to know how long a month's figures move."""
+    return anomalies.load_delays(*read_tables(spark, data_dir, "invoices", "invoice_lines"))

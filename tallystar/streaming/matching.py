@@ -5,7 +5,6 @@ back the last unmatched lines until newer rows come, and keep all lines of one i
 This job joins within each micro-batch instead, to the stored months that the waiting time reaches.
 """
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import year_and_month
 from tallystar.operators.grouping import stack_named
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import is_small_beside, lookup, referred_to
 from tallystar.sources.schemas import SCHEMAS
 from tallystar.sources.tables import Table, by_columns
 from tallystar.streaming.feed import Feed
@@ -55,13 +54,15 @@ def matching_feed(
             return
         new_invoices = arrived.where(F.col("kind") == "invoice").select(*_INVOICE)
         open_lines = arrived.where(F.col("kind") == "line").select(*_LINE)
-        reopened: Collection[str] = ()
+        reopened = set()
         if result.exists():
             in_reach = _days_around(new_invoices, early, late).withColumn("matched", F.lit(False))
             reopened = result.partitions_of(in_reach)
             open_lines = open_lines.unionByName(result.read(reopened).select(*_LINE))
         headers.append(new_invoices, batch)
         candidates = headers.read(headers.partitions_of(_days_around(open_lines, late, early)))
+        if is_small_beside(open_lines, candidates):
+            candidates = referred_to(candidates, open_lines, "invoice_id")
         result.replace_partitions(match_lines(open_lines, candidates, early, late), reopened, batch)
 
     both = stack_named({"line": lines, "invoice": invoices}, "kind")

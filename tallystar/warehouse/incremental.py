@@ -2,32 +2,25 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup, match
+from tallystar.operators.joins import is_small_beside, lookup, match, referred_to
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.tables import Table
 from tallystar.sources.upserts import cached
 from tallystar.warehouse import facts
 
-# The ids of this many lines take some tens of megabytes when they are broadcast.
-MAX_BROADCAST_LINES = 2_000_000
-
 
 def narrowed_to_lines(sources: Invoicing) -> Invoicing:
     """The sources without the rows that a small batch of lines does not refer to.
 
-    The large tables are then only scanned, not shuffled, for each batch. A batch that is too large
-    to broadcast, or has more than a tenth as many lines as there are invoices, is left as it is.
+    The large tables are then only scanned, not shuffled, for each batch. Beside a large batch they
+    are left as they are.
     """
     lines = sources.invoice_lines
-    if lines.count() > min(MAX_BROADCAST_LINES, sources.invoices.count() // 10):
+    if not is_small_beside(lines, sources.invoices):
         return sources
-
-    def referred_to(table: DataFrame, referring: DataFrame, key: str) -> DataFrame:
-        return table.join(F.broadcast(referring.select(key)), key, "left_semi")
-
     invoices = referred_to(sources.invoices, lines, "invoice_id")
     return Invoicing(
         customers=referred_to(sources.customers, invoices, "customer_id"),

@@ -14,12 +14,7 @@ from tests.invented import data_folder, odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.driver.memory": "8g",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

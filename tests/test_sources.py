@@ -88,7 +88,7 @@ def test_slices_keep_awkward_text_and_open_only_their_own_files(spark, root):
     table.replace(frame(spark, "id int, v string", list(enumerate(values))))
     assert_rows(table.read(), enumerate(values))
     for file in Path(root).rglob("*.parquet"):
-        if not file.parent.name.startswith("v_slice=F-"):
+        if not file.parent.name.startswith("v_slice=F_"):
             file.write_bytes(b"spoilt by the test")
     assert_rows(table.read_slice(v="F"), [(0, "F")])
 
