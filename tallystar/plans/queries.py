@@ -4,31 +4,28 @@ Every step either takes effect completely or not at all, and is skipped or harml
 repeated. To resume a job that stopped, run it again with the same ``root``.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.operators.grouping import stack_named
 from tallystar.plans.publishing import publish, publish_checks
+from tallystar.plans.refreshing import RefreshedStar, table_sizes
 from tallystar.quality.profiles import column_profile
 from tallystar.reports import mart, sales
 from tallystar.session import together
+from tallystar.sources.arrivals import batch_periods
 from tallystar.sources.files import fingerprint
 from tallystar.sources.readers import (
     DEFAULT_CUTOFF,
     INVOICING_TABLES,
-    Invoicing,
     read_invoicing,
     read_mart,
     read_table,
     table_path,
 )
 from tallystar.sources.scratch import materialize, workspace
-from tallystar.sources.tables import Table
 from tallystar.warehouse.loading import Ledger
-from tallystar.warehouse.star import Star
 from tallystar.warehouse.store import StarStore
 
 
@@ -48,57 +45,28 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
-def _table_sizes(star: Star) -> DataFrame:
-    n_rows = F.count("*").alias("n_rows")
-    sizes = {name: rows.agg(n_rows) for name, rows in star.by_name().items()}
-    sizes["fact_sales"] = star.sales.agg(n_rows, F.sum("net_amount").alias("revenue"))
-    return stack_named(sizes, "table_name")
-
-
 def refresh_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the published star up to date if the sources have changed, and return its sizes."""
     state = _source_state(spark, data_dir)
     store = StarStore(spark, workspace(spark, root, "star"))
-    return _table_sizes(store.refresh(read_invoicing(spark, data_dir), state))
+    return table_sizes(store.refresh(read_invoicing(spark, data_dir), state))
 
 
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Build the star as of ``cutoff``, add later rows and refresh it, logging each stage.
+    """Add newly loaded rows to a stored star's sources and refresh it, with sizes at each stage.
 
-    The log shows that a stored star stays as it is until it is refreshed.
+    The first run starts by building the star as of ``cutoff``. The sizes show that a stored star
+    stays as it is until it is refreshed.
     """
-    folder = workspace(spark, root, "refresh")
+    folder = workspace(spark, root, "refreshed_star")
     sources = read_invoicing(spark, data_dir)
-    earlier, later = sources.loaded(before=cutoff), sources.loaded(since=cutoff)
-    invoices, lines = Table(spark, f"{folder}/invoices"), Table(spark, f"{folder}/invoice_lines")
-    store, log = StarStore(spark, f"{folder}/star"), Table(spark, f"{folder}/stages")
-
-    def append(rows: Invoicing, batch: int) -> None:
-        together(
-            spark,
-            lambda: invoices.append(rows.invoices, batch),
-            lambda: lines.append(rows.invoice_lines, batch),
-        )
-
-    def refresh(build: str) -> None:
-        store.refresh(replace(sources, invoices=invoices.read(), invoice_lines=lines.read()), build)
-
-    def build_first() -> None:
-        append(earlier, batch=0)
-        refresh("first")
-
-    stages = {
-        "built": build_first,
-        "appended": lambda: append(later, batch=1),
-        "refreshed": lambda: refresh("second"),
-    }
-    for number, (stage, step) in enumerate(stages.items()):
-        if not log.holds(number):
-            step()
-            log.append(stack_named({stage: _table_sizes(store.read())}, "stage"), number)
-    return log.read()
+    star = RefreshedStar(spark, folder)
+    periods = batch_periods(folder, [cutoff], sources.invoices, sources.invoice_lines)
+    for batch, period in enumerate(periods):
+        star.take(sources.loaded(*period), batch)
+    return star.last_refresh()
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -113,7 +81,7 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = No
     store, ledger = StarStore(spark, f"{folder}/star"), Ledger(spark, f"{folder}/ledger")
 
     def build_once() -> None:
-        if not store.exists():
+        if not store.current_build():
             store.refresh(sources, state)
 
     def load() -> None:

@@ -20,7 +20,10 @@ _PATHS = (
 )
 _LEVELS = ("category", "subcategory", "product_id", "sex", "age_band", "country", "city")
 
-# A slice is a single product, or follows one or two of the hierarchies.
+# A slice gives the values of some levels.
+Slice = dict[str, object]
+
+# It is a single product, or follows one or two of the hierarchies.
 _SLICE_SHAPES = [
     ("category", "subcategory", "product_id"),
     *chain(*_PATHS),
@@ -40,9 +43,7 @@ def price_volume_bridge(star: Star, base_year: int, year: int) -> DataFrame:
     year make up the range effect. Returns are left out.
     """
     sales = star.sales.where(
-        F.col("year").isin(base_year, year)
-        & (F.col("quantity") > 0)
-        & F.isnotnull("net_amount")
+        F.col("year").isin(base_year, year) & (F.col("quantity") > 0) & F.isnotnull("net_amount")
     )
     measures = {"units": F.col("quantity"), "gross": gross_amount(), "net": F.col("net_amount")}
     products = sales.groupBy("product_id").agg(
@@ -88,7 +89,7 @@ def explain_change(
     )
     cells = materialize(star.with_product(cells, "category", "subcategory"))
     slices = [*_pick_slices(cells, max_slices, tolerance), {}]
-    rank = F.coalesce(*(F.when(_holds(one), rank) for rank, one in enumerate(slices, start=1)))
+    rank = F.coalesce(*(F.when(_holds(one), place) for place, one in enumerate(slices, start=1)))
 
     def of_slice(values: list) -> Column:
         return F.get(F.array(*map(F.lit, values)), F.col("rank") - 1)
@@ -116,12 +117,12 @@ def explain_change(
     )
 
 
-def _holds(one_slice: dict) -> Column:
+def _holds(one_slice: Slice) -> Column:
     tests = (F.col(level).eqNullSafe(value) for level, value in one_slice.items())
     return reduce(and_, tests, F.lit(True))
 
 
-def _describe(one_slice: dict) -> str:
+def _describe(one_slice: Slice) -> str:
     shown = {level: "(unknown)" if value is None else value for level, value in one_slice.items()}
     return ", ".join(f"{level}={value}" for level, value in shown.items()) or "everything else"
 
@@ -130,18 +131,18 @@ def _slice_totals(cells: DataFrame) -> DataFrame:
     return cells.groupingSets(_SLICE_SHAPES, *_LEVELS).agg(grouping_id(), *sums("old", "new"))
 
 
-def _levels_of(winner: Row) -> dict:
+def _levels_of(winner: Row) -> Slice:
     bits = format(winner.grouping_id, f"0{len(_LEVELS)}b")
     return {level: winner[level] for level, bit in zip(_LEVELS, bits, strict=True) if bit == "0"}
 
 
-def _pick_slices(cells: DataFrame, max_slices: int, tolerance: float) -> list[dict]:
+def _pick_slices(cells: DataFrame, max_slices: int, tolerance: float) -> list[Slice]:
     """All slices are totalled once; after that only the explained cells are taken off again."""
     old, new = F.col("old"), F.col("new")
     cents = cells.withColumns({"old": (old * 100).cast("long"), "new": (new * 100).cast("long")})
     all_slices = remaining = materialize(_slice_totals(cents))
     old_left, new_left = cents.agg(or_zero(F.sum(old)), or_zero(F.sum(new))).first()
-    picked: list[dict] = []
+    picked: list[Slice] = []
     while len(picked) < max_slices:
         trend = new_left / old_left if old_left else 1.0
         surprise = F.abs(new - old * trend) - F.abs(old) * tolerance

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.sources.arrivals import batch_periods
 from tallystar.sources.readers import DEFAULT_CUTOFF, arrived, read_table
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import Table, store
@@ -24,8 +25,9 @@ def snapshot_table(
 def archive_invoices(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store the invoices loaded before ``cutoff``, then append the later ones exactly once."""
-    invoices = read_table(spark, data_dir, "invoices")
-    archive = Table(spark, workspace(spark, root, "invoice_archive"))
-    archive.append(invoices.where(arrived(before=cutoff)), batch=0)
-    return archive.append(invoices.where(arrived(since=cutoff)), batch=1).read()
+    """Append newly loaded invoices to an archive exactly once, those before ``cutoff`` first."""
+    folder = workspace(spark, root, "invoice_archive")
+    invoices, archive = read_table(spark, data_dir, "invoices"), Table(spark, folder)
+    for batch, period in enumerate(batch_periods(f"{folder}/periods", [cutoff], invoices)):
+        archive.append(invoices.where(arrived(*period)), batch)
+    return archive.read()

@@ -11,7 +11,7 @@ from tallystar.functions.dates import wall_clock
 from tallystar.session import together
 from tallystar.sources.schemas import SCHEMAS, conform
 
-# Where jobs that take a ``cutoff`` divide rows already stored from new arrivals, if not told.
+# Where incremental jobs end their first load, unless they are given another ``cutoff``.
 DEFAULT_CUTOFF = datetime(2011, 7, 1)
 
 

@@ -1,17 +1,17 @@
 """Jobs that build or maintain one table of the warehouse from a data folder.
 
 Each stores its tables under ``root`` and returns rows read back from there. Those that take a
-``cutoff`` treat what was loaded before it as already stored, and the rest as newly arrived.
+``cutoff`` first store what was loaded before it, and then take in the rest as new arrivals.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.ages import AGE_BANDS
 from tallystar.session import together
+from tallystar.sources.arrivals import batch_periods
 from tallystar.sources.readers import (
     DEFAULT_CUTOFF,
     arrived,
@@ -80,11 +80,13 @@ def fact_incremental_refresh(
     root: str | None = None,
     cutoffs: Sequence[datetime] = DEFAULT_BATCH_CUTOFFS,
 ) -> DataFrame:
-    """Grow the stored fact batch by batch, and show which batch brought each row."""
+    """Add newly loaded rows to the stored fact, and show which batch brought each of its rows."""
+    folder = workspace(spark, root, "incremental_fact")
     sources = read_invoicing(spark, data_dir)
-    growing = IncrementalFact(spark, workspace(spark, root, "incremental_fact"))
-    for batch, (since, before) in enumerate(pairwise([None, *cutoffs, None])):
-        growing.apply(sources.loaded(since, before), batch)
+    growing = IncrementalFact(spark, folder)
+    periods = batch_periods(folder, cutoffs, sources.invoices, sources.invoice_lines)
+    for batch, period in enumerate(periods):
+        growing.apply(sources.loaded(*period), batch)
     return growing.fact.read()
 
 

@@ -72,7 +72,7 @@ def many_tasks(configure) -> None:
 
 @pytest.fixture
 def despite_stops(monkeypatch) -> Callable:
-    """Run a job until it gets through, stopping it once at each table's commit.
+    """Run a job until it gets through, stopping it when it creates or first changes each table.
 
     With ``after`` the stop comes just after the commit has taken effect, otherwise just before.
     """
@@ -82,8 +82,9 @@ def despite_stops(monkeypatch) -> Callable:
         stopped = set()
 
         def unreliable(commits: Commits, previous: dict, **changes) -> None:
-            first_try = commits.folder not in stopped
-            stopped.add(commits.folder)
+            occasion = (commits.folder, bool(previous))
+            first_try = occasion not in stopped
+            stopped.add(occasion)
             if after or not first_try:
                 commit(commits, previous, **changes)
             if first_try:

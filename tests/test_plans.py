@@ -32,6 +32,26 @@ def test_the_refresh_resumes_after_a_stop_between_tables(spark, odd_dir, root, d
     assert_matches_sql(stages, odd_dir, "warehouse_refresh")
 
 
+def test_a_later_refresh_starts_from_the_one_before(spark, tmp_path, root):
+    folder = shop(tmp_path, [(1, 1, DAY, 2, "5")])
+    for month in (8, 9):
+        deliver(folder, "invoice_lines", [(0, 1, month, 0, datetime(2011, month, 1))])
+        sizes = queries.warehouse_refresh(spark, folder, root).where("table_name = 'fact_sales'")
+    expected = [("built", 2, 50), ("appended", 2, 50), ("refreshed", 3, 95)]
+    assert_rows(sizes.drop("table_name"), expected)
+
+
+def test_the_next_nights_run_loads_only_the_new_records(spark, tmp_path, root):
+    def record(number: int) -> tuple:
+        return (number, number, 1, f"2010-03-0{number}", 1, "1", 0, datetime(2011, 1, number))
+
+    folder = shop(tmp_path, [(1, 1, DAY, 2, "5")], staged_lines=[record(2)])
+    queries.warehouse_full_run(spark, folder, root)
+    deliver(folder, "staged_lines", [record(2), record(3)])
+    reports = queries.warehouse_full_run(spark, folder, root)
+    assert_rows(reports.where("report = 'revenue_by_product'").select("revenue"), [(20,)])
+
+
 def test_a_star_is_stale_until_refreshed_and_outlives_a_failed_refresh(spark, tmp_path, root):
     folder = shop(tmp_path, [(1, 1, DAY, 2, "5")])
     store = StarStore(spark, f"{root}/star")

@@ -16,7 +16,7 @@ from tallystar.warehouse.history import product_history
 from tallystar.warehouse.incremental import IncrementalFact, narrowed_to_lines
 from tallystar.warehouse.loading import Ledger
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.invented import frame, odd_tables, shop
+from tests.invented import deliver, frame, odd_tables, shop
 
 DAY = date(2010, 3, 1)
 EARLY, LATE = datetime(2011, 1, 1), datetime(2011, 8, 1)
@@ -115,6 +115,15 @@ def test_a_line_waits_for_its_invoice(spark, tmp_path, root):
     assert (growing.fact.read().count(), growing.waiting_lines.read().count()) == (1, 0)
 
 
+def test_each_later_run_adds_a_batch_for_what_has_arrived_since(spark, tmp_path, root):
+    folder = shop(tmp_path, [(1, 1, DAY, 1, "1")])
+    for quantity in (2, 3):
+        loaded = LATE + timedelta(microseconds=quantity)
+        deliver(folder, "invoice_lines", [(0, 1, 1, 0, loaded), (0, 1, quantity, 0, loaded)])
+        fact = queries.fact_incremental_refresh(spark, folder, root, [DEFAULT_CUTOFF])
+    assert_rows(fact.select("quantity", "batch"), [(1, 0), (2, 1), (3, 2)])
+
+
 def test_a_small_batch_narrows_the_other_tables_but_not_its_sales(spark, odd_dir):
     lines = frame(spark, "invoice_lines", odd_tables()["invoice_lines"][:12])
     sources = replace(read_invoicing(spark, odd_dir), invoice_lines=lines)
