@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from tallystar.catalog import all_queries
 from tallystar.session import build_session
 
+_HELP = {"root": "folder for the stored tables; without it, a trial run keeps nothing"}
+
 
 def _converter(example: object) -> Callable[[str], object]:
     if example is None:
@@ -25,13 +28,14 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
     command.add_argument("data_dir", help="folder with the source tables as <name>.parquet")
     command.add_argument("--output", help="new folder for the result, instead of showing its top")
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
-        default, many = parameter.default, isinstance(parameter.default, tuple)
+        many = isinstance(parameter.default, tuple)
+        defaults = parameter.default if many else (parameter.default,)
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            default=default,
-            type=_converter(default[0] if many else default),
+            default=parameter.default,
+            type=_converter(defaults[0]),
             nargs="+" if many else None,
-            help="folder for stored tables" if parameter.name == "root" else "default: %(default)s",
+            help=_HELP.get(parameter.name, f"default: {', '.join(map(str, defaults))}"),
         )
 
 
@@ -43,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_query(commands, name, query)
     options = vars(parser.parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallystar").setLevel(logging.INFO)
     result = query(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -105,7 +105,8 @@ def _respell(places: DataFrame, part: str, within: str) -> DataFrame:
     Two names are similar if dropping at most one letter from each makes them equal, which covers
     a missing, extra, wrong or swapped letter. Each name is filed under all its shortened forms and
     only the commonest name of a file is kept, so names are never compared in pairs. The more often
-    a name is used, the likelier it is real, and the further its rival must outnumber it.
+    a name is used, the likelier it is real, and the further its rival must outnumber it. Of two
+    names seen once each the longer wins, since leaving a letter out is the commonest slip.
     """
     name, scoped_name = F.col(part), [within, part]
     uses = places.dropna(subset=scoped_name).groupBy(*scoped_name).agg(F.sum("n").alias("uses"))
@@ -114,11 +115,14 @@ def _respell(places: DataFrame, part: str, within: str) -> DataFrame:
         lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)),
     )
     filed = uses.withColumn("form", F.explode(shortened))
-    commonest = filed.groupBy(within, "form").agg(F.max(F.struct("uses", part)).alias("rival"))
+    standing = F.struct("uses", F.length(name).alias("length"), part)
+    commonest = filed.groupBy(within, "form").agg(F.max(standing).alias("rival"))
     lead_needed = F.least(2 * F.col("uses"), F.lit(_DECISIVE_LEAD))
+    outnumbered = F.col("rival.uses") >= lead_needed * F.col("uses")
+    lacks_a_letter = (F.col("uses") == 1) & (F.col("rival.length") > F.length(name))
     fixes = (
         lookup(filed, commonest, [within, "form"])
-        .where(F.col("rival.uses") >= lead_needed * F.col("uses"))
+        .where(outnumbered | lacks_a_letter)
         .groupBy(*scoped_name)
         .agg(F.max("rival")[part].alias("fix"))
     )

@@ -12,6 +12,7 @@ one writer at a time.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
@@ -25,6 +26,8 @@ from tallystar.sources import files
 from tallystar.sources.schemas import conform
 from tallystar.sources.scratch import workspace
 
+_log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -79,10 +82,14 @@ class Table:
         return [self._data(folder) for folder in self._commits.latest().get("folders", [])]
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished writes, which a retention policy may remove."""
-        used = {folder.partition("/")[0] for folder in self._commits.latest().get("folders", [])}
-        found = (path.rpartition("/")[2] for path in files.matching(self.spark, self._data("*")))
-        return [self._data(write) for write in found if write not in used]
+        """The replaced and unfinished folders, which may be removed while no job uses the table."""
+        used = set(self._commits.latest().get("folders", []))
+        writes_in_use = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for path in files.matching(self.spark, self._data("*")):
+            write = path.rpartition("/")[2]
+            unused += sorted(set(self._leaves(write)) - used) if write in writes_in_use else [write]
+        return [self._data(folder) for folder in unused]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which ``rows`` belong, such as ``year=2009/month=1``."""
@@ -146,6 +153,7 @@ class Table:
 
     def _write(self, rows: DataFrame, batch: int | None, keeps: Callable[[str], bool]) -> "Table":
         if batch is not None and self.holds(batch):
+            _log.info("%s already holds batch %d", self.path, batch)
             return self
         state = self._commits.latest()
         kept = [folder for folder in state.get("folders", []) if keeps(_partition(folder))]
@@ -155,6 +163,7 @@ class Table:
             folders=kept + self._write_folders(rows),
             batch=state.get("batch", -1) if batch is None else batch,
         )
+        _log.info("wrote %s", self.path)
         return self
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
@@ -163,6 +172,9 @@ class Table:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.withColumns(self._layout).hint("rebalance", *self._layout)
         rows.write.partitionBy(*self._layout).parquet(self._data(write))
+        return self._leaves(write)
+
+    def _leaves(self, write: str) -> list[str]:
         leaves = files.matching(self.spark, self._data(write) + "/*=*" * len(self._layout))
         return [leaf[leaf.index(write) :] for leaf in leaves]
 

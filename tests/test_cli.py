@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tallystar.catalog import all_queries
@@ -15,6 +17,11 @@ def test_help_lists_every_query(capsys):
     assert [name for name in all_queries() if name not in listing] == []
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []
+
+
 def test_a_job_stores_its_table_under_the_root(spark, odd_dir, root, capsys):
     main(["archive_invoices", odd_dir, "--root", root, "--cutoff", "2011-01-01T12:00"])
     assert "invoice_id" in capsys.readouterr().out

@@ -66,6 +66,7 @@ def test_a_star_is_stale_until_refreshed_and_outlives_a_failed_refresh(spark, tm
     with pytest.raises(RepeatedKey, match="dim_customer"):
         queries.refresh_star(spark, folder, root)
     assert_rows(store.read().dim_customer, [(1, "F", "30-45 ans")])
+    assert len(store.unused_folders()) == 2
 
 
 def test_reports_give_the_same_rows_from_a_stored_star(spark, odd_dir, root):

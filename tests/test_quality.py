@@ -54,6 +54,8 @@ def test_each_kind_of_damage_to_an_address_is_repaired(spark):
         '5 rue E,01000,Me\u0300raville,Valdor,ring "twice"\nback door': (*place, "tidied"),
         "6 rue F,01000,Mèravlle,Valdor": (*place, "respelled"),
         "7 rue G,01000,Mèarville,Vadlor": (*place, "respelled"),
+        "13 rue M,70000,Tamrenfo,Ys": ("70000", "Tamrenfo", "Ys", "sound"),
+        "14 rue N,70000,Tamrnfo,Ys": ("70000", "Tamrenfo", "Ys", "respelled"),
         "8 rue H,,Mèraville,Valdor": (*place, "completed"),
         "9 rue I,01000,Mèraville": (*place, "completed"),
         "10 rue J,01000,,Valdor": (*place, "completed"),

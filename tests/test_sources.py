@@ -60,6 +60,8 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, root, pairs):
     table.replace_partitions(pairs((None, 4)), table.partitions_of(pairs((2, 0), (None, 0))))
     assert_rows(table.read(), [(1, 1), (None, 4)])
     assert set(untouched) < set(table.read().inputFiles())
+    replaced = [Path(folder).name for folder in table.unused_folders()]
+    assert replaced == ["id=2", "id=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_compacting_merges_folders_and_remembers_the_batches(spark, root, pairs):
