@@ -18,17 +18,25 @@ _HLL_PRECISION = 14
 _KLL_SIZE = 4_000
 # A product's count is off by at most 3.5 / 10,000 of all lines.
 _PRODUCTS_TRACKED = 10_000
+_MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    """A key for merging sketches in two steps, so that no task gets one from every other task."""
+    return F.pmod(F.spark_partition_id(), _MERGE_LANES).alias("lane")
 
 
 def buyer_sketches(star: Star) -> DataFrame:
     """One mergeable HyperLogLog sketch of the buyers per category, year and month."""
     return (
         star.with_product(star.sales, "category")
-        .groupBy("category", "year", "month")
+        .groupBy("category", "year", "month", _lane())
         .agg(
             F.count("*").alias("n_sales"),
             F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("buyers"),
         )
+        .groupBy("category", "year", "month")
+        .agg(*sums("n_sales"), F.hll_union_agg("buyers").alias("buyers"))
     )
 
 
@@ -59,7 +67,7 @@ def sale_quantiles(mart: Mart, percents: tuple[int, ...] = (50, 90, 99)) -> Data
     return (
         sales(mart)
         .where(F.isnotnull("amount"))
-        .groupBy(*CUBE_KEYS)
+        .groupBy(*CUBE_KEYS, _lane())
         .agg(F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .rollup(*CUBE_KEYS)
         .agg(grouping_id(), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
@@ -76,14 +84,16 @@ def heavy_products(invoice_lines: DataFrame, min_share: float = 0.005) -> DataFr
     """
     cut = min_share * 0.9
     tracked = max(_PRODUCTS_TRACKED, math.ceil(50 / min_share))
-    leaders = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(math.ceil(2 / cut)), F.lit(tracked)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {tracked})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / cut)})")
     return (
         invoice_lines.where(F.isnotnull("product_id"))
-        .groupBy(F.year("loaded_at").alias("year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
-        .select("year", F.inline("leaders").alias("product_id", "approx_lines"), "year_lines")
+        .groupBy(F.year("loaded_at").alias("year"), _lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("year_lines"))
+        .groupBy("year")
+        .agg(merged.alias("sketch"), *sums("year_lines"))
+        .select("year", F.inline(leaders).alias("product_id", "approx_lines"), "year_lines")
         .where(F.col("approx_lines") >= F.col("year_lines") * cut)
     )
 

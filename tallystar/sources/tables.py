@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.sources import files
-from tallystar.sources.schemas import conform
+from tallystar.sources.schemas import SchemaMismatch, conform
 from tallystar.sources.scratch import workspace
 
 _log = logging.getLogger(__name__)
@@ -54,9 +54,9 @@ class Commits:
 class Table:
     """A stored table.
 
-    ``layout`` maps the names of partition folders to the expressions that give their values.
-    Writes may carry an ascending ``batch`` number: a batch that the table already holds is
-    skipped, which makes a retry harmless.
+    ``layout`` maps the names of partition folders to the expressions that give their values; a
+    table can be read without it, but not added to. Writes may carry an ascending ``batch`` number:
+    a batch that the table already holds is skipped, which makes a retry harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None):
@@ -139,8 +139,10 @@ class Table:
         self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
     ) -> "Table":
         """Drop the rows of ``partitions`` and add ``rows`` in one step. Other files stay put."""
-        if schema := self._commits.latest().get("schema"):
-            rows = conform(rows, StructType.fromJson(schema), self.path)
+        if state := self._commits.latest():
+            if state["layout"] != list(self._layout):
+                raise SchemaMismatch(f"{self.path} is laid out by {state['layout']}")
+            rows = conform(rows, StructType.fromJson(state["schema"]), self.path)
         return self._write(rows, batch, keeps=lambda partition: partition not in partitions)
 
     def compact(self, max_folders: int = 1) -> "Table":
@@ -160,6 +162,7 @@ class Table:
         self._commits.follow(
             state,
             schema=rows.schema.jsonValue(),
+            layout=list(self._layout),
             folders=kept + self._write_folders(rows),
             batch=state.get("batch", -1) if batch is None else batch,
         )

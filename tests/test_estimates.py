@@ -9,7 +9,7 @@ import pytest
 
 from tallystar.reports import estimates, queries
 from tallystar.sources.tables import Table
-from tests.comparing import sql_rows
+from tests.comparing import connect, sql_rows
 from tests.invented import frame
 
 AMOUNTS = """
@@ -25,6 +25,12 @@ BUYERS = """
     FROM (SELECT category, year, quarter(sale_date) AS quarter, month, customer_id FROM result)
     GROUP BY ROLLUP (category, year, quarter, month)
 """
+LINES = """
+    SELECT year(loaded_at) AS year, product_id, sum(count(*)) OVER (PARTITION BY year), count(*)
+    FROM invoice_lines
+    WHERE product_id IS NOT NULL
+    GROUP BY year, product_id
+"""
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -55,11 +61,25 @@ def test_quantile_estimates_are_amounts_near_the_right_place(spark, folder):
 def test_heavy_products_stand_out_of_a_catalogue_larger_than_the_sketch(spark):
     counts = {1: 30_000, 2: 500, 3: 399, **dict.fromkeys(range(10, 69_111), 1)}
     lines = [(product, datetime(2010, 5, 1)) for product, n in counts.items() for _ in range(n)]
-    rows = estimates.heavy_products(frame(spark, "product_id long, loaded_at timestamp_ntz", lines))
+    table = frame(spark, "product_id long, loaded_at timestamp_ntz", lines).repartition(3)
+    rows = estimates.heavy_products(table)
     found = {(row.product_id, row.year_lines): row.approx_lines for row in rows.collect()}
     assert found == pytest.approx({(1, 100_000): 30_000, (2, 100_000): 500}, abs=100)
 
 
+def test_heavy_products_of_each_year_are_all_found(spark, folder):
+    counts = connect(folder).execute(LINES).fetchall()
+    rows = queries.approx_heavy_products(spark, folder).collect()
+    found = {(row.year, row.product_id, row.year_lines): row.approx_lines for row in rows}
+    assert len(found) == len(rows)
+    for year, product, n_year, n in counts:
+        if (estimate := found.pop((year, product, n_year), None)) is None:
+            assert n < 0.005 * n_year
+        else:
+            assert n >= 0.004 * n_year and abs(estimate - n) <= 0.001 * n_year
+    assert not found
+
+
 def test_sampled_averages_are_close_and_small_strata_exact(spark, folder, root):
     strata = {
         row[:3]: [float(amount) for amount in row[4]]

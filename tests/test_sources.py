@@ -64,6 +64,13 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, root, pairs):
     assert replaced == ["id=2", "id=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_rows_cannot_be_added_in_another_layout(spark, root, pairs):
+    Table(spark, root, by_columns("id")).replace(pairs((1, 1)))
+    assert_rows(Table(spark, root).read(), [(1, 1)])
+    with pytest.raises(SchemaMismatch, match="laid out by"):
+        Table(spark, root).append(pairs((2, 2)))
+
+
 def test_compacting_merges_folders_and_remembers_the_batches(spark, root, pairs):
     table = Table(spark, root, by_columns("id"))
     for batch in range(3):
