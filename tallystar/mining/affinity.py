@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.mining.baskets import Baskets, cut_into_tiles, links, members, wide_mask
-from tallystar.operators.grouping import sums
+from tallystar.mining.baskets import (
+    Baskets,
+    cut_into_tiles,
+    links,
+    members,
+    wide_mask,
+    with_wide_in_common,
+)
+from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
@@ -15,28 +22,33 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     products = materialize(
         members(baskets.tiles).groupBy("product_id").agg(F.count("*").alias("n"), wide_mask())
     )
-    meetings = links(baskets.tiles.where(F.col("bit") == 0)).withColumn("n", F.lit(1))
-    if baskets.any_wide:
-        candidates = _pairs_of_wide_baskets(baskets, products, min_baskets)
-        meetings = meetings.unionByName(candidates.withColumn("n", F.lit(0)))
-    pairs = meetings.groupBy("a", "b").agg(*sums("n"))
-    if not baskets.any_wide:
-        pairs = pairs.where(F.col("n") >= min_baskets)
+    pairs = _shared_baskets(baskets, products, min_baskets).where(F.col("n_both") >= min_baskets)
     for end in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(end, f"n_{end}", f"mask_{end}"), end)
-    n_both = F.col("n") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    return pairs.where(n_both >= min_baskets).select(
+        pairs = lookup(pairs, products.select("product_id", "n").toDF(end, f"n_{end}"), end)
+    n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
+    return pairs.select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
-        n_both.alias("n_both"),
-        "n_a",
-        "n_b",
-        (n_both / F.col("n_a")).alias("confidence_a_to_b"),
-        (n_both / F.col("n_b")).alias("confidence_b_to_a"),
-        (n_both / F.col("n_a") * n_baskets / F.col("n_b")).alias("lift"),
+        n_both,
+        n_a,
+        n_b,
+        (n_both / n_a).alias("confidence_a_to_b"),
+        (n_both / n_b).alias("confidence_b_to_a"),
+        (n_both / n_a * n_baskets / n_b).alias("lift"),
     )
 
 
+def _shared_baskets(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
+    """The number ``n_both`` of common baskets, for every pair that might have enough of them."""
+    meetings = links(baskets.tiles.where(F.col("bit") == 0))
+    if not baskets.any_wide:
+        return count_by(meetings, "a", "b", name="n_both")
+    candidates = _pairs_of_wide_baskets(baskets, products, min_baskets)
+    both = stack([meetings.withColumn("n", F.lit(1)), candidates.withColumn("n", F.lit(0))])
+    pairs = with_wide_in_common(both.groupBy("a", "b").agg(*sums("n")), products)
+    return pairs.select("a", "b", (F.col("n") + F.col("n_wide")).alias("n_both"))
+
+
 def _pairs_of_wide_baskets(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that could be frequent without meeting in any ordinary basket.
 

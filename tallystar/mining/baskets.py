@@ -5,7 +5,8 @@ A basket is the set of products on one invoice. It is held as *tiles*: arrays of
 
 A basket of n products implies n squared links, so one invoice with much of the catalogue would
 swamp everything else. The widest baskets are therefore not expanded. Each is one bit of a mask
-that its products carry, and what two products share of them is read from their masks.
+that its products carry, and what two products share of them is read from their masks. Wide
+baskets for which no bit is left are expanded like ordinary ones, so every count stays exact.
 """
 
 from dataclasses import dataclass
@@ -13,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.money import or_zero
 from tallystar.operators.grouping import count_by
 from tallystar.operators.joins import lookup
 from tallystar.operators.series import spread
 from tallystar.sources.scratch import materialize
 
 TILE_SIZE = 256
+WIDE_FROM = 750
 _MASK_BITS = 63
 
 
@@ -30,10 +33,13 @@ class Baskets:
     any_wide: bool
 
     @classmethod
-    def of(cls, invoice_lines: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
-        """The baskets of the lines. ``tile_size`` affects how work is done, never its result."""
+    def of(
+        cls, invoice_lines: DataFrame, tile_size: int = TILE_SIZE, wide_from: int = WIDE_FROM
+    ) -> "Baskets":
+        """The baskets of the lines. The two sizes affect how work is done, never its result."""
         tiles = cut_into_tiles(invoice_lines, "product_id", tile_size)
-        widest = basket_sizes(tiles.where("is_split")).orderBy(F.desc("size"), "invoice_id")
+        wide = basket_sizes(tiles.where("is_split")).where(F.col("size") >= wide_from)
+        widest = wide.orderBy(F.desc("size"), "invoice_id")
         bits = [
             F.when(F.col("invoice_id") == basket.invoice_id, 1 << place)
             for place, basket in enumerate(widest.take(_MASK_BITS))
@@ -69,6 +75,15 @@ def wide_mask() -> Column:
     return F.bit_or("bit").alias("mask")
 
 
+def with_wide_in_common(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``n_wide``, the wide baskets that hold both ``a`` and ``b``, from the products' masks."""
+    masks = products.where(F.col("mask") != 0).select("product_id", "mask")
+    for end in ("a", "b"):
+        pairs = lookup(pairs, masks.toDF(end, f"mask_{end}"), end, "left")
+    n_wide = or_zero(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+    return pairs.withColumn("n_wide", n_wide).drop("mask_a", "mask_b")
+
+
 def links(tiles: DataFrame) -> DataFrame:
     """The items ``a`` less than ``b`` that meet in a basket, once for each such basket.
 

@@ -11,6 +11,7 @@ from tallystar.mining.baskets import (
     links,
     members,
     wide_mask,
+    with_wide_in_common,
 )
 from tallystar.operators.grouping import count_by, sums
 from tallystar.operators.joins import lookup
@@ -59,9 +60,7 @@ def _neighbour_counts(baskets: Baskets, masks: DataFrame) -> DataFrame:
     pairs = links(baskets.tiles.where(F.col("bit") == 0)).distinct()
     if not baskets.any_wide:
         return _degrees(pairs)
-    for end in ("a", "b"):
-        pairs = lookup(pairs, masks.toDF(end, f"mask_{end}"), end)
-    ordinary = _degrees(pairs.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0))
+    ordinary = _degrees(with_wide_in_common(pairs, masks).where(F.col("n_wide") == 0))
     return (
         lookup(masks, _wide_neighbours(baskets, masks), "mask", "left")
         .join(ordinary, "product_id", "left")

@@ -29,7 +29,7 @@ def fact_feed(lines: DataFrame, at_rest: Invoicing, folder: str) -> Feed:
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         add_new_sales(fact, narrowed_to_lines(replace(at_rest, invoice_lines=arrived)), batch)
 
-    return Feed(lines, folder, apply_batch, lambda: fact.read().select(*FACT_COLUMNS))
+    return Feed(lines, folder, apply_batch, lambda: fact.read().select(*FACT_COLUMNS), [fact])
 
 
 def daily_revenue_feed(

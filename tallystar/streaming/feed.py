@@ -1,29 +1,35 @@
 """What all streaming jobs share: a stream, a way to apply its batches, and a checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.sources.tables import Table
+
 
 @dataclass(frozen=True)
 class Feed:
     """A stream that feeds the tables under ``folder``.
 
     The checkpoint lies in the same folder, since its batch numbers and theirs belong together.
+    ``growing`` are the tables that batches append to; a partition of theirs is compacted once it
+    has more than ``max_folders``.
     """
 
     stream: DataFrame
     folder: str
-    apply_batch: Callable[[DataFrame, int], object]
+    apply_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
+    growing: Sequence[Table] = ()
+    max_folders: int = 64
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -33,3 +39,8 @@ class Feed:
         """Take in all that has arrived since the last run, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
+
+    def _take(self, rows: DataFrame, batch: int) -> None:
+        self.apply_batch(rows, batch)
+        for table in self.growing:
+            table.compact(self.max_folders)

@@ -23,31 +23,28 @@ def leaderboard_feed(lines: DataFrame, products: DataFrame, folder: str, k: int
     units = Table(lines.sparkSession, f"{folder}/weekly_units", by_columns("year"))
     board = Table(lines.sparkSession, f"{folder}/leaderboard")
     names = product_dimension(products).select("id", "name")
+    day = F.to_date("loaded_at")
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        units.append(_weekly_units(arrived, names).withColumn("batch", F.lit(batch)), batch)
-        touched = units.read().where(F.col("batch") == batch).select(*_WEEK).distinct().collect()
+        counted = arrived.where(F.isnotnull("quantity")).select(
+            F.year(day).alias("year"),
+            week_from_jan1(day).alias("week"),
+            F.col("product_id").alias("id"),
+            F.col("quantity").alias("total_quantity"),
+        )
+        units.append(lookup(_weekly_units(counted), names, "id", "left_semi"), batch)
+        touched = counted.select(*_WEEK).distinct().collect()
         years, weeks = ({row[part] for row in touched} for part in _WEEK)
         affected = F.col("year").isin(years) & F.col("week").isin(weeks)
-        totals = units.read().where(affected).groupBy(*_WEEK, "id").agg(*sums("total_quantity"))
+        totals = _weekly_units(units.read().where(affected))
         leaders = lookup(top_per_group(totals, _WEEK, "total_quantity", k), names, "id")
         leaders = leaders.select(*_WEEK, "id", "name", "total_quantity", "rank")
         if board.exists():
             leaders = leaders.unionByName(board.read().where(~affected))
         board.replace(leaders, batch)
 
-    return Feed(lines, folder, apply_batch, board.read)
+    return Feed(lines, folder, apply_batch, board.read, growing=[units])
 
 
-def _weekly_units(lines: DataFrame, products: DataFrame) -> DataFrame:
-    day = F.to_date("loaded_at")
-    totals = (
-        lines.where(F.isnotnull("quantity"))
-        .groupBy(
-            F.year(day).alias("year"),
-            week_from_jan1(day).alias("week"),
-            F.col("product_id").alias("id"),
-        )
-        .agg(F.sum("quantity").alias("total_quantity"))
-    )
-    return lookup(totals, products, "id", "left_semi")
+def _weekly_units(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WEEK, "id").agg(*sums("total_quantity"))

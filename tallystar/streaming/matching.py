@@ -66,7 +66,7 @@ def matching_feed(
         result.replace_partitions(match_lines(open_lines, candidates, early, late), reopened, batch)
 
     both = stack_named({"line": lines, "invoice": invoices}, "kind")
-    return Feed(both, folder, apply_batch, result.read)
+    return Feed(both, folder, apply_batch, result.read, growing=[headers, result])
 
 
 def _days_around(rows: DataFrame, before: timedelta, after: timedelta) -> DataFrame:

@@ -22,13 +22,13 @@ def lines_of(baskets: list) -> list[tuple]:
     return [(i, product, 1, 1, loaded) for i, basket in enumerate(baskets) for product in basket]
 
 
-@pytest.mark.parametrize("tile_size", [2, 100, 10_000])
-def test_results_do_not_depend_on_which_baskets_count_as_wide(spark, tmp_path, tile_size):
+@pytest.mark.parametrize("sizes", [(2, 2), (50, 200), (256, 750), (10_000, 10_000)])
+def test_results_do_not_depend_on_which_baskets_count_as_wide(spark, tmp_path, sizes):
     chance = random.Random(2)
     large = [chance.sample(range(700), size) for size in (600, 300, 120, 120)]
     small = [chance.sample(range(40), chance.randint(1, 6)) for _ in range(150)]
     folder = data_folder(tmp_path, invoice_lines=lines_of([*large, *small, [900], [None, 1, 1]]))
-    baskets = Baskets.of(read_table(spark, folder, "invoice_lines"), tile_size)
+    baskets = Baskets.of(read_table(spark, folder, "invoice_lines"), *sizes)
     assert_matches_sql(pair_affinity(baskets), folder, "product_pair_affinity")
     assert_matches_sql(centrality(baskets), folder, "product_copurchase_rank")
 

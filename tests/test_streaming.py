@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled arrival, several micro-batches, stops and restarts."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -46,7 +47,7 @@ def test_a_return_hands_the_lead_to_a_product_that_was_off_the_board(spark, tmp_
     folder = data_folder(tmp_path, products=products, invoice_lines=lines)
     stream = stream_table(spark, folder, "invoice_lines")
     feed = leaderboard_feed(stream, read_table(spark, folder, "products"), root, k=1)
-    running = feed.start(processingTime="100 milliseconds")
+    running = replace(feed, max_folders=1).start(processingTime="100 milliseconds")
     try:
         running.processAllAvailable()
         assert_rows(feed.read(), [(2010, 5, 1, "p1", 5, 1)])
@@ -55,6 +56,7 @@ def test_a_return_hands_the_lead_to_a_product_that_was_off_the_board(spark, tmp_
         assert_rows(feed.read(), [(2010, 5, 2, "p2", 3, 1)])
     finally:
         running.stop()
+    assert [len(table.folders()) for table in feed.growing] == [1]
 
 
 def test_an_older_change_does_not_undo_a_deletion(spark, tmp_path, root):
