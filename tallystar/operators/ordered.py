@@ -44,18 +44,22 @@ class Ordered:
         """Keep some rows, stored again so that later steps do not repeat the earlier ones."""
         return replace(self, sliced=materialize(self.sliced.where(condition)))
 
-    def with_sums(self, *measures: str) -> "Ordered":
-        """Add ``<measure>_before``, summed over the earlier rows, and the ``<measure>_total``."""
+    def with_sums(self, *measures: str, slices: Column | None = None) -> "Ordered":
+        """Add ``<measure>_before``, summed over the earlier rows, and the ``<measure>_total``.
+
+        ``slices`` is a condition on those sums and the measures, with each slice taken as one row.
+        Slices that fail it are left out before they are sorted.
+        """
         earlier = (Window.unboundedPreceding, -1)
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
         carried, added = {}, {}
         for measure in measures:
             before = f"{measure}_before"
-            carried[before] = F.sum(measure).over(self._across().rowsBetween(*earlier))
+            carried[before] = or_zero(F.sum(measure).over(self._across().rowsBetween(*earlier)))
             carried[f"{measure}_total"] = F.sum(measure).over(self._across().rowsBetween(*whole))
             in_slice = F.sum(measure).over(self._within().rowsBetween(*earlier))
-            added[before] = or_zero(before) + or_zero(in_slice)
-        return self._with(sums(*measures), carried, added)
+            added[before] = F.col(before) + or_zero(in_slice)
+        return self._with(sums(*measures), carried, added, slices)
 
     def with_previous(self, column: str, name: str) -> "Ordered":
         """Add the value of ``column`` in the row before; null in a group's first row."""
@@ -77,12 +81,18 @@ class Ordered:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _with(
-        self, summary: list[Column], carried: dict[str, Column], added: dict[str, Column]
+        self,
+        summary: list[Column],
+        carried: dict[str, Column],
+        added: dict[str, Column],
+        slices: Column | None = None,
     ) -> "Ordered":
         place = [*self.keys, _SLICE]
         carries = (
             self.sliced.groupBy(*place)
             .agg(*summary)
-            .select(*place, *(value.alias(name) for name, value in carried.items()))
+            .withColumns(carried)
+            .where(F.lit(True) if slices is None else slices)
+            .select(*place, *carried)
         )
         return replace(self, sliced=match(self.sliced, carries, place).withColumns(added))

@@ -5,11 +5,13 @@ and leave a gap.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.grouping import sums
+from tallystar.operators.grouping import count_by, sums
 from tallystar.operators.joins import match
 from tallystar.operators.ordered import Ordered
 from tallystar.sources.scratch import materialize
@@ -75,16 +77,20 @@ def top_with_ties(rows: DataFrame, measure: str, k: int) -> DataFrame:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Each group's number ``n`` of non-null values, and ``p<percent>`` for every percent.
+    """Each group's number ``n`` of non-null values, and ``p<percent>`` for percents 1 to 100.
 
-    A percentile is the value at place ``ceiling(n * percent / 100)``, never an interpolation.
+    A percentile is the value at place ``ceiling(n * percent / 100)``, never an interpolation. Only
+    the slices of a group that hold such a place are sorted.
     """
-    steps = distribution(rows.where(F.isnotnull(value)), keys, value)
-    covered = (F.col("n_before") + F.col("n")) * 100
+
+    def holds_place(percent: int) -> Column:
+        beyond = F.col("n_total") * percent - F.col("n_before") * 100
+        return (beyond > 0) & (beyond <= F.col("n") * 100)
+
+    counts = count_by(rows.where(F.isnotnull(value)), *keys, value, name="n")
+    wanted = reduce(or_, map(holds_place, percents))
+    steps = Ordered.by(counts, keys, value).with_sums("n", slices=wanted).rows()
     return steps.groupBy(*keys).agg(
         F.max("n_total").alias("n"),
-        *(
-            F.min(F.when(covered >= F.col("n_total") * percent, F.col(value))).alias(f"p{percent}")
-            for percent in percents
-        ),
+        *(F.min(F.when(holds_place(p), F.col(value))).alias(f"p{p}") for p in percents),
     )

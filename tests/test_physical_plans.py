@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide how the jobs behave on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallystar.operators.joins import lookup
 from tallystar.reports import queries
 from tallystar.sources.readers import DEFAULT_CUTOFF, read_invoicing
 from tallystar.warehouse.dimensions import customer_dimension
+from tallystar.warehouse.facts import sales_fact
 from tests.comparing import physical_plan
 
 
@@ -17,16 +19,23 @@ def full_plan_text(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
 
-@pytest.mark.parametrize("kind", ["long", "string"])
-def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, kind):
+@pytest.fixture
+def as_if_huge(configure):
+    """Make small tables too large to broadcast, and a hot key in them large enough to split."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            # A hot key is split by the task that wrote it, so a stage must keep several tasks.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, as_if_huge, kind):
     key = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(0).cast(kind)
     rows = spark.range(0, 40_000, numPartitions=8).withColumn("k", key)
     sizes = rows.groupBy("k").count()
@@ -40,6 +49,20 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, k
     assert not is_split(rows.join(sizes, "k"))
 
 
+@pytest.mark.parametrize("hot_key", [None, "invoice_id", "product_id", "price_id"])
+def test_the_fact_splits_exactly_the_join_whose_key_is_hot(spark, medium_dir, as_if_huge, hot_key):
+    sources = read_invoicing(spark, medium_dir)
+    lines = sources.invoice_lines.dropna().repartition(8)
+    if hot_key:
+        keeps_its_own = F.pmod(F.xxhash64("*"), 4) == 0
+        skewed = F.when(keeps_its_own, F.col(hot_key)).otherwise(lines.first()[hot_key])
+        lines = lines.withColumn(hot_key, skewed)
+    revenue = sales_fact(replace(sources, invoice_lines=lines)).agg(F.sum("net_amount"))
+    revenue.collect()
+    split_keys = re.findall(r"Join\(skew=true\) \[~(\w+)#", physical_plan(revenue))
+    assert split_keys == ([hot_key] if hot_key else [])
+
+
 def test_nothing_is_broadcast_against_sparks_size_check(spark, small_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for query in (queries.revenue_category_month, queries.top_products_per_segment):
