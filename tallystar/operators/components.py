@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, supersede
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links
 
 

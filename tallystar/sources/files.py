@@ -18,6 +18,12 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine and to every library."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, in ascending order."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]
@@ -36,23 +42,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. The path must be free."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. The path must be free."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder inside ``parent``. That folder alone goes when the application ends."""
-    path = f"{parent}/{label}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder inside ``parent``. That folder alone goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:

@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ from tallystar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COPIES: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -21,9 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, shared_folder(spark), "tallystar")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, shared_folder(spark), "tallystar")
+    return _new_folder(spark).path
 
 
 def workspace(spark: SparkSession, root: str | None, name: str) -> str:
@@ -38,6 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows when it chooses the next join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    rows.write.parquet(f"{folder.path}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _COPIES[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for copy in copies:
+        _COPIES.pop(copy).remove()
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop and release the one that it was computed from."""
+    following = materialize(rows)
+    release(copy)
+    return following

@@ -48,7 +48,7 @@ class Commits:
         """Commit a changed state. Fails if another writer has already followed ``previous``."""
         version = previous.get("version", 0) + 1
         state = json.dumps({**previous, **changes, "version": version})
-        files.create_text(self._spark, f"{self.folder}/{version:010d}.json", state)
+        files.create_file(self._spark, f"{self.folder}/{version:010d}.json", state.encode())
 
 
 class Table:
