@@ -22,6 +22,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for testing. Null without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as every operator sees it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
@@ -67,3 +72,13 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         return untouched
     repeats = filter_by_keys(docs, repeated, keys, "left_semi")
     return untouched.union(repeats.dropDuplicates(["doc_id", "text"]))
+
+
+def bounded_sample(rows: DataFrame, size: int, lot: Column) -> DataFrame:
+    """At most ``size`` rows to train on: those with the lowest 64-bit hashes in ``lot``.
+
+    All but a few times that many are filtered out first, so what the last task sorts does not grow
+    with the table.
+    """
+    share = (2 * size + 100) / max(1, rows.count())
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)

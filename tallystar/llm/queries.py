@@ -4,14 +4,17 @@ Where an operator yields token ids or texts, its query reports their digests, wh
 to keep and to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm import quality_rules
-from tallystar.llm.corpus import read_corpus_table
-from tallystar.llm.dedup import exact
+from tallystar.llm import quality_rules, toxicity
+from tallystar.llm.corpus import doc_id, is_held_out, read_corpus_table
+from tallystar.llm.dedup import exact, jaccard
+from tallystar.llm.pii import redaction
+from tallystar.llm.pii.patterns import PATTERN_KINDS
 from tallystar.llm.tokens import packing, sequence_files, trie_bpe
 from tallystar.llm.tokens.encoding import ID_TYPE, tokenizer_path
+from tallystar.llm.web import main_text
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import store
 
@@ -23,6 +26,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def jaccard_clusters(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """Every document's component under links between similar shingle sets, and its link count."""
+    linked = jaccard.jaccard_components(_documents(spark, data_dir), shingle_words, threshold)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, in which the largest id stays."""
     return exact.copy_groups(_documents(spark, data_dir), keep="largest").drop("text_key")
@@ -40,6 +51,44 @@ def token_file_contents(
     )
 
 
+def _joined(spans: Column) -> Column:
+    """Spans as ``kind:start:end`` with commas, by kind (those of the patterns first) and start."""
+
+    def sortable(span: Column) -> Column:
+        place = F.array_position(F.lit(list(PATTERN_KINDS)), span["kind"])
+        return F.struct((place == 0).alias("is_other"), place.alias("place"), span.alias("span"))
+
+    in_order = F.sort_array(F.transform(spans, sortable))["span"]
+    written = F.transform(in_order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(written, ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the patterns' matches, and all spans."""
+    docs = _documents(spark, data_dir)
+    found = redaction.find_spans(docs, redaction.fit_without_annotations(docs))
+    matches = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_joined(matches), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    score = toxicity.toxicity_score(spark, model).alias("score")
+    scored = docs.select(doc_id(), is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+
+
 def _ledger(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     measured = quality_rules.measure(_documents(spark, data_dir))
     return store(quality_rules.with_failure_bits(measured), root, "quality_ledger")
@@ -85,3 +134,10 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     pieces = packing.cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.place_pieces(digests, packing.lanes_for(docs))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, comments and other surroundings."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    articles = main_text.extract(pages, main_text.fit_without_annotations(pages))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
