@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib import import_module, resources
@@ -25,10 +25,10 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _NESTED = re.compile(r"\$([a-z_]+)")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``queries`` module. All take (spark, data_dir)."""
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"tallystar.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallystar.catalog import all_queries
+from tallystar.catalog import PACKAGES, all_queries
 from tallystar.session import build_session
 
 _HELP = {"root": "folder for the stored tables; without it, a trial run keeps nothing"}
@@ -39,11 +39,11 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run the query that the arguments name, and show or write its result."""
-    parser = argparse.ArgumentParser(prog="tallystar", description="Sales warehouse jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="tallystar", description="Data jobs on Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in all_queries(packages).items():
         _add_query(commands, name, query)
     options = vars(parser.parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
