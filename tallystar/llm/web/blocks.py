@@ -23,7 +23,7 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{99,};?")
 # Elements by how the HTML standard lays them out. All others are block-level.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_SHOWN = frozenset("audio canvas iframe noscript object select svg template video".split())
@@ -123,6 +123,8 @@ class Page:
             return
         depth = self._depths[tag][-1]
         if self._open[depth - 1][1] is not self._open[-1][1]:
+            if tag in _INLINE and tag != "a":
+                return
             self._end_block()
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()

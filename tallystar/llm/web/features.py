@@ -6,6 +6,7 @@ No feature looks at the words of the text, so one model serves all languages.
 import re
 from collections import Counter
 from functools import lru_cache
+from math import sqrt
 
 from tallystar.llm.web.blocks import Element, Page
 
@@ -20,13 +21,16 @@ _HINTS = {
     "form": r"\bform\b|button|\blabel\b|search|login|signup|subscri|newsletter",
     "social": r"share|sharing|social|follow",
     "byline": r"byline|\b(meta|author|date|dateline|posted)\b",
-    "comments": r"comment(?!ary)|\bcmts?\b|repl(y|ies)|respon(d|ses?\b)|discuss|disqus|thread|feedback",
+    "comments": r"comment(?!ary)|repl(y|ies)|respon(d|ses)|discuss|disqus|thread|feedback|reviews",
     "content": r"article|\bmain|content(?!info)|\b(entry|post|story|text|prose)",
 }
 _CONTENT = frozenset({"content"})
 _TELLING_TAGS = frozenset(
     "article aside blockquote figure footer form header main nav ol section table ul".split()
 )
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4"})
+# Elements that may be one paragraph, or hold a whole article directly.
+_HOLDERS = frozenset({"", "body", "main", "article", "section", "div", "td"})
 _SENTENCE_ENDS = tuple(".!?\"”»…。")
 
 Marks = frozenset[str]
@@ -67,66 +71,109 @@ def _lineage(element: Element | None, length: int = -1) -> list[Element]:
     return line
 
 
-def _core(page: Page, hints: dict[Element, Marks]) -> Element:
-    """The element that most directly holds the most promising text."""
+def _listed(page: Page) -> set[Element]:
+    """The elements in or under a row of like-named containers, such as comments or teasers."""
+    containers = {element.parent for element in page.elements}
+    twins = Counter((element.parent, element.tag, element.names) for element in page.elements)
+    listed = set()
+    for element in page.elements:
+        has_twin = element.names and twins[element.parent, element.tag, element.names] > 1
+        if element.parent in listed or (has_twin and element in containers):
+            listed.add(element)
+    return listed
+
+
+def _openers(page: Page) -> dict[Element, str]:
+    """The tag of the heading with which an element begins, or else nothing."""
+    openers: dict[Element, str] = {}
+    for block in page.blocks:
+        tag = block.element.tag
+        for height, element in enumerate(_lineage(block.element, 4)):
+            openers.setdefault(element, tag if tag in _HEADINGS and height == 1 else "")
+    return openers
+
+
+def _core(page: Page, hints: dict[Element, Marks], openers: dict[Element, str]) -> Element:
+    """The element that most directly holds the most paragraphs of promising text."""
     credit: Counter = Counter()
-    titled = set()
     for block in page.blocks:
-        line, marks = _lineage(block.element, 3), hints[block.element]
+        marks = hints[block.element]
         doubt = 0.01 if "comments" in marks else 0.1 ** len(marks - _CONTENT)
-        worth = len(block.text) * (1 - block.link_share) * doubt * (4 if "content" in marks else 1)
-        shares = (1, 0.5, 0.25) if block.element.tag in ("div", "td", "article") else (0, 1, 0.5)
-        for element, share in zip(line, shares, strict=False):
-            credit[element] += worth * share
-        if block.element.tag == "h1":
-            titled.update(line[1:2])
-    return max(credit, key=lambda element: credit[element] * (3 if element in titled else 1))
+        worth = sqrt(len(block.text)) * (1 - block.link_share) * doubt
+        shares = (1, 0.7, 0.35) if block.element.tag in _HOLDERS else (0, 1, 0.5)
+        for element, share in zip(_lineage(block.element, 3), shares, strict=False):
+            credit[element] += worth * share * (4 if "content" in marks else 1)
 
+    def promise(element: Element) -> float:
+        titles = (openers[element], openers.get(element.parent))
+        return credit[element] * (3 if "h1" in titles else 1.5 if "h2" in titles else 1)
 
-def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that each block has."""
-    if not page.blocks:
-        return []
-    hints, tags = inherited_hints(page), inherited_tags(page)
-    core = _core(page, hints)
-    # A wrapper named ``has-sidebar`` around the core says nothing about what it wraps.
-    nearer_hints = inherited_hints(page, ignored=frozenset(_lineage(core)))
-    twins = Counter((element.parent, element.tag, element.names) for element in page.elements)
-    depths, is_listed = {core: 0}, {None: False}
+    return max(credit, key=promise)
+
+
+def _places(page: Page, core: Element) -> list[int | str]:
+    """How deep each block lies in the core, or whether it comes before or after."""
+    depths = {core: 0}
     for element in page.elements:
         if element.parent in depths:
             depths[element] = min(3, depths[element.parent] + 1)
-        has_twin = bool(element.names) and twins[element.parent, element.tag, element.names] > 1
-        is_listed[element] = is_listed[element.parent] or has_twin
-    lengths, linked = Counter(), Counter()
+    places, side = [], "before"
     for block in page.blocks:
+        side = "after" if block.element in depths else side
+        places.append(depths.get(block.element, side))
+    return places
+
+
+def _text_features(page: Page) -> list[list[str]]:
+    """The length and link density of each block, and of the blocks with the same parent."""
+    counts, lengths, linked = Counter(), Counter(), Counter()
+    for block in page.blocks:
+        counts[block.element.parent] += 1
         lengths[block.element.parent] += len(block.text)
         linked[block.element.parent] += len(block.text) * block.link_share
+    return [
+        [
+            f"length {min(9, len(block.text).bit_length())}",
+            f"links {round(3 * block.link_share)}",
+            f"sentence {block.text.endswith(_SENTENCE_ENDS)}",
+            f"copyright {'©' in block.text}",
+            f"blocks around {min(4, counts[parent].bit_length())} {block.element.tag in _HOLDERS}",
+            f"links around {round(3 * linked[parent] / lengths[parent])}",
+        ]
+        for block in page.blocks
+        for parent in [block.element.parent]
+    ]
+
+
+def block_features(page: Page) -> list[list[str]]:
+    """The names of the features that each block has."""
+    if not page.blocks:
+        return []
+    hints, tags, openers = inherited_hints(page), inherited_tags(page), _openers(page)
+    core, listed = _core(page, hints, openers), _listed(page)
+    # A wrapper named ``has-sidebar`` around the core says nothing about what it wraps.
+    nearer_hints = inherited_hints(page, ignored=frozenset(_lineage(core)))
     has_content = any("content" in hints[block.element] for block in page.blocks)
+    has_marks = any(nearer_hints[block.element] - _CONTENT for block in page.blocks)
 
-    described, side, past_title = [], "before", False
-    for block in page.blocks:
+    described, past_title = _text_features(page), False
+    for block, place, features in zip(page.blocks, _places(page, core), described, strict=True):
         element, parent = block.element, block.element.parent
-        side = "after" if element in depths else side
-        place = depths.get(element, side)
         past_title |= element.tag == "h1"
         warnings = nearer_hints[element] - _CONTENT
         in_content = "content" in hints[element]
         standing = "marked" if warnings else f"{in_content}-{has_content}"
-        features = [
-            f"tag {element.tag}",
+        features += [
+            f"tag {element.tag} named {bool(element.names)}",
             f"tag {element.tag} {standing}",
+            f"page {standing} {has_marks}",
             f"place {place} {standing}",
             f"place {place} title {past_title} beside {parent is core.parent}",
-            f"place {place} listed {is_listed[parent]}",
-            f"length {min(9, len(block.text).bit_length())}",
-            f"links {round(3 * block.link_share)}",
-            f"links around {round(3 * linked[parent] / lengths[parent])}",
-            f"sentence {block.text.endswith(_SENTENCE_ENDS)}",
-            f"copyright {'©' in block.text}",
+            f"place {place} listed {element in listed}",
+            f"opened by {openers.get(parent)}",
+            f"all links {block.link_share > 0.6} {standing}",
             *(f"under {tag}" for tag in tags[element]),
             *(f"within {hint}" for hint in hints[element]),
-            *(f"marked {hint} {element.tag == 'h1' and in_content}" for hint in warnings),
+            *(f"marked {hint} {element.tag in _HEADINGS and in_content}" for hint in warnings),
         ]
-        described.append(features)
     return described

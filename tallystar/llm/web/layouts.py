@@ -30,6 +30,7 @@ _PARTS = {
     "text": ("section", ("entry-content", "article-body", "text")),
     "wrapper": ("main", ("main", "container", "page has-sidebar", "row")),
 }
+_MISLEADING = ("with-ads", "has-comments", "tag-social", "author-page", "no-banner", "sticky-footer")
 _PLAIN_PROSE = "The road follows the river for a while, and then it climbs to the old mill."
 
 
@@ -60,6 +61,8 @@ class _Site:
             part: random.choice(names) if self._is_marked else f"c{random.randrange(1000)}"
             for part, (_, names) in _PARTS.items()
         }
+        if self._maybe(0.2):
+            self._classes[random.choice(("wrapper", "article"))] += " " + random.choice(_MISLEADING)
         self.main: list[str] = []
 
     def _maybe(self, chance: float) -> bool:
@@ -81,6 +84,8 @@ class _Site:
         return " ".join(words)
 
     def _part(self, part: str, inner: str) -> str:
+        if self._style == "table" and part in ("menu", "footer", "article"):
+            return f"</td><td>{inner}</td>{'<tr>' * self._maybe(0.5)}<td>"
         tag = _PARTS[part][0] if self._style == "semantic" or part == "form" else "div"
         needs_name = tag in ("div", "section") or self._maybe(0.4)
         names = f' class="{self._classes[part]}"' if needs_name else ""
@@ -141,17 +146,21 @@ class _Site:
         else:
             inner = self._text(*self._random.choice(((2, 20), (15, 120), (15, 120))), True)
         inset = self._some(advert=0.06, aside=0.03, form=0.02) if self._is_marked else ""
-        return f"<{kind}>{inner}</{kind}>{inset}"
+        if self._maybe(0.04):
+            lead = f'<p><a href="/">{self._text(2, 3, stop=0)} {self._text(1, 3, stop=0.1)}</a></p>'
+            inset += lead if self._maybe(0.5) else f"<div>{self._links(8)}</div>"
+        return f"{inner}<hr>" if kind == "bare" else f"<{kind}>{inner}</{kind}>{inset}"
 
     def _article(self) -> str:
-        title = f"<h1>{self._text(2, 12, True, stop=0.3)}</h1>" if self._maybe(0.9) else ""
+        tag = "h1" if self._maybe(0.8) else "h2"
+        title = f"<{tag}>{self._text(2, 12, True, stop=0.3)}</{tag}>" if self._maybe(0.9) else ""
         ending = ""
         if self._is_marked:
             title += self._some(byline=0.3, social=0.1)
             ending = self._some(social=0.2, aside=0.1, footer=0.15, comments=0.15)
         if self._style == "semantic" and self._maybe(0.3):
             title = f"<header>{title}</header>"
-        paragraph = "p" if self._maybe(0.85) else "div"
+        paragraph = "p" if self._maybe(0.75) else self._random.choice(("div", "bare"))
         sections = [
             "".join(self._passage(paragraph) for _ in self._times(1, 7))
             for _ in self._times(1, 3 if self._maybe(0.2) else 1)
@@ -168,12 +177,12 @@ class _Site:
         middle += "" if self._is_marked and self._maybe(0.06) else self._article()
         middle += self._some(social=0.1, aside=0.2, advert=0.2, comments=0.5, form=0.2)
         columns = [self._some(aside=0.25), middle, self._some(aside=0.5, advert=0.2)]
+        bottom = self._some(form=0.15, footer=0.85, notice=0.2)
         if self._style == "table":
-            body = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</table>"
-        else:
-            columns[1] = self._part("wrapper", middle) if self._maybe(0.5) else middle
-            body = self._part("wrapper", "".join(columns)) if self._maybe(0.3) else "".join(columns)
-        body = top + body + self._some(form=0.15, footer=0.85, notice=0.2)
+            return f"<table><tr><td>{'<td>'.join([top, *columns, bottom])}</table>"
+        columns[1] = self._part("wrapper", middle) if self._maybe(0.5) else middle
+        body = self._part("wrapper", "".join(columns)) if self._maybe(0.3) else "".join(columns)
+        body = top + body + bottom
         return f"<html><body>{f'<form>{body}</form>' if self._maybe(0.04) else body}</body></html>"
 
 

@@ -17,8 +17,8 @@ from tallystar.llm.web.layouts import restyled, self_labelled
 from tallystar.llm.workers import Batches, bounds_of, map_batches, map_column
 from tallystar.sources.scratch import materialize, release
 
-MAX_PAGES = 1_200
-TRAINING_STEPS = 80
+MAX_PAGES = 1_800
+TRAINING_STEPS = 120
 
 _RATE = 0.25
 _L2 = 0.5
