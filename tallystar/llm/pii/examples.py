@@ -88,6 +88,8 @@ _HARMLESS = (
     "<l2-8>-<l2-8>'s",
     "<u1><l3-8> <u1><l3-8>",
     "<u2-12> <u2-12>",
+    "<u12-24>",
+    "<l12-70>",
 )
 _PLAIN_PASSAGE = (
     "The office is at the end of a quiet road, and it opens just before nine. If you have any "

@@ -155,7 +155,7 @@ def fit(
 
     One task trains on a reproducible sample of at most ``max_examples`` ids and ``max_characters``,
     which also bounds the model. Null labels and ids are ignored, an id with both labels is toxic,
-    and copies of a text count once. Without examples, every text scores 1/3.
+    an id gives one text, and copies of a text count once. Without examples, all scores are 1/3.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -164,6 +164,8 @@ def fit(
     sample = (
         texts_of(docs)
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .select("text", "toxic", F.xxhash64("text", "toxic").alias("lot"))
         .dropDuplicates(["lot"])
         .coalesce(1)
@@ -183,8 +185,10 @@ def fit(
         yield pa.record_batch(columns, names=["features", "weights", "bias"])
 
     fields = "features array<long>, weights array<double>, bias double"
-    ((features, weights, bias),) = map_batches(sample, train, fields).collect()
-    return ToxicityModel(np.array(features, np.uint32), np.array(weights, float), bias)
+    for features, weights, bias in map_batches(sample, train, fields).collect():
+        return ToxicityModel(np.array(features, np.uint32), np.array(weights, float), bias)
+    # Spark runs no task for a sample that it knows to be empty.
+    return _train([], [], settings)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
