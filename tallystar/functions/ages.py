@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallystar.functions import ColumnOrName, as_column
+from tallystar.functions.dates import elapsed_days
 
 DAYS_PER_YEAR = 365.25
 
@@ -15,8 +16,8 @@ AGE_BAND_STARTS = (30, 46, 61)
 
 
 def age_years(day: ColumnOrName, birth_date: ColumnOrName) -> Column:
-    """Elapsed days divided by the mean length of a year, cut toward zero."""
-    return (F.datediff(day, birth_date) / DAYS_PER_YEAR).cast("int")
+    """Elapsed days divided by the mean length of a year, cut toward zero. Times of day count."""
+    return (elapsed_days(day, birth_date) / DAYS_PER_YEAR).cast("int")
 
 
 def band(

@@ -1,5 +1,6 @@
 """Calendar attributes and date arithmetic. Nothing here depends on a time zone or locale."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -66,6 +67,17 @@ def year_and_month(day: ColumnOrName) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 
 
+def in_months(day: ColumnOrName, months: Iterable[tuple[int, int]]) -> Column:
+    """Whether a day lies in one of the (year, month) pairs, as ranges that a scan can skip by."""
+    numbers = {12 * year + month - 1 for year, month in months}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    day, within = as_column(day), F.lit(False)
+    for first, last in zip(firsts, lasts, strict=True):
+        within |= (day >= month_start(F.lit(first))) & (day < month_start(F.lit(last + 1)))
+    return within
+
+
 def elapsed_days(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Days between two dates or zoneless times, with the time of day as a fraction."""
     start, end = (as_column(moment).cast("timestamp_ntz") for moment in (earlier, later))

@@ -60,10 +60,10 @@ def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
     return fact
 
 
-def is_small_beside(batch: DataFrame, table: DataFrame) -> bool:
-    """Whether a batch's ids may be broadcast, and it has at most a tenth of the table's rows."""
+def is_small_beside(batch: DataFrame, n_table_rows: int) -> bool:
+    """Whether a batch's ids may be broadcast, and it has at most a tenth of a table's rows."""
     n_rows = batch.count()
-    return n_rows <= MAX_BROADCAST_IDS and n_rows * 10 <= table.count()
+    return n_rows <= MAX_BROADCAST_IDS and n_rows * 10 <= n_table_rows
 
 
 def referred_to(table: DataFrame, small_batch: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,7 @@ def invoices_between(
 ) -> DataFrame:
     """The invoices dated within a period, both ends included."""
     invoices = read_table(spark, data_dir, "invoices")
-    return invoices.where(F.col("invoice_date").between(first_day, last_day))
+    return invoices.where(F.col("invoice_date").cast("date").between(first_day, last_day))
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:

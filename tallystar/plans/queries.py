@@ -14,7 +14,7 @@ from tallystar.plans.refreshing import RefreshedStar, table_sizes
 from tallystar.quality.profiles import column_profile
 from tallystar.reports import mart, sales
 from tallystar.session import together
-from tallystar.sources.arrivals import batch_periods
+from tallystar.sources.arrivals import take_invoicing
 from tallystar.sources.files import fingerprint
 from tallystar.sources.readers import (
     DEFAULT_CUTOFF,
@@ -61,11 +61,8 @@ def warehouse_refresh(
     stays as it is until it is refreshed.
     """
     folder = workspace(spark, root, "refreshed_star")
-    sources = read_invoicing(spark, data_dir)
     star = RefreshedStar(spark, folder)
-    periods = batch_periods(folder, [cutoff], sources.invoices, sources.invoice_lines)
-    for batch, period in enumerate(periods):
-        star.take(sources.loaded(*period), batch)
+    take_invoicing(spark, data_dir, folder, [cutoff], star.take)
     return star.last_refresh()
 
 

@@ -22,13 +22,17 @@ def _content_digest() -> dict[str, Column]:
     return {f"digest_{i}": F.sum(word.cast("decimal(28,0)")) for i, word in enumerate(words)}
 
 
+def _by_day(invoices: DataFrame) -> DataFrame:
+    return invoices.withColumn("invoice_date", F.col("invoice_date").cast("date"))
+
+
 def repeated_invoices(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """The invoices that share their customer, day and set of lines with another one.
 
     Contents are compared by a digest of fixed size, so no invoice's lines are gathered in one
     place and no pair of invoices is formed. Only customers' days with several invoices are read.
     """
-    dated = invoices.dropna(subset=list(_VISIT)).select("invoice_id", *_VISIT)
+    dated = _by_day(invoices).dropna(subset=list(_VISIT)).select("invoice_id", *_VISIT)
     suspects = lookup(dated, repeated_keys(dated, _VISIT), _VISIT, "left_semi")
     items = lookup(invoice_lines.select("invoice_id", *_ITEM), suspects, "invoice_id").distinct()
     digest = _content_digest()
@@ -65,7 +69,7 @@ def mispriced_lines(prices: DataFrame, invoices: DataFrame, invoice_lines: DataF
     product_day, day = ["product_id", "invoice_date"], F.col("invoice_date")
     periods = materialize(_price_periods(prices))
     named = periods.withColumnRenamed("product_id", "priced")
-    days = invoices.select("invoice_id", "invoice_date")
+    days = _by_day(invoices).select("invoice_id", "invoice_date")
     lines = lookup(invoice_lines, days, "invoice_id").dropna(subset=product_day)
     in_period = (day >= F.col("valid_from")) & (F.isnull("valid_to") | (day < F.col("valid_to")))
     wrong = materialize(

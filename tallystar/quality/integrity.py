@@ -82,7 +82,8 @@ def _with_drop_reasons(sources: Invoicing) -> DataFrame:
         .when(F.isnull("has_product"), "no_product")
         .when(F.isnull("has_price"), "no_price")
     )
-    return lines.withColumn("reason", reason).withColumnRenamed("invoice_date", "sale_date")
+    lines = lines.withColumns({"reason": reason, "invoice_date": F.to_date("invoice_date")})
+    return lines.withColumnRenamed("invoice_date", "sale_date")
 
 
 def reconcile_lines(sources: Invoicing) -> tuple[DataFrame, DataFrame]:

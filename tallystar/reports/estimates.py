@@ -29,7 +29,7 @@ def _lane() -> Column:
 def buyer_sketches(star: Star) -> DataFrame:
     """One mergeable HyperLogLog sketch of the buyers per category, year and month."""
     return (
-        star.with_product(star.sales, "category")
+        star.sales_with("category")
         .groupBy("category", "year", "month", _lane())
         .agg(
             F.count("*").alias("n_sales"),

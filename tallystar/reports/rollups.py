@@ -68,7 +68,7 @@ def sales_cube(star: Star) -> DataFrame:
         return sum(F.grouping(key) * 2 ** CUBE_AXES[::-1].index(key) for key in keys)
 
     finest = (
-        star.with_product(star.sales, "category")
+        star.sales_with("category")
         .groupBy("customer_id", *varying)
         .agg(
             F.count("*").alias("n_sales"),

@@ -1,38 +1,84 @@
-"""Cutting growing tables into numbered batches by the time their rows were loaded."""
+"""Cutting growing tables into numbered batches by the files that have been delivered to them."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime
 from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators.grouping import stack
-from tallystar.sources.readers import arrived
+from tallystar.sources import files
+from tallystar.sources.readers import Invoicing, arrived, read_invoicing, read_table, table_path
 from tallystar.sources.tables import Commits
 
 
-class Period(NamedTuple):
-    """A span of ``loaded_at`` that includes its start, if it has one, but not its end."""
+class RewrittenSource(RuntimeError):
+    """A source file has changed since a job took its rows."""
 
-    since: datetime | None
-    before: datetime
 
+def take_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    folder: str,
+    cutoffs: Sequence[datetime],
+    take: Callable[[dict[str, DataFrame], int], object],
+) -> None:
+    """Call ``take`` with the rows of each table, and the number, of every unfinished batch.
 
-def batch_periods(folder: str, cutoffs: Sequence[datetime], *tables: DataFrame) -> list[Period]:
-    """The periods of all of a job's batches so far, in order.
-
-    The first run has a batch up to each cutoff and one for the rest. Each later run adds one if
-    newer rows have been loaded. The periods are recorded in ``folder`` before they are used, so a
-    batch that is resumed holds the same rows as when it began.
+    The first run cuts the files that it finds at the ``cutoffs`` of ``loaded_at``. A later run makes
+    one batch of the files that are new, whatever times their rows carry. Batches are recorded in
+    ``folder`` before they are taken, so after a stop they come again with the same rows, and
+    ``take`` must skip what it has already done. Files of finished batches may be removed, but one
+    that changes its size raises ``RewrittenSource``.
     """
-    commits = Commits(tables[0].sparkSession, folder)
+    commits, base = Commits(spark, folder), files.qualified(spark, data_dir)
+    listing = files.sizes(spark, [table_path(data_dir, table) for table in tables])
+    _record(commits, {path.removeprefix(base): size for path, size in listing.items()}, cutoffs)
+
+    def rows_of(table: str, batch: dict) -> DataFrame:
+        whole = read_table(spark, data_dir, table)
+        paths = [base + name for name in batch["files"] if name.startswith(table_path("", table))]
+        rows = spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
+        return rows.where(arrived(*(end and datetime.fromisoformat(end) for end in batch["span"])))
+
+    state = commits.latest()
+    for batch in state["unfinished"]:
+        take({table: rows_of(table, batch) for table in tables}, batch["number"])
+    if state["unfinished"]:
+        commits.follow(state, unfinished=[])
+
+
+def take_invoicing(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    cutoffs: Sequence[datetime],
+    take: Callable[[Invoicing, int], object],
+) -> None:
+    """``take_arrivals`` of invoices and lines, each batch with all the master data."""
+
+    def with_master_data(new: dict[str, DataFrame], batch: int) -> None:
+        take(replace(read_invoicing(spark, data_dir), **new), batch)
+
+    tables = ["invoices", "invoice_lines"]
+    take_arrivals(spark, data_dir, tables, f"{folder}/arrivals", cutoffs, with_master_data)
+
+
+def _record(commits: Commits, present: dict[str, int], cutoffs: Sequence[datetime]) -> None:
     state = commits.latest()
-    ends = [datetime.fromisoformat(end) for end in state["ends"]] if state else sorted(cutoffs)
-    unseen = stack(table.select("loaded_at") for table in tables).where(arrived(since=ends[-1]))
-    newest = unseen.agg(F.max("loaded_at")).first()[0]
-    if newest or not state:
-        ends.append(newest + timedelta(microseconds=1) if newest else ends[-1])
-        commits.follow(state, ends=[end.isoformat() for end in ends])
-    return [Period(*span) for span in pairwise([None, *ends])]
+    known = state.get("sizes", {})
+    if changed := [name for name, size in present.items() if known.get(name, size) != size]:
+        raise RewrittenSource(f"{changed[0]} has changed; deliver new rows as new files")
+    new = sorted(present.keys() - known.keys())
+    if state and not new:
+        return
+    ends = [] if state else [cutoff.isoformat() for cutoff in sorted(cutoffs)]
+    spans = enumerate(pairwise([None, *ends, None]), start=state.get("n_batches", 0))
+    batches = [{"number": number, "files": new, "span": span} for number, span in spans]
+    commits.follow(
+        state,
+        sizes=known | present,
+        unfinished=state.get("unfinished", []) + batches,
+        n_batches=batches[-1]["number"] + 1,
+    )

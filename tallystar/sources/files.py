@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,11 +13,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine and to every library."""
     file_system, location = _locate(spark, path)
@@ -26,13 +21,21 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, in ascending order."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that fits a glob pattern, if any does."""
-    statuses = _glob(spark, pattern)
-    return statuses[-1].getPath().toString() if statuses else None
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(new_path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -44,12 +47,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. The path must be free."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{path}.{uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 class TemporaryFolder:
@@ -67,8 +69,16 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+def _listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
+    """The size of every data file under the paths, by its qualified path."""
+    return dict(_listing(spark, paths).select("path", "length").collect())
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short digest of the name, size and time of last change of every file under the paths."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(digest)).first()[0]
+    return _listing(spark, paths).agg(F.hex(digest)).first()[0]

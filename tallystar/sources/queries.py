@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.sources.arrivals import batch_periods
-from tallystar.sources.readers import DEFAULT_CUTOFF, arrived, read_table
+from tallystar.sources.arrivals import take_arrivals
+from tallystar.sources.readers import DEFAULT_CUTOFF, read_table
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import Table, store
 
@@ -27,7 +27,10 @@ def archive_invoices(
 ) -> DataFrame:
     """Append newly loaded invoices to an archive exactly once, those before ``cutoff`` first."""
     folder = workspace(spark, root, "invoice_archive")
-    invoices, archive = read_table(spark, data_dir, "invoices"), Table(spark, folder)
-    for batch, period in enumerate(batch_periods(f"{folder}/periods", [cutoff], invoices)):
-        archive.append(invoices.where(arrived(*period)), batch)
+    archive = Table(spark, folder)
+
+    def append(new: dict[str, DataFrame], batch: int) -> None:
+        archive.append(new["invoices"], batch)
+
+    take_arrivals(spark, data_dir, ["invoices"], f"{folder}/arrivals", [cutoff], append)
     return archive.read()

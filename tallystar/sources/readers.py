@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import wall_clock
 from tallystar.session import together
-from tallystar.sources.schemas import SCHEMAS, conform
+from tallystar.sources.schemas import conform, source_schema
 
 # Where incremental jobs end their first load, unless they are given another ``cutoff``.
 DEFAULT_CUTOFF = datetime(2011, 7, 1)
@@ -77,7 +77,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files are compared with the schema, rather than having it imposed on them, because Spark
     would fill a missing column with nulls and the joins would then drop every row unnoticed.
     """
-    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
+    rows = spark.read.parquet(table_path(data_dir, name))
+    return conform(rows, source_schema(name, rows), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -99,8 +100,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a source table as a stream of the files that arrive in it, with its declared schema."""
-    read_table(spark, data_dir, name)
+    schema = read_table(spark, data_dir, name).schema
     # A stream must start from a folder or a pattern. This pattern fits a file and a folder alike.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

@@ -46,12 +46,23 @@ SCHEMAS = {
     "mart_products": _schema(product_id=_ID, name=_TEXT, category=_TEXT),
     "mart_time": _schema(time_id=_ID, year=_INT),
 }
+# Dates that a source may also hold with a time of day, which then counts toward ages.
+MAY_HAVE_TIME = {"customers": "birth_date", "invoices": "invoice_date"}
 
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
+def source_schema(name: str, rows: DataFrame) -> T.StructType:
+    """The declared schema of a source table, with a time of day where ``rows`` may and does."""
+    declared = {field.name: field.dataType for field in SCHEMAS[name]}
+    for field in rows.schema:
+        if field.name.lower() == MAY_HAVE_TIME.get(name) and field.dataType == _TIME:
+            declared[MAY_HAVE_TIME[name]] = _TIME
+    return _schema(**declared)
+
+
 def conform(rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """The declared columns of ``rows`` in declared order. Further columns are left out."""
     found = {column.lower(): kind for column, kind in rows.dtypes}

@@ -38,17 +38,31 @@ class Commits:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = f"{folder}/_commits"
+        self._seen = 0
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}.json"
 
     def latest(self) -> dict:
-        """The current state with its ``version``; empty before the first commit."""
-        path = files.last_matching(self._spark, f"{self.folder}/*.json")
-        return json.loads(files.read_text(self._spark, path)) if path else {}
+        """The current state with its ``version``; empty before the first commit.
+
+        Numbers have no gaps, so the last is found in a few probes, without listing the folder.
+        """
+        version, stride, overshot = self._seen, 1, False
+        while stride:
+            if files.exists(self._spark, self._path(version + stride)):
+                version += stride
+            else:
+                overshot = True
+            stride = stride // 2 if overshot else stride * 2
+        self._seen = version
+        return json.loads(files.read_text(self._spark, self._path(version))) if version else {}
 
     def follow(self, previous: dict, **changes) -> None:
         """Commit a changed state. Fails if another writer has already followed ``previous``."""
         version = previous.get("version", 0) + 1
         state = json.dumps({**previous, **changes, "version": version})
-        files.create_file(self._spark, f"{self.folder}/{version:010d}.json", state.encode())
+        files.create_file(self._spark, self._path(version), state.encode())
 
 
 class Table:

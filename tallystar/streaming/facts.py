@@ -4,6 +4,7 @@ Their joins run inside each micro-batch, where adaptive execution can split a ho
 been seen is kept in the stored tables rather than in stream state, which would grow without end.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,15 +20,20 @@ from tallystar.sources.upserts import add_to_totals
 from tallystar.streaming.feed import Feed
 from tallystar.warehouse.facts import FACT_COLUMNS, billed_lines, fact_table
 from tallystar.warehouse.incremental import add_new_sales, narrowed_to_lines
-from tallystar.warehouse.star import DerivedStar
+
+
+def _with_lines(at_rest: Invoicing) -> Callable[[DataFrame], Invoicing]:
+    n_invoices = at_rest.invoices.count()
+    return lambda lines: narrowed_to_lines(replace(at_rest, invoice_lines=lines), n_invoices)
 
 
 def fact_feed(lines: DataFrame, at_rest: Invoicing, folder: str) -> Feed:
     """Append the sales in a stream of lines to a stored fact, each distinct purchase once."""
     fact = fact_table(lines.sparkSession, f"{folder}/fact_sales")
+    sources_of = _with_lines(at_rest)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        add_new_sales(fact, narrowed_to_lines(replace(at_rest, invoice_lines=arrived)), batch)
+        add_new_sales(fact, sources_of(arrived), batch)
 
     return Feed(lines, folder, apply_batch, lambda: fact.read().select(*FACT_COLUMNS), [fact])
 
@@ -38,12 +44,11 @@ def daily_revenue_feed(
     """Keep revenue by invoice day and category, and count the lines that came late."""
     table = Table(lines.sparkSession, f"{folder}/daily_revenue", year_and_month("invoice_date"))
     is_late = F.datediff(F.to_date("loaded_at"), "sale_date") > late_after_days
+    sources_of = _with_lines(at_rest)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        sources = narrowed_to_lines(replace(at_rest, invoice_lines=arrived))
         deltas = (
-            DerivedStar(sources)
-            .with_product(billed_lines(sources), "category")
+            billed_lines(sources_of(arrived), of_product=["category"])
             .groupBy(F.col("sale_date").alias("invoice_date"), "category")
             .agg(
                 F.count("*").alias("n_lines"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.sources.tables import Table
+from tallystar.sources.upserts import cached
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class Feed:
         return self.read()
 
     def _take(self, rows: DataFrame, batch: int) -> None:
-        self.apply_batch(rows, batch)
+        with cached(rows):
+            self.apply_batch(rows, batch)
         for table in self.growing:
             table.compact(self.max_folders)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import week_from_jan1
 from tallystar.operators.grouping import sums
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, match
 from tallystar.operators.ranking import top_per_group
 from tallystar.sources.tables import Table, by_columns
 from tallystar.streaming.feed import Feed
@@ -20,7 +20,7 @@ def leaderboard_feed(lines: DataFrame, products: DataFrame, folder: str, k: int
     A return can push a leader off the board, so the units of all products are kept: each batch
     appends its own sums, and only the weeks in it are added up and ranked again.
     """
-    units = Table(lines.sparkSession, f"{folder}/weekly_units", by_columns("year"))
+    units = Table(lines.sparkSession, f"{folder}/weekly_units", by_columns(*_WEEK))
     board = Table(lines.sparkSession, f"{folder}/leaderboard")
     names = product_dimension(products).select("id", "name")
     day = F.to_date("loaded_at")
@@ -33,14 +33,12 @@ def leaderboard_feed(lines: DataFrame, products: DataFrame, folder: str, k: int
             F.col("quantity").alias("total_quantity"),
         )
         units.append(lookup(_weekly_units(counted), names, "id", "left_semi"), batch)
-        touched = counted.select(*_WEEK).distinct().collect()
-        years, weeks = ({row[part] for row in touched} for part in _WEEK)
-        affected = F.col("year").isin(years) & F.col("week").isin(weeks)
-        totals = _weekly_units(units.read().where(affected))
+        totals = _weekly_units(units.read(units.partitions_of(counted)))
         leaders = lookup(top_per_group(totals, _WEEK, "total_quantity", k), names, "id")
         leaders = leaders.select(*_WEEK, "id", "name", "total_quantity", "rank")
         if board.exists():
-            leaders = leaders.unionByName(board.read().where(~affected))
+            touched = counted.select(*_WEEK).distinct()
+            leaders = leaders.unionByName(match(board.read(), touched, _WEEK, "left_anti"))
         board.replace(leaders, batch)
 
     return Feed(lines, folder, apply_batch, board.read, growing=[units])

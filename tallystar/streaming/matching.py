@@ -61,7 +61,7 @@ def matching_feed(
             open_lines = open_lines.unionByName(result.read(reopened).select(*_LINE))
         headers.append(new_invoices, batch)
         candidates = headers.read(headers.partitions_of(_days_around(open_lines, late, early)))
-        if is_small_beside(open_lines, candidates):
+        if is_small_beside(open_lines, candidates.count()):
             candidates = referred_to(candidates, open_lines, "invoice_id")
         result.replace_partitions(match_lines(open_lines, candidates, early, late), reopened, batch)
 

@@ -4,6 +4,8 @@ A *sale* is a fact row with its ``sale_date``, ``year`` and ``month``, which spa
 the calendar. Only the ``FACT_COLUMNS`` are stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallystar.operators.grouping import count_by
 from tallystar.operators.joins import lookup, match
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.tables import Table
+from tallystar.warehouse.dimensions import PRODUCT_ATTRIBUTES, product_attributes
 
 FACT_COLUMNS = (
     "customer_id",
@@ -32,23 +35,31 @@ FACT_KEY = ("customer_id", "product_id", "date_id", "quantity", "unit_price", "d
 PURCHASE = ("customer_id", "product_id", "sale_date", "quantity", "unit_price", "discount_pct")
 
 
-def billed_lines(sources: Invoicing, with_age: bool = False) -> DataFrame:
+def sale_headers(sources: Invoicing, with_age: bool = False) -> DataFrame:
+    """The dated invoices of known customers, with their ``sale_date`` and perhaps the ``age``."""
+    dated = sources.invoices.where(F.isnotnull("invoice_date"))
+    columns = ["invoice_id", "customer_id", F.col("invoice_date").cast("date").alias("sale_date")]
+    if not with_age:
+        return lookup(dated, sources.customers, "customer_id", "left_semi").select(*columns)
+    age = age_years("invoice_date", "birth_date").alias("age")
+    return lookup(dated, sources.customers, "customer_id").select(*columns, age)
+
+
+def billed_lines(
+    sources: Invoicing, with_age: bool = False, of_product: Sequence[str] = ()
+) -> DataFrame:
     """The lines with a known product and price, on a dated invoice of a known customer.
 
-    Each keeps its own columns and gains the ``PURCHASE`` ones, and on request the buyer's ``age``.
-    Customers are joined to the invoices rather than to the lines, which are several times as many.
+    Each keeps its own columns and gains the ``PURCHASE`` ones, and on request the buyer's ``age``
+    and attributes ``of_product``. Invoices are joined first, so a filter on dates thins the lines
+    before the other joins. Customers are joined to the invoices, which are fewer than the lines.
     """
-    headers = sources.invoices.where(F.isnotnull("invoice_date")).select(
-        "invoice_id", "customer_id", F.col("invoice_date").alias("sale_date")
-    )
-    if with_age:
-        age = age_years("sale_date", "birth_date").alias("age")
-        headers = lookup(headers, sources.customers, "customer_id").select(*headers.columns, age)
-    else:
-        headers = lookup(headers, sources.customers, "customer_id", "left_semi")
-    tariffs = sources.prices.select("price_id", "unit_price", "discount_pct")
-    listed = lookup(sources.invoice_lines, sources.products, "product_id", "left_semi")
-    return lookup(lookup(listed, tariffs, "price_id"), headers, "invoice_id")
+    lines = lookup(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id")
+    lines = lookup(lines, sources.prices.select("price_id", "unit_price", "discount_pct"), "price_id")
+    if not of_product:
+        return lookup(lines, sources.products, "product_id", "left_semi")
+    products = sources.products.select("product_id", *product_attributes())
+    return lookup(lines, products.select("product_id", *of_product), "product_id")
 
 
 def as_sales(purchases: DataFrame) -> DataFrame:
@@ -70,7 +81,8 @@ def sales(billed: DataFrame, dedupe: bool = True) -> DataFrame:
     That absorbs lines that were delivered twice, but also real repeat purchases; ``dedupe=False``
     keeps a sale for every line.
     """
-    purchases = billed.select(*(name for name in billed.columns if name in (*PURCHASE, "age")))
+    telling = (*PURCHASE, "age", *PRODUCT_ATTRIBUTES)
+    purchases = billed.select(*(name for name in billed.columns if name in telling))
     return as_sales(purchases.distinct() if dedupe else purchases)
 
 

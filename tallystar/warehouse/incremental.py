@@ -12,14 +12,14 @@ from tallystar.sources.upserts import cached
 from tallystar.warehouse import facts
 
 
-def narrowed_to_lines(sources: Invoicing) -> Invoicing:
+def narrowed_to_lines(sources: Invoicing, n_invoices: int | None = None) -> Invoicing:
     """The sources without the rows that a small batch of lines does not refer to.
 
     The large tables are then only scanned, not shuffled, for each batch. Beside a large batch they
-    are left as they are.
+    are left as they are. A caller with many batches gives ``n_invoices``, to count them only once.
     """
     lines = sources.invoice_lines
-    if not is_small_beside(lines, sources.invoices):
+    if not is_small_beside(lines, sources.invoices.count() if n_invoices is None else n_invoices):
         return sources
     invoices = referred_to(sources.invoices, lines, "invoice_id")
     return Invoicing(

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.ages import AGE_BANDS
 from tallystar.session import together
-from tallystar.sources.arrivals import batch_periods
+from tallystar.sources.arrivals import take_invoicing
+from tallystar.sources.exports import export
 from tallystar.sources.readers import (
     DEFAULT_CUTOFF,
+    Invoicing,
     arrived,
     read_invoicing,
     read_table,
@@ -21,7 +23,7 @@ from tallystar.sources.readers import (
 )
 from tallystar.sources.scratch import workspace
 from tallystar.sources.slices import SlicedTable
-from tallystar.sources.tables import by_columns, store
+from tallystar.sources.tables import store
 from tallystar.sources.upserts import KeyedTable
 from tallystar.warehouse import dimensions, exports, facts, history, merges, places, summary
 from tallystar.warehouse.incremental import IncrementalFact
@@ -82,11 +84,8 @@ def fact_incremental_refresh(
 ) -> DataFrame:
     """Add newly loaded rows to the stored fact, and show which batch brought each of its rows."""
     folder = workspace(spark, root, "incremental_fact")
-    sources = read_invoicing(spark, data_dir)
     growing = IncrementalFact(spark, folder)
-    periods = batch_periods(folder, cutoffs, sources.invoices, sources.invoice_lines)
-    for batch, period in enumerate(periods):
-        growing.apply(sources.loaded(*period), batch)
+    take_invoicing(spark, data_dir, folder, cutoffs, growing.apply)
     return growing.fact.read()
 
 
@@ -120,11 +119,18 @@ def monthly_summary_restatement(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring a stored monthly summary up to date, and show which figures late rows restated."""
-    sources = read_invoicing(spark, data_dir)
-    table = summary.summary_table(spark, workspace(spark, root, "monthly_summary"))
-    before = table.create(summary.summarise_months(sources.loaded(before=cutoff))).read()
-    after = summary.restate(table, sources, sources.loaded(since=cutoff)).read()
-    return summary.restatements(before, after)
+    folder = workspace(spark, root, "monthly_summary")
+    table = summary.summary_table(spark, folder)
+    states = [table.read()] if table.exists() else []
+
+    def take(arrivals: Invoicing, batch: int) -> None:
+        if batch == 0:
+            states.append(table.create(summary.summarise_months(arrivals)).read())
+        elif not table.holds(batch):
+            summary.restate(table, read_invoicing(spark, data_dir), arrivals, batch)
+
+    take_invoicing(spark, data_dir, folder, [cutoff], take)
+    return summary.restatements(states[0], table.read())
 
 
 def dim_place(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -154,6 +160,6 @@ def partitioned_slice(
 
 
 def sales_wide_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export the star as one flat table with a folder per year and month, for reporting tools."""
+    """Export the star for reporting tools, as plain Parquet in ``sales_wide/year=/month=``."""
     wide = exports.wide_sales(star_of(spark, data_dir))
-    return store(wide, root, "sales_wide", by_columns("year", "month"))
+    return export(wide, root, "sales_wide", by=("year", "month"))

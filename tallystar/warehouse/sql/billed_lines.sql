@@ -1,6 +1,7 @@
 -- The lines that count in the fact, with the time by which both line and invoice had arrived.
 SELECT
     l.invoice_id,
+    l.price_id,
     i.customer_id,
     l.product_id,
     i.customer_id AS location_id,

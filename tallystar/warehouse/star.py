@@ -1,12 +1,14 @@
 """The star as reports see it, whether derived on the fly or read from storage."""
 
+from dataclasses import replace
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import ColumnOrName
-from tallystar.functions.dates import day_of_key
+from tallystar.functions.dates import day_of_key, in_months
 from tallystar.operators.joins import lookup
 from tallystar.operators.series import date_span
 from tallystar.sources.readers import Invoicing, read_invoicing, read_tables
@@ -82,13 +84,21 @@ class Star(Dimensions):
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    def sales_with(self, *of_product: str, aged: bool = False) -> DataFrame:
+        """The sales, or the aged sales, with attributes of their product."""
+        return self.with_product(self.aged_sales if aged else self.sales, *of_product)
+
+    def sales_in(self, *years: int) -> DataFrame:
+        """The sales of some years, found without reading the others where storage allows."""
+        return self.sales.where(F.col("year").isin(*years))
+
     def totals(self, *keys: ColumnOrName) -> DataFrame:
         """The ``MEASURES`` by columns of the sales. A hot product or buyer becomes one row."""
         return totals(self.sales, *keys)
 
     def category_totals(self, *keys: ColumnOrName) -> DataFrame:
         """The ``MEASURES`` by product category and columns of the sales."""
-        return totals(self.with_product(self.sales, "category"), "category", *keys)
+        return totals(self.sales_with("category"), "category", *keys)
 
 
 class DerivedDimensions(Dimensions):
@@ -139,6 +149,14 @@ class DerivedStar(DerivedDimensions, Star):
     def aged_sales(self) -> DataFrame:
         return facts.sales(facts.billed_lines(self._sources, with_age=True), self._dedupe)
 
+    def sales_with(self, *of_product: str, aged: bool = False) -> DataFrame:
+        return facts.sales(facts.billed_lines(self._sources, aged, of_product), self._dedupe)
+
+    def sales_in(self, *years: int) -> DataFrame:
+        dated = in_months("invoice_date", product(years, range(1, 13)))
+        sources = replace(self._sources, invoices=self._sources.invoices.where(dated))
+        return facts.sales(facts.billed_lines(sources), self._dedupe)
+
 
 def totals(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The ``MEASURES`` of some sales by ``keys``."""

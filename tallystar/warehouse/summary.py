@@ -1,12 +1,13 @@
 """A stored summary of sales by month and category, restated when rows arrive late."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import year_and_month
-from tallystar.operators.joins import lookup, match
+from tallystar.functions.dates import in_months, year_and_month
+from tallystar.operators.joins import is_small_beside, match, referred_to
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import Table, by_columns
@@ -26,7 +27,17 @@ def summary_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, by_columns("year", "month"))
 
 
-def restate(summary: Table, sources: Invoicing, arrivals: Invoicing) -> Table:
+def sources_of_months(sources: Invoicing, months: Collection[tuple[int, int]]) -> Invoicing:
+    """The sources narrowed to the invoices of some months and, if those are few, to their lines."""
+    invoices, lines = sources.invoices.where(in_months("invoice_date", months)), sources.invoice_lines
+    if is_small_beside(invoices, lines.count()):
+        lines = referred_to(lines, invoices, "invoice_id")
+    return replace(sources, invoices=invoices, invoice_lines=lines)
+
+
+def restate(
+    summary: Table, sources: Invoicing, arrivals: Invoicing, batch: int | None = None
+) -> Table:
     """Recompute the months that ``arrivals`` touch from ``sources``, which include them.
 
     Adding the arrivals to the stored figures would count a late copy of a purchase twice.
@@ -35,9 +46,8 @@ def restate(summary: Table, sources: Invoicing, arrivals: Invoicing) -> Table:
     touched = sources.invoices.join(amended_ids, "invoice_id").unionByName(arrivals.invoices)
     month = year_and_month("invoice_date")
     months = materialize(touched.withColumns(month).select(*month).dropna().distinct())
-    in_months = lookup(sources.invoices.withColumns(month), months, list(month), "left_semi")
-    figures = summarise_months(replace(sources, invoices=in_months))
-    return summary.replace_partitions(figures, summary.partitions_of(months))
+    figures = summarise_months(sources_of_months(sources, months.collect()))
+    return summary.replace_partitions(figures, summary.partitions_of(months), batch)
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

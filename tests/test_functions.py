@@ -110,3 +110,15 @@ def test_cents_are_rounded_once_and_away_from_zero(check):
     quotients = {"1000000.00": "0.01", "-1000000.00": "-0.01", "999999.99": "0", "-999999.99": "0"}
     quotient = money.divide_to_cents(F.col("x"), F.lit(200_000_000))
     check("decimal(38,2)", quotient, {Decimal(x): Decimal(y) for x, y in quotients.items()})
+
+
+def test_an_age_counts_the_time_of_birth(check):
+    age = ages.age_years(dates.wall_clock(datetime(2010, 1, 1)), "x")
+    check("timestamp_ntz", age, {datetime(1980, 1, 1): 30, datetime(1980, 1, 1, 23): 29})
+
+
+def test_months_become_ranges_that_end_with_their_last_moment(check):
+    wanted = dates.in_months("x", [(2009, 12), (2010, 1), (2010, 3)])
+    inside = [datetime(2009, 12, 1), datetime(2010, 1, 31, 23, 59), datetime(2010, 3, 15)]
+    outside = [datetime(2009, 11, 30, 23, 59), datetime(2010, 2, 1), datetime(2010, 4, 1)]
+    check("timestamp_ntz", wanted, {moment: moment in inside for moment in inside + outside})

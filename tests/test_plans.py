@@ -91,3 +91,5 @@ def test_reports_give_the_same_rows_from_a_stored_star(spark, odd_dir, root):
 def test_the_mart_reports_are_stored_once_however_often_they_run(spark, odd_dir, root):
     queries.mart_report_run(spark, odd_dir, root)
     assert_matches_sql(queries.mart_report_run(spark, odd_dir, root), odd_dir, "mart_report_run")
+    by_any_tool = spark.read.parquet(f"{root}/mart_reports/avg_sale_cube")
+    assert_matches_sql(by_any_tool, odd_dir, "avg_sale_cube")

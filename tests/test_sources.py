@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.sources import scratch
+from tallystar.sources import files, scratch
+from tallystar.sources.exports import export
 from tallystar.sources.readers import read_table, stream_table, table_path
 from tallystar.sources.schemas import SchemaMismatch
 from tallystar.sources.slices import SlicedTable
@@ -90,6 +92,33 @@ def test_the_slower_of_two_writers_fails(spark, root):
     assert commits.latest()["writer"] == "fast"
 
 
+def test_the_latest_commit_is_found_in_a_few_probes(spark, root, monkeypatch):
+    for version in range(100):
+        assert Commits(spark, root).latest().get("version", 0) == version
+        Commits(spark, root).follow({"version": version})
+    probes = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probes)
+    assert Commits(spark, root).latest()["version"] == 100
+    assert probes.call_count < 15
+
+
+def test_only_a_materialized_copy_can_be_released(spark, pairs):
+    first = scratch.materialize(pairs((1, 1)))
+    (file,) = first.coalesce(1).select(F.input_file_name()).first()
+    second = scratch.supersede(first, first.withColumn("n", F.lit(2)))
+    assert not files.exists(spark, file)
+    assert_rows(second, [(1, 2)])
+    with pytest.raises(KeyError):
+        scratch.release(second.select("id"))
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, root, pairs):
+    export(pairs((1, 1)), root, "report")
+    with pytest.raises(Exception, match="disk full"):
+        export(pairs((2, 2)).repartition(2).where(F.raise_error("disk full").isNull()), root, "report")
+    assert_rows(spark.read.parquet(f"{root}/report"), [(1, 1)])
+
+
 def test_slices_keep_awkward_text_and_open_only_their_own_files(spark, root):
     values = ["F", "f", "", " ", None, "007", "a/b=<c>", "𠮷", "x" * 900]
     values.append("__HIVE_DEFAULT_PARTITION__")

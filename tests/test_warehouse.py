@@ -3,11 +3,19 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from tallystar.functions.dates import wall_clock
 from tallystar.operators.keys import RepeatedKey
-from tallystar.sources.readers import DEFAULT_CUTOFF, read_invoicing, read_table
+from tallystar.sources.readers import (
+    DEFAULT_CUTOFF,
+    INVOICING_TABLES,
+    read_invoicing,
+    read_table,
+    table_path,
+)
 from tallystar.sources.schemas import SchemaMismatch
 from tallystar.sources.tables import Table
 from tallystar.sources.upserts import KeyedTable
@@ -15,6 +23,7 @@ from tallystar.warehouse import dimensions, facts, merges, queries, summary
 from tallystar.warehouse.history import product_history
 from tallystar.warehouse.incremental import IncrementalFact, narrowed_to_lines
 from tallystar.warehouse.loading import Ledger
+from tallystar.warehouse.store import StarStore
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.invented import deliver, frame, odd_tables, shop
 
@@ -207,3 +216,25 @@ def test_exporting_twice_leaves_each_row_once_in_monthly_folders(spark, odd_dir,
     export = queries.sales_wide_export(spark, odd_dir, root)
     assert_matches_sql(export, odd_dir, "sales_wide_export")
     assert any("/year=2009/month=1/" in file for file in export.inputFiles())
+    by_any_tool = spark.read.parquet(f"{root}/sales_wide").select(*export.columns)
+    assert_matches_sql(by_any_tool, odd_dir, "sales_wide_export")
+
+
+def test_a_month_that_left_the_data_leaves_the_export(spark, tmp_path, root):
+    sales = [(1, 1, date(2010, month, 1), 1, "5") for month in (1, 2)]
+    queries.sales_wide_export(spark, shop(tmp_path / "before", sales), root)
+    queries.sales_wide_export(spark, shop(tmp_path / "after", sales[1:]), root)
+    assert [path.name for path in Path(root, "sales_wide", "year=2010").iterdir()] == ["month=2"]
+
+
+def test_times_of_day_count_toward_ages_but_not_toward_days(spark, tmp_path, root):
+    shop(tmp_path / "days", [(1, 1, date(2010, 1, 1), 1, "5")])
+    times = {"birth_date": datetime(1980, 1, 1, 23), "invoice_date": datetime(2010, 1, 1, 0, 30)}
+    folder = str(tmp_path / "times")
+    for name in INVOICING_TABLES:
+        rows = read_table(spark, str(tmp_path / "days"), name)
+        timed = {column: wall_clock(time) for column, time in times.items() if column in rows.columns}
+        rows.withColumns(timed).write.parquet(table_path(folder, name))
+    star = StarStore(spark, root).refresh(read_invoicing(spark, folder))
+    assert_rows(star.dim_customer, [(1, "F", "<30 ans")])
+    assert_rows(star.sales.select("date_id", "age"), [("1-2010", 29)])
