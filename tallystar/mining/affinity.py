@@ -1,16 +1,9 @@
 """Pairs of products that are bought together, with confidence and lift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.mining.baskets import (
-    Baskets,
-    cut_into_tiles,
-    links,
-    members,
-    wide_mask,
-    with_wide_in_common,
-)
+from tallystar.mining.baskets import Baskets, cut_into_tiles, links, members, with_wide_in_common
 from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
@@ -19,12 +12,11 @@ from tallystar.sources.scratch import materialize
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Every pair of products that shares at least ``min_baskets`` baskets, counted exactly."""
     n_baskets = baskets.tiles.agg(F.count_distinct("invoice_id")).scalar()
-    products = materialize(
-        members(baskets.tiles).groupBy("product_id").agg(F.count("*").alias("n"), wide_mask())
-    )
+    products = count_by(members(baskets.tiles), "product_id", name="n")
+    products = materialize(products.where(F.col("n") >= min_baskets))
     pairs = _shared_baskets(baskets, products, min_baskets).where(F.col("n_both") >= min_baskets)
     for end in ("a", "b"):
-        pairs = lookup(pairs, products.select("product_id", "n").toDF(end, f"n_{end}"), end)
+        pairs = lookup(pairs, products.toDF(end, f"n_{end}"), end)
     n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
     return pairs.select(
         F.col("a").alias("product_a"),
@@ -38,23 +30,33 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     )
 
 
-def _shared_baskets(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
+def _shared_baskets(baskets: Baskets, frequent: DataFrame, min_baskets: int) -> DataFrame:
     """The number ``n_both`` of common baskets, for every pair that might have enough of them."""
-    meetings = links(baskets.tiles.where(F.col("bit") == 0))
-    if not baskets.any_wide:
+    meetings = links(_without_rare_products(baskets.ordinary, frequent))
+    if baskets.wide is None:
         return count_by(meetings, "a", "b", name="n_both")
-    candidates = _pairs_of_wide_baskets(baskets, products, min_baskets)
+    candidates = _pairs_of_wide_baskets(baskets.wide, min_baskets)
     both = stack([meetings.withColumn("n", F.lit(1)), candidates.withColumn("n", F.lit(0))])
-    pairs = with_wide_in_common(both.groupBy("a", "b").agg(*sums("n")), products)
+    pairs = with_wide_in_common(both.groupBy("a", "b").agg(*sums("n")), baskets.wide)
     return pairs.select("a", "b", (F.col("n") + F.col("n_wide")).alias("n_both"))
 
 
-def _pairs_of_wide_baskets(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
+def _without_rare_products(tiles: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Take the products that are in too few baskets out of those with very many pairs."""
+    large = tiles.where("is_split")
+    if large.isEmpty():
+        return tiles
+    thinned = cut_into_tiles(lookup(members(large), frequent, "product_id"), "product_id")
+    return tiles.where(~F.col("is_split")).unionByName(thinned)
+
+
+def _pairs_of_wide_baskets(wide: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that could be frequent without meeting in any ordinary basket.
 
     Such a pair is found in the narrowest basket that it shares. So a wide basket is expanded only
     for those of its products that lie in ``min_baskets - 1`` still wider ones.
     """
-    wide = lookup(members(baskets.tiles.where(F.col("bit") != 0)), products, "product_id")
-    n_wider = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    return links(cut_into_tiles(wide.where(n_wider >= min_baskets - 1), "product_id"))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_id"))
+    widest = wide.withColumn("place", place).where(F.col("place") < min_baskets)
+    others = wide.join(widest, ["invoice_id", "product_id"], "left_anti")
+    return links(cut_into_tiles(others, "product_id"))

@@ -4,33 +4,35 @@ A basket is the set of products on one invoice. It is held as *tiles*: arrays of
 ``items`` at most, so that no row or task ever holds a large basket whole.
 
 A basket of n products implies n squared links, so one invoice with much of the catalogue would
-swamp everything else. The widest baskets are therefore not expanded. Each is one bit of a mask
-that its products carry, and what two products share of them is read from their masks. Wide
-baskets for which no bit is left are expanded like ordinary ones, so every count stays exact.
+swamp everything else. Wide baskets, however many, are therefore not expanded. What two products
+share of them is looked up for just the pairs that matter, so every count stays exact.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import or_zero
 from tallystar.operators.grouping import count_by
 from tallystar.operators.joins import lookup
 from tallystar.operators.series import spread
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, supersede
 
 TILE_SIZE = 256
 WIDE_FROM = 750
-_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The ``tiles`` of all baskets, each with its basket's ``bit``: 0 unless it is a wide one."""
+    """The ``tiles`` of all baskets and of the ``ordinary`` ones, and the members of any ``wide``.
+
+    A member of a wide basket is its ``invoice_id`` and ``size`` with one ``product_id``.
+    """
 
     tiles: DataFrame
-    any_wide: bool
+    ordinary: DataFrame
+    wide: DataFrame | None
 
     @classmethod
     def of(
@@ -38,13 +40,13 @@ class Baskets:
     ) -> "Baskets":
         """The baskets of the lines. The two sizes affect how work is done, never its result."""
         tiles = cut_into_tiles(invoice_lines, "product_id", tile_size)
-        wide = basket_sizes(tiles.where("is_split")).where(F.col("size") >= wide_from)
-        widest = wide.orderBy(F.desc("size"), "invoice_id")
-        bits = [
-            F.when(F.col("invoice_id") == basket.invoice_id, 1 << place)
-            for place, basket in enumerate(widest.take(_MASK_BITS))
-        ]
-        return cls(tiles.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long")), bool(bits))
+        whole, split = tiles.where(~F.col("is_split")), tiles.where("is_split")
+        sizes = basket_sizes(split).where(F.col("size") >= wide_from)
+        if sizes.isEmpty():
+            return cls(tiles, tiles, None)
+        ordinary = whole.unionByName(lookup(split, sizes, "invoice_id", "left_anti"))
+        wide = members(lookup(split, sizes, "invoice_id")).select("invoice_id", "size", "product_id")
+        return cls(tiles, ordinary, materialize(wide))
 
 
 def cut_into_tiles(lines: DataFrame, item: str, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -52,11 +54,12 @@ def cut_into_tiles(lines: DataFrame, item: str, tile_size: int = TILE_SIZE) -> D
     lines = lines.select("invoice_id", item).dropna()
     long_invoices = materialize(count_by(lines, "invoice_id").where(F.col("n_rows") > tile_size))
     tile = F.pmod(F.xxhash64(item), F.ceil(F.col("n_rows") / tile_size))
-    return materialize(
+    return supersede(
+        long_invoices,
         lookup(lines, long_invoices, "invoice_id", "left")
         .groupBy("invoice_id", tile.alias("tile"))
         .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .withColumn("is_split", F.isnotnull("tile"))
+        .withColumn("is_split", F.isnotnull("tile")),
     )
 
 
@@ -70,18 +73,22 @@ def members(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("product_id", F.explode("items")).drop("items")
 
 
-def wide_mask() -> Column:
-    """An aggregate over a product's members: the ``mask`` of the wide baskets that hold it."""
-    return F.bit_or("bit").alias("mask")
-
+def with_wide_in_common(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add ``n_wide``, the wide baskets that hold both, to distinct pairs of ``a`` and ``b``.
 
-def with_wide_in_common(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``n_wide``, the wide baskets that hold both ``a`` and ``b``, from the products' masks."""
-    masks = products.where(F.col("mask") != 0).select("product_id", "mask")
+    Only the wide baskets of the end that has fewer are searched for the other end.
+    """
+    pairs, counts = materialize(pairs), count_by(wide, "product_id")
+    both = pairs.select("a", "b")
     for end in ("a", "b"):
-        pairs = lookup(pairs, masks.toDF(end, f"mask_{end}"), end, "left")
-    n_wide = or_zero(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
-    return pairs.withColumn("n_wide", n_wide).drop("mask_a", "mask_b")
+        both = lookup(both, counts.toDF(end, f"n_{end}"), end)
+    ends = F.when(F.col("n_a") <= F.col("n_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    searches = lookup(both.withColumn("product_id", ends[0]), wide, "product_id").select(
+        "a", "b", "invoice_id", ends[1].alias("product_id")
+    )
+    found = lookup(searches, wide, ["invoice_id", "product_id"], "left_semi")
+    common = count_by(found, "a", "b", name="n_wide")
+    return pairs.join(common, ["a", "b"], "left").withColumn("n_wide", or_zero("n_wide"))
 
 
 def links(tiles: DataFrame) -> DataFrame:

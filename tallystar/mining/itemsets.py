@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, release, supersede
 
 
 def frequent_sets(invoice_lines: DataFrame, one_in: int = 1000, min_baskets: int = 5) -> DataFrame:
@@ -28,15 +28,16 @@ def frequent_sets(invoice_lines: DataFrame, one_in: int = 1000, min_baskets: int
         .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
         .select(no_prefix, "tail", F.lit(1).alias("n"))
     )
-    levels = [level]
+    levels, stored = [level], members
     while not level.isEmpty():
-        tails = materialize(_lengthen_prefixes(tails))
+        tails = stored = supersede(stored, _lengthen_prefixes(tails))
         extended = tails.select("prefix", F.explode("tail").alias("product_id"), "n")
         level = materialize(
             extended.groupBy("prefix", "product_id").agg(*sums("n")).where(is_frequent)
         )
         levels.append(level)
         tails = _keep_frequent(tails, level)
+    release(stored)
 
     items = F.array_append("prefix", F.col("product_id"))
     return stack(levels).select(

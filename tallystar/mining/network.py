@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import or_zero
 from tallystar.mining.baskets import (
     Baskets,
     basket_sizes,
     cut_into_tiles,
     links,
     members,
-    wide_mask,
     with_wide_in_common,
 )
 from tallystar.operators.grouping import count_by, sums
 from tallystar.operators.joins import lookup
 from tallystar.session import together
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, supersede
 
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -25,12 +23,12 @@ def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) ->
     products = materialize(
         members(lookup(tiles, basket_sizes(tiles), "invoice_id"))
         .groupBy("product_id")
-        .agg(F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"), wide_mask())
+        .agg(F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"))
         .where(F.col("weight") > 0)
     )
     degrees, scores = together(
         tiles.sparkSession,
-        lambda: materialize(_neighbour_counts(baskets, products.select("product_id", "mask"))),
+        lambda: materialize(_neighbour_counts(baskets)),
         lambda: _page_rank(tiles, products, iterations, damping),
     )
     return degrees.join(scores, "product_id").select("product_id", "n_neighbours", "score")
@@ -43,7 +41,7 @@ def _page_rank(tiles: DataFrame, products: DataFrame, iterations: int, damping:
     all that was paid in, less its own share.
     """
     even = 1 / max(products.count(), 1)
-    scores = products.select("product_id", "n_baskets", "weight", F.lit(even).alias("score"))
+    scores = materialize(products.withColumn("score", F.lit(even)))
     share = F.col("score") / F.col("weight")
     next_score = (1 - damping) * even + damping * (F.col("pot") - F.col("n_baskets") * share)
     for _ in range(iterations):
@@ -51,21 +49,18 @@ def _page_rank(tiles: DataFrame, products: DataFrame, iterations: int, damping:
         pots = paid.groupBy("invoice_id").agg(*sums("pot"))
         drawn = members(lookup(tiles, pots, "invoice_id")).groupBy("product_id").agg(*sums("pot"))
         updated = scores.join(drawn, "product_id").withColumn("score", next_score)
-        scores = materialize(updated.drop("pot"))
+        scores = supersede(scores, updated.drop("pot"))
     return scores
 
 
-def _neighbour_counts(baskets: Baskets, masks: DataFrame) -> DataFrame:
-    """Neighbours met in a wide basket are counted by mask, and only the others one by one."""
-    pairs = links(baskets.tiles.where(F.col("bit") == 0)).distinct()
-    if not baskets.any_wide:
+def _neighbour_counts(baskets: Baskets) -> DataFrame:
+    """Neighbours met in a wide basket are counted by class, and only the others one by one."""
+    pairs = links(baskets.ordinary).distinct()
+    if baskets.wide is None:
         return _degrees(pairs)
-    ordinary = _degrees(with_wide_in_common(pairs, masks).where(F.col("n_wide") == 0))
-    return (
-        lookup(masks, _wide_neighbours(baskets, masks), "mask", "left")
-        .join(ordinary, "product_id", "left")
-        .select("product_id", (or_zero("n_neighbours") + or_zero("n_wide")).alias("n_neighbours"))
-    )
+    ordinary = _degrees(with_wide_in_common(pairs, baskets.wide).where(F.col("n_wide") == 0))
+    both = ordinary.unionByName(_wide_neighbours(baskets.wide))
+    return both.groupBy("product_id").agg(*sums("n_neighbours"))
 
 
 def _degrees(pairs: DataFrame) -> DataFrame:
@@ -73,12 +68,19 @@ def _degrees(pairs: DataFrame) -> DataFrame:
     return count_by(ends, "product_id", name="n_neighbours")
 
 
-def _wide_neighbours(baskets: Baskets, masks: DataFrame) -> DataFrame:
-    """For each mask, how many other products share a wide basket with a product that has it."""
-    wide = lookup(members(baskets.tiles.where(F.col("bit") != 0)), masks, "product_id")
-    overlaps = links(cut_into_tiles(wide.select("invoice_id", "mask").distinct(), "mask"))
-    either_way = overlaps.union(overlaps.select("b", "a")).distinct().toDF("mask", "other")
-    class_sizes = count_by(masks.where(F.col("mask") != 0), "mask", name="n")
-    met = lookup(either_way, class_sizes.withColumnRenamed("mask", "other"), "other")
-    own_class = class_sizes.withColumn("n", F.col("n") - 1)
-    return own_class.union(met.select("mask", "n")).groupBy("mask").agg(F.sum("n").alias("n_wide"))
+def _wide_neighbours(wide: DataFrame) -> DataFrame:
+    """How many other products share a wide basket with each product.
+
+    Products in the same wide baskets are one ``kind``, known by a 128-bit digest of those baskets,
+    and only kinds are paired.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "invoice_id")) for seed in range(2)]
+    kinds = materialize(wide.groupBy("product_id").agg(F.concat_ws(" ", *digest).alias("kind")))
+    held = lookup(wide, kinds, "product_id").select("invoice_id", "kind").distinct()
+    overlaps = links(cut_into_tiles(held, "kind"))
+    either_way = overlaps.union(overlaps.select("b", "a")).distinct().toDF("kind", "other")
+    sizes = count_by(kinds, "kind", name="n")
+    met = lookup(either_way, sizes.withColumnRenamed("kind", "other"), "other").select("kind", "n")
+    own = sizes.withColumn("n", F.col("n") - 1)
+    reach = own.union(met).groupBy("kind").agg(F.sum("n").alias("n_neighbours"))
+    return lookup(kinds, reach, "kind").select("product_id", "n_neighbours")

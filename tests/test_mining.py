@@ -12,7 +12,9 @@ from tallystar.mining.affinity import pair_affinity
 from tallystar.mining.baskets import Baskets
 from tallystar.mining.itemsets import frequent_sets
 from tallystar.mining.network import centrality
+from tallystar.sources import files
 from tallystar.sources.readers import read_table
+from tallystar.sources.scratch import shared_folder
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.invented import data_folder, frame
 
@@ -45,6 +47,30 @@ def test_baskets_with_billions_of_links_are_never_expanded(spark):
     assert_rows(degrees, [(2, 1), (n, 2), (n - 1, n - 2)])
 
 
+def test_any_number_of_huge_baskets_stays_unexpanded(spark):
+    n_baskets, n = 80, 5_000
+    own = spark.range(n_baskets * n).select(
+        F.floor(F.col("id") / n).alias("invoice_id"), F.col("id").alias("product_id")
+    )
+    in_all = spark.range(n_baskets).select("id", F.explode(F.lit([-2, -1])))
+    baskets = Baskets.of(own.union(in_all))
+    assert baskets.ordinary.isEmpty()
+    assert_rows(pair_affinity(baskets), [(-2, -1, *[n_baskets] * 3, 1.0, 1.0, 1.0)])
+    degrees = centrality(baskets, iterations=1).groupBy("n_neighbours").count()
+    assert_rows(degrees, [(n_baskets * n + 1, 2), (n + 1, n_baskets * n)])
+
+
+def test_scratch_space_does_not_grow_with_the_iterations(spark):
+    baskets = Baskets.of(frame(spark, "invoice_lines", lines_of([[1, 2], [2, 3]])))
+
+    def folders_left_by(iterations: int) -> int:
+        before = files.matching(spark, f"{shared_folder(spark)}/*")
+        centrality(baskets, iterations).collect()
+        return len(files.matching(spark, f"{shared_folder(spark)}/*")) - len(before)
+
+    assert folders_left_by(1) == folders_left_by(4)
+
+
 def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     chance = random.Random(4)
     baskets = [sorted(chance.sample(range(5, 16), chance.randint(1, 7))) for _ in range(80)]
