@@ -15,6 +15,7 @@ from tallystar.sources.readers import read_invoicing, read_table, read_tables
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import store
 from tallystar.warehouse.dimensions import product_dimension
+from tallystar.warehouse.facts import billed_lines
 from tallystar.warehouse.star import DerivedStar, star_of
 
 
@@ -31,8 +32,8 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2011, 1, 1)
 ) -> DataFrame:
     """Store ten new products to offer each buyer, learned from the sales before ``cutoff``."""
-    sales = star_of(spark, data_dir).sales.where(F.col("sale_date") < cutoff)
-    return store(recommend(sales), root, "recommendations")
+    lines = billed_lines(read_invoicing(spark, data_dir)).where(F.col("sale_date") < cutoff)
+    return store(recommend(lines), root, "recommendations")
 
 
 def category_demand_forecast(

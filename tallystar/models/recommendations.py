@@ -1,8 +1,12 @@
-"""Products to offer next, from what customers buy just before and after the products they know."""
+"""Products to offer next, from what is bought on the same invoices as the products one knows."""
+
+from math import log, sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.mining.affinity import pair_affinity
+from tallystar.mining.baskets import Baskets
 from tallystar.operators.grouping import count_by, stack
 from tallystar.operators.joins import lookup
 from tallystar.operators.ordered import Ordered
@@ -10,35 +14,31 @@ from tallystar.operators.series import repeat_numbered
 from tallystar.session import together
 from tallystar.sources.scratch import materialize
 
-# A purchase is the neighbour of this many before it and as many after it.
-_REACH = 2
-# A longer history, such as that of a counter account, is dealt into several of this length.
-_HISTORY_LENGTH = 1_000
-# A product's neighbours are weighed as if it had this many more purchases with ordinary ones.
-_PRIOR_PURCHASES = 10
-# A weaker pull is taken for noise. As pulls are shares, a product keeps at most 100 of them.
-_MIN_PULL = 0.01
+# A product's companions are weighed as if it were on this many more invoices with ordinary ones.
+_PRIOR_INVOICES = 10
 
 
-def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
+def recommend(billed_lines: DataFrame, k: int = 10) -> DataFrame:
     """Each buyer's ``k`` best products among those sold that they have not bought, with scores.
 
     The score is the product's share of all purchases, plus the mean pull that the buyer's own
     purchases have toward it. Without a pull only popularity counts, so scoring the pulled products
-    and the ``k`` most popular new ones finds the exact best ``k`` of the whole catalogue.
+    and the ``k`` most popular new ones finds the exact best ``k`` of the whole catalogue. Histories
+    and invoices count whole, however long they are.
     """
-    purchases = materialize(sales.select("customer_id", "product_id", "sale_date").distinct())
+    purchases = materialize(billed_lines.select("invoice_id", "customer_id", "product_id").distinct())
     bought = count_by(purchases, "customer_id", "product_id", name="n")
-    buyers, popularity = together(
-        sales.sparkSession,
+    buyers, popularity, pairs = together(
+        purchases.sparkSession,
         lambda: materialize(
             bought.groupBy("customer_id").agg(
                 F.sum("n").alias("n_purchases"), (F.count("*") + k).alias("depth")
             )
         ),
         lambda: materialize(_popularity(purchases)),
+        lambda: pair_affinity(Baskets.of(purchases)),
     )
-    pulls = materialize(_pulls(lookup(purchases, buyers, "customer_id"), popularity))
+    pulls = materialize(_pulls(pairs, popularity))
 
     weighted = lookup(bought, buyers, "customer_id")
     pulled = lookup(weighted, pulls, "product_id").select(
@@ -76,34 +76,22 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _pulls(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """How far the share of ``toward`` among a product's neighbours exceeds its overall share.
+def _pulls(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
+    """How much more often ``toward`` is on a product's invoices than chance can explain.
 
-    Looking only at neighbours in time keeps the work linear in the purchases. One meeting of two
-    products is put down to chance.
+    Among n unrelated products, the luckiest lies about sqrt(2 ln n) standard deviations above its
+    expected count. Only what exceeds that is a pull, and a product may have any number of them.
     """
-    n_histories = F.ceil(F.col("n_purchases") / _HISTORY_LENGTH)
-    shuffled = F.xxhash64("customer_id", "product_id", "sale_date")
-    history = Window.partitionBy("customer_id", F.pmod(shuffled, n_histories))
-    in_time = history.orderBy("sale_date", shuffled)
-    following = [F.lead("product_id", step).over(in_time) for step in range(1, _REACH + 1)]
+    expected = F.col("n_both") / F.col("lift")
+    luck = sqrt(2 * log(max(2, popularity.count()))) * F.sqrt(expected)
+    surplus = F.col("n_both") - 1 - expected - luck
     both_ways = [
-        F.struct(F.col(source).alias("product_id"), F.col(target).alias("toward"))
-        for source, target in (("product_id", "neighbour"), ("neighbour", "product_id"))
+        F.struct(
+            F.col(f"product_{source}").alias("product_id"),
+            F.col(f"product_{target}").alias("toward"),
+            (surplus / (F.col(f"n_{source}") + _PRIOR_INVOICES)).alias("pull"),
+        )
+        for source, target in ("ab", "ba")
     ]
-    meetings = (
-        purchases.select("product_id", F.array(*following).alias("following"))
-        .select("product_id", F.explode("following").alias("neighbour"))
-        .where(F.col("product_id") != F.col("neighbour"))
-        .select(F.inline(F.array(*both_ways)))
-    )
-    repeated = count_by(meetings, "product_id", "toward").where(F.col("n_rows") > 1)
-    sources = popularity.select("product_id", "n_sold")
-    targets = popularity.select(F.col("product_id").alias("toward"), "share")
-    n_neighbours = 2 * _REACH * (F.col("n_sold") + _PRIOR_PURCHASES)
-    pull = (F.col("n_rows") - 1) / n_neighbours - F.col("share")
-    return (
-        lookup(lookup(repeated, sources, "product_id"), targets, "toward")
-        .where(pull >= _MIN_PULL)
-        .select("product_id", "toward", pull.alias("pull"), "share")
-    )
+    pulls = pairs.where(surplus > 0).select(F.inline(F.array(*both_ways)))
+    return lookup(pulls, popularity.select(F.col("product_id").alias("toward"), "share"), "toward")

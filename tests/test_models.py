@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.models import queries, segments
 from tallystar.models.age_bands import predict_age_bands
+from tallystar.models.recommendations import recommend
 from tallystar.models.repurchase import fit_repurchase
 from tallystar.models.subcategories import predict_subcategories
 from tallystar.sources.readers import read_invoicing
@@ -62,6 +63,18 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_dir):
     assert len(offered & after) > len(baseline & after)
 
 
+def test_the_length_of_a_history_does_not_change_what_is_related(spark):
+    def offers_to_a_newcomer(length: int) -> list[tuple]:
+        histories = [(c * 1000 + p // 5, c, p) for c in range(20) for p in range(length)]
+        schema = "invoice_id long, customer_id long, product_id long"
+        offers = recommend(frame(spark, schema, [*histories, (-1, -1, 502)]), k=4)
+        return sorted(rows_of(offers.where("customer_id = -1").select("product_id", "score")))
+
+    shorter, longer = dict(offers_to_a_newcomer(1000)), dict(offers_to_a_newcomer(1001))
+    assert list(shorter) == [500, 501, 503, 504]
+    assert longer == pytest.approx(shorter, rel=0.01)
+
+
 def test_each_buyer_is_offered_ten_new_products_or_all_that_are_left(spark, odd_dir):
     before = _purchases(odd_dir, "<")
     offers = defaultdict(list)
