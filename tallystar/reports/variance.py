@@ -1,35 +1,14 @@
 """Why revenue changed from one year to another."""
 
-from functools import reduce
-from itertools import chain, combinations, product
-from operator import and_, or_
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import NET_TYPE, divide_to_cents, gross_amount, or_zero, ratio
-from tallystar.operators.grouping import grouping_id, sums
-from tallystar.sources.scratch import materialize
+from tallystar.operators.grouping import sums
+from tallystar.reports.slicing import LEVELS, describe, holds, pick_slices, with_levels
+from tallystar.sources.scratch import materialize, supersede
 from tallystar.warehouse.star import Star
 
-# The ways to narrow the sales along the product, customer and location hierarchies.
-_PATHS = (
-    [("category",), ("category", "subcategory")],
-    [("sex",), ("age_band",), ("sex", "age_band")],
-    [("country",), ("country", "city")],
-)
-_LEVELS = ("category", "subcategory", "product_id", "sex", "age_band", "country", "city")
-
-# A slice gives the values of some levels.
-Slice = dict[str, object]
-
-# It is a single product, or follows one or two of the hierarchies.
-_SLICE_SHAPES = [
-    ("category", "subcategory", "product_id"),
-    *chain(*_PATHS),
-    *(first + second for pair in combinations(_PATHS, 2) for first, second in product(*pair)),
-]
-
 
 def _sum_in(year: int, value: Column) -> Column:
     return F.sum(F.when(F.col("year") == year, value))
@@ -42,9 +21,8 @@ def price_volume_bridge(star: Star, base_year: int, year: int) -> DataFrame:
     change before discount (price) and the change in discounts given. Products sold in only one
     year make up the range effect. Returns are left out.
     """
-    sales = star.sales.where(
-        F.col("year").isin(base_year, year) & (F.col("quantity") > 0) & F.isnotnull("net_amount")
-    )
+    sold = (F.col("quantity") > 0) & F.isnotnull("net_amount")
+    sales = star.sales_in(base_year, year).where(sold)
     measures = {"units": F.col("quantity"), "gross": gross_amount(), "net": F.col("net_amount")}
     products = sales.groupBy("product_id").agg(
         *(_sum_in(base_year, value).alias(f"old_{name}") for name, value in measures.items()),
@@ -72,24 +50,23 @@ def explain_change(
 ) -> DataFrame:
     """A short list of slices, and a last row for everything else, whose changes add up exactly.
 
+    A slice narrows the sales to any level of the product, customer and location hierarchies.
     Slices are picked one by one. Each time the winner is the one that strays furthest, in money,
     from the trend of all sales not yet explained, after allowing it ``tolerance`` of its base
     revenue; the allowance lets a narrow cause beat a wide slice that merely contains it. A sale
     counts only under the first slice that holds it, so no cause is listed twice.
     """
-    sales = star.sales.where(F.col("year").isin(base_year, year))
-    buyer_levels = ("sex", "age_band", "country", "city")
-    cells = (
-        star.with_buyer(sales, *buyer_levels)
-        .groupBy("product_id", *buyer_levels)
+    pairs = materialize(
+        star.sales_in(base_year, year)
+        .groupBy("product_id", "customer_id")
         .agg(
             or_zero(_sum_in(base_year, F.col("net_amount"))).alias("old"),
             or_zero(_sum_in(year, F.col("net_amount"))).alias("new"),
         )
     )
-    cells = materialize(star.with_product(cells, "category", "subcategory"))
-    slices = [*_pick_slices(cells, max_slices, tolerance), {}]
-    rank = F.coalesce(*(F.when(_holds(one), place) for place, one in enumerate(slices, start=1)))
+    cells = supersede(pairs, with_levels(pairs, star))
+    slices = [*pick_slices(cells, max_slices, tolerance), {}]
+    rank = F.coalesce(*(F.when(holds(one), place) for place, one in enumerate(slices, start=1)))
 
     def of_slice(values: list) -> Column:
         return F.get(F.array(*map(F.lit, values)), F.col("rank") - 1)
@@ -100,12 +77,12 @@ def explain_change(
         .agg(*sums("old", "new"))
         .select(
             "rank",
-            of_slice([_describe(one) for one in slices]).alias("slice"),
+            of_slice([describe(one) for one in slices]).alias("slice"),
             *(
                 of_slice([one.get(level) for one in slices])
                 .cast(cells.schema[level].dataType)
                 .alias(level)
-                for level in _LEVELS
+                for level in LEVELS
             ),
             F.col("old").alias(f"revenue_{base_year}"),
             F.col("new").alias(f"revenue_{year}"),
@@ -115,45 +92,3 @@ def explain_change(
         )
         .orderBy("rank")
     )
-
-
-def _holds(one_slice: Slice) -> Column:
-    tests = (F.col(level).eqNullSafe(value) for level, value in one_slice.items())
-    return reduce(and_, tests, F.lit(True))
-
-
-def _describe(one_slice: Slice) -> str:
-    shown = {level: "(unknown)" if value is None else value for level, value in one_slice.items()}
-    return ", ".join(f"{level}={value}" for level, value in shown.items()) or "everything else"
-
-
-def _slice_totals(cells: DataFrame) -> DataFrame:
-    return cells.groupingSets(_SLICE_SHAPES, *_LEVELS).agg(grouping_id(), *sums("old", "new"))
-
-
-def _levels_of(winner: Row) -> Slice:
-    bits = format(winner.grouping_id, f"0{len(_LEVELS)}b")
-    return {level: winner[level] for level, bit in zip(_LEVELS, bits, strict=True) if bit == "0"}
-
-
-def _pick_slices(cells: DataFrame, max_slices: int, tolerance: float) -> list[Slice]:
-    """All slices are totalled once; after that only the explained cells are taken off again."""
-    old, new = F.col("old"), F.col("new")
-    cents = cells.withColumns({"old": (old * 100).cast("long"), "new": (new * 100).cast("long")})
-    all_slices = remaining = materialize(_slice_totals(cents))
-    old_left, new_left = cents.agg(or_zero(F.sum(old)), or_zero(F.sum(new))).first()
-    picked: list[Slice] = []
-    while len(picked) < max_slices:
-        trend = new_left / old_left if old_left else 1.0
-        surprise = F.abs(new - old * trend) - F.abs(old) * tolerance
-        simplest_first = (F.bit_count("grouping_id").desc(), "grouping_id", *_LEVELS)
-        winner = remaining.where(surprise > 0).orderBy(surprise.desc(), *simplest_first).first()
-        if winner is None:
-            break
-        picked.append(_levels_of(winner))
-        old_left, new_left = old_left - winner.old, new_left - winner.new
-        explained = cents.where(reduce(or_, map(_holds, picked)))
-        taken_off = _slice_totals(explained.withColumns({"old": -old, "new": -new}))
-        both = all_slices.unionByName(taken_off)
-        remaining = both.groupBy(*_LEVELS, "grouping_id").agg(*sums("old", "new"))
-    return picked

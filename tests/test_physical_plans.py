@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.reports import queries
-from tallystar.sources.readers import DEFAULT_CUTOFF, read_invoicing
-from tallystar.warehouse.dimensions import customer_dimension
+from tallystar.quality.addresses import repair_addresses
+from tallystar.quality.repair import make_strict
+from tallystar.reports import mart, queries
+from tallystar.sources.readers import DEFAULT_CUTOFF, read_invoicing, read_mart
+from tallystar.warehouse import summary
+from tallystar.warehouse.dimensions import customer_dimension, location_dimension
 from tallystar.warehouse.facts import sales_fact
+from tallystar.warehouse.places import place_dimension
 from tests.comparing import physical_plan
 
 
@@ -76,6 +80,65 @@ def test_a_report_scans_the_lines_once_and_only_the_columns_it_needs(spark, smal
     assert not re.search("address|birth_date|loaded_at|valid_from", columns_read)
 
 
+def test_the_lines_meet_their_invoices_first_and_the_products_once(spark, small_dir, as_if_huge):
+    plan = physical_plan(queries.revenue_category_month(spark, small_dir))
+    above_the_lines = plan[: plan.index("invoice_lines.parquet")]
+    shuffles = re.findall(r"hashpartitioning\(~?(\w+)", above_the_lines)[::-1]
+    of_the_fact = [key for key in shuffles if key != "category"]
+    *joins, _of_distinct_purchases = of_the_fact
+    assert joins == ["invoice_id", "price_id", "product_id"]
+    assert plan.count("products.parquet") == 1
+
+
+def test_years_and_months_reach_the_invoice_scan_as_ranges(spark, medium_dir, as_if_huge):
+    def pushed(first: str, after_last: str) -> str:
+        return f"GreaterThanOrEqual(invoice_date,{first}), LessThan(invoice_date,{after_last})"
+
+    bridge = queries.price_volume_discount_bridge(spark, medium_dir)
+    assert pushed("2009-01-01", "2011-01-01") in physical_plan(bridge)
+
+    one_month = summary.sources_of_months(read_invoicing(spark, medium_dir), [(2010, 3)])
+    plan = physical_plan(summary.summarise_months(one_month))
+    assert pushed("2010-03-01", "2010-04-01") in plan
+    before_any_shuffle = plan[: plan.index("invoice_lines.parquet")].rpartition("Exchange")[2]
+    assert "LeftSemi" in before_any_shuffle
+
+
+@pytest.mark.parametrize("hot_key", ["customer_id", "product_id"])
+def test_the_mart_splits_a_hot_customer_or_product(spark, medium_dir, as_if_huge, hot_key):
+    tables = read_mart(spark, medium_dir)
+    sales = tables.sales.dropna().repartition(8)
+    skewed = F.when(F.pmod(F.xxhash64("*"), 4) == 0, F.col(hot_key)).otherwise(sales.first()[hot_key])
+    cells = mart.totals(replace(tables, sales=sales.withColumn(hot_key, skewed)), *mart.CUBE_KEYS)
+    cells.collect()
+    assert re.findall(r"Join\(skew=true\) \[~(\w+)#", physical_plan(cells)) == [hot_key]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        repair_addresses,
+        lambda customers: place_dimension(location_dimension(customers))[1],
+        lambda customers: make_strict(location_dimension(customers), ["postal_code", "city"]),
+    ],
+)
+def test_a_place_with_most_customers_is_split(spark, as_if_huge, job):
+    code = F.when(F.col("id") % 4 == 0, 1000 + F.col("id") % 400).otherwise(1000)
+    customers = spark.range(0, 40_000, numPartitions=8).select(
+        F.col("id").alias("customer_id"), F.format_string("s,%d,Lun,Ys", code).alias("address")
+    )
+    result = job(customers)
+    result.collect()
+    assert "skew=true" in physical_plan(result)
+
+
+def test_a_buyers_sales_become_days_before_they_share_a_task(spark, small_dir, as_if_huge):
+    plan = physical_plan(queries.rolling_active_buyers(spark, small_dir))
+    gathered = re.findall(r"hashpartitioning\(customer_id#\w+, \d+\).*\n(.*)", plan)
+    assert len(gathered) == 1
+    assert re.search(r"Aggregate\(keys=\[customer_id#\w+, sale_date#\w+\]", gathered[0])
+
+
 def test_a_cube_expands_once_and_filters_its_years_in_the_scan(spark, small_dir):
     plan = physical_plan(queries.avg_sale_cube(spark, small_dir))
     assert plan.count("mart_sales.parquet") == plan.count("Expand") == 1

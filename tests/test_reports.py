@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tallystar.operators.queries import invoices_in_date_order
-from tallystar.reports import queries
+from tallystar.reports import queries, slicing
+from tallystar.sources.scratch import materialize
+from tallystar.warehouse.star import dimensions_of
 from tests.comparing import assert_rows, rows_of, sql_rows
-from tests.invented import data_folder, shop
+from tests.invented import data_folder, frame, shop
 
 IN_2009, IN_2010 = date(2009, 3, 1), date(2010, 3, 1)
 
@@ -71,6 +73,36 @@ def test_planted_causes_explain_the_change_in_revenue(spark, tmp_path):
     ]
 
 
+def test_causes_are_found_at_any_level_whatever_is_left_out_at_first(spark, tmp_path):
+    customers = [
+        (c, "FM"[c % 2], date(1970, 1, 1), f"s,{c // 4},city{c // 8},land{c // 16}")
+        for c in range(32)
+    ]
+    products = [(p, f"p{p}.cat{p // 2}.sub{p}") for p in range(6)]
+
+    def units_in_2010(customer: int, product: int) -> int:
+        across_all_three = customer >= 16 and customer % 2 == 0 and product < 2
+        return 200 if customer == 1 else 40 if customer // 4 == 2 or across_all_three else 10
+
+    pairs = [(c, p) for c in range(32) for p in range(6)]
+    sales = [(c, p, IN_2009, 10, "1") for c, p in pairs]
+    sales += [(c, p, IN_2010, units_in_2010(c, p), "1") for c, p in pairs]
+    folder = shop(tmp_path, sales, customers=customers, products=products)
+    causes = [
+        ("customer_id=1", 1140),
+        ("country=land0, city=city1, postal_code=2", 720),
+        ("category=cat0, sex=F, country=land1", 480),
+    ]
+    slices = queries.revenue_change_slices(spark, folder).select("slice", "change")
+    assert rows_of(slices) == [*causes, ("everything else", 0)]
+
+    amounts = [(p, c, 10, units_in_2010(c, p)) for c, p in pairs]
+    stored = frame(spark, "product_id long, customer_id long, old long, new long", amounts)
+    cells = materialize(slicing.with_levels(stored, dimensions_of(spark, folder)))
+    picked = slicing.pick_slices(cells, 3, tolerance=0.1, first_floor=0.4)
+    assert list(map(slicing.describe, picked)) == [name for name, _ in causes]
+
+
 def test_the_slices_of_a_change_add_up_to_it(spark, odd_dir):
     slices = queries.revenue_change_slices(spark, odd_dir).collect()
     by_year = sql_rows(odd_dir, "sales", "SELECT year, sum(net_amount) FROM result GROUP BY year")
