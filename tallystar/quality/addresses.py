@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions import text
+from tallystar.operators.grouping import count_by
 from tallystar.operators.joins import lookup, match
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, supersede
 
 PARTS = ("postal_code", "city", "country")
 
@@ -30,26 +31,29 @@ _INFERENCES = (
 def repair_addresses(customers: DataFrame) -> DataFrame:
     """Each customer's most likely postal code, city and country.
 
-    Fields are found by where the postal code stands, not by counting commas. A rare name one slip
-    of the pen away from a commoner one is corrected, missing parts are taken from addresses that
-    share the others, and names get their usual spelling.
+    Every field that could be the postal code gives one reading of an address, and the reading
+    that the other addresses bear out best is taken. A rare name one slip of the pen away from a
+    commoner one is corrected, and so is a rare code with two digits swapped. Missing parts are taken
+    from addresses that share the others, and names get their usual spelling.
 
     ``status`` is the gravest that applies of ``sound``, ``tidied``, ``respelled``, ``completed``
     and ``incomplete``. ``confidence`` is the share of comparable addresses that agree with what
-    was inferred, 1 if nothing was, and null for an incomplete address.
+    was corrected or inferred, 1 if nothing was, and null for an incomplete address.
     """
-    written = customers.select("customer_id", "address", _written_parts().alias("written"))
+    written = customers.select("customer_id", "address", _readings().alias("readings"))
     # All further work is done once per way of writing a place, weighted by its customers.
-    places = materialize(
-        written.groupBy("written")
-        .agg(F.count("*").alias("n"))
+    ways = materialize(count_by(written, "readings", name="n"))
+    places = supersede(
+        ways,
+        _best_readings(ways)
         .withColumns({part: text.folded(f"written.{part}") for part in ("city", "country")})
-        .withColumn("postal_code", F.col("written.postal_code"))
-        .withColumn("district", text.abbreviation("postal_code", _DISTRICT_LENGTH))
+        .withColumns({"postal_code": F.col("written.postal_code"), "agreement": F.lit(1.0)}),
     )
-    places = _move_lone_countries(places).withColumn("respelled", F.lit(False))
-    places = materialize(_respell(places, "city", within="district"))
-    places = materialize(_respell(places, "country", within="city"))
+    district = text.abbreviation("postal_code", _DISTRICT_LENGTH)
+    places = supersede(places, _move_lone_countries(places))
+    places = supersede(places, _respell(places, "city", [district, F.col("country")]))
+    places = supersede(places, _respell(places, "country", [F.col("city")]))
+    places = supersede(places, _unswap_codes(places).withColumn("district", district))
     repaired = _restore_spelling(_complete(places), places)
 
     complete = F.isnotnull("postal_code") & F.isnotnull("city") & F.isnotnull("country")
@@ -57,28 +61,63 @@ def repair_addresses(customers: DataFrame) -> DataFrame:
     status = (
         F.when(~complete, "incomplete")
         .when(F.isnotnull("confidence"), "completed")
-        .when(F.col("respelled"), "respelled")
+        .when(F.col("agreement") < 1, "respelled")
         .when(F.col("address") != plain_form, "tidied")
         .otherwise("sound")
     )
-    confidence = F.when(complete, F.coalesce("confidence", F.lit(1.0)))
-    return match(written, repaired, "written").select(
+    confidence = F.when(complete, F.col("agreement") * F.coalesce("confidence", F.lit(1.0)))
+    return match(written, repaired, "readings").select(
         "customer_id", "address", *PARTS, status.alias("status"), confidence.alias("confidence")
     )
 
 
-def _written_parts() -> Column:
-    """The three parts as the address has them, trimmed; null where it has none."""
-    fields = F.transform(text.fields("address", ","), lambda f: F.btrim(f, F.lit(' \t\r\n"')))
+def _readings() -> Column:
+    """The ways to read the three parts from an address, trimmed, and null where it has none.
+
+    There is one for each field after the street that is empty or shaped like a postal code. If none
+    has that shape, the first reading takes the filled fields for city and country.
+    """
+
+    def parts(values: Column) -> Column:
+        found = (text.none_if_empty(F.get(values, index)) for index in range(len(PARTS)))
+        return F.struct(*(value.alias(part) for value, part in zip(found, PARTS, strict=True)))
+
+    def read(tail: Column) -> Column:
+        starts = F.transform(tail, lambda f, i: F.when(f.rlike(_POSTAL_SHAPE) | (f == ""), i + 1))
+        coded = F.transform(F.array_compact(starts), lambda at: parts(F.slice(tail, at, len(PARTS))))
+        uncoded = parts(F.array_prepend(F.array_remove(tail, ""), ""))
+        has_code = F.exists(tail, lambda field: field.rlike(_POSTAL_SHAPE))
+        return F.array_distinct(F.when(has_code, coded).otherwise(F.array_prepend(coded, uncoded)))
+
+    fields = text.fields(F.coalesce("address", F.lit("")), ",")
     after_street = F.when(F.array_size(fields) > 1, F.slice(fields, 2, F.array_size(fields)))
-    tail = F.coalesce(after_street, fields)
-    postal_at = F.array_position(F.transform(tail, lambda f: f.rlike(_POSTAL_SHAPE)), True)
-    place = F.when(postal_at > 0, F.slice(tail, postal_at.cast("int"), len(PARTS))).otherwise(
-        F.array_prepend(F.array_remove(tail, ""), "")
-    )
-    return F.struct(
-        *(text.none_if_empty(F.get(place, index)).alias(part) for index, part in enumerate(PARTS))
+    tail = F.transform(F.coalesce(after_street, fields), lambda f: F.btrim(f, F.lit(' \t\r\n"')))
+    return F.transform(F.array(tail), read)[0]
+
+
+def _best_readings(ways: DataFrame) -> DataFrame:
+    """Add as ``written`` the reading with the most parts that unambiguous addresses also have.
+
+    Among equals, one with more parts of a fitting shape wins, and then the earliest.
+    """
+    is_clear = F.array_size("readings") == 1
+    clear = ways.where(is_clear).withColumn("written", F.col("readings")[0])
+    values = F.array(*(text.folded(f"written.{part}") for part in PARTS))
+    each_part = F.posexplode(values).alias("part", "value")
+    whole = clear.where(~F.exists(values, F.isnull))
+    known = whole.select(each_part, F.lit(1).alias("known")).distinct()
+
+    options = ways.where(~is_clear).select("*", F.posexplode("readings").alias("place", "written"))
+    fits = (F.col("part") == 0) == F.upper("value").rlike(_POSTAL_SHAPE)
+    merit = F.struct(F.count("known"), F.count_if(fits), -F.col("place")).alias("merit")
+    chosen = (
+        lookup(options.select("*", each_part), known, ["part", "value"], "left")
+        .groupBy("readings", "n", "place", "written")
+        .agg(merit)
+        .groupBy("readings", "n")
+        .agg(F.max_by("written", "merit").alias("written"))
     )
+    return clear.unionByName(chosen)
 
 
 def _move_lone_countries(places: DataFrame) -> DataFrame:
@@ -99,8 +138,10 @@ def _move_lone_countries(places: DataFrame) -> DataFrame:
     )
 
 
-def _respell(places: DataFrame, part: str, within: str) -> DataFrame:
-    """Replace a name by a similar and much commoner one of the same district or city.
+def _respell(places: DataFrame, part: str, scopes: list[Column]) -> DataFrame:
+    """Replace a name by a similar and much commoner one, within the first scope that a place has.
+
+    A place with none of the ``scopes`` is compared with all names.
 
     Two names are similar if dropping at most one letter from each makes them equal, which covers
     a missing, extra, wrong or swapped letter. Each name is filed under all its shortened forms and
@@ -108,26 +149,49 @@ def _respell(places: DataFrame, part: str, within: str) -> DataFrame:
     a name is used, the likelier it is real, and the further its rival must outnumber it. Of two
     names seen once each the longer wins, since leaving a letter out is the commonest slip.
     """
-    name, scoped_name = F.col(part), [within, part]
-    uses = places.dropna(subset=scoped_name).groupBy(*scoped_name).agg(F.sum("n").alias("uses"))
+    name, scoped_name = F.col(part), ["scope", part]
+    labels = (F.concat(F.lit(f"{rank}:"), scope) for rank, scope in enumerate(scopes))
+    own_scopes = F.array_compact(F.array(*labels, F.lit("anywhere")))
+    named = places.where(name.isNotNull()).withColumn("scope", F.explode(own_scopes))
+    uses = named.groupBy(*scoped_name).agg(F.sum("n").alias("uses"))
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(name) + 1),
         lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)),
     )
     filed = uses.withColumn("form", F.explode(shortened))
     standing = F.struct("uses", F.length(name).alias("length"), part)
-    commonest = filed.groupBy(within, "form").agg(F.max(standing).alias("rival"))
+    commonest = filed.groupBy("scope", "form").agg(F.max(standing).alias("rival"))
     lead_needed = F.least(2 * F.col("uses"), F.lit(_DECISIVE_LEAD))
     outnumbered = F.col("rival.uses") >= lead_needed * F.col("uses")
     lacks_a_letter = (F.col("uses") == 1) & (F.col("rival.length") > F.length(name))
-    fixes = (
-        lookup(filed, commonest, [within, "form"])
-        .where(outnumbered | lacks_a_letter)
-        .groupBy(*scoped_name)
-        .agg(F.max("rival")[part].alias("fix"))
+    slips = lookup(filed, commonest, ["scope", "form"]).where(outnumbered | lacks_a_letter)
+    return _correct(places.withColumn("scope", own_scopes[0]), slips, scoped_name).drop("scope")
+
+
+def _unswap_codes(places: DataFrame) -> DataFrame:
+    """Replace a postal code by a far commoner one of its city in which two neighbours swap."""
+    key, code = ["city", "country", "postal_code"], F.col("postal_code")
+    uses = places.dropna(subset=key).groupBy(*key).agg(F.sum("n").alias("uses"))
+    swaps = F.transform(
+        F.sequence(F.lit(1), F.length(code) - 1),
+        lambda at: F.overlay(code, F.reverse(F.substr(code, at, F.lit(2))), at, 2),
+    )
+    rivals = uses.select(
+        "city", "country", F.struct("uses", code).alias("rival"), F.explode(swaps).alias(key[-1])
     )
-    changes = {part: F.coalesce("fix", name), "respelled": F.col("respelled") | F.isnotnull("fix")}
-    return lookup(places, fixes, scoped_name, "left").withColumns(changes).drop("fix")
+    slips = uses.join(rivals, key).where(F.col("rival.uses") >= _DECISIVE_LEAD * F.col("uses"))
+    return _correct(places, slips, key)
+
+
+def _correct(places: DataFrame, slips: DataFrame, key: list[str]) -> DataFrame:
+    """Give the last part of ``key`` the value of its strongest ``rival``, where it has one."""
+    fixes = slips.groupBy(*key, "uses").agg(F.max("rival").alias("rival"))
+    share = F.col("rival.uses") / (F.col("rival.uses") + F.col("uses"))
+    changes = {
+        key[-1]: F.coalesce(f"rival.{key[-1]}", key[-1]),
+        "agreement": F.col("agreement") * F.coalesce(share, F.lit(1.0)),
+    }
+    return lookup(places, fixes, key, "left").withColumns(changes).drop("uses", "rival")
 
 
 def _complete(places: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rows that break no rule of the schema, yet distort the reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,62 +9,80 @@ from tallystar.functions.money import net_amount, or_zero
 from tallystar.operators.grouping import stack_named, sums
 from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import exact_percentiles
+from tallystar.sources.readers import Invoicing
 from tallystar.sources.scratch import materialize
+from tallystar.warehouse.facts import PURCHASE, billed_lines, sale_headers
 
 
-def inflated_prices(prices: DataFrame, invoice_lines: DataFrame, factor: int) -> DataFrame:
+def inflated_prices(sources: Invoicing, factor: int) -> DataFrame:
     """The prices of at least ``factor`` times their product's median, and what they overbilled.
 
     A misplaced decimal point in one price can outweigh a real trend in a whole category. The
-    ``usual_price`` is the lower median of the product's positive prices.
+    ``usual_price`` is the lower median of the product's positive prices. ``n_sales`` and
+    ``excess_amount`` count rows of the fact, each once, under its lowest inflated ``price_id``.
     """
-    listed = prices.where(F.isnotnull("product_id") & (F.col("unit_price") > 0))
+    listed = sources.prices.where(F.isnotnull("product_id") & (F.col("unit_price") > 0))
     usual = exact_percentiles(listed, ["product_id"], "unit_price", [50]).select(
         "product_id", F.col("p50").alias("usual_price")
     )
     price, usual_price = F.col("unit_price"), F.col("usual_price")
     inflated = materialize(lookup(listed, usual, "product_id").where(price >= usual_price * factor))
+    lines = lookup(sources.invoice_lines, inflated, "price_id", "left_semi")
     billed = (
-        lookup(invoice_lines, inflated, "price_id", "left_semi")
+        billed_lines(replace(sources, prices=inflated, invoice_lines=lines))
+        .groupBy(*PURCHASE)
+        .agg(F.min("price_id").alias("price_id"))
         .groupBy("price_id")
-        .agg(F.count("*").alias("n_lines"), *sums("quantity"))
+        .agg(F.count("*").alias("n_sales"), *sums("quantity"))
     )
     return inflated.join(billed, "price_id", "left").select(
         "price_id",
         "product_id",
         price,
         usual_price,
-        or_zero("n_lines").alias("n_lines"),
+        or_zero("n_sales").alias("n_sales"),
         net_amount(unit_price=price - usual_price).alias("excess_amount"),
     )
 
 
-def excess_returns(billed_lines: DataFrame) -> DataFrame:
+def first_deliveries(invoice_lines: DataFrame) -> DataFrame:
+    """Each distinct line once, with the time at which it was first loaded."""
+    line = [name for name in invoice_lines.columns if name != "loaded_at"]
+    return invoice_lines.groupBy(*line).agg(F.min("loaded_at").alias("loaded_at"))
+
+
+def excess_returns(sources: Invoicing) -> DataFrame:
     """The customers and products for which more units have at some time come back than were sold.
 
-    ``first_day`` is the first day that ended so, and ``units_short`` the largest shortfall. Lines
-    are summed by day first, so the calendar bounds each running balance.
+    A line that was delivered again counts once, and units count whether or not their price is
+    known. ``first_day`` is the first day that ended short, and ``units_short`` the largest
+    shortfall. Lines are summed by day first, so the calendar bounds each running balance.
     """
+    lines = lookup(first_deliveries(sources.invoice_lines), sale_headers(sources), "invoice_id")
     holding = ["customer_id", "product_id"]
     balance = F.sum("quantity").over(Window.partitionBy(*holding).orderBy("sale_date"))
-    return (
-        billed_lines.groupBy(*holding, "sale_date")
+    shortfalls = (
+        lines.groupBy(*holding, "sale_date")
         .agg(*sums("quantity"))
         .withColumn("balance", balance)
         .where(F.col("balance") < 0)
         .groupBy(*holding)
         .agg(F.min("sale_date").alias("first_day"), (-F.min("balance")).alias("units_short"))
     )
+    return lookup(shortfalls, sources.products, "product_id", "left_semi")
 
 
 def load_delays(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Percentiles of the days from the invoice date to loading, by table and year of invoice."""
+    """Percentiles of the days from the invoice date to loading, by table and year of invoice.
+
+    Only a line's first delivery counts, since a later copy moves no figure.
+    """
     dated = invoices.where(F.isnotnull("invoice_date"))
-    lines = lookup(invoice_lines, dated.drop("loaded_at"), "invoice_id")
+    lines = lookup(first_deliveries(invoice_lines), dated.drop("loaded_at"), "invoice_id")
     delays = stack_named({"invoices": dated, "invoice_lines": lines}, "table_name").select(
         "table_name",
         F.year("invoice_date").alias("year"),
-        F.datediff(F.to_date("loaded_at"), "invoice_date").alias("days"),
+        F.datediff(F.to_date("loaded_at"), F.to_date("invoice_date")).alias("days"),
     )
     percentiles = exact_percentiles(delays, ["table_name", "year"], "days", (50, 95, 99, 100))
     return percentiles.withColumnRenamed("n", "n_rows")

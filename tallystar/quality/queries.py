@@ -22,7 +22,6 @@ from tallystar.sources.readers import (
 from tallystar.sources.scratch import workspace
 from tallystar.sources.tables import store
 from tallystar.warehouse.dimensions import location_dimension, product_dimension
-from tallystar.warehouse.facts import billed_lines
 from tallystar.warehouse.star import DerivedDimensions, DerivedStar, dimensions_of
 
 
@@ -155,13 +154,12 @@ def price_in_force_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
     """Find prices far above their product's usual one, with the revenue that they inflated."""
-    prices, invoice_lines = read_tables(spark, data_dir, "prices", "invoice_lines")
-    return anomalies.inflated_prices(prices, invoice_lines, factor)
+    return anomalies.inflated_prices(read_invoicing(spark, data_dir), factor)
 
 
 def unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who returned more units of a product than they had bought until then."""
-    return anomalies.excess_returns(billed_lines(read_invoicing(spark, data_dir)))
+    return anomalies.excess_returns(read_invoicing(spark, data_dir))
 
 
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ FROM (
     FROM (
         SELECT 'invoices' AS table_name, invoice_date, loaded_at FROM invoices
         UNION ALL
-        SELECT 'invoice_lines', invoice_date, l.loaded_at
+        SELECT 'invoice_lines', invoice_date, min(l.loaded_at)
         FROM invoice_lines l
         JOIN invoices USING (invoice_id)
+        GROUP BY invoice_id, invoice_date, product_id, quantity, price_id
     )
     WHERE invoice_date IS NOT NULL
     GROUP BY ALL

@@ -98,3 +98,21 @@ def test_most_damaged_copies_of_known_addresses_are_recovered(spark, medium_dir)
         for row in repaired.where("customer_id < 0").collect()
     ]
     assert sum(recovered) >= 95
+
+
+def test_misleading_and_missing_postal_codes_do_not_stop_the_repair(spark):
+    cases = {
+        "1 Rue,,Marentn,Valdor": "completed",
+        "1 Rue,,Marenon": "completed",
+        "Rue Haute, 120,75001,Marenton,Valdor": "tidied",
+        "1 Rue,APT 12,75001,Marenton,Valdor": "tidied",
+        "Rue Haute, 120,,Marenton,Valdor": "completed",
+        "1 Rue,57001,Marenton,Valdor": "respelled",
+    }
+    others = ["1 Rue,75002,Marenton,Valdor"] + ["1 Rue,75001,Marenton,Valdor"] * 200
+    customers = frame(spark, CUSTOMERS, list(enumerate([*cases, *others])))
+    repaired = {row.address: row[2:] for row in repair_addresses(customers).collect()}
+    for address, status in cases.items():
+        assert repaired[address][:4] == ("75001", "Marenton", "Valdor", status)
+        assert (repaired[address][4] == 1) == (status == "tidied")
+    assert repaired[others[0]] == ("75002", "Marenton", "Valdor", "sound", 1)
