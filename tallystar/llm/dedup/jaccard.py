@@ -4,17 +4,15 @@ With A the matrix that says which set holds which shingle, A times its transpose
 overlaps. Bounds that follow from the sizes of the sets shrink that product without losing a link:
 
 1. A document goes if too little of its probe, a fraction of its shingles, recurs anywhere.
-2. Identical sets become one row, and shingles of a single row are dropped. A row goes if it has
-   fewer shingles left than it must share with a partner.
-3. The rows are dealt into blocks of bounded size, likely partners together. A row meets only the
-   blocks that hold a set of a fitting size with one of its rarest shingles.
+2. Documents with identical sets become one row of the matrix.
+3. The remaining rows are multiplied tile by tile, where ``product`` applies further bounds.
 
-Each tile of the product counts its overlaps and reports a spanning forest, not its pairs.
+Each tile counts its overlaps and reports a spanning forest, not its pairs.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.corpus import (
@@ -25,25 +23,16 @@ from tallystar.llm.corpus import (
     texts_of,
     whole_text,
 )
+from tallystar.llm.dedup.product import BLOCK_ROWS, BlockedProduct
 from tallystar.llm.dedup.shingles import PROBE_FIELDS, SET_FIELDS, Shingling
-from tallystar.llm.dedup.tiles import LINK_FIELDS, link_tile
 from tallystar.llm.workers import map_column
 from tallystar.operators.components import component_roots
-from tallystar.operators.grouping import count_by, stack
+from tallystar.operators.grouping import stack
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, release, supersede
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BLOCK_ROWS = 1024
-# A set with more shared shingles than this takes the room of several rows in its block.
-_SHINGLES_PER_ROW = 1024
-
-
-def _least_shared(size: Column, threshold: Fraction) -> Column:
-    """How many shingles a set shares with any partner, which is also the partner's least size."""
-    scaled = size.cast("long") * threshold.numerator + threshold.denominator - 1
-    return F.call_function("div", scaled, F.lit(threshold.denominator))
 
 
 def _suspects(probed: DataFrame) -> DataFrame:
@@ -74,80 +63,8 @@ def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     )
 
 
-def _matrix(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's ``shared`` shingles, rarest first, and the ``prefix`` that a partner's must meet."""
-    entries = sets.select(
-        "set_id",
-        "n_copies",
-        F.size("shingles").alias("n_shingles"),
-        F.explode("shingles").alias("shingle"),
-    )
-    recurring = count_by(entries, "shingle", name="n_sets").where(F.col("n_sets") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"]
-    to_spare = F.size("shared") - _least_shared(F.col("n_shingles"), threshold).cast("int")
-    return (
-        lookup(entries, recurring, "shingle")
-        .groupBy("set_id", "n_copies", "n_shingles")
-        .agg(by_rarity.alias("shared"))
-        .where(to_spare >= 0)
-        .withColumn("prefix", F.slice("shared", 1, to_spare + 1))
-    )
-
-
-def _blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
-    """The ``block`` of each set that has a candidate.
-
-    Sets gather around the lowest set that meets their prefix. A large gathering is salted.
-    """
-    room = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("room")
-    entries = matrix.select("set_id", room, F.explode("prefix").alias("shingle"))
-    leaders = (
-        entries.groupBy("shingle")
-        .agg(F.min("set_id").alias("leader"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1)
-    )
-    led = lookup(entries, leaders, "shingle").groupBy("set_id", "room")
-    led = led.agg(F.min("leader").alias("leader"))
-    salts = led.groupBy("leader").agg(F.ceil(F.sum("room") / block_rows).alias("n_blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")))
-    return lookup(led, salts, "leader").select("set_id", block.alias("block"))
-
-
-def _tiles(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set once for every pair of blocks in whose product it may find a partner."""
-    size = F.col("n_shingles")
-    entries = matrix.select("set_id", "block", size, F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest")
-    )
-    meetings = (
-        lookup(entries, holders, "shingle")
-        .where(F.col("largest") >= _least_shared(size, threshold))
-        .where(size >= _least_shared(F.col("smallest"), threshold))
-        .select("set_id", "other")
-        .distinct()
-    )
-    return matrix.join(meetings, "set_id").select(
-        F.least("block", "other").alias("left_block"),
-        F.greatest("block", "other").alias("right_block"),
-        (F.col("block") <= F.col("other")).alias("on_left"),
-        "set_id",
-        "n_copies",
-        size,
-        "shared",
-    )
-
-
-def _links(sets: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    matrix = materialize(_matrix(sets, threshold))
-    matrix = supersede(matrix, matrix.join(_blocks(matrix, block_rows), "set_id"))
-    tiles = _tiles(matrix, threshold).groupBy("left_block", "right_block")
-    links = tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINK_FIELDS)
-    return supersede(matrix, links)
-
-
 def _clusters(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each set's ``digest`` with the ``cluster``, ``component_id`` and ``n_links`` of its copies."""
+    """Each set's ``digest`` with its ``cluster``, ``component_id`` and ``n_links``."""
     facts = [
         sets.select("set_id", "digest", "least_id", (F.col("n_copies") - 1).alias("n_links")),
         links.select("set_id", "n_links"),
@@ -172,12 +89,14 @@ def jaccard_components(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all rows whose shingle sets reach the Jaccard ``threshold``, and find the components.
 
     Every row gets ``n_shingles``, ``component_id`` (the smallest id that its links lead to, its own
-    included), ``n_links`` (the rows linked with it directly), its ``text_key`` and, if it has links,
-    a ``cluster`` number that is valid within this result. Other columns are dropped.
+    included), its ``text_key`` and, if it has links, a ``cluster`` number that is valid within this
+    result. Other columns are dropped. ``count_links`` adds ``n_links``, the rows linked directly,
+    at a cost that grows with the square of the distinct variants of one text.
 
     A-Z counts as lower case. A text with too few words is one shingle. A null or wordless text has
     none and links with nothing. Rows that repeat an id are separate documents. Rows without an id
@@ -196,11 +115,11 @@ def jaccard_components(
 
     suspected = filter_by_keys(docs, suspects, {"doc_id": doc_id()}, "left_semi")
     sets = supersede(suspects, _distinct_sets(suspected, shingling))
-    links = _links(sets, bound, block_rows)
+    links = BlockedProduct(bound, block_rows, count_links).links(sets)
     roots = component_roots(links, "set_id", "linked_to")
     clusters = materialize(_clusters(sets, links, roots).where(F.col("n_links") > 0))
     release(sets, links, roots)
-    return lookup(rows, clusters, "digest", "left").select(
+    linked = lookup(rows, clusters, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -208,13 +127,15 @@ def jaccard_components(
         "text_key",
         "cluster",
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row of each of the ``jaccard_components``, that of the smallest id, with all columns."""
-    linked = jaccard_components(docs, shingle_words, threshold).where(F.isnotnull("cluster"))
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
+    linked = components.where(F.isnotnull("cluster"))
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
     winners = linked.groupBy("cluster").agg(F.min(rank).alias("winner"))
     verdicts = lookup(linked, winners, "cluster").withColumn("kept", rank == F.col("winner"))

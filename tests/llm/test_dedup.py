@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import corpus, queries, sql
 from tallystar.llm.dedup import exact, jaccard
+from tallystar.llm.dedup.product import BlockedProduct
 from tallystar.llm.dedup.tiles import link_tile
 from tests.comparing import assert_rows, physical_plan
 from tests.invented import frame
@@ -97,13 +98,31 @@ def test_dropping_copies_leaves_one_whole_row_of_each_text(spark, monkeypatch, m
     assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS) - gone)
 
 
-@pytest.mark.parametrize(("n_words", "percent", "block_rows"), [(4, 85, 8), (5, 80, 1024), (1, 50, 3)])
+@pytest.mark.parametrize(
+    ("n_words", "percent", "block_rows"), [(4, 85, 8), (5, 80, 1024), (1, 50, 3)]
+)
 def test_the_join_finds_exactly_the_links_of_brute_force(spark, n_words, percent, block_rows):
     rows = ODD_ROWS + related_texts()
     linked = jaccard.jaccard_components(documents(spark, rows), n_words, percent / 100, block_rows)
     assert_rows(linked.drop("text_key", "cluster"), components_by_hand(rows, n_words, percent))
 
 
+def test_a_crowd_of_variants_is_connected_without_multiplying_all_its_blocks(spark, monkeypatch):
+    crowd = [(20_000 + n, f"{prose(60, 7)} variant{n}") for n in range(400)]
+    rows, multiplied = ODD_ROWS + related_texts() + crowd, []
+    multiply = BlockedProduct._multiply
+
+    def counting(product: BlockedProduct, tiles):
+        multiplied.append(tiles.where("n_shingles = 58").count())
+        return multiply(product, tiles)
+
+    monkeypatch.setattr(BlockedProduct, "_multiply", counting)
+    linked = jaccard.jaccard_components(documents(spark, rows), 4, 0.85, 8, count_links=False)
+    expected = [row[:3] for row in components_by_hand(rows, 4, 85)]
+    assert_rows(linked.drop("text_key", "cluster"), expected)
+    assert len(crowd) <= sum(multiplied) <= 3 * len(crowd)
+
+
 def test_a_sparse_tile_counts_like_a_dense_one():
     chance = random.Random(1)
     sets = [{-1, *chance.sample(range(n // 2 * 9, n // 2 * 9 + 12), 10)} for n in range(300)]
