@@ -73,13 +73,13 @@ def _roots(n_nodes: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Multiply the sets of two blocks, or of one with itself if all of them are ``on_left``.
+    """Multiply the sets of two blocks, those ``on_left`` by the others, or of one with itself.
 
     Pairs never leave the tile. Each linked set yields one row: a set that it is connected to, the
     same for all that are connected here, and how many documents its partners here stand for.
     """
     on_left = tile["on_left"].to_numpy()
-    on_right = on_left if on_left.all() else ~on_left
+    on_right = on_left if tile["left_block"][0] == tile["right_block"][0] else ~on_left
     shingles = tile["shared"].combine_chunks()
     owners = pc.list_parent_indices(shingles).to_numpy()
     columns = shingles.flatten().dictionary_encode()

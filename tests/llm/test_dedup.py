@@ -127,8 +127,12 @@ def test_a_sparse_tile_counts_like_a_dense_one():
     chance = random.Random(1)
     sets = [{-1, *chance.sample(range(n // 2 * 9, n // 2 * 9 + 12), 10)} for n in range(300)]
     columns = {"set_id": range(300), "n_copies": [2] * 300, "n_shingles": [11] * 300}
-    for sides in ([True] * 300, [n % 2 == 0 for n in range(300)]):
-        tile = pa.table({**columns, "on_left": sides, "shared": list(map(list, sets))})
+    columns |= {"left_block": [0] * 300, "shared": list(map(list, sets))}
+    for one_sided in ([True] * 300, [False] * 300):
+        tile = pa.table({**columns, "right_block": [1] * 300, "on_left": one_sided})
+        assert link_tile(tile, Fraction(7, 10)).num_rows == 0
+    for right_block, sides in enumerate(([True] * 300, [n % 2 == 0 for n in range(300)])):
+        tile = pa.table({**columns, "right_block": [right_block] * 300, "on_left": sides})
         expected = defaultdict(int)
         for a, b in combinations(range(300), 2):
             is_met = all(sides) or sides[a] != sides[b]
