@@ -3,7 +3,7 @@
 Each partition sorts its records into a run. At every level of the tree, ``fan_in`` neighbouring
 nodes exchange their runs and merge them, keeping one record per text: that of its best id, with the
 number of copies. A plain tree would end in one task, so each level also cuts the digest space
-``fan_in`` times finer. The number of merges, and the size of each, thus stay the same at all levels.
+``fan_in`` times finer. The number and the size of the merges thus stay the same at all levels.
 
 A digest alone never makes two records one. They must also agree in length and in a second,
 independent hash, which every merge checks.

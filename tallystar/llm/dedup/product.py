@@ -57,8 +57,8 @@ class BlockedProduct:
         return F.call_function("div", scaled, F.lit(denominator)).cast("int")
 
     def _matrix(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``shared`` shingles, rarest first, and the ``prefix`` that partners meet in."""
-        sizes = sets.select("set_id", "n_copies", F.size("shingles").alias("n_shingles"), "shingles")
+        """Each set's ``shared`` shingles, rarest first, and the ``prefix`` where partners meet."""
+        sizes = sets.withColumn("n_shingles", F.size("shingles"))
         entries = sizes.withColumn("shingle", F.explode("shingles")).drop("shingles")
         recurring = count_by(entries, "shingle", name="n_sets").where(F.col("n_sets") > 1)
         by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"]

@@ -1,8 +1,8 @@
 """Labelled spans for a corpus that nobody has annotated.
 
-Passages of the corpus show the tagger what its ordinary text looks like, and the patterns label what
-they can in them. Random values in the forms that patterns miss are set between their words, along
-with harmless numbers and names that must stay.
+Passages of the corpus show the tagger what its ordinary text looks like, and the patterns label
+what they can in them. Random values in the forms that patterns miss are set between their words,
+along with harmless numbers and names that must stay.
 """
 
 import re

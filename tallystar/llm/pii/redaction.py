@@ -1,4 +1,4 @@
-"""Personal data in a corpus: the matches of the patterns, and what a trained tagger adds to them."""
+"""Personal data in a corpus: the matches of the patterns, and what a trained tagger adds."""
 
 from collections.abc import Callable
 
@@ -32,7 +32,8 @@ def fit(
 
     ``labelled`` has a ``text`` and its ``spans``, each with ``kind``, ``start`` and ``end``.
     """
-    sample = bounded_sample(labelled.select(whole_text(), "spans"), max_examples, F.xxhash64("text"))
+    passages = labelled.select(whole_text(), "spans")
+    sample = bounded_sample(passages, max_examples, F.xxhash64("text"))
     examples = [
         (text, [Span(span.kind, span.start, span.end) for span in spans or ()])
         for text, spans in sample.collect()
@@ -104,7 +105,7 @@ def find_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The tagger reads every character. All matches of the patterns are returned, even where kinds
     overlap; ``learned`` spans are the tagger's that touch none of them. A null or empty text has
-    no spans. Null and repeated ids pass through, and other columns are dropped. Nothing is shuffled.
+    no spans. Null and repeated ids pass through; other columns are dropped. Nothing is shuffled.
     """
     return docs.select(doc_id(), _of_text(docs, tagger, _listed, _SPANS).alias("spans"))
 

@@ -73,7 +73,7 @@ class Tagger:
         return cls(kinds, weights)
 
     def _tags(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Decode overlapping windows. Each character takes its tag from the one it is deepest in."""
+        """Decode overlapping windows. A character takes the tag of the one it is deepest in."""
         sizes, stride = np.diff(bounds), WINDOW - OVERLAP
         counts = np.where(sizes > 0, np.maximum(1, -(-(sizes - OVERLAP) // stride)), 0)
         owners, numbers = numbered(counts)

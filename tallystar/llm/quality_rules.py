@@ -34,7 +34,7 @@ _MAX_RULES = 63
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document that fails a ``fatal`` rule, or over ``tolerance`` of the ``minor`` ones."""
+    """Rejects a document that fails a ``fatal`` rule, or over ``tolerance`` ``minor`` ones."""
 
     version: int
     fatal: tuple[str, ...]
@@ -82,7 +82,7 @@ def _n_repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.transform(again, covered))))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start")))
+        placed = F.transform(windows, lambda w, i: F.struct(w.alias("text"), i.alias("start")))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, _given(F.sort_array(placed), n_covered)).otherwise(0)
 

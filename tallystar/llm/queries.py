@@ -64,7 +64,7 @@ def _joined(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the patterns' matches, and all spans."""
+    """Every document's personal data: counts and a digest of pattern matches, and all spans."""
     docs = _documents(spark, data_dir)
     found = redaction.find_spans(docs, redaction.fit_without_annotations(docs))
     matches = F.filter("spans", lambda span: ~span["learned"])

@@ -134,17 +134,11 @@ def place_pieces(
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
-    return (
-        placed.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
-                "token_ids"
-            ),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+    """One row per sequence: packed ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return placed.groupBy("sequence_id").agg(
+        joined.alias("token_ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
     )

@@ -197,6 +197,8 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
     return text_function(spark, lambda texts: shared.value.scores(texts), "double")(whole_text())
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score below ``reject_from``, with all their columns and without a shuffle."""
     return docs.where(toxicity_score(docs.sparkSession, model) < reject_from)

@@ -96,7 +96,8 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open[-1][1], min(1, self._n_linked / len(text))))
+                link_share = min(1, self._n_linked / len(text))
+                self.blocks.append(Block(text, self._open[-1][1], link_share))
             self._pieces, self._n_linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:

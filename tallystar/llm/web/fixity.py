@@ -127,8 +127,8 @@ def damaged_records(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     """``file``, ``ordinal`` and ``status`` of every record in which the replica differs.
 
     A record is ``missing`` without any bytes, ``truncated`` with too few, ``extended`` if it is the
-    last of a file that goes on, and otherwise ``altered``. Bytes inserted or removed in the middle of
-    a file shift, and so alter, all later ranges. Trees of other catalogues raise ``ValueError``.
+    last of a file that goes on, and otherwise ``altered``. Bytes inserted or removed within a file
+    shift, and so alter, all later ranges. Trees of other catalogues raise ``ValueError``.
     """
     if len({(tree.fan_out, tree.height, tree.n_records) for tree in (trusted, replica)}) > 1:
         raise ValueError("the trees were built from different catalogues or with other fan-outs")
@@ -154,7 +154,7 @@ def damaged_records(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
 
 
 def audit(catalogue: DataFrame, trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
-    """Every catalogue entry with its ``status`` in the replica: ``intact``, or how it is damaged."""
+    """Every catalogue entry with its ``status`` in the replica: ``intact``, or its damage."""
     entries = catalogue.drop("status")
     judged = entries.join(damaged_records(trusted, replica), ["file", "ordinal"], "left")
     return judged.fillna({"status": "intact"})

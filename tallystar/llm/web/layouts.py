@@ -30,7 +30,8 @@ _PARTS = {
     "text": ("section", ("entry-content", "article-body", "text")),
     "wrapper": ("main", ("main", "container", "page has-sidebar", "row")),
 }
-_MISLEADING = ("with-ads", "has-comments", "tag-social", "author-page", "no-banner", "sticky-footer")
+_MISLEADING = ("with-ads", "has-comments", "tag-social", "author-page", "no-banner", "fat-footer")
+_OTHER_PASSAGES = ["h2", "h3", "ul", "blockquote", "pre", "table"]
 _PLAIN_PROSE = "The road follows the river for a while, and then it climbs to the old mill."
 
 
@@ -92,7 +93,8 @@ class _Site:
         return f"<{tag}{names}>{inner}</{tag}>"
 
     def _links(self, most_words: int = 2) -> str:
-        links = [f'<a href="/">{self._text(1, most_words, stop=0.1)}</a>' for _ in self._times(2, 7)]
+        labels = [self._text(1, most_words, stop=0.1) for _ in self._times(2, 7)]
+        links = [f'<a href="/">{label}</a>' for label in labels]
         if self._maybe(0.4):
             return self._random.choice((" ", " | ")).join(links)
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
@@ -120,7 +122,8 @@ class _Site:
             case "byline":
                 inner = self._text(2, 7, stop=0.1)
             case "comments":
-                inner = self._heading() + "".join(self._clutter("comment") for _ in self._times(1, 6))
+                inner = self._heading()
+                inner += "".join(self._clutter("comment") for _ in self._times(1, 6))
             case "comment":
                 name = f"<div>{self._text(1, 4, stop=0)}</div>" * self._maybe(0.8)
                 inner = name + self._blurb(120) + '<a href="/">Reply</a>' * self._maybe(0.4)
@@ -135,7 +138,7 @@ class _Site:
         return "".join(self._clutter(part) for part in chances if self._maybe(chances[part]))
 
     def _passage(self, paragraph: str) -> str:
-        kind = self._random.choice((*[paragraph] * 14, "h2", "h3", "ul", "blockquote", "pre", "table"))
+        kind = self._random.choice([paragraph] * 14 + _OTHER_PASSAGES)
         if kind in ("ul", "table"):
             item = "<li>{}</li>" if kind == "ul" else "<tr><td>{}</td></tr>"
             inner = "".join(item.format(self._text(1, 20, True, 0.4)) for _ in self._times(2, 4))

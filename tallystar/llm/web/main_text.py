@@ -122,7 +122,7 @@ def fit(labelled: DataFrame, max_pages: int = MAX_PAGES, steps: int = TRAINING_S
 def fit_without_annotations(pages: DataFrame, max_pages: int = MAX_PAGES) -> BlockModel:
     """Train on a sample of pages that label themselves, and on random layouts of their prose.
 
-    There are at most ``max_pages`` in all, and as many layouts for a small crawl as for a large one.
+    There are at most ``max_pages`` in all, with as many layouts however small the crawl is.
     """
     n_sources = max_pages // (1 + _LAYOUTS_PER_PAGE)
 

@@ -109,7 +109,7 @@ def by_stretch(entries: DataFrame, read: Callable[[pa.Table], pa.Table], fields:
 
 
 def read_pages(entries: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of some or all catalogue entries. Damage raises an error."""
+    """``page_id``, ``url`` and ``html`` of any catalogue entries. Damage raises an error."""
     folder = files.qualified(entries.sparkSession, folder)
 
     def read(stretch: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from importlib import resources
 from itertools import pairwise
 from urllib.parse import urlsplit
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -41,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
                 unread += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark)}/tallystar-tasks.zip"
+    path = f"{scratch_folder(spark)}/tallystar-{uuid4().hex}.zip"
     files.create_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _SUPPLIED.add(spark.sparkContext)

@@ -70,7 +70,8 @@ def test_the_files_are_plain_warc(archive):
 def test_equal_roots_settle_an_audit_without_the_other_nodes(spark, catalogue, archive, trusted):
     copy = shutil.copytree(archive, f"{archive}-copy")
     MerkleTree.build(catalogue, copy, f"{copy}-tree", fan_out=3)
-    only_root = shutil.copytree(f"{copy}-tree", f"{copy}-root", ignore=shutil.ignore_patterns("lev*"))
+    levels = shutil.ignore_patterns("level-*")
+    only_root = shutil.copytree(f"{copy}-tree", f"{copy}-root", ignore=levels)
     assert fixity.damaged_records(trusted, MerkleTree.load(spark, only_root)).isEmpty()
 
 

@@ -18,6 +18,7 @@ from tests.invented import frame
 from tests.llm.made_up import prose
 
 PAGES = "page_id long, url string, html string"
+SOUP = '<p> </p> <li> <td> <tr> <b> </b> <div </div> <svg> < > a "'.split()
 
 # In these pages, {A}, {B} and {C} are the article, and {x} is prose that does not belong to it.
 HAND_WRITTEN = [
@@ -32,7 +33,8 @@ HAND_WRITTEN = [
     <header><h1>{A}</h1><p class="byline">By Someone</p></header><section><p>{B}</p></section>
     <aside><p>{x}</p></aside><section><ul><li>{C}</ul></section><footer>Filed under all</footer>
     </article><section id="comments"><article><p>{x} {x}</p></article>
-    <form><label>Name</label><textarea>{x}</textarea></form></section></main><footer>{x}</footer>""",
+    <form><label>Name</label><textarea>{x}</textarea></form></section></main>
+    <footer>{x}</footer>""",
     """<table><tr><td><a href="/a">Start</a><br><a href="/b">About us</a></td>
     <td><h2>{A}</h2>{B}<br><br>{C}</td></tr>
     <tr><td colspan=2><small>© 1999 The Webmaster</small></td></tr></table>""",
@@ -57,11 +59,12 @@ def model(spark, small_dir) -> main_text.BlockModel:
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
-        ("<p>a<b>b</b> \n c<br>d<p>e &amp;amp; &#x1F600; &nosuch;", ["ab c d", "e &amp; 😀 &nosuch;"]),
+        ("<p>a<b>b</b> \n c<br>d<p>e &amp;amp; &#x1F600; &zz;", ["ab c d", "e &amp; 😀 &zz;"]),
         ("<div>a<p>b</p>c</div>d</span></p>", ["a", "b", "c", "d"]),
         ('a<script>"</p>"</SCRIPT ><!-- <p>x --><style>p{}</style>b', ["ab"]),
         ('<p title="a > b">1 < 2 <![if x]>& 3<?x?></p>', ["1 < 2 & 3"]),
-        ('a<p hidden>x</p><i style="display: none">x</i><svg/>b<noscript><p>x</noscript>', ["a", "b"]),
+        ('a<p hidden>x</p><i style="display: none">x</i>b', ["a", "b"]),
+        ("<svg/>a<noscript><p>x</noscript>", ["a"]),
         ("<b><p>a</b>b</p>c<wbr>d<!-- never closed <p>x", ["ab", "cd"]),
         ("&#" + "9" * 5000 + ";<a href='never closed", ["�"]),
     ],
@@ -71,7 +74,7 @@ def test_markup_is_cut_into_decoded_blocks(source, blocks):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </b> <div </div> <svg> < > a \"".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_breaks_the_extraction(model, parts):
     assert isinstance(model.main_texts(["".join(parts)])[0], str)
 
@@ -95,7 +98,8 @@ def test_pages_unlike_those_in_training_give_their_articles(model, page):
 
 
 def test_most_unseen_layouts_are_extracted_exactly(model):
-    sources, articles = zip(*(restyled([prose(300, n)], 10_000 + n) for n in range(300)), strict=True)
+    unseen = [restyled([prose(300, n)], 10_000 + n) for n in range(300)]
+    sources, articles = zip(*unseen, strict=True)
     texts = model.main_texts(sources)
     assert sum(text == " ".join(main) for text, main in zip(texts, articles, strict=True)) > 270
 

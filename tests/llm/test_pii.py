@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "@", ".", "_", "+", " ", "-", "(", "0", "1.2", "256", "a@b.c", "4111", "1111", "𠮷"]
+FRAGMENTS = [*"a@._+ -(0𠮷", "1.2", "256", "a@b.c", "4111", "1111"]
 
 
 def matches_by_hand(text: str) -> list[tuple]:

@@ -54,7 +54,8 @@ def test_both_encoders_and_the_decoder_agree_with_the_library(tokenizer_file, te
 
 def test_any_ids_are_decoded_like_the_library_does(tokenizer_file):
     chance = random.Random(0)
-    ids = [chance.choices([*range(100, 300), 9_000, 49_407, 50_256, 70_000], k=6) for _ in range(999)]
+    awkward = [*range(100, 300), 9_000, 49_407, 50_256, 70_000]
+    ids = [chance.choices(awkward, k=6) for _ in range(999)]
     expected = library(tokenizer_file).decode_batch(ids, skip_special_tokens=False)
     assert codec(tokenizer_file).decode(pa.array(map(packed, ids))).to_pylist() == expected
 
@@ -192,4 +193,5 @@ def test_an_empty_corpus_has_no_tokens(spark, root):
     sequence_files.write_sequences(docs, root, file, 2)
     assert sequence_files.read_documents(spark, root).isEmpty()
     assert trie_bpe.round_trip(docs, file).isEmpty()
-    assert packing.place_pieces(packing.cut_pieces(docs, file, 0), packing.lanes_for(docs)).isEmpty()
+    pieces = packing.cut_pieces(docs, file, 0)
+    assert packing.place_pieces(pieces, packing.lanes_for(docs)).isEmpty()

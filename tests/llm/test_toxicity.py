@@ -50,7 +50,8 @@ def test_held_out_labels_other_columns_and_partitioning_have_no_effect(spark, sm
 
 
 def test_skip_grams_are_learned_with_few_weights(phrase_model):
-    rude, kind = phrase_model.scores(pa.array(["YOU great Turnip!", "A turnip for you"])).to_pylist()
+    texts = pa.array(["YOU great Turnip!", "A turnip for you"])
+    rude, kind = phrase_model.scores(texts).to_pylist()
     assert rude > 0.9 > 0.1 > kind
     assert len(phrase_model.features) < 20
 
