@@ -56,7 +56,8 @@ def _pairs_of_wide_baskets(wide: DataFrame, min_baskets: int) -> DataFrame:
     Such a pair is found in the narrowest basket that it shares. So a wide basket is expanded only
     for those of its products that lie in ``min_baskets - 1`` still wider ones.
     """
-    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_id"))
+    widest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_id")
+    place = F.row_number().over(widest_first)
     widest = wide.withColumn("place", place).where(F.col("place") < min_baskets)
     others = wide.join(widest, ["invoice_id", "product_id"], "left_anti")
     return links(cut_into_tiles(others, "product_id"))

@@ -45,7 +45,7 @@ class Baskets:
         if sizes.isEmpty():
             return cls(tiles, tiles, None)
         ordinary = whole.unionByName(lookup(split, sizes, "invoice_id", "left_anti"))
-        wide = members(lookup(split, sizes, "invoice_id")).select("invoice_id", "size", "product_id")
+        wide = members(lookup(split, sizes, "invoice_id")).drop("tile", "is_split")
         return cls(tiles, ordinary, materialize(wide))
 
 

@@ -18,7 +18,7 @@ from tallystar.sources.scratch import materialize
 _PRIOR_INVOICES = 10
 
 
-def recommend(billed_lines: DataFrame, k: int = 10) -> DataFrame:
+def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
     """Each buyer's ``k`` best products among those sold that they have not bought, with scores.
 
     The score is the product's share of all purchases, plus the mean pull that the buyer's own
@@ -26,7 +26,7 @@ def recommend(billed_lines: DataFrame, k: int = 10) -> DataFrame:
     and the ``k`` most popular new ones finds the exact best ``k`` of the whole catalogue. Histories
     and invoices count whole, however long they are.
     """
-    purchases = materialize(billed_lines.select("invoice_id", "customer_id", "product_id").distinct())
+    purchases = materialize(lines.select("invoice_id", "customer_id", "product_id").distinct())
     bought = count_by(purchases, "customer_id", "product_id", name="n")
     buyers, popularity, pairs = together(
         purchases.sparkSession,

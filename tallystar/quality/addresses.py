@@ -33,8 +33,8 @@ def repair_addresses(customers: DataFrame) -> DataFrame:
 
     Every field that could be the postal code gives one reading of an address, and the reading
     that the other addresses bear out best is taken. A rare name one slip of the pen away from a
-    commoner one is corrected, and so is a rare code with two digits swapped. Missing parts are taken
-    from addresses that share the others, and names get their usual spelling.
+    commoner one is corrected, and so is a rare code with two digits swapped. Missing parts are
+    taken from addresses that share the others, and names get their usual spelling.
 
     ``status`` is the gravest that applies of ``sound``, ``tidied``, ``respelled``, ``completed``
     and ``incomplete``. ``confidence`` is the share of comparable addresses that agree with what
@@ -84,7 +84,7 @@ def _readings() -> Column:
 
     def read(tail: Column) -> Column:
         starts = F.transform(tail, lambda f, i: F.when(f.rlike(_POSTAL_SHAPE) | (f == ""), i + 1))
-        coded = F.transform(F.array_compact(starts), lambda at: parts(F.slice(tail, at, len(PARTS))))
+        coded = F.transform(F.array_compact(starts), lambda i: parts(F.slice(tail, i, len(PARTS))))
         uncoded = parts(F.array_prepend(F.array_remove(tail, ""), ""))
         has_code = F.exists(tail, lambda field: field.rlike(_POSTAL_SHAPE))
         return F.array_distinct(F.when(has_code, coded).otherwise(F.array_prepend(coded, uncoded)))

@@ -26,9 +26,9 @@ def take_arrivals(
 ) -> None:
     """Call ``take`` with the rows of each table, and the number, of every unfinished batch.
 
-    The first run cuts the files that it finds at the ``cutoffs`` of ``loaded_at``. A later run makes
-    one batch of the files that are new, whatever times their rows carry. Batches are recorded in
-    ``folder`` before they are taken, so after a stop they come again with the same rows, and
+    The first run cuts the files that it finds at the ``cutoffs`` of ``loaded_at``. A later run
+    makes one batch of the files that are new, whatever times their rows carry. Batches are recorded
+    in ``folder`` before they are taken, so after a stop they come again with the same rows, and
     ``take`` must skip what it has already done. Files of finished batches may be removed, but one
     that changes its size raises ``RewrittenSource``.
     """

@@ -55,7 +55,8 @@ def billed_lines(
     before the other joins. Customers are joined to the invoices, which are fewer than the lines.
     """
     lines = lookup(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id")
-    lines = lookup(lines, sources.prices.select("price_id", "unit_price", "discount_pct"), "price_id")
+    tariffs = sources.prices.select("price_id", "unit_price", "discount_pct")
+    lines = lookup(lines, tariffs, "price_id")
     if not of_product:
         return lookup(lines, sources.products, "product_id", "left_semi")
     products = sources.products.select("product_id", *product_attributes())

@@ -29,7 +29,8 @@ def summary_table(spark: SparkSession, path: str) -> Table:
 
 def sources_of_months(sources: Invoicing, months: Collection[tuple[int, int]]) -> Invoicing:
     """The sources narrowed to the invoices of some months and, if those are few, to their lines."""
-    invoices, lines = sources.invoices.where(in_months("invoice_date", months)), sources.invoice_lines
+    invoices = sources.invoices.where(in_months("invoice_date", months))
+    lines = sources.invoice_lines
     if is_small_beside(invoices, lines.count()):
         lines = referred_to(lines, invoices, "invoice_id")
     return replace(sources, invoices=invoices, invoice_lines=lines)

@@ -33,7 +33,8 @@ def test_the_grand_total_is_ranked_with_the_sales_of_no_year(spark, tmp_path):
 
 
 def test_a_band_without_revenue_ranks_first_and_ties_leave_a_gap(spark, tmp_path):
-    customers = [(c, "F", date(born, 1, 1), None) for c, born in enumerate([1990, 1970, 1960, 1940])]
+    years = [1990, 1970, 1960, 1940]
+    customers = [(c, "F", date(born, 1, 1), None) for c, born in enumerate(years)]
     sales = [(c, 1, DAY, quantity, "2") for c, quantity in enumerate([5, 5, None, 1])]
     ranking = reports.age_band_ranking(spark, shop(tmp_path, sales, customers=customers))
     expected = [("46-60 ans", None, 1), ("<30 ans", 10, 2), ("30-45 ans", 10, 2), (">60 ans", 2, 4)]
@@ -87,7 +88,8 @@ def test_repeated_keys_count_copies_and_take_nulls_as_equal(spark, tmp_path):
     lines = [(0, 1, 1, 0, LATE)] * 2 + [(0, 1, 2, 0, LATE)] + [(None, 7, 1, 0, LATE)] * 2
     folder = shop(tmp_path, [(5, 1, DAY, 1, "1")], invoice_lines=lines)
     expected = [("invoice_lines", "0|1", 3), ("invoice_lines", "|7", 2)]
-    assert_rows(quality.duplicate_keys(spark, folder), [*expected, ("fact_sales", "5|1|60-2010", 2)])
+    expected += [("fact_sales", "5|1|60-2010", 2)]
+    assert_rows(quality.duplicate_keys(spark, folder), expected)
 
 
 def test_invoices_are_duplicates_whatever_the_order_and_repeats_of_their_lines(spark, tmp_path):

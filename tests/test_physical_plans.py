@@ -108,7 +108,8 @@ def test_years_and_months_reach_the_invoice_scan_as_ranges(spark, medium_dir, as
 def test_the_mart_splits_a_hot_customer_or_product(spark, medium_dir, as_if_huge, hot_key):
     tables = read_mart(spark, medium_dir)
     sales = tables.sales.dropna().repartition(8)
-    skewed = F.when(F.pmod(F.xxhash64("*"), 4) == 0, F.col(hot_key)).otherwise(sales.first()[hot_key])
+    keeps_its_own = F.pmod(F.xxhash64("*"), 4) == 0
+    skewed = F.when(keeps_its_own, F.col(hot_key)).otherwise(sales.first()[hot_key])
     cells = mart.totals(replace(tables, sales=sales.withColumn(hot_key, skewed)), *mart.CUBE_KEYS)
     cells.collect()
     assert re.findall(r"Join\(skew=true\) \[~(\w+)#", physical_plan(cells)) == [hot_key]

@@ -114,8 +114,9 @@ def test_only_a_materialized_copy_can_be_released(spark, pairs):
 
 def test_a_failed_export_leaves_the_earlier_one(spark, root, pairs):
     export(pairs((1, 1)), root, "report")
+    broken = pairs((2, 2)).repartition(2).withColumn("n", F.raise_error("disk full").cast("long"))
     with pytest.raises(Exception, match="disk full"):
-        export(pairs((2, 2)).repartition(2).where(F.raise_error("disk full").isNull()), root, "report")
+        export(broken, root, "report")
     assert_rows(spark.read.parquet(f"{root}/report"), [(1, 1)])
 
 

@@ -115,6 +115,15 @@ def test_a_later_load_knows_the_records_and_invoices_of_earlier_ones(spark, root
         ledger.load(frame(spark, "invoice_lines", []))
 
 
+def test_the_ledger_warns_of_source_rows_that_it_will_not_take(spark, root, caplog):
+    ledger, no_lines = Ledger(spark, root), frame(spark, "invoice_lines", [])
+    for _ in range(2):
+        ledger.open(frame(spark, "invoices", []), no_lines)
+    assert "staged" not in caplog.text
+    ledger.open(frame(spark, "invoices", [(1, 1, DAY, LATE)]), no_lines)
+    assert "only as staged records" in caplog.text
+
+
 def test_a_line_waits_for_its_invoice(spark, tmp_path, root):
     folder = shop(tmp_path, [(1, 1, DAY, 1, "1")], invoices=[(0, 1, DAY, LATE)])
     sources, growing = read_invoicing(spark, folder), IncrementalFact(spark, root)
@@ -233,7 +242,7 @@ def test_times_of_day_count_toward_ages_but_not_toward_days(spark, tmp_path, roo
     folder = str(tmp_path / "times")
     for name in INVOICING_TABLES:
         rows = read_table(spark, str(tmp_path / "days"), name)
-        timed = {column: wall_clock(time) for column, time in times.items() if column in rows.columns}
+        timed = {column: wall_clock(times[column]) for column in rows.columns if column in times}
         rows.withColumns(timed).write.parquet(table_path(folder, name))
     star = StarStore(spark, root).refresh(read_invoicing(spark, folder))
     assert_rows(star.dim_customer, [(1, "F", "<30 ans")])
