@@ -53,6 +53,7 @@ def _suspects(probed: DataFrame) -> DataFrame:
 def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     return (
         map_column(texts_of(docs), "text", shingling.sets, SET_FIELDS)
+        .where(F.size("shingles") > 0)
         .groupBy("digest")
         .agg(
             F.count("*").alias("n_copies"),

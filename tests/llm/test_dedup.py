@@ -102,7 +102,8 @@ def test_dropping_copies_leaves_one_whole_row_of_each_text(spark, monkeypatch, m
     ("n_words", "percent", "block_rows"), [(4, 85, 8), (5, 80, 1024), (1, 50, 3)]
 )
 def test_the_join_finds_exactly_the_links_of_brute_force(spark, n_words, percent, block_rows):
-    rows = ODD_ROWS + related_texts()
+    wordless_under_linked_ids = [(9, ""), (9, None), (None, " ")]
+    rows = ODD_ROWS + wordless_under_linked_ids + related_texts()
     linked = jaccard.jaccard_components(documents(spark, rows), n_words, percent / 100, block_rows)
     assert_rows(linked.drop("text_key", "cluster"), components_by_hand(rows, n_words, percent))
 
