@@ -7,24 +7,28 @@ Every task attempt writes a file of its own name. The archive consists of the re
 import gzip
 import hashlib
 import re
-from collections.abc import Callable, Mapping
+import zlib
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
 from itertools import chain
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.corpus import whole_text
-from tallystar.llm.workers import Batches, in_slices, locate, map_batches, ship_library
+from tallystar.llm.workers import Batches, bounds_of, in_slices, locate, map_batches, ship_library
 from tallystar.sources import files
 
 _CATALOGUE = "file string, ordinal long, offset long, length long, page_id long, url string"
 # A file is read in stretches of this size, so that a large one is shared among tasks.
 _STRETCH_BYTES = 16 << 20
+_CHUNK_BYTES = 1 << 15
+_GZIP_WINDOW = zlib.MAX_WBITS + 16
 _NO_URL = "about:blank"
 
 
@@ -35,10 +39,30 @@ def _record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n", level, mtime=0)
 
 
-def _block(record: bytes) -> bytes:
-    header, _, rest = gzip.decompress(record).partition(b"\r\n\r\n")
-    fields = dict(line.split(b": ", 1) for line in header.split(b"\r\n")[1:])
-    return rest[: int(fields[b"Content-Length"])]
+def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's header fields, with their names in lower case, and its block."""
+    header, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = re.split(r"\r\n(?![ \t])", header.decode(errors="replace"))
+    if not version.startswith("WARC/"):
+        raise ValueError(f"a record begins with {version[:20]!r}")
+    named = (line.partition(":") for line in lines)
+    fields = {name.lower(): re.sub(r"\r\n\s+", " ", value).strip() for name, _, value in named}
+    return fields, rest[: int(fields["content-length"])]
+
+
+def _members(source: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+    """The stored length of each gzip member of a file, and enough of it to hold its header."""
+    unread = b""
+    while unread := unread or source.read(_CHUNK_BYTES):
+        inflater, length, head = zlib.decompressobj(_GZIP_WINDOW), 0, b""
+        while not inflater.eof:
+            if not (unread := unread or source.read(_CHUNK_BYTES)):
+                raise EOFError("a file ends within a record")
+            content = inflater.decompress(unread)
+            head += b"" if b"\r\n\r\n" in head else content
+            length += len(unread) - len(inflater.unused_data)
+            unread = inflater.unused_data
+        yield length, head
 
 
 def _target(url: str | None) -> str:
@@ -99,6 +123,30 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/catalogue")
 
 
+def index_archive(spark: SparkSession, folder: str, pattern: str = "*.warc.gz") -> DataFrame:
+    """A catalogue, without page ids, of sound files that another tool wrote. Store it for reuse."""
+
+    def index(batches: Batches) -> Batches:
+        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            file_system, path = locate(uri)
+            with file_system.open_input_stream(path, None, 1 << 20) as source:
+                headers = ((length, _parsed(head)[0]) for length, head in _members(source))
+                found = [(length, fields.get("warc-target-uri")) for length, fields in headers]
+            lengths = np.array([length for length, _ in found], np.int64)
+            columns = {
+                "file": pa.array([uri.rpartition("/")[2]] * len(found), pa.string()),
+                "ordinal": np.arange(len(found)),
+                "offset": bounds_of(lengths)[:-1],
+                "length": lengths,
+                "page_id": pa.nulls(len(found), pa.int64()),
+                "url": pa.array([url for _, url in found], pa.string()),
+            }
+            yield pa.record_batch(columns)
+
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return map_batches(listing.select("path"), index, _CATALOGUE)
+
+
 def by_stretch(entries: DataFrame, read: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
     """Hand ``read`` the catalogue entries of one stretch of one file at a time, in their order."""
     ship_library(entries.sparkSession)
@@ -108,15 +156,24 @@ def by_stretch(entries: DataFrame, read: Callable[[pa.Table], pa.Table], fields:
     )
 
 
-def read_pages(entries: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of any catalogue entries. Damage raises an error."""
+def read_records(entries: DataFrame, folder: str) -> DataFrame:
+    """``page_id``, ``url``, ``headers`` and ``block`` of catalogue entries. Damage is an error."""
     folder = files.qualified(entries.sparkSession, folder)
 
     def read(stretch: pa.Table) -> pa.Table:
         file_system, path = locate(f"{folder}/{stretch['file'][0]}")
         ranges = zip(stretch["length"].to_pylist(), stretch["offset"].to_pylist(), strict=True)
         with file_system.open_input_file(path) as source:
-            html = [_block(source.read_at(length, offset)).decode() for length, offset in ranges]
-        return stretch.select(["page_id", "url"]).append_column("html", pa.array(html))
+            records = [_parsed(gzip.decompress(source.read_at(*place))) for place in ranges]
+        headers = pa.array([fields for fields, _ in records], pa.map_(pa.string(), pa.string()))
+        described = stretch.select(["page_id", "url"]).append_column("headers", headers)
+        return described.append_column("block", pa.array([block for _, block in records]))
+
+    fields = "page_id long, url string, headers map<string, string>, block binary"
+    return by_stretch(entries, read, fields)
 
-    return by_stretch(entries, read, "page_id long, url string, html string")
+
+def read_pages(entries: DataFrame, folder: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` that ``write_archive`` stored for catalogue entries."""
+    html = F.col("block").cast("string").alias("html")
+    return read_records(entries, folder).select("page_id", "url", html)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.web import fixity, warc
 from tallystar.llm.web.fixity import MerkleTree
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.invented import frame
 from tests.llm.made_up import CLASHING, prose
 
@@ -67,6 +67,22 @@ def test_the_files_are_plain_warc(archive):
     assert len(identities) == len(ROWS)
 
 
+def test_the_catalogue_can_be_rebuilt_from_the_files_alone(spark, catalogue, archive):
+    rebuilt = warc.index_archive(spark, str(archive)).drop("page_id", "url")
+    assert_rows(rebuilt, rows_of(catalogue.drop("page_id", "url")))
+
+
+def test_records_of_another_tool_are_read_with_their_headers(spark, tmp_path):
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length:0\r\nNote: a\r\n\tb\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Target-URI: dns:example.org\r\nContent-Length: 2\r\n\r\n\xff\n\r\n\r\n",
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = warc.read_records(warc.index_archive(spark, str(tmp_path)), str(tmp_path))
+    expected = [(None, "a b", b""), ("dns:example.org", None, b"\xff\n")]
+    assert_rows(found.select("url", "headers.note", "block"), expected)
+
+
 def test_equal_roots_settle_an_audit_without_the_other_nodes(spark, catalogue, archive, trusted):
     copy = shutil.copytree(archive, f"{archive}-copy")
     MerkleTree.build(catalogue, copy, f"{copy}-tree", fan_out=3)
