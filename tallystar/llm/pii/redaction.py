@@ -119,5 +119,9 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     redacted = _of_text(docs, tagger, _redacted, "string")
     changes = {"text": redacted, "n_chars": F.length(redacted)}
     return docs.withColumns(
-        {name: F.coalesce(value, name) for name, value in changes.items() if name in docs.columns}
+        {
+            name: F.coalesce(value.cast(docs.schema[name].dataType), name)
+            for name, value in changes.items()
+            if dict(docs.dtypes).get(name) in ("string", "int", "bigint")
+        }
     )
