@@ -32,9 +32,14 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def id_key() -> Column:
+    """An id to join on. Rows without one share the key 0 with the rows of that id."""
+    return F.coalesce(doc_id(), F.lit(0)).alias("id_key")
+
+
 def text_key() -> Column:
-    """A hash that tells apart the different texts of rows that share an id."""
-    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
+    """A hash that tells apart the different rows with one ``id_key``."""
+    return F.xxhash64(F.isnull("doc_id"), F.col("text").cast("string")).alias("text_key")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -45,17 +50,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def filter_by_keys(
     docs: DataFrame, stored: DataFrame, keys: Mapping[str, Column], how: str
 ) -> DataFrame:
-    """Semi- or anti-join documents to a stored table of keys, with null equal to null.
+    """Semi- or anti-join documents to a stored table of keys that are never null.
 
     ``keys`` maps the table's columns to expressions over ``docs``. A table that is counted and
     found small is broadcast, so the texts stay where they are; otherwise they are shuffled once.
     """
-    name = "_" + max(docs.columns, key=len)
-    table = stored.select(F.struct(*keys).alias(name))
+    unused = "_" * max(map(len, docs.columns))
+    table = stored.select(*(F.col(key).alias(unused + key) for key in keys))
     if stored.count() <= MAX_BROADCAST_KEYS:
         table = F.broadcast(table)
-    same = [value.eqNullSafe(table[0][key]) for key, value in keys.items()]
-    return docs.join(table, same, how)
+    return docs.join(table, [value == F.col(unused + key) for key, value in keys.items()], how)
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -63,8 +67,10 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows without a verdict stay. Of rows with the same id and text, one stays if any is kept.
     """
-    keys = {"doc_id": doc_id(), "text_key": text_key()}
-    fates = verdicts.groupBy(*keys).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    keys = {"id_key": id_key(), "text_key": text_key()}
+    fates = verdicts.groupBy(id_key(), "text_key").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n_rows")
+    )
     thinned = materialize(fates.where(~F.col("kept") | (F.col("n_rows") > 1)))
     untouched = filter_by_keys(docs, thinned, keys, "left_anti")
     repeated = thinned.where("kept")

@@ -19,6 +19,7 @@ from tallystar.llm.corpus import (
     apply_verdicts,
     doc_id,
     filter_by_keys,
+    id_key,
     text_key,
     texts_of,
     whole_text,
@@ -37,7 +38,7 @@ THRESHOLD = 0.8
 
 def _suspects(probed: DataFrame) -> DataFrame:
     """The ids whose probes recur enough. Rows that share an id are pooled, which can only add."""
-    probed = probed.where(F.col("n_shingles") > 0)
+    probed = probed.where(F.col("n_shingles") > 0).withColumn("doc_id", id_key())
     unique = (
         probed.select("doc_id", F.explode("probe").alias("shingle"))
         .groupBy("shingle")
@@ -60,7 +61,7 @@ def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
             F.min("doc_id").alias("least_id"),
             F.first("shingles").alias("shingles"),
         )
-        .withColumn("set_id", F.monotonically_increasing_id())
+        .withColumns({"set_id": F.monotonically_increasing_id(), "n_shingles": F.size("shingles")})
     )
 
 
@@ -114,7 +115,7 @@ def jaccard_components(
     suspects = materialize(_suspects(probed))
     rows = supersede(probed, probed.drop("probe", "n_needed"))
 
-    suspected = filter_by_keys(docs, suspects, {"doc_id": doc_id()}, "left_semi")
+    suspected = filter_by_keys(docs, suspects, {"doc_id": id_key()}, "left_semi")
     sets = supersede(suspects, _distinct_sets(suspected, shingling))
     links = BlockedProduct(bound, block_rows, count_links).links(sets)
     roots = component_roots(links, "set_id", "linked_to")

@@ -38,7 +38,7 @@ class BlockedProduct:
     count_links: bool = True
 
     def links(self, sets: DataFrame) -> DataFrame:
-        """The stored ``LINK_FIELDS`` of stored sets: ``set_id``, ``n_copies`` and ``shingles``."""
+        """Store the links of stored ``set_id``, ``n_copies``, ``shingles`` and ``n_shingles``."""
         matrix = materialize(self._matrix(sets))
         members = materialize(self._gathered(matrix))
         if not self.count_links:
@@ -58,15 +58,16 @@ class BlockedProduct:
 
     def _matrix(self, sets: DataFrame) -> DataFrame:
         """Each set's ``shared`` shingles, rarest first, and the ``prefix`` where partners meet."""
-        sizes = sets.withColumn("n_shingles", F.size("shingles"))
-        entries = sizes.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        sizes = sets.select("set_id", "n_copies", "n_shingles")
+        entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
         recurring = count_by(entries, "shingle", name="n_sets").where(F.col("n_sets") > 1)
         by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"]
         to_spare = F.size("shared") - self._least_shared("n_shingles")
         return (
             lookup(entries, recurring, "shingle")
-            .groupBy("set_id", "n_copies", "n_shingles")
+            .groupBy("set_id")
             .agg(by_rarity.alias("shared"))
+            .join(sizes, "set_id")
             .where(to_spare >= 0)
             .withColumn("prefix", F.slice("shared", 1, to_spare + 1))
         )

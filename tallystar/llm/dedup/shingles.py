@@ -16,7 +16,7 @@ PROBE_FIELDS = "digest binary, n_shingles long, probe array<long>, n_needed long
 SET_FIELDS = "digest binary, shingles array<long>"
 
 # A probe is longer than it has to be by one shingle in this many, which makes it selective.
-_SPARE_EVERY = 20
+_SPARE_EVERY = 12
 
 
 @dataclass(frozen=True)

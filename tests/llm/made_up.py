@@ -42,6 +42,7 @@ ODD_ROWS = [
     (10, "and that id with quite another"),
     (None, "a text without an id"),
     (None, "One"),
+    (0, "a text without an id"),
     (-(2**63), "the lowest and the highest id"),
     (2**63 - 1, "The lowest and the highest id"),
     (11, prose(30_000, 0)),

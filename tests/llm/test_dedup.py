@@ -94,6 +94,7 @@ def test_dropping_copies_leaves_one_whole_row_of_each_text(spark, monkeypatch, m
     docs = documents(spark, ODD_ROWS)
     kept = exact.drop_copies(docs, "largest")
     gone = {(1, None), (4, "One"), (None, "One"), (-(2**63), "the lowest and the highest id")}
+    gone.add((None, "a text without an id"))
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS) - gone)
 
@@ -148,6 +149,7 @@ def test_dropping_near_copies_leaves_the_smallest_id_and_all_wordless_rows(spark
     docs = documents(spark, [*ODD_ROWS, (21, text), (20, f"{text} more"), (None, f"And {text}")])
     kept = jaccard.drop_near_copies(docs)
     gone = {(5, "one"), (None, "One"), (2**63 - 1, "The lowest and the highest id")}
+    gone.add((None, "a text without an id"))
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS) - gone | {(20, f"{text} more")})
 
