@@ -93,16 +93,19 @@ def _openers(page: Page) -> dict[Element, str]:
     return openers
 
 
-def _core(page: Page, hints: dict[Element, Marks], openers: dict[Element, str]) -> Element:
+def _core(
+    page: Page, hints: dict[Element, Marks], openers: dict[Element, str], listed: set[Element]
+) -> Element:
     """The element that most directly holds the most paragraphs of promising text."""
     credit: Counter = Counter()
     for block in page.blocks:
         marks = hints[block.element]
         doubt = 0.01 if "comments" in marks else 0.1 ** len(marks - _CONTENT)
+        doubt *= 0.5 if block.element in listed else 1
         worth = sqrt(len(block.text)) * (1 - block.link_share) * doubt
         shares = (1, 0.7, 0.35) if block.element.tag in _HOLDERS else (0, 1, 0.5)
         for element, share in zip(_lineage(block.element, 3), shares, strict=False):
-            credit[element] += worth * share * (4 if "content" in marks else 1)
+            credit[element] += worth * share * (2 if "content" in marks else 1)
 
     def promise(element: Element) -> float:
         titles = (openers[element], openers.get(element.parent))
@@ -124,6 +127,30 @@ def _places(page: Page, core: Element) -> list[int | str]:
     return places
 
 
+def _story(page: Page, core: Element, openers: dict[Element, str]) -> set[Element]:
+    """The nearest article, or else titled element, around the core, with all that it contains."""
+    around = _lineage(core)
+    roots = [one for one in around if one.tag == "article"]
+    roots += [one for one in around[:2] if openers[one] in ("h1", "h2")]
+    story = {(roots or around)[0]}
+    for element in page.elements:
+        if element.parent in story:
+            story.add(element)
+    return story
+
+
+def _path(element: Element) -> tuple:
+    return tuple((one.tag, one.names) for one in _lineage(element, 2))
+
+
+def _usual_path(page: Page, places: list[int | str]) -> tuple:
+    """The tags and names, of an element and its parent, that hold the most text in the core."""
+    lengths: Counter = Counter()
+    for block, place in zip(page.blocks, places, strict=True):
+        lengths[_path(block.element)] += len(block.text) if isinstance(place, int) else 0
+    return max(lengths, key=lengths.get)
+
+
 def _text_features(page: Page) -> list[list[str]]:
     """The length and link density of each block, and of the blocks with the same parent."""
     counts, lengths, linked = Counter(), Counter(), Counter()
@@ -131,6 +158,7 @@ def _text_features(page: Page) -> list[list[str]]:
         counts[block.element.parent] += 1
         lengths[block.element.parent] += len(block.text)
         linked[block.element.parent] += len(block.text) * block.link_share
+    longest = max(lengths.values())
     return [
         [
             f"length {min(9, len(block.text).bit_length())}",
@@ -138,6 +166,7 @@ def _text_features(page: Page) -> list[list[str]]:
             f"sentence {block.text.endswith(_SENTENCE_ENDS)}",
             f"copyright {'©' in block.text}",
             f"blocks around {min(4, counts[parent].bit_length())} {block.element.tag in _HOLDERS}",
+            f"share around {4 * (lengths[parent] - linked[parent]) // longest}",
             f"links around {round(3 * linked[parent] / lengths[parent])}",
         ]
         for block in page.blocks
@@ -145,35 +174,59 @@ def _text_features(page: Page) -> list[list[str]]:
     ]
 
 
+def _structure_features(
+    page: Page, core: Element, openers: dict[Element, str], listed: set[Element]
+) -> list[list[str]]:
+    """Where each block stands toward the core, and how much it looks like the core's text."""
+    places = _places(page, core)
+    usual, story = _usual_path(page, places), _story(page, core, openers)
+    title = openers[core] or openers.get(core.parent)
+    described, past_title = [], False
+    for block, place in zip(page.blocks, places, strict=True):
+        element, parent = block.element, block.element.parent
+        past_title |= element.tag == "h1"
+        kind, is_usual = f"{element.tag} named {bool(element.names)}", _path(element) == usual
+        features = [
+            f"story {element in story}",
+            f"place {place} heading {element.tag in _HEADINGS} holder {element.tag in _HOLDERS}",
+            f"usual {is_usual} listed {element in listed}",
+            f"usual {is_usual} {kind}",
+            f"story {element in story} {kind} usual tag {element.tag == usual[0][0]}",
+            f"place {place} past title {past_title} beside {parent is core.parent}",
+            f"place {place} core title {title} listed {element in listed}",
+            f"opened by {openers.get(parent)} holder {element.tag in _HOLDERS}",
+        ]
+        described.append(features)
+    return described
+
+
 def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that each block has."""
+    """The names of the features that each block has.
+
+    A block whose ancestors are named as clutter is described by those names. Text and structure
+    speak only for the others, so that they cannot outvote what the page says outright.
+    """
     if not page.blocks:
         return []
-    hints, tags, openers = inherited_hints(page), inherited_tags(page), _openers(page)
-    core, listed = _core(page, hints, openers), _listed(page)
+    hints, tags = inherited_hints(page), inherited_tags(page)
+    openers, listed = _openers(page), _listed(page)
+    core = _core(page, hints, openers, listed)
     # A wrapper named ``has-sidebar`` around the core says nothing about what it wraps.
     nearer_hints = inherited_hints(page, ignored=frozenset(_lineage(core)))
     has_content = any("content" in hints[block.element] for block in page.blocks)
     has_marks = any(nearer_hints[block.element] - _CONTENT for block in page.blocks)
 
-    described, past_title = _text_features(page), False
-    for block, place, features in zip(page.blocks, _places(page, core), described, strict=True):
-        element, parent = block.element, block.element.parent
-        past_title |= element.tag == "h1"
-        warnings = nearer_hints[element] - _CONTENT
-        in_content = "content" in hints[element]
-        standing = "marked" if warnings else f"{in_content}-{has_content}"
-        features += [
-            f"tag {element.tag} named {bool(element.names)}",
-            f"tag {element.tag} {standing}",
-            f"page {standing} {has_marks}",
-            f"place {place} {standing}",
-            f"place {place} title {past_title} beside {parent is core.parent}",
-            f"place {place} listed {element in listed}",
-            f"opened by {openers.get(parent)}",
-            f"all links {block.link_share > 0.6} {standing}",
-            *(f"under {tag}" for tag in tags[element]),
-            *(f"within {hint}" for hint in hints[element]),
-            *(f"marked {hint} {element.tag in _HEADINGS and in_content}" for hint in warnings),
-        ]
+    described, structures = [], _structure_features(page, core, openers, listed)
+    for block, text, structure in zip(page.blocks, _text_features(page), structures, strict=True):
+        element = block.element
+        in_content = "content" in hints[element] or "article" in tags[element]
+        if warnings := nearer_hints[element] - _CONTENT:
+            is_title = element.tag in ("h1", "h2") and in_content
+            described.append(["marked", *(f"marked {hint} title {is_title}" for hint in warnings)])
+            continue
+        general = [*structure[:3], f"tag {element.tag}", f"all links {block.link_share > 0.6}"]
+        general += [f"page marks {has_marks}", f"wrapped {bool(hints[element] - _CONTENT)}"]
+        by_content = [f"{feature} content {in_content} of {has_content}" for feature in general]
+        ancestry = [f"under {tag}" for tag in tags[element]]
+        described.append([*general, *by_content, *structure[3:], *ancestry, *text])
     return described

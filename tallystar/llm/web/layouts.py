@@ -5,6 +5,7 @@ also learns to do without such help, their prose is set anew in random layouts:
 with telling class names, with meaningless ones and as tables.
 """
 
+from collections.abc import Sequence
 from html import escape
 from random import Random
 
@@ -31,7 +32,8 @@ _PARTS = {
     "wrapper": ("main", ("main", "container", "page has-sidebar", "row")),
 }
 _MISLEADING = ("with-ads", "has-comments", "tag-social", "author-page", "no-banner", "fat-footer")
-_OTHER_PASSAGES = ["h2", "h3", "ul", "blockquote", "pre", "table"]
+_OTHER_PARAGRAPHS = ("div", "div class=z", "bare")
+_OTHER_PASSAGES = ("h2", "h3", "ul", "blockquote", "pre", "table", "figure")
 _PLAIN_PROSE = "The road follows the river for a while, and then it climbs to the old mill."
 
 
@@ -62,6 +64,10 @@ class _Site:
             part: random.choice(names) if self._is_marked else f"c{random.randrange(1000)}"
             for part, (_, names) in _PARTS.items()
         }
+        # Even a site that names its parts may leave some of them unnamed.
+        self._unnamed = {part for part in _PARTS if part != "article" and self._maybe(0.12)}
+        self._unnamed |= {"comment"} if "comments" in self._unnamed else set()
+        self._classes |= {part: f"c{random.randrange(1000)}" for part in sorted(self._unnamed)}
         if self._maybe(0.2):
             self._classes[random.choice(("wrapper", "article"))] += " " + random.choice(_MISLEADING)
         self.main: list[str] = []
@@ -87,8 +93,11 @@ class _Site:
     def _part(self, part: str, inner: str) -> str:
         if self._style == "table" and part in ("menu", "footer", "article"):
             return f"</td><td>{inner}</td>{'<tr>' * self._maybe(0.5)}<td>"
-        tag = _PARTS[part][0] if self._style == "semantic" or part == "form" else "div"
-        needs_name = tag in ("div", "section") or self._maybe(0.4)
+        is_semantic = self._style == "semantic" and (part not in self._unnamed or part == "comment")
+        tag = _PARTS[part][0] if is_semantic or part == "form" else "div"
+        if tag == "div" and "<" not in inner and self._is_marked and part not in self._unnamed:
+            tag = self._random.choice(("div", "p"))
+        needs_name = tag in ("div", "section", "p") or self._maybe(0.4)
         names = f' class="{self._classes[part]}"' if needs_name else ""
         return f"<{tag}{names}>{inner}</{tag}>"
 
@@ -137,36 +146,45 @@ class _Site:
     def _some(self, **chances: float) -> str:
         return "".join(self._clutter(part) for part in chances if self._maybe(chances[part]))
 
-    def _passage(self, paragraph: str) -> str:
-        kind = self._random.choice([paragraph] * 14 + _OTHER_PASSAGES)
+    def _insets(self, **chances: float) -> str:
+        """Clutter within an article. Without a name, nothing would tell it from the article."""
+        named = {part: chance for part, chance in chances.items() if part not in self._unnamed}
+        return self._some(**named) if self._is_marked else ""
+
+    def _passage(self, paragraph: str, others: Sequence[str] = _OTHER_PASSAGES) -> str:
+        kind = self._random.choice([*[paragraph] * 10, *others])
         if kind in ("ul", "table"):
             item = "<li>{}</li>" if kind == "ul" else "<tr><td>{}</td></tr>"
             inner = "".join(item.format(self._text(1, 20, True, 0.4)) for _ in self._times(2, 4))
         elif kind in ("h2", "h3"):
             inner = self._text(1, 9, True, stop=0.2)
-        elif kind == "blockquote":
-            inner = f"<p>{self._text(6, 60, True)}</p>"
+        elif kind in ("blockquote", "figure"):
+            tag = "figcaption" if kind == "figure" else "p"
+            inner = f"<{tag}>{self._text(4, 60, True)}</{tag}>"
         else:
-            inner = self._text(*self._random.choice(((2, 20), (15, 120), (15, 120))), True)
-        inset = self._some(advert=0.06, aside=0.03, form=0.02) if self._is_marked else ""
+            inner = self._text(*(2, 20) if others and self._maybe(0.3) else (20, 120), True)
+        inset = self._some(advert=0.1, form=0.02) + self._insets(aside=0.03)
         if self._maybe(0.04):
             lead = f'<p><a href="/">{self._text(2, 3, stop=0)} {self._text(1, 3, stop=0.1)}</a></p>'
             inset += lead if self._maybe(0.5) else f"<div>{self._links(8)}</div>"
-        return f"{inner}<hr>" if kind == "bare" else f"<{kind}>{inner}</{kind}>{inset}"
+        if kind == "bare":
+            return f"{inner}<hr>"
+        return f"<{kind}>{inner}</{kind.split()[0]}>{inset}"
 
     def _article(self) -> str:
         tag = "h1" if self._maybe(0.8) else "h2"
         title = f"<{tag}>{self._text(2, 12, True, stop=0.3)}</{tag}>" if self._maybe(0.9) else ""
-        ending = ""
-        if self._is_marked:
-            title += self._some(byline=0.3, social=0.1)
-            ending = self._some(social=0.2, aside=0.1, footer=0.15, comments=0.15)
+        title += self._insets(byline=0.3, social=0.1)
+        ending = self._insets(social=0.2, aside=0.1, footer=0.15, comments=0.15)
+        ending += f"<p>&copy; {self._text(2, 12)}</p>" * self._maybe(0.05)
         if self._style == "semantic" and self._maybe(0.3):
             title = f"<header>{title}</header>"
-        paragraph = "p" if self._maybe(0.75) else self._random.choice(("div", "bare"))
+        paragraph = "p" if self._maybe(0.7) else self._random.choice(_OTHER_PARAGRAPHS)
+        n_sections = self._random.choice((1, 1, 1, 2, 3, 5))
         sections = [
-            "".join(self._passage(paragraph) for _ in self._times(1, 7))
-            for _ in self._times(1, 3 if self._maybe(0.2) else 1)
+            self._passage(paragraph, [])
+            + "".join(self._passage(paragraph) for _ in self._times(n_sections == 1, 7 // n_sections))
+            for _ in range(n_sections)
         ]
         if self._maybe(0.4):
             sections = [self._part("text", section) for section in sections]
@@ -177,7 +195,8 @@ class _Site:
     def page(self) -> str:
         top = self._some(notice=0.3, header=0.7, menu=0.6, advert=0.3)
         middle = self._some(menu=0.2, advert=0.15, notice=0.1)
-        middle += "" if self._is_marked and self._maybe(0.06) else self._article()
+        is_index_page = self._is_marked and not self._unnamed and self._maybe(0.2)
+        middle += "" if is_index_page else self._article()
         middle += self._some(social=0.1, aside=0.2, advert=0.2, comments=0.5, form=0.2)
         columns = [self._some(aside=0.25), middle, self._some(aside=0.5, advert=0.2)]
         bottom = self._some(form=0.15, footer=0.85, notice=0.2)

@@ -1,5 +1,6 @@
 """The main text of web pages, by a linear-chain CRF over the leaf blocks of the DOM."""
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,7 +18,7 @@ from tallystar.llm.web.layouts import restyled, self_labelled
 from tallystar.llm.workers import Batches, bounds_of, map_batches, map_column
 from tallystar.sources.scratch import materialize, release
 
-MAX_PAGES = 1_800
+MAX_PAGES = 2_400
 TRAINING_STEPS = 120
 
 _RATE = 0.25
@@ -77,7 +78,9 @@ class BlockModel:
                 by_margin[blocks[present]] = by_emission[:, 1][present]
                 total["transitions"] += by_move
             total["features"] += np.bincount(chains.features, by_margin[chains.owners], len(names))
-            return total
+            # The gradient shrinks a thousandfold, and Adam's memory of its start would stall it.
+            norm = np.linalg.norm(total["features"]) or 1
+            return {name: value / norm for name, value in total.items()}
 
         weights = {"features": np.zeros(len(names)), "transitions": np.zeros((2, 2))}
         crf.minimize(weights, gradient_at, steps, _RATE)
@@ -106,17 +109,18 @@ def fit(labelled: DataFrame, max_pages: int = MAX_PAGES, steps: int = TRAINING_S
             features, labels = [], []
             for row in batch.to_pylist():
                 page, main = Page(row["html"]), set(row["main_blocks"] or ())
-                features.append(block_features(page))
+                features.append(["\n".join(block) for block in block_features(page)])
                 labels.append([block.text in main for block in page.blocks])
-            names, truths = pa.list_(pa.list_(pa.string())), pa.list_(pa.bool_())
+            names, truths = pa.list_(pa.string()), pa.list_(pa.bool_())
             yield pa.record_batch([pa.array(features, names), pa.array(labels, truths)], ["f", "l"])
 
     pages = labelled.select(whole_text("html"), "main_blocks")
     sample = bounded_sample(pages, max_pages, F.xxhash64("html"))
-    fields = "features array<array<string>>, labels array<boolean>"
+    fields = "features array<string>, labels array<boolean>"
     rows = map_batches(sample, describe, fields).collect()
     is_main = np.array([label for row in rows for label in row.labels], np.uint8)
-    return BlockModel.train([row.features for row in rows], is_main, steps)
+    described = [[[*map(sys.intern, block.split("\n"))] for block in row.features] for row in rows]
+    return BlockModel.train(described, is_main, steps)
 
 
 def fit_without_annotations(pages: DataFrame, max_pages: int = MAX_PAGES) -> BlockModel:
