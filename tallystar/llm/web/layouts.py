@@ -171,6 +171,11 @@ class _Site:
             return f"{inner}<hr>"
         return f"<{kind}>{inner}</{kind.split()[0]}>{inset}"
 
+    def _section(self, paragraph: str, n_sections: int) -> str:
+        lead = self._passage(paragraph, others=())
+        more = self._times(int(n_sections == 1), 7 // n_sections)
+        return lead + "".join(self._passage(paragraph) for _ in more)
+
     def _article(self) -> str:
         tag = "h1" if self._maybe(0.8) else "h2"
         title = f"<{tag}>{self._text(2, 12, True, stop=0.3)}</{tag}>" if self._maybe(0.9) else ""
@@ -181,11 +186,7 @@ class _Site:
             title = f"<header>{title}</header>"
         paragraph = "p" if self._maybe(0.7) else self._random.choice(_OTHER_PARAGRAPHS)
         n_sections = self._random.choice((1, 1, 1, 2, 3, 5))
-        sections = [
-            self._passage(paragraph, [])
-            + "".join(self._passage(paragraph) for _ in self._times(n_sections == 1, 7 // n_sections))
-            for _ in range(n_sections)
-        ]
+        sections = [self._section(paragraph, n_sections) for _ in range(n_sections)]
         if self._maybe(0.4):
             sections = [self._part("text", section) for section in sections]
         if self._maybe(0.1):
