@@ -6,6 +6,7 @@ been seen is kept in the stored tables rather than in stream state, which would
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,25 +17,29 @@ from tallystar.operators.grouping import cube
 from tallystar.reports import mart as mart_reports
 from tallystar.sources.readers import Invoicing, Mart
 from tallystar.sources.tables import Table, by_columns
-from tallystar.sources.upserts import add_to_totals
+from tallystar.sources.upserts import add_to_totals, cached
 from tallystar.streaming.feed import Feed
 from tallystar.warehouse.facts import FACT_COLUMNS, billed_lines, fact_table
 from tallystar.warehouse.incremental import add_new_sales, narrowed_to_lines
 
 
-def _with_lines(at_rest: Invoicing) -> Callable[[DataFrame], Invoicing]:
+def _beside(
+    at_rest: Invoicing, take: Callable[[Invoicing, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """Hand ``take`` each batch of lines, read only once, with the rows at rest that it needs."""
     n_invoices = at_rest.invoices.count()
-    return lambda lines: narrowed_to_lines(replace(at_rest, invoice_lines=lines), n_invoices)
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        with cached(lines):
+            take(narrowed_to_lines(replace(at_rest, invoice_lines=lines), n_invoices), batch)
+
+    return apply_batch
 
 
 def fact_feed(lines: DataFrame, at_rest: Invoicing, folder: str) -> Feed:
     """Append the sales in a stream of lines to a stored fact, each distinct purchase once."""
     fact = fact_table(lines.sparkSession, f"{folder}/fact_sales")
-    sources_of = _with_lines(at_rest)
-
-    def apply_batch(arrived: DataFrame, batch: int) -> None:
-        add_new_sales(fact, sources_of(arrived), batch)
-
+    apply_batch = _beside(at_rest, partial(add_new_sales, fact))
     return Feed(lines, folder, apply_batch, lambda: fact.read().select(*FACT_COLUMNS), [fact])
 
 
@@ -44,11 +49,10 @@ def daily_revenue_feed(
     """Keep revenue by invoice day and category, and count the lines that came late."""
     table = Table(lines.sparkSession, f"{folder}/daily_revenue", year_and_month("invoice_date"))
     is_late = F.datediff(F.to_date("loaded_at"), "sale_date") > late_after_days
-    sources_of = _with_lines(at_rest)
 
-    def apply_batch(arrived: DataFrame, batch: int) -> None:
+    def add_days(sources: Invoicing, batch: int) -> None:
         deltas = (
-            billed_lines(sources_of(arrived), of_product=["category"])
+            billed_lines(sources, of_product=["category"])
             .groupBy(F.col("sale_date").alias("invoice_date"), "category")
             .agg(
                 F.count("*").alias("n_lines"),
@@ -58,7 +62,7 @@ def daily_revenue_feed(
         )
         add_to_totals(table, deltas, ["invoice_date", "category"], batch)
 
-    return Feed(lines, folder, apply_batch, table.read)
+    return Feed(lines, folder, _beside(at_rest, add_days), table.read)
 
 
 def mart_cube_feed(sales: DataFrame, at_rest: Mart, folder: str) -> Feed:
