@@ -13,15 +13,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallystar.llm.workers import binary_array, bounds_of, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory that a worker may spend on remembered chunks, and what one costs beyond its bytes.
-_MEMO_BYTES = 256 << 20
-_ENTRY_BYTES = 130
+# The memory that a worker may spend on remembered chunks: enough for about two million words.
+_MEMO_BYTES = 64 << 20
+_NO_MEMO = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 _CHUNKS_PER_CALL = 1_000
 
 # The steps of a tokenizer definition that are known not to look across a cut.
@@ -100,8 +101,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
         self._by_words = _splits_into_words(json.loads(self.definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _NO_MEMO
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -127,16 +127,17 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        encodings = list(map(self._memo.get, chunks))
-        unknown = [place for place, encoding in enumerate(encodings) if encoding is None]
-        fresh = self._encode_chunks([chunks[place].decode() for place in unknown])
-        for place, encoding in zip(unknown, fresh, strict=True):
-            encodings[place] = self._memo[chunks[place]] = encoding
-            self._memo_bytes += _ENTRY_BYTES + len(chunks[place]) + len(encoding)
-        return pa.array(encodings, pa.binary())
+        """The ids of each chunk. The memo is a table, which takes a fifth of a dict's memory."""
+        memo = self._memo if self._memo.nbytes < _MEMO_BYTES else _NO_MEMO
+        places = pc.index_in(memo["chunk"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        chunks = distinct.take(unknown)
+        ids = self._encode_chunks(chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        learned = pa.table([chunks, pa.array(ids, pa.binary())], schema=memo.schema)
+        self._memo = pa.concat_tables([memo, learned]) if ids else memo
+        needed = pa.concat_tables([memo.filter(places.is_valid()), learned])["ids"]
+        return needed.combine_chunks().take(np.argsort(np.append(known, unknown)))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         encodings = []

@@ -27,6 +27,7 @@ _STEM_LETTERS = 5
 # Words this far apart form a feature: neighbours, and pairs that skip one word.
 _DISTANCES = (1, 2)
 _SIEVE_BITS = 22
+_COUNTING_PASSES = 16
 
 
 @dataclass(frozen=True)
@@ -113,13 +114,22 @@ class ToxicityModel:
         return pa.array(_sigmoid(self.bias + margins))
 
 
+def _admitted(examples: list[np.ndarray], min_examples: int) -> np.ndarray:
+    """The features of enough examples, counted for one range of hashes at a time to save memory."""
+    edges = np.linspace(0, 1 << 32, _COUNTING_PASSES + 1, dtype=np.int64)
+    cuts = [np.searchsorted(features, edges).tolist() for features in examples]
+    admitted = [np.empty(0, np.uint32)]
+    for n in range(_COUNTING_PASSES if examples else 0):
+        parts = [features[at[n] : at[n + 1]] for features, at in zip(examples, cuts, strict=True)]
+        seen = np.sort(np.concatenate(parts))
+        ahead = seen[min_examples - 1 :]
+        often = ahead[ahead == seen[: len(ahead)]]
+        admitted.append(np.append(often[:1], often[1:][often[1:] != often[:-1]]))
+    return np.concatenate(admitted)
+
+
 def _train(examples: list[np.ndarray], labels: list[int], settings: Ftrl) -> ToxicityModel:
-    seen = np.concatenate([np.empty(0, np.uint32), *examples])
-    seen.sort()
-    ahead = seen[settings.min_examples - 1 :]
-    often = ahead[ahead == seen[: len(ahead)]]
-    admitted = np.append(often[:1], often[1:][often[1:] != often[:-1]])
-    del seen, ahead, often
+    admitted = _admitted(examples, settings.min_examples)
     for number, features in enumerate(examples):
         # The last coordinate is the bias, which every example has.
         examples[number] = np.append(_find(admitted, features)[1], len(admitted)).astype(np.int32)

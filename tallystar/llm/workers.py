@@ -24,7 +24,7 @@ from tallystar.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are many times the size of their texts, so texts are taken this much at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -48,12 +48,23 @@ def ship_library(spark: SparkSession) -> None:
     _SUPPLIED.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would otherwise keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Stream each partition through ``transform``, which may use the library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from transform(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def _slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
@@ -91,6 +102,7 @@ def text_function(
 
     def sliced(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[start:stop]) for start, stop in _slice_bounds(texts)]
+        _return_free_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(sliced, result_type)
