@@ -17,7 +17,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +25,15 @@ from tallystar.llm.corpus import texts_of
 from tallystar.llm.tokens.encoding import ID_TYPE, Encoder
 from tallystar.llm.workers import Batches, binary_array, in_slices, locate, map_batches
 from tallystar.sources import files
+from tallystar.sources.scratch import materialize, release
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 512
 
-_MANIFEST = "shard long, file string, n_documents long, n_tokens long, n_sequences long"
+_MANIFEST = (
+    "shard long, file string, lowest_id long, highest_id long, "
+    "n_documents long, n_tokens long, n_sequences long"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
@@ -119,6 +123,78 @@ class Shard:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
+@dataclass(frozen=True)
+class _ShardWriter:
+    """Writes the texts of a partition, in the order in which they come, as one shard."""
+
+    folder: str
+    encoder: Broadcast
+    id_type: np.dtype
+    end_id: int
+    length: int
+    sequences_per_batch: int
+
+    def _encoded(self, batches: Batches, extremes: list) -> Iterator[_Stretch]:
+        for part in in_slices(batches, "text"):
+            extremes += pc.min_max(part["doc_id"], skip_nulls=False).as_py().values()
+            ids, bounds = self.encoder.value.encode_ended(part["text"], self.end_id)
+            yield _Stretch(ids, part["doc_id"], bounds[:-1])
+
+    def _batch(self, stretch: _Stretch) -> pa.RecordBatch:
+        return stretch.to_batch(self.length, self.id_type, self.end_id)
+
+    def write(self, batches: Batches) -> Batches:
+        """Yields the shard's entry in the manifest."""
+        extremes: list[int | None] = []
+        batch_size = self.length * self.sequences_per_batch
+        stretches = _of_equal_size(self._encoded(batches, extremes), batch_size)
+        if (first := next(stretches, None)) is None:
+            return
+        shard, counts = TaskContext.get().partitionId(), np.zeros(3, np.int64)
+        name = f"shard-{shard:06d}-{uuid4().hex}.arrow"
+        file_system, path = locate(self.folder)
+        file_system.create_dir(path)
+        with (
+            file_system.open_output_stream(f"{path}/{name}") as sink,
+            pa.ipc.new_file(sink, self._batch(_Stretch.empty()).schema) as writer,
+        ):
+            for stretch in chain([first], stretches):
+                writer.write_batch(batch := self._batch(stretch))
+                counts += len(stretch.starts), len(stretch.ids), batch.num_rows
+        numbers = [pa.array([n], pa.int64()) for n in (extremes[0], extremes[-1], *counts)]
+        yield pa.record_batch([[shard], [name], *numbers], names=_MANIFEST.split()[::2])
+
+
+def _are_disjoint(id_ranges: DataFrame) -> bool:
+    """Whether no two ranges, of which there is one per partition, overlap or hold a null id."""
+    previous = F.lag("highest_id").over(Window.orderBy("lowest_id"))
+    clashes = F.isnull("lowest_id") | (previous >= F.col("lowest_id"))
+    return id_ranges.select(clashes.alias("clashes")).where("clashes").isEmpty()
+
+
+def _write_where_they_are(texts: DataFrame, writer: _ShardWriter) -> bool:
+    """Write without a shuffle if every partition has a range of ids to itself, and say if it did.
+
+    The ids alone foretell that. Spark need not partition both passes alike, so the manifest is
+    committed only if it bears the forecast out.
+    """
+    lowest = F.when(F.count("doc_id") == F.count("*"), F.min("doc_id"))
+    id_ranges = (
+        texts.select("doc_id")
+        .withColumn("origin", F.spark_partition_id())
+        .groupBy("origin")
+        .agg(lowest.alias("lowest_id"), F.max("doc_id").alias("highest_id"))
+    )
+    if not _are_disjoint(id_ranges):
+        return False
+    in_order = texts.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    manifest = materialize(map_batches(in_order, writer.write, _MANIFEST))
+    if is_right := _are_disjoint(manifest):
+        manifest.write.parquet(f"{writer.folder}/manifest")
+    release(manifest)
+    return is_right
+
+
 def write_sequences(
     docs: DataFrame,
     folder: str,
@@ -129,52 +205,33 @@ def write_sequences(
 ) -> None:
     """Write the ids of all rows, each ended by ``end_id``, in ascending order of ``doc_id``.
 
-    There is one shard per shuffle partition. Ids take 16 bits if the vocabulary allows, and the
-    padding repeats ``end_id``. A null or empty text is just the end id. Null ids come first, rows
-    that share an id are all written, in the order of their texts' hashes, and an empty table gives
-    an empty manifest. Other columns are ignored. A folder that already has a manifest is refused.
+    There is one shard per partition; the texts are shuffled only if the ids of their partitions
+    interleave. Token ids take 16 bits if the vocabulary allows, and the padding repeats ``end_id``.
+    A null or empty text is just the end id. Null ids come first, rows that share an id are all
+    written, in the order of their texts' hashes, and an empty table gives an empty manifest. Other
+    columns are ignored. A folder that already has a manifest raises ``FileExistsError``.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    encoder = Encoder(tokenizer_file)
-    shared = spark.sparkContext.broadcast(encoder)
-    highest_id = max(end_id, *encoder.tokenizer.get_vocab().values())
+    if files.exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token sequences")
+    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_file))
+    highest_id = max(end_id, *encoder.value.tokenizer.get_vocab().values())
     id_type = np.dtype("<u2") if highest_id < 1 << 16 else ID_TYPE
+    writer = _ShardWriter(folder, encoder, id_type, end_id, length, sequences_per_batch)
 
-    def encoded(batches: Batches) -> Iterator[_Stretch]:
-        for part in in_slices(batches, "text"):
-            ids, bounds = shared.value.encode_ended(part["text"], end_id)
-            yield _Stretch(ids, part["doc_id"], bounds[:-1])
-
-    def write_shard(batches: Batches) -> Batches:
-        stretches = _of_equal_size(encoded(batches), length * sequences_per_batch)
-        if (first := next(stretches, None)) is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"shard-{shard:06d}-{uuid4().hex}.arrow"
-        file_system, path = locate(folder)
-        file_system.create_dir(path)
-        schema = _Stretch.empty().to_batch(length, id_type, end_id).schema
-        entry = {"shard": shard, "file": name, "n_documents": 0, "n_tokens": 0, "n_sequences": 0}
-        with file_system.open_output_stream(f"{path}/{name}") as sink:
-            with pa.ipc.new_file(sink, schema) as writer:
-                for stretch in chain([first], stretches):
-                    writer.write_batch(batch := stretch.to_batch(length, id_type, end_id))
-                    entry["n_documents"] += len(stretch.starts)
-                    entry["n_tokens"] += len(stretch.ids)
-                    entry["n_sequences"] += batch.num_rows
-        yield pa.RecordBatch.from_pylist([entry])
-
-    # The last key lets identical rows, however many, be spread over shards.
-    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
-    texts = texts_of(docs).withColumn("origin", F.spark_partition_id())
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    map_batches(in_order, write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
+    texts = texts_of(docs)
+    if not _write_where_they_are(texts, writer):
+        # The last key lets identical rows, however many, be spread over shards.
+        order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
+        dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
+        manifest = map_batches(dealt.sortWithinPartitions(*order), writer.write, _MANIFEST)
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard, with its counts and the ``first_token`` and ``first_sequence`` in it."""
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("lowest_id", "shard").rowsBetween(Window.unboundedPreceding, -1)
     firsts = {
         f"first_{unit}": F.coalesce(F.sum(f"n_{unit}s").over(earlier), F.lit(0))
         for unit in ("token", "sequence")

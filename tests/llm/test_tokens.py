@@ -108,14 +108,24 @@ def test_the_round_trip_of_the_sample_corpus_has_the_librarys_digests(spark, med
     assert "Exchange" not in physical_plan(result)
 
 
-@pytest.mark.usefixtures("many_tasks")
 def test_the_token_files_hold_the_sample_corpus_in_order(spark, medium_dir, ask, root):
     doc_ids, texts = zip(*ask("SELECT doc_id, text FROM documents ORDER BY doc_id"), strict=True)
     ids = [[*ids_of(text, tokenizer_path(queries.WORD_TOKENIZER)), 2] for text in texts]
     starts = accumulate(map(len, ids), initial=0)
     expected = zip(doc_ids, starts, map(len, ids), map(zlib.crc32, map(packed, ids)), strict=False)
     assert_rows(queries.token_file_contents(spark, medium_dir, root), expected)
-    assert sequence_files.read_manifest(spark, f"{root}/token_sequences").count() > 1
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("doc_id", "n_shards"), [("89 - id", 3), ("id * 7 % 90", 8)])
+def test_only_partitions_with_interleaved_ids_are_dealt_anew(spark, root, doc_id, n_shards):
+    docs = spark.range(90, numPartitions=3).selectExpr(f"{doc_id} AS doc_id", "'the' AS text")
+    sequence_files.write_sequences(docs, root, tokenizer_path(queries.WORD_TOKENIZER), 2)
+    assert sequence_files.read_manifest(spark, root).count() == n_shards
+    starts = sequence_files.read_documents(spark, root).select("doc_id", "start")
+    assert_rows(starts, [(n, 2 * n) for n in range(90)])
+    with pytest.raises(FileExistsError):
+        sequence_files.write_sequences(docs, root, tokenizer_path(queries.WORD_TOKENIZER), 2)
 
 
 def test_sequences_are_views_of_a_file_that_any_arrow_reader_opens(spark, root):
