@@ -23,6 +23,7 @@ _ALPHABETS = {
     "a": string.ascii_letters + string.digits,
 }
 _FIELD = re.compile(r"<([a-z])(\d+)(?:-(\d+))?>")
+_LONG_CODE = re.compile(r"(?=\S*[0-9@])\S{8,}")
 
 # The span is what stands between braces, or else the whole form.
 _PERSONAL = {
@@ -106,6 +107,14 @@ def _filled(form: str, random: Random) -> str:
     return _FIELD.sub(draw, form)
 
 
+def _is_explained(passage: str) -> bool:
+    taken = pattern_spans(passage)
+    return all(
+        any(span.start < doubt.end() and doubt.start() < span.end for span in taken)
+        for doubt in _LONG_CODE.finditer(passage)
+    )
+
+
 def _example(passage: str, random: Random) -> Example:
     taken = pattern_spans(passage)
     gaps = [gap.start() for gap in re.finditer("^| |$", passage)]
@@ -128,7 +137,11 @@ def _example(passage: str, random: Random) -> Example:
 
 
 def labelled_examples(passages: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
-    """Examples that each consist of one of the passages with one random value in it."""
+    """Examples that each consist of one of the passages with one random value in it.
+
+    A passage that may hold personal data which the patterns miss is left out, since it would teach
+    the tagger to overlook just that.
+    """
     random = Random(seed)
-    carriers = [*passages, *[_PLAIN_PASSAGE] * (1 + len(passages) // 20)]
+    carriers = [*filter(_is_explained, passages), *[_PLAIN_PASSAGE] * (1 + len(passages) // 20)]
     return [_example(random.choice(carriers), random) for _ in range(n_examples)]

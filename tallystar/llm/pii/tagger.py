@@ -15,7 +15,7 @@ Example = tuple[str, Sequence[Span]]
 
 WINDOW = 512
 OVERLAP = 64
-TRAINING_STEPS = 500
+TRAINING_STEPS = 900
 
 _WINDOWS_PER_BATCH = 512
 _TRAINING_WINDOW = 96
