@@ -16,6 +16,8 @@ from tallystar.sources.scratch import materialize
 
 # A product's companions are weighed as if it were on this many more invoices with ordinary ones.
 _PRIOR_INVOICES = 10
+# A pair's first invoice never counts toward its surplus, so a pair seen once can have no pull.
+_LEAST_SHARED_INVOICES = 2
 
 
 def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -36,7 +38,7 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
             )
         ),
         lambda: materialize(_popularity(purchases)),
-        lambda: pair_affinity(Baskets.of(purchases)),
+        lambda: pair_affinity(Baskets.of(purchases), min_baskets=_LEAST_SHARED_INVOICES),
     )
     pulls = materialize(_pulls(pairs, popularity))
 

@@ -75,6 +75,18 @@ def test_the_length_of_a_history_does_not_change_what_is_related(spark):
     assert longer == pytest.approx(shorter, rel=0.01)
 
 
+def test_two_shared_invoices_relate_rare_products_and_one_does_not(spark):
+    better_sellers = [(invoice, 1, 10 + invoice // 3) for invoice in range(300)]
+    twice = [(invoice, 2, product) for invoice in (300, 301) for product in (1, 2)]
+    once, newcomers = [(302, 3, 3), (302, 3, 4)], [(303, -1, 1), (304, -2, 3)]
+    schema = "invoice_id long, customer_id long, product_id long"
+    offers = recommend(frame(spark, schema, better_sellers + twice + once + newcomers), k=1)
+    by_chance = 3 * 2 / 305
+    pull = (2 - 1 - by_chance - float(np.sqrt(2 * np.log(104) * by_chance))) / (3 + 10)
+    expected = [(-1, 1, 2, 2 / 308 + pull), (-2, 1, 1, 3 / 308)]
+    assert_rows(offers.where("customer_id < 0"), expected)
+
+
 def test_each_buyer_is_offered_ten_new_products_or_all_that_are_left(spark, odd_dir):
     before = _purchases(odd_dir, "<")
     offers = defaultdict(list)
