@@ -2,7 +2,7 @@
 
 Passages of the corpus show the tagger what its ordinary text looks like, and the patterns label
 what they can in them. Random values in the forms that patterns miss are set between their words,
-along with harmless numbers and names that must stay.
+along with harmless numbers, names and junk that must stay.
 """
 
 import re
@@ -14,6 +14,7 @@ from tallystar.llm.pii.patterns import Span, pattern_spans
 from tallystar.llm.pii.tagger import Example
 
 # In a form, <d4> stands for four random digits, and <l3-8> for three to eight small letters.
+# <r9> stands for one random character, nine times over.
 _ALPHABETS = {
     "d": string.digits,
     "l": string.ascii_lowercase + "aeiou" * 3,
@@ -21,9 +22,12 @@ _ALPHABETS = {
     "x": "0123456789abcdef",
     "k": string.ascii_uppercase + "234567",
     "a": string.ascii_letters + string.digits,
+    "r": string.ascii_letters + string.ascii_lowercase * 2 + "0#*-._=",
 }
 _FIELD = re.compile(r"<([a-z])(\d+)(?:-(\d+))?>")
 _LONG_CODE = re.compile(r"(?=\S*[0-9@])\S{8,}")
+# A value set beside one of these would run into another value, or part it from its cue.
+_OF_A_VALUE = re.compile(r"[0-9=:]")
 
 # The span is what stands between braces, or else the whole form.
 _PERSONAL = {
@@ -51,6 +55,7 @@ _PERSONAL = {
     ),
     "account": ("<d3>-<d2>-<d4>", "<u2><d20>", "<u2><d2> <d4> <d4> <d4> <d4> <d2>"),
     "secret": (
+        "password={<a6-10>}",
         "password={<a8-20>}",
         "password={<x12-24>}",
         "api_key={<a20-32>}",
@@ -59,7 +64,8 @@ _PERSONAL = {
         "AKIA<k16>",
     ),
 }
-_HARMLESS = (
+# These look most like personal data, so the tagger needs to see many of them.
+_NUMBERS = (
     "<d1-4>",
     "<d5-9>",
     "<d1-4> <d1-4>",
@@ -78,6 +84,11 @@ _HARMLESS = (
     "#<x6>",
     "<u1-3><d1-4>",
     "ISBN 978-<d1>-<d3>-<d5>-<d1>",
+)
+_MOST_NUMBERS = 2
+_JUNK = ("<r4-40>", "<r40-300>", "<l70-300>", " ".join(["<l2-8>"] * 12))
+_HARMLESS = (
+    *_NUMBERS,
     "https://www.<l4-9>.com/<l3-8>",
     "<l3-8>.<l2-3>",
     "@<l4-9>",
@@ -102,7 +113,8 @@ _MARKS = (("", ""),) * 6 + (("", "."), ("", ","), ("", ".\n"), ("\n", ""), ("(",
 def _filled(form: str, random: Random) -> str:
     def draw(field: re.Match) -> str:
         size = random.randint(int(field[2]), int(field[3] or field[2]))
-        return "".join(random.choices(_ALPHABETS[field[1]], k=size))
+        characters = random.choices(_ALPHABETS[field[1]], k=size)
+        return characters[0] * size if field[1] == "r" else "".join(characters)
 
     return _FIELD.sub(draw, form)
 
@@ -115,29 +127,39 @@ def _is_explained(passage: str) -> bool:
     )
 
 
-def _example(passage: str, random: Random) -> Example:
-    taken = pattern_spans(passage)
+def _planted(example: Example, form: str, kind: str | None, random: Random) -> Example:
+    """The example with one more value between its words, which is a span if it has a ``kind``."""
+    passage, taken = example
     gaps = [gap.start() for gap in re.finditer("^| |$", passage)]
-    at = random.choice([gap for gap in gaps if not any(s.start < gap < s.end for s in taken)])
+    gaps = [gap for gap in gaps if not any(s.start < gap < s.end for s in taken)]
+    apart = [gap for gap in gaps if not _OF_A_VALUE.search(passage, max(0, gap - 2), gap + 3)]
+    at = random.choice(apart or gaps)
     opening, closing = random.choice(_MARKS)
     head = passage[:at] + (" " if at else "") + opening
     closing += "" if at else " "
-    if random.random() < 0.4:
-        planted, spans = _filled(random.choice(_HARMLESS), random), []
-    else:
-        kind = random.choice(list(_PERSONAL))
-        form = _filled(random.choice(_PERSONAL[kind]), random)
-        cue, value, rest = re.split("[{}]", form) if "{" in form else ("", form, "")
-        planted, spans = cue + value + rest, [Span(kind, len(head + cue), len(head + cue + value))]
-    text = head + planted + closing + passage[at:]
-    for kind, start, end in taken:
-        shift = len(text) - len(passage) if start >= at else 0
-        spans.append(Span(kind, start + shift, end + shift))
+    filled = _filled(form, random)
+    cue, value, rest = re.split("[{}]", filled) if "{" in filled else ("", filled, "")
+    spans = [Span(kind, len(head + cue), len(head + cue + value))] if kind else []
+    text = head + cue + value + rest + closing + passage[at:]
+    for span in taken:
+        shift = len(text) - len(passage) if span.start >= at else 0
+        spans.append(Span(span.kind, span.start + shift, span.end + shift))
     return text, spans
 
 
+def _example(passage: str, random: Random) -> Example:
+    kind = None if random.random() < 0.4 else random.choice(list(_PERSONAL))
+    form = random.choice(_PERSONAL[kind] if kind else _HARMLESS)
+    example = _planted((passage, pattern_spans(passage)), form, kind, random)
+    for number in random.choices(_NUMBERS, k=random.randint(0, _MOST_NUMBERS)):
+        example = _planted(example, number, None, random)
+    if random.random() < 0.1:
+        example = _planted(example, random.choice(_JUNK), None, random)
+    return example
+
+
 def labelled_examples(passages: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
-    """Examples that each consist of one of the passages with one random value in it.
+    """Examples that each are one of the passages with a random value and some harmless ones.
 
     A passage that may hold personal data which the patterns miss is left out, since it would teach
     the tagger to overlook just that.

@@ -15,8 +15,6 @@ from tallystar.llm.workers import text_function
 
 MAX_EXAMPLES = 12_000
 MAX_PASSAGES = 4_000
-# Shorter finds of the tagger are mostly dates and amounts, and longer ones are runs of junk.
-LEARNED_LENGTHS = range(11, 256)
 
 _PASSAGE_LENGTH = 160
 _SPANS = "array<struct<kind: string, start: long, end: long, learned: boolean>>"
@@ -62,11 +60,7 @@ def _find(texts: pa.Array, tagger: Tagger) -> list[tuple[str, list[Span], list[S
         taken = bytearray(len(text))
         for _, start, end in matches:
             taken[start:end] = b"\x01" * (end - start)
-        learned = [
-            span
-            for span in tagged
-            if span.end - span.start in LEARNED_LENGTHS and 1 not in taken[span.start : span.end]
-        ]
+        learned = [span for span in tagged if 1 not in taken[span.start : span.end]]
         found.append((text, matches, learned))
     return found
 

@@ -41,6 +41,13 @@ def matches_by_hand(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in found if passes(kind, match[0])]
 
 
+def assert_found_and_redacted(spark, tagger: Tagger, text: str, kind: str, value: str) -> None:
+    docs, start = documents(spark, [(1, text)]), text.index(value)
+    spans = redaction.find_spans(docs, tagger).first().spans
+    assert spans == [(kind, start, start + len(value), True)]
+    assert redaction.redact(docs, tagger).first().text == text.replace(value, f"[{kind.upper()}]")
+
+
 @pytest.fixture(scope="module")
 def tagger(spark, medium_dir) -> Tagger:
     return redaction.fit_without_annotations(read_corpus_table(spark, medium_dir, "documents"))
@@ -79,12 +86,7 @@ def test_unseen_examples_are_tagged_exactly(tagger, ask):
     passages = [text for (text,) in ask("SELECT text[-200:] FROM documents ORDER BY doc_id")]
     texts, truths = zip(*labelled_examples(passages, 1000, seed=99), strict=True)
     expected = {(n, *span) for n, spans in enumerate(truths) for span in spans}
-    found = {
-        (n, *span)
-        for n, spans in enumerate(tagger.spans(texts))
-        for span in spans
-        if span.end - span.start in redaction.LEARNED_LENGTHS
-    }
+    found = {(n, *span) for n, spans in enumerate(tagger.spans(texts)) for span in spans}
     assert len(found & expected) > 0.9 * max(len(found), len(expected))
 
 
@@ -103,7 +105,30 @@ def test_a_new_kind_is_learned_from_annotated_rows(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     labelled = frame(spark, schema, [*map(example, range(300)), (None, None), ("plain", [])])
     text, spans = example(54_321)
-    assert redaction.fit(labelled, steps=80).spans([text, ""]) == [spans, []]
+    trained = redaction.fit(labelled, steps=80)
+    assert trained.spans([text, ""]) == [spans, []]
+    assert_found_and_redacted(spark, trained, text, "badge", "EMP-54321")
+
+
+# The password, number and token are made up for the test.
+@pytest.mark.parametrize(
+    ("form", "kind", "value"),
+    [
+        ("password={}", "secret", "x7Kq2mZp"),
+        ("Tel. {}", "phone", "030 555018"),
+        ('token = "{}"', "secret", hashlib.shake_128(b"made up").hexdigest(150)),
+    ],
+    ids=["8 characters", "10 characters", "300 characters"],
+)
+def test_short_and_long_values_are_found_and_redacted(spark, tagger, form, kind, value):
+    text = f"the note on the desk says {form.format(value)} and that is all"
+    assert_found_and_redacted(spark, tagger, text, kind, value)
+
+
+def test_dates_amounts_and_junk_are_not_personal_data(spark, tagger):
+    values = ("2019-03-27", "27/03/2019", "14:05:33", "$12,480.50", "1,250,000", "z" * 400)
+    docs = documents(spark, [(1, f"the note says {value} and that is all") for value in values])
+    assert [row.spans for row in redaction.find_spans(docs, tagger).collect()] == [[]] * len(values)
 
 
 def test_redaction_changes_only_the_rows_with_personal_data(spark, tagger):
