@@ -10,20 +10,36 @@ from math import sqrt
 
 from tallystar.llm.web.blocks import Element, Page
 
-# What an element's tag, class, id or role suggests that it is for.
+# What a whole word of an element's tag, class, id or role suggests that it is for.
 _HINTS = {
-    "menu": r"nav|menu|breadcrumb|crumbs|pagina|pager|toolbar|\b(tabs|toc|skip|tags)\b",
-    "header": r"header|masthead|topbar|\b(head|hdr|top|logo|brand)\b",
-    "footer": r"foot|copyright|colophon|contentinfo|\b(ftr|legal|bottom|imprint)\b",
-    "aside": r"aside|\bside|widget|related|recommend|popular|trending|teaser|complementary|\brail",
-    "notice": r"cookie|consent|gdpr|notice|banner|popup|modal|overlay|dialog|alert|paywall",
-    "advert": r"\bads?\b|\bad(box|slot|unit|sby)|advert|sponsor|promo",
-    "form": r"\bform\b|button|\blabel\b|search|login|signup|subscri|newsletter",
+    "menu": r"nav|navi|navigation|menu|(bread)?crumb|pagination|pager|toolbar|tabs|toc|skip|tags",
+    "header": r"header|masthead|topbar|head|hdr|top|logo|brand",
+    "footer": r"foot|footer|copyright|colophon|contentinfo|ftr|legal|bottom|imprint",
+    "aside": r"a?side|sidebar|widget|related|recommend(ed|ation)?|popular|trending|teaser|rail"
+    r"|complementary",
+    "notice": r"cookie|consent|gdpr|notice|banner|popup|modal|overlay|(alert)?dialog|alert|paywall",
+    "advert": r"ad|adsbygoogle|advert(isement|ising|orial)?|sponsor(ed)?|promo(ted|tion)?",
+    "form": r"form|button|label|search|login|signup|subscri(be|ption)|newsletter",
     "social": r"share|sharing|social|follow",
-    "byline": r"byline|\b(meta|author|date|dateline|posted)\b",
-    "comments": r"comment(?!ary)|repl(y|ies)|respon(d|ses)|discuss|disqus|thread|feedback|reviews",
-    "content": r"article|\bmain|content(?!info)|\b(entry|post|story|text|prose)",
+    "byline": r"byline|meta|author|date|dateline|posted",
+    "comments": r"comment|repl(y|ies)|respon(d|ses)|discuss(ion)?|disqus|thread|feedback|reviews",
+    "content": r"article|main|content|entry|post|story|text|prose",
 }
+# Sites also run a hint together with a word for its place or shape, as in ``topnav`` or ``adbox``.
+_PLACES = "site|page|main|sub|top|bottom|left|right|side|global|primary|mobile|post|article|cookie"
+_SHAPES = "bar|box|slot|unit|list|link|item|area|block|body|form|menu|nav|wrap|wrapper|container"
+_HINT_WORDS = {
+    hint: re.compile(rf"\b(?:{_PLACES})?(?:{words})s?(?:(?:{_SHAPES})s?)?\b")
+    for hint, words in _HINTS.items()
+}
+# A name such as ``has-comments`` tells what comes with an element, and not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S+")
+# The hints that are also everyday words, and so may be the topic of a section.
+_TOPICAL = frozenset(
+    "alert bottom brand consent copyright date dialog discuss discussion feedback follow foot form "
+    "head label legal meta notice popular promotion rail recommend recommendation recommended "
+    "related response review search sharing side social thread top".split()
+)
 _CONTENT = frozenset({"content"})
 _TELLING_TAGS = frozenset(
     "article aside blockquote figure footer form header main nav ol section table ul".split()
@@ -36,12 +52,18 @@ _SENTENCE_ENDS = tuple(".!?\"”»…。")
 Marks = frozenset[str]
 
 
+@lru_cache(maxsize=4096)
+def _hint_words(tag: str, names: str) -> tuple[tuple[str, str], ...]:
+    """Each hint of an element, with the word that gives it."""
+    names = _MODIFIER.sub("", names)
+    words = "" if tag in ("html", "body") else re.sub("[^a-z]+", " ", f"{tag} {names}")
+    matches = {hint: pattern.search(words) for hint, pattern in _HINT_WORDS.items()}
+    return tuple((hint, match[0].removesuffix("s")) for hint, match in matches.items() if match)
+
+
 @lru_cache(maxsize=4096)
 def _hints(tag: str, names: str) -> Marks:
-    if tag in ("html", "body"):
-        return frozenset()
-    words = re.sub("[^a-z]+", " ", f"{tag} {names}")
-    found = frozenset(hint for hint, pattern in _HINTS.items() if re.search(pattern, words))
+    found = frozenset(hint for hint, _ in _hint_words(tag, names))
     return found - _CONTENT or found
 
 
@@ -93,6 +115,28 @@ def _openers(page: Page) -> dict[Element, str]:
     return openers
 
 
+def _markers(page: Page, ignored: frozenset[Element]) -> dict[Element, Element | None]:
+    """The nearest of each element and its ancestors that is named as clutter, if not ignored."""
+    markers: dict = {None: None}
+    for element in page.elements:
+        is_marked = element not in ignored and _hints(element.tag, element.names) - _CONTENT
+        markers[element] = element if is_marked else markers[element.parent]
+    return markers
+
+
+def marked_sections(page: Page) -> set[Element]:
+    """The elements named as clutter that hold prose, and are sections or begin with a heading."""
+    openers = _openers(page)
+    return {
+        element
+        for block in page.blocks
+        if block.element.tag not in _HEADINGS and block.link_share <= 0.6
+        for element in _lineage(block.element, 2)
+        if element.tag == "section" or (element.tag in _HOLDERS and openers[element])
+        if _hints(element.tag, element.names) - _CONTENT
+    }
+
+
 def _core(
     page: Page, hints: dict[Element, Marks], openers: dict[Element, str], listed: set[Element]
 ) -> Element:
@@ -131,7 +175,7 @@ def _story(page: Page, core: Element, openers: dict[Element, str]) -> set[Elemen
     """The nearest article, or else titled element, around the core, with all that it contains."""
     around = _lineage(core)
     roots = [one for one in around if one.tag == "article"]
-    roots += [one for one in around[:2] if openers[one] in ("h1", "h2")]
+    roots += [one for title in ("h1", "h2") for one in around[:2] if openers[one] == title]
     story = {(roots or around)[0]}
     for element in page.elements:
         if element.parent in story:
@@ -203,16 +247,20 @@ def _structure_features(
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features that each block has.
 
-    A block whose ancestors are named as clutter is described by those names. Text and structure
-    speak only for the others, so that they cannot outvote what the page says outright.
+    Every block is described by its text and structure. Under an element named as clutter these
+    have weights of their own, since the name may be right, as for comments, or only the topic of a
+    section, such as the discussion in a paper.
     """
     if not page.blocks:
         return []
     hints, tags = inherited_hints(page), inherited_tags(page)
     openers, listed = _openers(page), _listed(page)
     core = _core(page, hints, openers, listed)
-    # A wrapper named ``has-sidebar`` around the core says nothing about what it wraps.
-    nearer_hints = inherited_hints(page, ignored=frozenset(_lineage(core)))
+    # A wrapper named ``sidebar-layout`` around the core says nothing about what it wraps.
+    wrappers = frozenset(_lineage(core))
+    nearer_hints, markers = inherited_hints(page, wrappers), _markers(page, wrappers)
+    story = _story(page, core, openers)
+    sections = {one for one in marked_sections(page) if one in story or one.parent is core.parent}
     has_content = any("content" in hints[block.element] for block in page.blocks)
     has_marks = any(nearer_hints[block.element] - _CONTENT for block in page.blocks)
 
@@ -220,13 +268,16 @@ def block_features(page: Page) -> list[list[str]]:
     for block, text, structure in zip(page.blocks, _text_features(page), structures, strict=True):
         element = block.element
         in_content = "content" in hints[element] or "article" in tags[element]
-        if warnings := nearer_hints[element] - _CONTENT:
-            is_title = element.tag in ("h1", "h2") and in_content
-            described.append(["marked", *(f"marked {hint} title {is_title}" for hint in warnings)])
-            continue
         general = [*structure[:3], f"tag {element.tag}", f"all links {block.link_share > 0.6}"]
-        general += [f"page marks {has_marks}", f"wrapped {bool(hints[element] - _CONTENT)}"]
-        by_content = [f"{feature} content {in_content} of {has_content}" for feature in general]
-        ancestry = [f"under {tag}" for tag in tags[element]]
-        described.append([*general, *by_content, *structure[3:], *ancestry, *text])
+        details = [*structure[3:], *(f"under {tag}" for tag in tags[element]), *text]
+        if marker := markers[element]:
+            is_title = element.tag in ("h1", "h2") and in_content
+            names = [f"marked {hint} title {is_title}" for hint in nearer_hints[element] - _CONTENT]
+            is_topical = all(word in _TOPICAL for _, word in _hint_words(marker.tag, marker.names))
+            mark = f"marked section topical {is_topical}" if marker in sections else "marked"
+            described.append([mark, *names, *(f"{mark} {one}" for one in general + details)])
+        else:
+            general += [f"page marks {has_marks}", f"wrapped {bool(hints[element] - _CONTENT)}"]
+            by_content = [f"{feature} content {in_content} of {has_content}" for feature in general]
+            described.append([*general, *by_content, *details])
     return described

@@ -10,7 +10,7 @@ from html import escape
 from random import Random
 
 from tallystar.llm.web.blocks import Page
-from tallystar.llm.web.features import inherited_hints, inherited_tags
+from tallystar.llm.web.features import inherited_hints, inherited_tags, marked_sections
 
 LabelledPage = tuple[str, list[str]]
 
@@ -32,17 +32,33 @@ _PARTS = {
     "wrapper": ("main", ("main", "container", "page has-sidebar", "row")),
 }
 _MISLEADING = ("with-ads", "has-comments", "tag-social", "author-page", "no-banner", "fat-footer")
+# Sections of an article are named after their topics, many of which sound like clutter.
+_TOPICS = (
+    *("introduction", "methods", "results", "discussion", "recommendations", "related-work"),
+    *("search-strategy", "social-impact", "informed-consent", "legal-status", "side-effects"),
+    *("follow-up", "popular-culture", "reviews", "feedback", "responses", "release-date"),
+)
+# Clutter may be built just like such a section, so that only its name tells.
+_BOXES = (
+    *("comments", "comment-list", "replies", "newsletter", "subscribe", "signup", "sidebar"),
+    *("widget", "related-posts", "promo", "sponsored", "ad", "share", "author-bio", "paywall"),
+)
 _OTHER_PARAGRAPHS = ("div", "div class=z", "bare")
 _OTHER_PASSAGES = ("h2", "h3", "ul", "blockquote", "pre", "table", "figure")
 _PLAIN_PROSE = "The road follows the river for a while, and then it climbs to the old mill."
 
 
 def self_labelled(html: str) -> LabelledPage | None:
-    """The page with the blocks of its article, if its markup tells which those are."""
+    """The page with the blocks of its article, if its markup tells which those are.
+
+    It does not tell if a section of the article has a name that may mean clutter or be its topic.
+    """
     page = Page(html)
     hints, tags = inherited_hints(page), inherited_tags(page)
     for container in ("article", "main"):
         if sum(element.tag == container for element in page.elements) == 1:
+            if any(container in tags[section] for section in marked_sections(page)):
+                return None
             main = [
                 block.text
                 for block in page.blocks
@@ -176,6 +192,16 @@ class _Site:
         more = self._times(int(n_sections == 1), 7 // n_sections)
         return lead + "".join(self._passage(paragraph) for _ in more)
 
+    def _named(self, paragraph: str, name: str) -> str:
+        tag, is_main = "section" if self._style == "semantic" else "div", name in _TOPICS
+        level, n_main = self._random.choice(("h2", "h2", "h3")), len(self.main)
+        has_heading = tag == "div" or self._maybe(0.7)
+        inner = f"<{level}>{self._text(1, 6, True, stop=0)}</{level}>" if has_heading else ""
+        inner += self._section(paragraph, 3)
+        if not is_main:
+            del self.main[n_main:]
+        return f'<{tag} id="{name}">{inner}</{tag}>'
+
     def _article(self) -> str:
         tag = "h1" if self._maybe(0.8) else "h2"
         title = f"<{tag}>{self._text(2, 12, True, stop=0.3)}</{tag}>" if self._maybe(0.9) else ""
@@ -189,6 +215,11 @@ class _Site:
         sections = [self._section(paragraph, n_sections) for _ in range(n_sections)]
         if self._maybe(0.4):
             sections = [self._part("text", section) for section in sections]
+        if self._is_marked and self._maybe(0.25):
+            topics = self._random.sample(_TOPICS, self._random.randint(1, 3))
+            sections += [self._named(paragraph, name) for name in topics]
+        if self._is_marked and self._maybe(0.2):
+            sections.append(self._named(paragraph, self._random.choice(_BOXES)))
         if self._maybe(0.1):
             return title + self._part("article", "".join(sections) + ending)
         return self._part("article", title + "".join(sections) + ending)

@@ -12,7 +12,7 @@ from tallystar.llm import queries
 from tallystar.llm.corpus import read_corpus_table
 from tallystar.llm.web import main_text
 from tallystar.llm.web.blocks import Page
-from tallystar.llm.web.layouts import restyled
+from tallystar.llm.web.layouts import restyled, self_labelled
 from tests.comparing import assert_rows, physical_plan
 from tests.invented import frame
 from tests.llm.made_up import prose
@@ -97,6 +97,34 @@ def test_pages_unlike_those_in_training_give_their_articles(model, page):
     assert model.main_texts([source]) == [" ".join(article.values())]
 
 
+def _with_section(name: str) -> tuple[str, list[str], list[str]]:
+    """A page whose article ends in a named section, with the blocks before that and within it."""
+    lead = [prose(6, 1), prose(70, 2) + ".", prose(60, 3) + "."]
+    section = [prose(2, 4), prose(40, 5) + ".", prose(30, 6) + "."]
+    page = """<nav><a href="/">Home</a></nav><article><h1>{}</h1><p>{}</p><p>{}</p>
+    <section id="{}"><h2>{}</h2><p>{}</p><div class="ad">Buy it now.</div><p>{}</p></section>
+    </article><footer>© Us</footer>"""
+    return page.format(*lead, name, *section), lead, section
+
+
+@pytest.mark.parametrize("name", ["research", "discussion", "recommendations", "footnotes"])
+def test_a_section_named_after_its_topic_stays_in_the_article(model, name):
+    source, lead, section = _with_section(name)
+    assert model.main_texts([source]) == [" ".join(lead + section)]
+
+
+@pytest.mark.parametrize("name", ["comments", "newsletter", "sidebar"])
+def test_clutter_built_like_a_section_is_left_out(model, name):
+    source, lead, _ = _with_section(name)
+    assert model.main_texts([source]) == [" ".join(lead)]
+
+
+def test_a_page_never_labels_its_own_section_as_clutter():
+    source, lead, section = _with_section("research")
+    assert self_labelled(source) == (source, lead + section)
+    assert self_labelled(_with_section("discussion")[0]) is None
+
+
 def test_most_unseen_layouts_are_extracted_exactly(model):
     unseen = [restyled([prose(300, n)], 10_000 + n) for n in range(300)]
     sources, articles = zip(*unseen, strict=True)
