@@ -1,16 +1,17 @@
 """Products to offer next, from what is bought on the same invoices as the products one knows."""
 
-from math import log, sqrt
+from math import inf, log, sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.money import or_zero
 from tallystar.mining.affinity import pair_affinity
 from tallystar.mining.baskets import Baskets
-from tallystar.operators.grouping import count_by, stack
+from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
 from tallystar.operators.ordered import Ordered
-from tallystar.operators.series import repeat_numbered
+from tallystar.operators.series import repeat_numbered, shuffle_partitions
 from tallystar.session import together
 from tallystar.sources.scratch import materialize
 
@@ -18,52 +19,184 @@ from tallystar.sources.scratch import materialize
 _PRIOR_INVOICES = 10
 # A pair's first invoice never counts toward its surplus, so a pair seen once can have no pull.
 _LEAST_SHARED_INVOICES = 2
+# A product's pulls add up to less than its mean basket size, so those that reach this score do not
+# grow in number with the catalogue. The fainter ones of a best seller do.
+FAINT_BELOW = 1e-4
+LONG_FROM = 2_000
+_BOUGHT_PER_TASK = 200_000
+_LINK = ("toward", "pull", "share")
 
 
-def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
+def recommend(
+    lines: DataFrame, k: int = 10, faint_below: float = FAINT_BELOW, long_from: int = LONG_FROM
+) -> DataFrame:
     """Each buyer's ``k`` best products among those sold that they have not bought, with scores.
 
     The score is the product's share of all purchases, plus the mean pull that the buyer's own
     purchases have toward it. Without a pull only popularity counts, so scoring the pulled products
     and the ``k`` most popular new ones finds the exact best ``k`` of the whole catalogue. Histories
     and invoices count whole, however long they are.
+
+    Following every faint pull of a best seller for each of its buyers would be quadratic. So these
+    are looked up for just the products that can still be among a buyer's best. A buyer for whom
+    those are not certain, or whose history is long, has all pulls followed. ``faint_below`` and
+    ``long_from`` thus affect how work is done, never its result.
     """
     purchases = materialize(lines.select("invoice_id", "customer_id", "product_id").distinct())
-    bought = count_by(purchases, "customer_id", "product_id", name="n")
-    buyers, popularity, pairs = together(
+    bought, popularity, pairs = together(
         purchases.sparkSession,
-        lambda: materialize(
-            bought.groupBy("customer_id").agg(
-                F.sum("n").alias("n_purchases"), (F.count("*") + k).alias("depth")
-            )
-        ),
+        lambda: materialize(count_by(purchases, "customer_id", "product_id", name="n")),
         lambda: materialize(_popularity(purchases)),
         lambda: pair_affinity(Baskets.of(purchases), min_baskets=_LEAST_SHARED_INVOICES),
     )
-    pulls = materialize(_pulls(pairs, popularity))
-
-    weighted = lookup(bought, buyers, "customer_id")
-    pulled = lookup(weighted, pulls, "product_id").select(
-        "customer_id",
-        F.col("toward").alias("product_id"),
-        (F.col("pull") * F.col("n") / F.col("n_purchases")).alias("pull"),
-        "share",
+    pulls = materialize(_pulls(pairs, popularity).unionByName(_vetoes(popularity)))
+    strong, faint = _set_faint_aside(pulls, faint_below, k)
+    buyers = materialize(_buyers(bought, faint, k))
+    finalists = materialize(
+        _finalists(_first_sums(bought, buyers, strong, popularity, long_from), buyers, k)
+    )
+    others = materialize(
+        buyers.join(finalists.select("customer_id").distinct(), "customer_id", "left_anti")
     )
-    places = repeat_numbered(buyers, "depth", "place")
-    popular = lookup(places, popularity, "place").select("customer_id", "product_id", "share")
-    owned = bought.select("customer_id", "product_id", F.lit(True).alias("owned"))
-    score = F.max("share") + F.coalesce(F.sum("pull"), F.lit(0.0))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    settled = _best(_with_faint_pulls(finalists, bought, faint), k)
+    return settled.unionByName(_best(_all_terms(others, bought, pulls, popularity), k))
+
+
+def _score() -> Column:
+    return F.col("share") + F.col("pull") / F.col("n_purchases")
+
+
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "toward"))
+
+
+def _best(terms: DataFrame, k: int) -> DataFrame:
+    """Add up the pulls on each buyer ``toward`` each product, and keep the ``k`` best new ones."""
     return (
-        stack([pulled, popular, owned])
-        .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
-        .select("customer_id", F.row_number().over(best_first).alias("rank"), "product_id", "score")
+        terms.groupBy("customer_id", "toward")
+        .agg(*sums("pull"), *(F.max(name).alias(name) for name in ("share", "n_purchases")))
+        .where(F.col("pull") >= 0)
+        .withColumn("score", _score())
+        .select("customer_id", _rank().alias("rank"), F.col("toward").alias("product_id"), "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _vetoes(popularity: DataFrame) -> DataFrame:
+    """An endless push of each product away from itself, which rules out what a buyer owns."""
+    return popularity.select(
+        "product_id", F.col("product_id").alias("toward"), F.lit(-inf).alias("pull"), "share"
+    )
+
+
+def _set_faint_aside(pulls: DataFrame, faint_below: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """The pulls to follow, and the faint ones of products that have more than ``k`` of those."""
+    is_faint = (F.col("pull") > 0) & (F.col("pull") + F.col("share") < faint_below)
+    weak = pulls.where(is_faint)
+    diffuse = materialize(count_by(weak, "product_id").where(F.col("n_rows") > k))
+    strong = pulls.where(~is_faint).unionByName(lookup(weak, diffuse, "product_id", "left_anti"))
+    return strong, materialize(lookup(weak, diffuse, "product_id", "left_semi"))
+
+
+def _buyers(bought: DataFrame, faint: DataFrame, k: int) -> DataFrame:
+    """Each buyer's counts, and two bounds that are null if no faint pull acts on them.
+
+    ``slack`` is the most that faint pulls add to any score, and ``outsider`` the highest score of a
+    product that only they lead to.
+    """
+    highest = faint.groupBy("product_id").agg(*(F.max(x).alias(x) for x in ("pull", "share")))
+    slack = F.sum(F.col("pull") * F.col("n")) / F.sum("n")
+    return (
+        lookup(bought, highest, "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("n").alias("n_purchases"),
+            (F.count("*") + k).alias("depth"),
+            slack.alias("slack"),
+            (F.max("share") + slack).alias("outsider"),
+        )
+    )
+
+
+def _first_sums(
+    bought: DataFrame, buyers: DataFrame, strong: DataFrame, popularity: DataFrame, long_from: int
+) -> DataFrame:
+    """For short histories, the sum of strong pulls ``toward`` each pulled or popular product.
+
+    A product's pulls travel to its buyers as arrays, and become rows only after the last shuffle.
+    """
+    is_short = F.col("depth") < long_from
+    packed = strong.groupBy("product_id").agg(F.collect_list(F.struct(*_LINK)).alias("links"))
+    packed = packed.select("product_id", *(F.col("links")[name].alias(name) for name in _LINK))
+    short = lookup(bought, materialize(buyers.where(~is_short)), "customer_id", "left_anti")
+    unpulled = F.struct(F.col("product_id").alias("toward"), F.lit(0.0).alias("pull"), "share")
+    best_sellers = popularity.where(F.col("place") < long_from).agg(
+        F.sort_array(F.collect_list(F.struct("place", unpulled.alias("link"))))["link"]
+    )
+    popular = F.slice(best_sellers.scalar(), 1, F.col("depth").cast("int"))
+    depths = buyers.where(is_short).select("customer_id", "depth")
+    n_tasks = max(shuffle_partitions(bought), bought.count() // _BOUGHT_PER_TASK)
+    return (
+        stack([lookup(short, packed, "product_id"), depths])
+        .repartition(n_tasks, "customer_id")
+        .withColumn("links", F.coalesce(F.arrays_zip(*_LINK), popular))
+        .select("customer_id", "n", F.inline_outer("links"))
+        .groupBy("customer_id", "toward")
+        .agg(F.sum(F.col("pull") * or_zero("n")).alias("pull"), F.max("share").alias("share"))
+        .where(F.col("pull") >= 0)
+    )
+
+
+def _finalists(first_sums: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """All products that can be among a buyer's best ``k``, for the buyers who provably have few."""
+    n_listed, buyer = 3 * k, Window.partitionBy("customer_id")
+    score, slack, bar = F.col("score"), F.col("slack"), F.col("bar")
+
+    def score_at(rank: int) -> Column:
+        return or_zero(F.max(F.when(F.col("rank") == rank, score)).over(buyer))
+
+    none_missed = F.greatest(F.col("last") + slack, "outsider") < bar
+    in_reach = none_missed & (score + slack >= bar)
+    return (
+        first_sums.join(buyers.hint("shuffle_hash"), "customer_id")
+        .withColumn("score", _score())
+        .withColumn("rank", _rank())
+        .where(F.col("rank") <= n_listed)
+        # The bar is lowered by a hair, so that rounding cannot cost a product its place.
+        .withColumns({"bar": score_at(k) * (1 - 1e-9), "last": score_at(n_listed)})
+        .where(F.when(slack.isNull(), F.col("rank") <= k).otherwise(in_reach))
+        .select("customer_id", "n_purchases", *_LINK)
+    )
+
+
+def _weighed(pulled: DataFrame) -> DataFrame:
+    weighed = pulled.withColumn("pull", F.col("pull") * F.col("n"))
+    return weighed.select("customer_id", "n_purchases", *_LINK)
+
+
+def _with_faint_pulls(finalists: DataFrame, bought: DataFrame, faint: DataFrame) -> DataFrame:
+    """The finalists, and a further row for each faint pull on their buyer toward one of them."""
+    sources = lookup(bought, faint.select("product_id").distinct(), "product_id")
+    targets = lookup(finalists.drop("pull", "share"), faint.select("toward").distinct(), "toward")
+    found = lookup(targets.join(sources, "customer_id"), faint, ["product_id", "toward"])
+    return finalists.unionByName(_weighed(found)).repartition("customer_id")
+
+
+def _all_terms(
+    buyers: DataFrame, bought: DataFrame, pulls: DataFrame, popularity: DataFrame
+) -> DataFrame:
+    """A row for every pull on these buyers, and for each product that is popular enough."""
+    histories = lookup(bought, buyers.select("customer_id", "n_purchases"), "customer_id")
+    popular = lookup(repeat_numbered(buyers, "depth", "place"), popularity, "place").select(
+        "customer_id",
+        "n_purchases",
+        F.col("product_id").alias("toward"),
+        F.lit(0.0).alias("pull"),
+        "share",
+    )
+    return _weighed(lookup(histories, pulls, "product_id")).unionByName(popular)
+
+
 def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's purchases, their ``share`` of all, and its ``place`` from the most bought."""
     products = count_by(purchases, "product_id", name="n_sold").withColumns(

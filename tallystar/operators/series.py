@@ -42,9 +42,14 @@ def fill_gaps(
     )
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session of ``rows`` deals out a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out over all tasks, however small they are, because they are about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows))
 
 
 def repeat_numbered(rows: DataFrame, times: str, name: str, block: int = 10_000) -> DataFrame:
