@@ -41,6 +41,7 @@ def test_the_export_spreads_a_hot_buyer(spark, one_regular, monkeypatch, small_t
     "query",
     [
         "sales_wide_export",
+        "monthly_summary_restatement",
     ],
 )
 def test_a_best_seller_is_spread_when_it_gets_its_category(spark, one_regular, monkeypatch, query):
