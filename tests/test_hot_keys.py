@@ -47,6 +47,7 @@ def test_the_export_spreads_a_hot_buyer(spark, one_regular, monkeypatch, small_t
         "category_month_crosstab",
         "monthly_revenue_growth",
         "revenue_category_month",
+        "sales_cube",
     ],
 )
 def test_a_best_seller_is_spread_when_it_gets_its_category(spark, one_regular, monkeypatch, query):
