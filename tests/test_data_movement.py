@@ -32,6 +32,7 @@ def writes_of(spark, medium_dir, configure, monkeypatch):
     "query",
     [
         "warehouse_full_run",
+        "warehouse_refresh",
     ],
 )
 def test_a_stored_fact_is_shuffled_once_after_its_joins(writes_of, query):
