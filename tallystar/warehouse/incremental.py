@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import is_small_beside, lookup, match, referred_to
 from tallystar.sources.readers import Invoicing
+from tallystar.sources.scratch import materialize, release
 from tallystar.sources.tables import Table
 from tallystar.sources.upserts import cached
 from tallystar.warehouse import facts
@@ -42,7 +43,7 @@ def add_new_sales(fact: Table, sources: Invoicing, batch: int) -> None:
         return
     sales = facts.sales_fact(sources).withColumn("batch", F.lit(batch))
     if not fact.exists():
-        fact.append(sales, batch)
+        fact.replace(sales, batch, clustered=True)
         return
     with cached(sales):
         repeats = match(fact.read(fact.partitions_of(sales)), sales, facts.FACT_KEY, "left_semi")
@@ -71,5 +72,14 @@ class IncrementalFact:
             lines = lines.unionByName(self.waiting_lines.read())
         known = narrowed_to_lines(replace(arrivals, invoices=invoices, invoice_lines=lines))
         add_new_sales(self.fact, known, batch)
-        self.waiting_lines.replace(lookup(lines, known.invoices, "invoice_id", "left_anti"), batch)
+        self._keep_waiting(lines, known.invoices, batch)
         return self
+
+    def _keep_waiting(self, lines: DataFrame, invoices: DataFrame, batch: int) -> None:
+        """Store the lines that lack their invoice. While few do, only ids are shuffled."""
+        ids = lines.select("invoice_id").distinct()
+        # Spark would move an anti join below the distinct, and shuffle an id for every line.
+        found = ids.join(invoices.withColumn("known", F.lit(True)), "invoice_id", "left")
+        awaited = materialize(found.where(F.isnull("known")).select("invoice_id"))
+        self.waiting_lines.replace(lookup(lines, awaited, "invoice_id", "left_semi"), batch)
+        release(awaited)

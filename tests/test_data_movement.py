@@ -38,3 +38,8 @@ def writes_of(spark, medium_dir, configure, monkeypatch):
 def test_a_stored_fact_is_shuffled_once_after_its_joins(writes_of, query):
     after_the_joins = [plan[: plan.index("Join")] for plan in writes_of(query, "fact_sales")]
     assert [len(re.findall("Exchange", plan)) for plan in after_the_joins] == [1, 1]
+
+
+def test_waiting_lines_are_found_without_shuffling_the_lines(writes_of):
+    plans = writes_of("fact_incremental_refresh", "waiting_lines")
+    assert ["hashpartitioning" in plan for plan in plans] == [False] * 3
