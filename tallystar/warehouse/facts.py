@@ -7,14 +7,13 @@ the calendar. Only the ``FACT_COLUMNS`` are stored.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.ages import age_years
 from tallystar.functions.dates import day_key, day_of_key, year_and_month
 from tallystar.functions.money import net_amount
-from tallystar.operators.grouping import count_by
-from tallystar.operators.joins import hot_ids, lookup, match, spread_lookup
+from tallystar.operators.joins import hot_ids, lookup, spread_lookup
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.tables import Table
 from tallystar.warehouse.dimensions import PRODUCT_ATTRIBUTES, product_attributes
@@ -122,11 +121,9 @@ def sales_fact(sources: Invoicing, dedupe: bool = True) -> DataFrame:
 
 def line_grain_fact(sources: Invoicing) -> DataFrame:
     """A fact row for every line, with its invoice and the number ``n_alike`` of identical ones."""
-    lines = billed_lines(sources, with_age=True)
-    repeats = count_by(lines, *PURCHASE, name="n_alike").where(F.col("n_alike") > 1)
-    return as_sales(match(lines, repeats, PURCHASE, "left")).select(
-        "invoice_id", *FACT_COLUMNS, F.coalesce("n_alike", F.lit(1)).alias("n_alike")
-    )
+    n_alike = F.count("*").over(Window.partitionBy(*PURCHASE))
+    lines = _billed_by_day(sources).withColumn("n_alike", n_alike)
+    return as_sales(lines).select("invoice_id", *FACT_COLUMNS, "n_alike")
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:

@@ -68,7 +68,7 @@ def fact_sales_all_lines(spark: SparkSession, data_dir: str, root: str | None =
     """Store the fact with a row per invoice line, so that real repeat purchases are kept."""
     lines = facts.line_grain_fact(read_invoicing(spark, data_dir))
     table = facts.fact_table(spark, workspace(spark, root, "fact_sales_all_lines"))
-    return table.replace(lines).read()
+    return table.replace(lines, clustered=True).read()
 
 
 def batch_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -43,3 +43,9 @@ def test_a_stored_fact_is_shuffled_once_after_its_joins(writes_of, query):
 def test_waiting_lines_are_found_without_shuffling_the_lines(writes_of):
     plans = writes_of("fact_incremental_refresh", "waiting_lines")
     assert ["hashpartitioning" in plan for plan in plans] == [False] * 3
+
+
+def test_the_line_fact_joins_its_lines_once_and_then_shuffles_them_once(writes_of):
+    (plan,) = writes_of("fact_sales_all_lines", "fact_sales_all_lines")
+    assert plan.count("invoice_lines.parquet") == 1
+    assert plan[: plan.index("Join")].count("Exchange") == 1
