@@ -1,8 +1,15 @@
 """How central each product is in the network that links products by their shared baskets."""
 
+from collections.abc import Callable
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.money import or_zero
 from tallystar.mining.baskets import (
     Baskets,
     basket_sizes,
@@ -11,48 +18,96 @@ from tallystar.mining.baskets import (
     members,
     with_wide_in_common,
 )
-from tallystar.operators.grouping import count_by, sums
+from tallystar.operators.grouping import count_by, stack, sums
 from tallystar.operators.joins import lookup
 from tallystar.session import together
 from tallystar.sources.scratch import materialize, supersede
+from tallystar.sources.upserts import cached
+
+# A task needs a few hundred megabytes for a block of baskets with this many members.
+_MEMBERS_PER_BLOCK = 8_000_000
 
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each linked product's number of neighbours and its PageRank, weighted by shared baskets."""
-    tiles = baskets.tiles
-    products = materialize(
-        members(lookup(tiles, basket_sizes(tiles), "invoice_id"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"))
-        .where(F.col("weight") > 0)
-    )
     degrees, scores = together(
-        tiles.sparkSession,
+        baskets.tiles.sparkSession,
         lambda: materialize(_neighbour_counts(baskets)),
-        lambda: _page_rank(tiles, products, iterations, damping),
+        lambda: _page_rank(baskets.tiles, iterations, damping),
     )
     return degrees.join(scores, "product_id").select("product_id", "n_neighbours", "score")
 
 
-def _page_rank(tiles: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _page_rank(tiles: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank without the links, in work that is linear in the lines.
 
     Every product pays an equal share per link into each of its baskets. It draws from each basket
-    all that was paid in, less its own share.
+    all that was paid in, less its own share. Baskets are dealt into blocks once and stay there; an
+    iteration moves one number to and from each block that holds the product. Only the split
+    baskets, which may be too large for a task, are joined anew each time.
     """
-    even = 1 / max(products.count(), 1)
-    scores = materialize(products.withColumn("score", F.lit(even)))
-    share = F.col("score") / F.col("weight")
-    next_score = (1 - damping) * even + damping * (F.col("pot") - F.col("n_baskets") * share)
-    for _ in range(iterations):
-        paid = lookup(members(tiles), scores.select("product_id", share.alias("pot")), "product_id")
-        pots = paid.groupBy("invoice_id").agg(*sums("pot"))
-        drawn = members(lookup(tiles, pots, "invoice_id")).groupBy("product_id").agg(*sums("pot"))
-        updated = scores.join(drawn, "product_id").withColumn("score", next_score)
-        scores = supersede(scores, updated.drop("pot"))
+    n_members, any_split = tiles.agg(or_zero(F.sum(F.size("items"))), F.max("is_split")).first()
+    n_cores = tiles.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_cores, ceil(n_members / _MEMBERS_PER_BLOCK))
+    # With spare partitions, few blocks are hashed into the same one.
+    n_partitions = 4 * n_blocks
+    block = F.pmod(F.xxhash64("invoice_id"), F.lit(n_blocks)).cast("int").alias("block")
+    whole, split = tiles.where(~F.col("is_split")).select(block, "items"), tiles.where("is_split")
+    with cached(whole.repartition(n_partitions, "block").sortWithinPartitions("block")) as blocks:
+        products = materialize(_linked_products(blocks, split))
+        even = 1 / max(products.count(), 1)
+        scores = supersede(products, products.withColumn("score", F.lit(even)))
+        share = F.col("score") / F.col("weight")
+        next_score = (1 - damping) * even + damping * (F.col("pot") - F.col("n_baskets") * share)
+        for _ in range(iterations):
+            shares = scores.select("product_id", share.alias("pot"), "blocks")
+            sent = shares.select(F.explode("blocks").alias("block"), "product_id", "pot")
+            drawn = (
+                blocks.groupBy("block")
+                .cogroup(sent.repartition(n_partitions, "block").groupBy("block"))
+                .applyInArrow(_drawing_from_block(), "product_id long, pot double")
+            )
+            if any_split:
+                drawn = drawn.unionByName(_drawn_from_split(split, shares.drop("blocks")))
+            updated = scores.join(drawn.groupBy("product_id").agg(*sums("pot")), "product_id")
+            scores = supersede(scores, updated.withColumn("score", next_score).drop("pot"))
     return scores
 
 
+def _linked_products(blocks: DataFrame, split: DataFrame) -> DataFrame:
+    """Each linked product's number of baskets, the ``weight`` of its links, and its ``blocks``."""
+    whole = blocks.withColumn("size", F.array_size("items"))
+    return (
+        members(stack([whole, lookup(split, basket_sizes(split), "invoice_id")]))
+        .groupBy("product_id", "block")
+        .agg(F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight"))
+        .groupBy("product_id")
+        .agg(*sums("n_baskets", "weight"), F.sort_array(F.collect_list("block")).alias("blocks"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def _drawing_from_block() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What each product draws from a block. As a closure, it needs no library on the executors."""
+
+    def draw(baskets: pa.Table, shares: pa.Table) -> pa.Table:
+        ids, n = shares["product_id"], shares.num_rows
+        sizes = pc.list_value_length(baskets["items"]).to_numpy()
+        # A product without links has no share, and takes a spare last place.
+        places = pc.index_in(pc.list_flatten(baskets["items"]), ids).fill_null(n).to_numpy()
+        paid = np.append(shares["pot"].to_numpy(), 0.0)[places]
+        pots = np.add.reduceat(paid, np.cumsum(sizes) - sizes)
+        drawn = np.bincount(places, np.repeat(pots, sizes), n + 1)[:n]
+        return pa.table({"product_id": ids.cast(pa.int64()), "pot": drawn})
+
+    return draw
+
+
+def _drawn_from_split(split: DataFrame, shares: DataFrame) -> DataFrame:
+    pots = lookup(members(split), shares, "product_id").groupBy("invoice_id").agg(*sums("pot"))
+    return members(lookup(split, pots, "invoice_id")).select("product_id", "pot")
+
+
 def _neighbour_counts(baskets: Baskets) -> DataFrame:
     """Neighbours met in a wide basket are counted by class, and only the others one by one."""
     pairs = links(baskets.ordinary).distinct()

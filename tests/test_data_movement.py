@@ -40,6 +40,13 @@ def test_a_stored_fact_is_shuffled_once_after_its_joins(writes_of, query):
     assert [len(re.findall("Exchange", plan)) for plan in after_the_joins] == [1, 1]
 
 
+def test_page_rank_does_not_shuffle_the_baskets_in_each_iteration(writes_of):
+    plans = writes_of("product_copurchase_rank", "rows")
+    iterations = [plan for plan in plans if "sum(pot" in plan]
+    assert len(iterations) == 10
+    assert not any(re.search(r"hashpartitioning\(~?invoice_id", plan) for plan in iterations)
+
+
 def test_waiting_lines_are_found_without_shuffling_the_lines(writes_of):
     plans = writes_of("fact_incremental_refresh", "waiting_lines")
     assert ["hashpartitioning" in plan for plan in plans] == [False] * 3
