@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
 from tallystar.quality.addresses import repair_addresses
+from tallystar.quality.profiles import column_profile
 from tallystar.quality.repair import make_strict
 from tallystar.reports import mart, queries
 from tallystar.sources.readers import DEFAULT_CUTOFF, read_invoicing, read_mart
@@ -156,3 +157,10 @@ def test_customers_are_banded_from_one_filtered_scan_of_the_invoices(spark, smal
     plan = physical_plan(customer_dimension(sources.customers, sources.invoices))
     assert plan.count("invoices.parquet") == 1
     assert re.search(r"DataFilters: \[.*loaded_at#\d+ < 2011-07-01", plan)
+
+
+def test_a_profiling_task_holds_the_values_of_one_column(spark, small_dir):
+    lines = read_invoicing(spark, small_dir).invoice_lines
+    plan = physical_plan(column_profile(lines))
+    assert not re.search(r"Aggregate\(keys=\[[^]]*,", plan)
+    assert re.findall(r"ReadSchema: struct<(\w+):\w+>", plan) == lines.columns
