@@ -65,16 +65,22 @@ def hot_ids(rows: DataFrame, key: str) -> list[int]:
 
 
 def spread_lookup(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int], by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    hot: Sequence[int],
+    by: Sequence[str],
+    fewest_tasks: int = 1,
 ) -> DataFrame:
     """An inner ``lookup`` of an id, with the rows of ``hot`` ids dealt out ``by`` other columns.
 
     Spark splits a key only from 256 MB of compressed rows on, which fill gigabytes in a task that
-    sorts and groups them. Here the table's row of a hot id is copied to every task instead.
+    sorts and groups them. Here the table's row of a hot id is copied to every task instead. A
+    large table is joined in ``fewest_tasks`` if the session has fewer shuffle partitions.
     """
-    if not hot:
+    if not hot and fewest_tasks <= shuffle_partitions(rows):
         return lookup(rows, table, key)
-    n_tasks = shuffle_partitions(rows)
+    n_tasks = max(fewest_tasks, shuffle_partitions(rows))
     n_lanes = F.when(F.col(key).isin(*hot), 4 * n_tasks).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), n_lanes).cast("int"))
     if table.count() > SMALL_TABLE_ROWS:

@@ -14,6 +14,7 @@ from tallystar.functions.ages import age_years
 from tallystar.functions.dates import day_key, day_of_key, year_and_month
 from tallystar.functions.money import net_amount
 from tallystar.operators.joins import hot_ids, lookup, spread_lookup
+from tallystar.operators.series import shuffle_partitions
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.tables import Table
 from tallystar.warehouse.dimensions import PRODUCT_ATTRIBUTES, product_attributes
@@ -34,10 +35,20 @@ FACT_KEY = ("customer_id", "product_id", "date_id", "quantity", "unit_price", "d
 # What tells purchases apart, in the narrow form in which it goes through the shuffles.
 PURCHASE = ("customer_id", "product_id", "sale_date", "quantity", "unit_price", "discount_pct")
 
-# A task that stores sales gets lines within these bounds: enough for a file, and a few hundred
+# A task that compares sales gets lines within these bounds: enough for a file, and a few hundred
 # megabytes at most. Spark would go by their compressed size, a twentieth of what they then fill.
 _FEWEST_LINES_PER_TASK = 20_000
 _MOST_LINES_PER_TASK = 1_000_000
+# A task that only sorts lines for a join fits this many times as many into the same memory.
+_SORTING_ROOM = 3
+
+
+def tasks_for(lines: DataFrame) -> int:
+    """The number of tasks in which to compare some lines, so that none gets too many."""
+    n_lines = lines.count()
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_busy = min(n_cores, n_lines // _FEWEST_LINES_PER_TASK)
+    return max(1, n_busy, ceil(n_lines / _MOST_LINES_PER_TASK))
 
 
 def sale_headers(sources: Invoicing, with_age: bool = False) -> DataFrame:
@@ -50,27 +61,35 @@ def sale_headers(sources: Invoicing, with_age: bool = False) -> DataFrame:
     return lookup(dated, sources.customers, "customer_id").select(*columns, age)
 
 
-def _priced(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    return lookup(lines, prices.select("price_id", "unit_price", "discount_pct"), "price_id")
+def _price_terms(sources: Invoicing) -> DataFrame:
+    return sources.prices.select("price_id", "unit_price", "discount_pct")
 
 
 def billed_lines(
-    sources: Invoicing, with_age: bool = False, of_product: Sequence[str] = ()
+    sources: Invoicing, with_age: bool = False, of_product: Sequence[str] = (), n_tasks: int = 1
 ) -> DataFrame:
     """The lines with a known product and price, on a dated invoice of a known customer.
 
     Each keeps its own columns and gains the ``PURCHASE`` ones, and on request the buyer's ``age``
     and attributes ``of_product``. Invoices are joined first, so a filter on dates thins the lines
     before the other joins. Customers are joined to the invoices, which are fewer than the lines.
+    Joins that add columns run in ``n_tasks`` where the session's partitions would be too large.
     """
-    lines = lookup(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id")
-    lines = _priced(lines, sources.prices)
+
+    def joined(lines: DataFrame, table: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+        if n_tasks <= _SORTING_ROOM * shuffle_partitions(lines):
+            return lookup(lines, table, key)
+        return spread_lookup(lines, table, key, hot_ids(sources.invoice_lines, key), by, n_tasks)
+
+    item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
+    lines = joined(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id", item)
+    lines = joined(lines, _price_terms(sources), "price_id", visit)
     if not of_product:
         return lookup(lines, sources.products, "product_id", "left_semi")
     products = sources.products.select("product_id", *product_attributes())
     products = products.select("product_id", *of_product)
     best_sellers = hot_ids(sources.invoice_lines, "product_id")
-    return spread_lookup(lines, products, "product_id", best_sellers, ["customer_id", "sale_date"])
+    return spread_lookup(lines, products, "product_id", best_sellers, visit, n_tasks)
 
 
 def as_sales(purchases: DataFrame) -> DataFrame:
@@ -106,11 +125,8 @@ def _billed_by_day(sources: Invoicing) -> DataFrame:
     """
     lines = lookup(sources.invoice_lines, sources.products, "product_id", "left_semi")
     headers = sale_headers(sources, with_age=True)
-    lines = lookup(_priced(lines, sources.prices), headers, "invoice_id")
-    n_lines = sources.invoice_lines.count()
-    n_cores = lines.sparkSession.sparkContext.defaultParallelism
-    n_busy = min(n_cores, n_lines // _FEWEST_LINES_PER_TASK)
-    n_tasks = max(1, n_busy, ceil(n_lines / _MOST_LINES_PER_TASK))
+    lines = lookup(lookup(lines, _price_terms(sources), "price_id"), headers, "invoice_id")
+    n_tasks = tasks_for(sources.invoice_lines)
     return lines.repartitionByRange(n_tasks, "sale_date", "customer_id", "product_id")
 
 

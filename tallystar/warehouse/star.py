@@ -77,6 +77,11 @@ class Star(Dimensions):
     sales: DataFrame
     aged_sales: DataFrame
 
+    @cached_property
+    def n_tasks(self) -> int:
+        """The number of tasks for a step that holds about one row per sale in memory."""
+        return facts.tasks_for(self.sales)
+
     def tables(self) -> dict[str, DataFrame]:
         """All five tables under their names."""
         return {**self.by_name(), "fact_sales": self.aged_sales.select(*facts.FACT_COLUMNS)}
@@ -152,6 +157,10 @@ class DerivedStar(DerivedDimensions, Star):
         self._sources = sources
         self._dedupe = dedupe
 
+    @cached_property
+    def n_tasks(self) -> int:
+        return facts.tasks_for(self._sources.invoice_lines)
+
     @cached_property
     def sales(self) -> DataFrame:
         return facts.sales(facts.billed_lines(self._sources), self._dedupe)
@@ -161,7 +170,11 @@ class DerivedStar(DerivedDimensions, Star):
         return facts.sales(facts.billed_lines(self._sources, with_age=True), self._dedupe)
 
     def sales_with(self, *of_product: str, aged: bool = False) -> DataFrame:
-        return facts.sales(facts.billed_lines(self._sources, aged, of_product), self._dedupe)
+        lines = facts.billed_lines(self._sources, aged, of_product, self.n_tasks)
+        if self._dedupe and self.n_tasks > 1:
+            # Nearly all purchases differ, so a task that drops repeats holds all that it reads.
+            lines = lines.repartition(self.n_tasks, *facts.PURCHASE)
+        return facts.sales(lines, self._dedupe)
 
     def hot_buyers(self) -> list[int]:
         return hot_ids(self._invoices, "customer_id")
