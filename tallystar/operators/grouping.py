@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -35,10 +35,21 @@ def cube(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     return finest.cube(*keys).agg(grouping_id(), *sums(*measures))
 
 
-def partial_cube(rows: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
-    """Group by the ``always`` keys together with every subset of the ``optional`` ones."""
-    subsets = (kept for size in range(len(optional) + 1) for kept in combinations(optional, size))
-    return rows.groupingSets([[*always, *kept] for kept in subsets], *always, *optional)
+def partial_cube(
+    rows: DataFrame, always: Sequence[str], optional: Mapping[str, int]
+) -> GroupedData:
+    """Group by the ``always`` keys together with every subset of the ``optional`` ones.
+
+    ``optional`` gives each key a bit, which is set in ``left_out`` where a group omits the key.
+    Unlike grouping sets, this does not shuffle rows that are partitioned by the ``always`` keys.
+    """
+    subsets = [sum(bits) for bits in product(*((0, bit) for bit in optional.values()))]
+    shown = {
+        key: F.when(F.col("left_out").bitwiseAND(bit) == 0, F.col(key))
+        for key, bit in optional.items()
+    }
+    copies = rows.withColumn("left_out", F.explode(F.lit(subsets))).withColumns(shown)
+    return copies.groupBy(*always, *optional, "left_out")
 
 
 def count_by(rows: DataFrame, *keys: ColumnOrName, name: str = "n_rows") -> DataFrame:

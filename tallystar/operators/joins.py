@@ -59,6 +59,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return match(rows, table.where(reduce(and_, map(F.isnotnull, keys))), keys, how)
 
 
+def deal_for_lookup(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """Deal rows without a hot id over ``n_tasks``, in which a ``lookup`` of that id then runs."""
+    return rows.repartition(n_tasks, F.bitwise_not(key))
+
+
 def hot_ids(rows: DataFrame, key: str) -> list[int]:
     """A short list with every id that holds a large share of ``rows``, and perhaps some others."""
     return rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0]

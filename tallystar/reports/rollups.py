@@ -1,10 +1,11 @@
 """Totals along the hierarchies and across the dimensions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import ratio
 from tallystar.operators.grouping import grouping_id, partial_cube, rollup, stack_named, sums
+from tallystar.operators.joins import deal_for_lookup
 from tallystar.operators.ranking import exact_percentiles, with_standing
 from tallystar.quality.hierarchies import HIERARCHIES, Hierarchy
 from tallystar.sources.scratch import materialize
@@ -60,12 +61,13 @@ def sales_cube(star: Star) -> DataFrame:
 
     A buyer has one country and one band, so counts of buyers add up along those two. Buyers thus
     have to be told apart in only four groupings, by year and category, rather than in sixteen.
+    A buyer's totals are brought together before they are copied into those four.
     """
     varying, fixed = ["year", "category"], ["country", "age_band"]
     measures = ["n_sales", "n_priced", "revenue"]
 
-    def left_out(keys: list[str]) -> Column:
-        return sum(F.grouping(key) * 2 ** CUBE_AXES[::-1].index(key) for key in keys)
+    def bits_of(keys: list[str]) -> dict[str, int]:
+        return {key: 2 ** CUBE_AXES[::-1].index(key) for key in keys}
 
     finest = (
         star.sales_with("category")
@@ -75,17 +77,18 @@ def sales_cube(star: Star) -> DataFrame:
             F.count("net_amount").alias("n_priced"),
             F.sum("net_amount").alias("revenue"),
         )
+        .repartition(star.n_tasks, "customer_id")
     )
-    per_buyer = partial_cube(finest, ["customer_id"], varying).agg(
-        left_out(varying).alias("bits"), *sums(*measures)
-    )
+    per_buyer = partial_cube(finest, ["customer_id"], bits_of(varying)).agg(*sums(*measures))
     buyers_counted = (
-        star.with_buyer(per_buyer, *fixed)
-        .groupBy("bits", *CUBE_AXES)
+        star.with_buyer(deal_for_lookup(per_buyer, "customer_id", star.n_tasks), *fixed)
+        .groupBy(F.col("left_out").alias("bits"), *CUBE_AXES)
         .agg(F.count("*").alias("n_buyers"), *sums(*measures))
     )
-    cells = partial_cube(buyers_counted, ["bits", *varying], fixed).agg(
-        (F.col("bits") + left_out(fixed)).alias("grouping_id"), *sums("n_buyers", *measures)
+    cells = (
+        partial_cube(buyers_counted, ["bits", *varying], bits_of(fixed))
+        .agg(*sums("n_buyers", *measures))
+        .withColumn("grouping_id", F.col("bits") + F.col("left_out"))
     )
     avg_sale = ratio("revenue", "n_priced").alias("avg_sale")
     return cells.select(*CUBE_AXES, "grouping_id", "n_sales", "n_buyers", "revenue", avg_sale)

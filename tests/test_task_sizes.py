@@ -44,6 +44,7 @@ def shrink_tasks(configure, monkeypatch):
         "category_month_crosstab",
         "monthly_revenue_growth",
         "revenue_category_month",
+        "sales_cube",
     ],
 )
 def test_repeats_are_dropped_in_small_tasks(spark, busy_shop, shrink_tasks, monkeypatch, query):
