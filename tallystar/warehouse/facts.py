@@ -83,7 +83,7 @@ def billed_lines(
 
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
     lines = joined(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id", item)
-    lines = joined(lines, _price_terms(sources), "price_id", visit)
+    lines = joined(lines, _price_terms(sources), "price_id", [*visit, *item])
     if not of_product:
         return lookup(lines, sources.products, "product_id", "left_semi")
     products = sources.products.select("product_id", *product_attributes())
