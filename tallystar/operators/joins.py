@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallystar.operators.series import shuffle_partitions
+from tallystar.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -59,6 +60,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return match(rows, table.where(reduce(and_, map(F.isnotnull, keys))), keys, how)
 
 
+def with_known_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose id is in ``table``, for rows that are cheap to read twice.
+
+    A join to a large table would shuffle all rows. Here only their distinct ids are compared with
+    it, and the unknown ones are stored, so that Spark can broadcast them while they are few.
+    """
+    if table.count() <= SMALL_TABLE_ROWS:
+        return lookup(rows, table, key, "left_semi")
+    rows = rows.where(F.isnotnull(key))
+    unknown = materialize(rows.select(key).distinct().join(table, key, "left_anti"))
+    return lookup(rows, unknown, key, "left_anti")
+
+
 def deal_for_lookup(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
     """Deal rows without a hot id over ``n_tasks``, in which a ``lookup`` of that id then runs."""
     return rows.repartition(n_tasks, F.bitwise_not(key))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.ages import age_years
 from tallystar.functions.dates import day_key, day_of_key, year_and_month
 from tallystar.functions.money import net_amount
-from tallystar.operators.joins import hot_ids, lookup, spread_lookup
+from tallystar.operators.joins import hot_ids, lookup, spread_lookup, with_known_id
 from tallystar.operators.series import shuffle_partitions
 from tallystar.sources.readers import Invoicing
 from tallystar.sources.tables import Table
@@ -121,11 +121,16 @@ def _billed_by_day(sources: Invoicing) -> DataFrame:
 
     Identical purchases share a partition, so this one shuffle serves both to compare them and to
     write monthly folders. Invoices are joined last: their columns then move only once, and repeat
-    from row to row, which compresses well in the shuffle and in the files.
+    from row to row, which compresses well in the shuffle and in the files. For the same reason,
+    columns that repeat together stand side by side in each shuffle.
     """
-    lines = lookup(sources.invoice_lines, sources.products, "product_id", "left_semi")
-    headers = sale_headers(sources, with_age=True)
-    lines = lookup(lookup(lines, _price_terms(sources), "price_id"), headers, "invoice_id")
+    offer = ["discount_pct", "unit_price", "product_id"]
+    lines = with_known_id(sources.invoice_lines, sources.products, "product_id")
+    lines = lines.select("quantity", "invoice_id", "price_id", "product_id")
+    lines = lookup(lines, _price_terms(sources), "price_id")
+    lines = lines.select("invoice_id", "quantity", *offer)
+    lines = lookup(lines, sale_headers(sources, with_age=True), "invoice_id")
+    lines = lines.select("quantity", "sale_date", "age", "customer_id", "invoice_id", *offer)
     n_tasks = tasks_for(sources.invoice_lines)
     return lines.repartitionByRange(n_tasks, "sale_date", "customer_id", "product_id")
 

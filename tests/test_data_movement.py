@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallystar.catalog import all_queries
-from tests.comparing import physical_plan
+from tallystar.operators import joins
+from tests.comparing import assert_matches_sql, physical_plan
 
 
 @pytest.fixture
@@ -40,6 +41,18 @@ def test_a_stored_fact_is_shuffled_once_after_its_joins(writes_of, query):
     assert [len(re.findall("Exchange", plan)) for plan in after_the_joins] == [1, 1]
 
 
+def test_a_large_catalogue_does_not_shuffle_the_lines(writes_of, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+    plans = writes_of("warehouse_refresh", "fact_sales")
+    assert ["hashpartitioning(~product_id" in plan for plan in plans] == [False, False]
+
+
+def test_lines_that_a_large_catalogue_lacks_stay_out_of_the_fact(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+    assert_matches_sql(all_queries()["fact_sales"](spark, odd_dir), odd_dir, "fact_sales")
+
+
 def test_page_rank_does_not_shuffle_the_baskets_in_each_iteration(writes_of):
     plans = writes_of("product_copurchase_rank", "rows")
     iterations = [plan for plan in plans if "sum(pot" in plan]
