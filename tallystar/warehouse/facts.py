@@ -41,6 +41,8 @@ _FEWEST_LINES_PER_TASK = 20_000
 _MOST_LINES_PER_TASK = 1_000_000
 # A task that only sorts lines for a join fits this many times as many into the same memory.
 _SORTING_ROOM = 3
+# An id may hold one in this many lines, and a plain join leaves them all in one task.
+_HOTTEST_ONE_IN = 3
 
 
 def tasks_for(lines: DataFrame) -> int:
@@ -51,6 +53,12 @@ def tasks_for(lines: DataFrame) -> int:
     return max(1, n_busy, ceil(n_lines / _MOST_LINES_PER_TASK))
 
 
+def _is_crowded(lines: DataFrame, n_tasks: int) -> bool:
+    """Whether a plain join could give one task too many of some lines that fill ``n_tasks``."""
+    room = _SORTING_ROOM * min(shuffle_partitions(lines), _HOTTEST_ONE_IN)
+    return n_tasks > room and lines.count() > room * _MOST_LINES_PER_TASK
+
+
 def sale_headers(sources: Invoicing, with_age: bool = False) -> DataFrame:
     """The dated invoices of known customers, with their ``sale_date`` and perhaps the ``age``."""
     dated = sources.invoices.where(F.isnotnull("invoice_date"))
@@ -73,23 +81,28 @@ def billed_lines(
     Each keeps its own columns and gains the ``PURCHASE`` ones, and on request the buyer's ``age``
     and attributes ``of_product``. Invoices are joined first, so a filter on dates thins the lines
     before the other joins. Customers are joined to the invoices, which are fewer than the lines.
-    Joins that add columns run in ``n_tasks`` where the session's partitions would be too large.
+    Joins that add columns run in ``n_tasks``, with hot ids spread, where a task could be too large.
     """
 
-    def joined(lines: DataFrame, table: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-        if n_tasks <= _SORTING_ROOM * shuffle_partitions(lines):
-            return lookup(lines, table, key)
-        return spread_lookup(lines, table, key, hot_ids(sources.invoice_lines, key), by, n_tasks)
+    def spread(lines: DataFrame, table: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+        hot = hot_ids(sources.invoice_lines, key)
+        return spread_lookup(lines, table, key, hot, by, n_tasks)
 
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
-    lines = joined(sources.invoice_lines, sale_headers(sources, with_age), "invoice_id", item)
-    lines = joined(lines, _price_terms(sources), "price_id", [*visit, *item])
+    lines = sources.invoice_lines
+    if n_tasks > _SORTING_ROOM * shuffle_partitions(lines):
+        lines = spread(lines, sale_headers(sources, with_age), "invoice_id", item)
+    else:
+        lines = lookup(lines, sale_headers(sources, with_age), "invoice_id")
+    if _is_crowded(sources.invoice_lines, n_tasks):
+        lines = spread(lines, _price_terms(sources), "price_id", [*visit, *item])
+    else:
+        lines = lookup(lines, _price_terms(sources), "price_id")
     if not of_product:
         return lookup(lines, sources.products, "product_id", "left_semi")
     products = sources.products.select("product_id", *product_attributes())
     products = products.select("product_id", *of_product)
-    best_sellers = hot_ids(sources.invoice_lines, "product_id")
-    return spread_lookup(lines, products, "product_id", best_sellers, visit, n_tasks)
+    return spread(lines, products, "product_id", visit)
 
 
 def as_sales(purchases: DataFrame) -> DataFrame:

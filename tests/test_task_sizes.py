@@ -87,3 +87,41 @@ def test_lines_are_joined_in_small_tasks(spark, tmp_path, shrink_tasks, monkeypa
 def test_small_tasks_give_the_same_rows_from_dirty_tables(spark, odd_dir, shrink_tasks, query):
     shrink_tasks(spark.read.parquet(f"{odd_dir}/invoice_lines.parquet").count() // 8)
     assert_matches_sql(all_queries()[query](spark, odd_dir), odd_dir, query)
+
+
+@pytest.fixture
+def largest_join(spark, configure, shrink_tasks, monkeypatch):
+    """The most rows that a task joins on a key, in a session with enough partitions for them all.
+
+    The query must also give the same rows as with plain joins.
+    """
+
+    def run(query: str, folder: str, key: str) -> int:
+        expected = rows_of(all_queries()[query](spark, folder))
+        join, sizes = joins._join, []
+
+        def measured(left: DataFrame, right: DataFrame, keys, *others) -> DataFrame:
+            rows = join(left, right, keys, *others)
+            if key in keys:
+                sizes.append(largest_task(rows))
+            return rows
+
+        shrink_tasks()
+        configure({"spark.sql.shuffle.partitions": str(N_SALES // LINES_PER_TASK)})
+        monkeypatch.setattr(joins, "_join", measured)
+        assert expected
+        assert_rows(all_queries()[query](spark, folder), expected)
+        return max(sizes)
+
+    return run
+
+
+def daily_sales(n_customers: int = 400, n_products: int = N_SALES) -> list[tuple]:
+    days = [date(2008, 1, 1) + timedelta(n) for n in range(N_SALES)]
+    return [(n % n_customers, n % n_products, day, 1, "2") for n, day in enumerate(days)]
+
+
+def test_a_hot_price_is_spread_despite_enough_partitions(tmp_path, largest_join):
+    at_one_price = [(n, n, 1, 0, None) for n in range(N_SALES)]
+    folder = shop(tmp_path, daily_sales(), invoice_lines=at_one_price)
+    assert largest_join("approx_buyers_rollup", folder, "price_id") < 3 * LINES_PER_TASK
