@@ -90,13 +90,11 @@ def billed_lines(
 
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
     lines = sources.invoice_lines
-    if n_tasks > _SORTING_ROOM * shuffle_partitions(lines):
+    if _is_crowded(lines, n_tasks):
         lines = spread(lines, sale_headers(sources, with_age), "invoice_id", item)
-    else:
-        lines = lookup(lines, sale_headers(sources, with_age), "invoice_id")
-    if _is_crowded(sources.invoice_lines, n_tasks):
         lines = spread(lines, _price_terms(sources), "price_id", [*visit, *item])
     else:
+        lines = lookup(lines, sale_headers(sources, with_age), "invoice_id")
         lines = lookup(lines, _price_terms(sources), "price_id")
     if not of_product:
         return lookup(lines, sources.products, "product_id", "left_semi")

@@ -125,3 +125,10 @@ def test_a_hot_price_is_spread_despite_enough_partitions(tmp_path, largest_join)
     at_one_price = [(n, n, 1, 0, None) for n in range(N_SALES)]
     folder = shop(tmp_path, daily_sales(), invoice_lines=at_one_price)
     assert largest_join("approx_buyers_rollup", folder, "price_id") < 3 * LINES_PER_TASK
+
+
+@pytest.mark.parametrize("n_invoices", [1, N_SALES])
+def test_invoices_meet_their_lines_in_tasks_that_stay_small(tmp_path, largest_join, n_invoices):
+    lines = [(n % n_invoices, n, 1, n, None) for n in range(N_SALES)]
+    folder = shop(tmp_path, daily_sales(), invoice_lines=lines)
+    assert largest_join("category_demand_forecast", folder, "invoice_id") < 3 * LINES_PER_TASK
