@@ -59,14 +59,23 @@ def _is_crowded(lines: DataFrame, n_tasks: int) -> bool:
     return n_tasks > room and lines.count() > room * _MOST_LINES_PER_TASK
 
 
-def sale_headers(sources: Invoicing, with_age: bool = False) -> DataFrame:
-    """The dated invoices of known customers, with their ``sale_date`` and perhaps the ``age``."""
+def sale_headers(sources: Invoicing, with_age: bool = False, n_tasks: int = 1) -> DataFrame:
+    """The dated invoices of known customers, with their ``sale_date`` and perhaps the ``age``.
+
+    Given several ``n_tasks``, the join runs in them and spreads the invoices of hot accounts.
+    """
     dated = sources.invoices.where(F.isnotnull("invoice_date"))
     columns = ["invoice_id", "customer_id", F.col("invoice_date").cast("date").alias("sale_date")]
+    if with_age:
+        columns.append(age_years("invoice_date", "birth_date").alias("age"))
+    known, key = sources.customers, "customer_id"
+    if n_tasks == 1:
+        return lookup(dated, known, key, "inner" if with_age else "left_semi").select(*columns)
     if not with_age:
-        return lookup(dated, sources.customers, "customer_id", "left_semi").select(*columns)
-    age = age_years("invoice_date", "birth_date").alias("age")
-    return lookup(dated, sources.customers, "customer_id").select(*columns, age)
+        # Distinct ids stand in for a semi join, which Spark would move out of the stated tasks.
+        known = known.select(key).repartition(tasks_for(known), key).distinct()
+    hot = hot_ids(dated, key)
+    return spread_lookup(dated, known, key, hot, ["invoice_id"], n_tasks).select(*columns)
 
 
 def _price_terms(sources: Invoicing) -> DataFrame:
@@ -91,7 +100,7 @@ def billed_lines(
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
     lines = sources.invoice_lines
     if _is_crowded(lines, n_tasks):
-        lines = spread(lines, sale_headers(sources, with_age), "invoice_id", item)
+        lines = spread(lines, sale_headers(sources, with_age, n_tasks), "invoice_id", item)
         lines = spread(lines, _price_terms(sources), "price_id", [*visit, *item])
     else:
         lines = lookup(lines, sale_headers(sources, with_age), "invoice_id")

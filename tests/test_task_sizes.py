@@ -1,5 +1,6 @@
 """More lines mean more tasks, however few partitions the session has. All rows are made up."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallystar.catalog import all_queries
 from tallystar.operators import joins
+from tallystar.sources.readers import read_invoicing
 from tallystar.warehouse import facts
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.invented import shop
@@ -132,3 +134,19 @@ def test_invoices_meet_their_lines_in_tasks_that_stay_small(tmp_path, largest_jo
     lines = [(n % n_invoices, n, 1, n, None) for n in range(N_SALES)]
     folder = shop(tmp_path, daily_sales(), invoice_lines=lines)
     assert largest_join("category_demand_forecast", folder, "invoice_id") < 3 * LINES_PER_TASK
+
+
+@pytest.mark.parametrize("n_customers", [1, N_SALES])
+def test_invoices_meet_their_customers_in_small_tasks(tmp_path, largest_join, n_customers):
+    folder = shop(tmp_path, daily_sales(n_customers))
+    assert largest_join("category_month_crosstab", folder, "customer_id") < 3 * LINES_PER_TASK
+
+
+@pytest.mark.parametrize("with_age", [False, True])
+def test_spread_joins_treat_null_and_repeated_ids_alike(spark, odd_dir, shrink_tasks, with_age):
+    sources = read_invoicing(spark, odd_dir)
+    twice = replace(sources, **{name: rows.union(rows) for name, rows in vars(sources).items()})
+    expected = rows_of(facts.billed_lines(twice, with_age, ["category"]))
+    shrink_tasks(1)
+    assert expected
+    assert_rows(facts.billed_lines(twice, with_age, ["category"], n_tasks=12), expected)
