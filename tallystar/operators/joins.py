@@ -16,8 +16,10 @@ Keys = str | Sequence[str]
 
 # One id for each of this many rows takes some tens of megabytes when it is broadcast.
 MAX_BROADCAST_IDS = 2_000_000
-# An id is hot from this share of the rows on, so at most 200 are.
+# An id is hot from this share of the rows on, or from one task's share if that is less.
 _HOT_SHARE = 0.005
+# Spark finds no ids that are rarer than this, so at most 10,000 are hot.
+_LEAST_HOT_SHARE = 1e-4
 # Up to this size, a table with a few attributes has a chance of being broadcast.
 SMALL_TABLE_ROWS = 250_000
 
@@ -78,9 +80,13 @@ def deal_for_lookup(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks, F.bitwise_not(key))
 
 
-def hot_ids(rows: DataFrame, key: str) -> list[int]:
-    """A short list with every id that holds a large share of ``rows``, and perhaps some others."""
-    return rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0]
+def hot_ids(rows: DataFrame, key: str, n_tasks: int = 1) -> list[int]:
+    """A short list with every id that holds a large share of ``rows``, and perhaps some others.
+
+    A share is also large if it would fill one of the ``n_tasks`` in which the rows are joined.
+    """
+    share = max(_LEAST_HOT_SHARE, min(_HOT_SHARE, 1 / n_tasks))
+    return rows.select(key).dropna().freqItems([key], share).first()[0]
 
 
 def spread_lookup(

@@ -74,7 +74,7 @@ def sale_headers(sources: Invoicing, with_age: bool = False, n_tasks: int = 1) -
     if not with_age:
         # Distinct ids stand in for a semi join, which Spark would move out of the stated tasks.
         known = known.select(key).repartition(tasks_for(known), key).distinct()
-    hot = hot_ids(dated, key)
+    hot = hot_ids(dated, key, n_tasks)
     return spread_lookup(dated, known, key, hot, ["invoice_id"], n_tasks).select(*columns)
 
 
@@ -94,7 +94,7 @@ def billed_lines(
     """
 
     def spread(lines: DataFrame, table: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-        hot = hot_ids(sources.invoice_lines, key)
+        hot = hot_ids(sources.invoice_lines, key, n_tasks)
         return spread_lookup(lines, table, key, hot, by, n_tasks)
 
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]

@@ -150,3 +150,10 @@ def test_spread_joins_treat_null_and_repeated_ids_alike(spark, odd_dir, shrink_t
     shrink_tasks(1)
     assert expected
     assert_rows(facts.billed_lines(twice, with_age, ["category"], n_tasks=12), expected)
+
+
+def test_a_product_that_fills_a_task_is_spread_at_any_share(tmp_path, largest_join, monkeypatch):
+    # Each product stays under the hot share, as it does when the tasks number many hundreds.
+    monkeypatch.setattr(joins, "_HOT_SHARE", 0.5)
+    folder = shop(tmp_path, daily_sales(n_products=3))
+    assert largest_join("monthly_revenue_growth", folder, "product_id") < 3 * LINES_PER_TASK
