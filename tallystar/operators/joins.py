@@ -96,19 +96,21 @@ def spread_lookup(
     hot: Sequence[int],
     by: Sequence[str],
     fewest_tasks: int = 1,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner ``lookup`` of an id, with the rows of ``hot`` ids dealt out ``by`` other columns.
 
     Spark splits a key only from 256 MB of compressed rows on, which fill gigabytes in a task that
     sorts and groups them. Here the table's row of a hot id is copied to every task instead. A
-    large table is joined in ``fewest_tasks`` if the session has fewer shuffle partitions.
+    large table is joined in ``fewest_tasks`` if the session has fewer shuffle partitions. A table
+    that is costly to compute is sized up by the ``source`` that it is drawn from.
     """
     if not hot and fewest_tasks <= shuffle_partitions(rows):
         return lookup(rows, table, key)
     n_tasks = max(fewest_tasks, shuffle_partitions(rows))
     n_lanes = F.when(F.col(key).isin(*hot), 4 * n_tasks).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), n_lanes).cast("int"))
-    if table.count() > SMALL_TABLE_ROWS:
+    if (table if source is None else source).count() > SMALL_TABLE_ROWS:
         # A stated number keeps Spark from merging the tasks again by their compressed size.
         dealt = dealt.repartition(n_tasks, F.bitwise_not(key), F.bitwise_not("_lane"))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))

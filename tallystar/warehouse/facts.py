@@ -75,7 +75,8 @@ def sale_headers(sources: Invoicing, with_age: bool = False, n_tasks: int = 1) -
         # Distinct ids stand in for a semi join, which Spark would move out of the stated tasks.
         known = known.select(key).repartition(tasks_for(known), key).distinct()
     hot = hot_ids(dated, key, n_tasks)
-    return spread_lookup(dated, known, key, hot, ["invoice_id"], n_tasks).select(*columns)
+    headers = spread_lookup(dated, known, key, hot, ["invoice_id"], n_tasks, sources.customers)
+    return headers.select(*columns)
 
 
 def _price_terms(sources: Invoicing) -> DataFrame:
@@ -95,7 +96,8 @@ def billed_lines(
 
     def spread(lines: DataFrame, table: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
         hot = hot_ids(sources.invoice_lines, key, n_tasks)
-        return spread_lookup(lines, table, key, hot, by, n_tasks)
+        source = sources.invoices if key == "invoice_id" else table
+        return spread_lookup(lines, table, key, hot, by, n_tasks, source)
 
     item, visit = ["product_id", "price_id", "quantity"], ["customer_id", "sale_date"]
     lines = sources.invoice_lines

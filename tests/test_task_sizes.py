@@ -10,7 +10,7 @@ from tallystar.catalog import all_queries
 from tallystar.operators import joins
 from tallystar.sources.readers import read_invoicing
 from tallystar.warehouse import facts
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan, rows_of
 from tests.invented import shop
 from tests.test_hot_keys import largest_task
 
@@ -157,3 +157,16 @@ def test_a_product_that_fills_a_task_is_spread_at_any_share(tmp_path, largest_jo
     monkeypatch.setattr(joins, "_HOT_SHARE", 0.5)
     folder = shop(tmp_path, daily_sales(n_products=3))
     assert largest_join("monthly_revenue_growth", folder, "product_id") < 3 * LINES_PER_TASK
+
+
+def test_no_join_is_run_just_to_size_the_tasks(spark, busy_shop, largest_join, monkeypatch):
+    frames = type(spark.range(0))
+    count, plans = frames.count, []
+
+    def recorded(rows: DataFrame) -> int:
+        plans.append(physical_plan(rows))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", recorded)
+    assert largest_join("revenue_category_month", busy_shop, "invoice_id") < 3 * LINES_PER_TASK
+    assert plans and not any("Exchange" in plan for plan in plans)
